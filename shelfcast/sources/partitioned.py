@@ -1,0 +1,112 @@
+"""A partitioned Parquet table that batches are merged into, one writer at a time."""
+
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.sources import storage
+from shelfcast.sources.scratch import cached
+
+PART = "part"
+# Ways to divide a table into folders, as SQL over its key columns.
+BY_DAYS = "int(d_num DIV 28)"
+BY_WEEKS = "int(wm_yr_wk DIV 4)"
+UNDIVIDED = "0"
+
+# Given the stored rows that a batch has keys of, and the batch, returns the rows to keep instead.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """Rows lie in folders ``part=N``, where N is the value of the SQL in ``partition_by``.
+
+    A change rewrites only the folders that it touches. Any Parquet reader can read the table.
+    """
+
+    spark: SparkSession
+    path: str
+    partition_by: str
+
+    def exists(self) -> bool:
+        """Whether :meth:`create` or :meth:`declare` has run to its end."""
+        return bool(self._schema())
+
+    def create(self, rows: DataFrame) -> "PartitionedTable":
+        """Store the first rows, which fix the schema, unless the table exists already."""
+        if not self.exists():
+            self.replace(rows)
+            self.declare(rows.schema.toNullable().toDDL())
+        return self
+
+    def declare(self, schema: str) -> "PartitionedTable":
+        """Begin the table without rows, unless it exists already."""
+        if not self.exists():
+            storage.write_note(self.spark, f"{self.path}/_schema", schema)
+        return self
+
+    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
+        """All rows, or those in the given partitions."""
+        wanted = [part for part in self.parts() if parts is None or part in parts]
+        return self.spark.read.schema(self._schema()).parquet(*map(self._folder, wanted))
+
+    def parts(self) -> list[int]:
+        """The partitions that exist, in ascending order."""
+        names = (name.partition("=") for name in storage.list_names(self.spark, self.path))
+        return sorted(int(value) for name, _, value in names if name == PART)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Overwrite the partitions that ``rows`` fall in. For rows that can be derived again."""
+        (
+            rows.withColumn(PART, F.expr(self.partition_by))
+            .hint("rebalance", PART)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PART)
+            .parquet(self.path)
+        )
+
+    def merge(self, batch: DataFrame, keys: Sequence[str], combine: Combine) -> list[int]:
+        """Merge a batch by key, and return the partitions that it touched.
+
+        Overwriting folders is not atomic, so their new content is staged in full first. If the job
+        stops while overwriting, :meth:`recover` completes the change from the staged copy.
+        """
+        self.recover()
+        with cached(batch):
+            parts = self._parts_of(batch)
+            if not parts:
+                return []
+            stored, changed = self.read(parts), batch.select(*keys)
+            untouched = stored.join(changed, list(keys), "left_anti").select(*stored.columns)
+            merged = combine(stored.join(changed, list(keys), "left_semi"), batch)
+            staged = f"_staged/{uuid.uuid4().hex}"
+            untouched.unionByName(merged).write.parquet(f"{self.path}/{staged}")
+        storage.write_note(self.spark, f"{self.path}/_pending", {"parts": parts, "staged": staged})
+        self.recover()
+        files, location = storage.locate(self.spark, f"{self.path}/{staged}")
+        files.delete(location, True)
+        return parts
+
+    def recover(self) -> None:
+        """Complete the merge that was staged last, if it is still pending."""
+        pending = storage.read_note(self.spark, f"{self.path}/_pending")
+        if not pending:
+            return
+        rows = self.spark.read.schema(self._schema()).parquet(f"{self.path}/{pending['staged']}")
+        self.replace(rows)
+        for emptied in set(pending["parts"]) - set(self._parts_of(rows)):
+            rows.limit(0).write.mode("overwrite").parquet(self._folder(emptied))
+        storage.write_note(self.spark, f"{self.path}/_pending", None)
+
+    def _parts_of(self, rows: DataFrame) -> list[int]:
+        return rows.selectExpr(f"collect_set({self.partition_by})").first()[0]
+
+    def _folder(self, part: int) -> str:
+        return f"{self.path}/{PART}={part}"
+
+    def _schema(self) -> str | None:
+        return storage.read_note(self.spark, f"{self.path}/_schema")
