@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-MAX_BINS = 96
+MAX_BINS = 64
 MISSING_BIN = 0
 # Keeps a 32-bit float's sign, exponent and first 11 fraction bits. That separates whole numbers up
 # to 4096 and bounds the distinct values to count, however many rows there are.

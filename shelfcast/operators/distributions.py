@@ -7,7 +7,6 @@ again, and a total's quantiles are read from its scenarios.
 """
 
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +33,12 @@ def reconcile_distributions(
     ship_package(forecasts.sparkSession)
     start, _ = forecast_span(forecasts)
     n_scenarios = periods * PERIOD_WEEKS * DAYS_PER_WEEK
-    scores = F.arrow_udf(_normal_scores, "array<float>")("cells", F.xxhash64(F.lit(seed), "id"))
-    series = history_before(forecasts, wide, start, n_scenarios).select("id", scores.alias("scores"))
+    positions = F.arrow_udf(_positions, "array<float>")("cells", F.xxhash64(F.lit(seed), "id"))
+    history = history_before(forecasts, wide, start, n_scenarios)
+    series = history.select("id", positions.alias("positions"))
     sections = (
         forecasts.join(series, "id")
-        .select(*SECTION, *QUANTILE_COLUMNS, "scores")
+        .select(*SECTION, *QUANTILE_COLUMNS, "positions")
         .sortWithinPartitions(*SECTION)
         .mapInArrow(_sum_scenarios, "d_num int, store_id string, dept_id string, units array<double>")
     )
@@ -54,34 +54,41 @@ def reconcile_distributions(
     )
 
 
-def _normal_scores(cells: pa.Array, seeds: pa.Array) -> pa.Array:
-    """Each past day's surprise, as the standard normal value of its rank within the series.
+def _positions(cells: pa.Array, seeds: pa.Array) -> pa.Array:
+    """Where each past day puts the series: -1 is its low quantile, 0 its median and 1 its high one.
 
     A surprise is the distance from the mean of that weekday in that period. Ties are broken at
     random for each series, or sparse series would seem to move together.
     """
     sales = to_matrix(cells).astype(float)
-    n_days = sales.shape[1]
     weeks = np.ma.masked_invalid(sales.reshape(len(sales), -1, PERIOD_WEEKS, DAYS_PER_WEEK))
     surprises = (weeks - weeks.mean(axis=2, keepdims=True)).filled(0).reshape(sales.shape)
-    lots = [np.random.default_rng(seed).random(n_days) for seed in seeds.to_numpy().view(np.uint64)]
-    ranks = np.lexsort((np.array(lots), surprises)).argsort()
-    normal = [NormalDist().inv_cdf((rank + 0.5) / n_days) for rank in range(n_days)]
-    return from_matrix(np.array(normal, np.float32)[ranks])
+    generators = map(np.random.default_rng, seeds.to_numpy().view(np.uint64))
+    lots = np.array([generator.random(sales.shape[1]) for generator in generators])
+    ranks = np.lexsort((lots, surprises)).argsort()
+    return from_matrix(np.take_along_axis(_shapes(np.nan_to_num(sales)), ranks, axis=1))
 
 
-def _sum_scenarios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum scenario sales over each run of rows of one section.
+def _shapes(sales: np.ndarray) -> np.ndarray:
+    """Each series' sorted sales, as positions between its own three quantiles.
 
-    A row's distribution is normal on either side of its median, through its quantiles, and cut
-    off at 0.
+    Three quantiles leave most of a distribution open, and this fills it in. Where two of a series'
+    quantiles coincide, as for one that rarely sells, its position rests on the lower of them.
     """
-    low_score, _, high_score = map(NormalDist().inv_cdf, QUANTILES)
+    low, median, high = np.quantile(sales, QUANTILES, axis=1, method="hazen", keepdims=True)
+    levels = (np.arange(sales.shape[1]) + 0.5) / sales.shape[1]
+    spans = np.where(levels < 0.5, median - low, high - median)
+    resting = np.tile(np.digitize(levels, QUANTILES[1:]) - 1.0, (len(sales), 1))
+    return np.divide(np.sort(sales) - median, spans, out=resting, where=spans > 0).astype("float32")
+
+
+def _sum_scenarios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum scenario sales, which cannot be negative, over each run of rows of one section."""
     for batch in batches:
         low, median, high = np.sort([batch[name] for name in QUANTILE_COLUMNS], axis=0)[..., None]
-        scores = to_matrix(batch["scores"])
-        slopes = np.where(scores < 0, (low - median) / low_score, (high - median) / high_score)
-        units = np.maximum(median + scores * slopes, 0)
+        positions = to_matrix(batch["positions"])
+        spans = np.where(positions < 0, median - low, high - median)
+        units = np.maximum(median + positions * spans, 0)
         keys = np.array([batch[name].dictionary_encode().indices for name in SECTION])
         starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
         sums = from_matrix(np.add.reduceat(units, starts))
