@@ -1,9 +1,9 @@
 """Array columns of one length, seen as matrices in Arrow batches and as vectors in aggregates."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 
 from shelfcast.functions.values import ColumnOrName, as_column
@@ -20,6 +20,21 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def sum_runs(batch: pa.RecordBatch, keys: Sequence[str], **values: np.ndarray) -> pa.RecordBatch:
+    """Sum the rows of the given vectors or matrices over each run of equal keys in a batch."""
+    codes = np.array([batch[name].dictionary_encode().indices for name in keys])
+    starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+    runs = batch.select(keys).take(starts)
+    for name, value in values.items():
+        sums = np.add.reduceat(value, starts)
+        runs = runs.append_column(name, from_matrix(sums) if sums.ndim > 1 else pa.array(sums))
+    return runs
+
+
 def sum_arrays(values: ColumnOrName) -> Column:
     """Aggregate: the element-wise sum, combined within each task before the shuffle."""
+    # Imported here because Python workers load this module, and Spark ML is slow to import.
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
     return vector_to_array(Summarizer.sum(array_to_vector(as_column(values))))

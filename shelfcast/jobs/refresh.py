@@ -30,8 +30,7 @@ def refresh_features(raw: RawInputs, reports: DataFrame, table_path: str) -> Dat
     A feature looks only backwards. So only new days are recomputed and compared, and for a series
     with corrected history, the days from its first correction on.
     """
-    table = PartitionedTable(reports.sparkSession, table_path, BY_DAYS)
-    table.create(feature_table(*raw)).recover()
+    table = PartitionedTable(reports.sparkSession, table_path, BY_DAYS).create(feature_table(*raw))
 
     history_end = last_day(raw.wide)
     usable = feeds.usable(feeds.check_reports(reports, raw.wide, raw.calendar))

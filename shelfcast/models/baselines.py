@@ -5,13 +5,17 @@ Each one is a fold over the packed series, so none of them shuffles daily rows.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_mean, int_array, once
+from shelfcast.functions.matrices import to_matrix
 from shelfcast.functions.metrics import mean_absolute_error, root_mean_squared_error, squared_error
 from shelfcast.operators.series import cell, last_day, selling_series
 from shelfcast.schema import DAYS_PER_WEEK, HORIZON
+from shelfcast.sources.scratch import ship_package
 
 SMOOTHING_WEIGHTS = (0.05, 0.1, 0.2, 0.3, 0.5)
 # Error sums within this factor of the lowest are equally good, and the smaller weight wins.
@@ -63,30 +67,26 @@ def smoothing_baseline(
     wide: DataFrame, weights: Sequence[float] = SMOOTHING_WEIGHTS, horizon: int = HORIZON
 ) -> DataFrame:
     """Simple exponential smoothing, with each series' weight chosen by its one-day-ahead errors."""
-    end, first = last_day(wide) - horizon, F.col("first_sale_day")
-
-    def smoothed(alpha: float) -> Column:
-        def state(sse: Column, level: Column) -> Column:
-            return F.struct(sse.alias("train_sse"), level.alias("forecast"))
-
-        def step(so_far: Column, value: Column) -> Column:
-            sse, level = so_far["train_sse"], so_far["forecast"]
-            return state(sse + (value - level) ** 2, alpha * value + (1 - alpha) * level)
-
-        start = state(F.lit(0.0), F.get("values", 0))
-        return F.aggregate("values", start, step).withField("alpha", F.lit(alpha))
+    ship_package(wide.sparkSession)
+    end, alphas = last_day(wide) - horizon, np.sort(weights)[:, None]
+
+    # A recurrence per series and weight. As a lambda in SQL it runs many times slower.
+    @F.arrow_udf("alpha double, train_sse double, forecast double")
+    def smooth(cells: pa.Array) -> pa.Array:
+        level = np.full((len(alphas), len(cells)), np.nan)
+        sse = np.zeros_like(level)
+        for sales in to_matrix(cells).T[:end]:
+            level = np.where(np.isnan(level) & (sales > 0), sales, level)
+            miss = np.nan_to_num(sales - level)
+            sse, level = sse + miss**2, level + alphas * miss
+        choice = (sse <= TIE_FACTOR * sse.min(axis=0)).argmax(axis=0)
+        best = choice, np.arange(len(cells))
+        return pa.StructArray.from_arrays(
+            [alphas[choice, 0], sse[best], level[best]], ["alpha", "train_sse", "forecast"]
+        )
 
-    values = F.array_compact(F.slice("cells", first, end - first + 1)).cast("array<double>")
-    fitted = (
-        _trainable(wide, end)
-        .select("*", once(values).alias("values"))
-        .select("id", "holdout", once(F.array(*map(smoothed, sorted(weights)))).alias("fits"))
-    )
-    good_enough = F.array_min("fits.train_sse") * TIE_FACTOR
-    best = F.slice(F.filter("fits", lambda fit: fit["train_sse"] <= good_enough), 1, 1)
-    return fitted.select("id", "holdout", F.inline(best)).select(
-        "id", "alpha", "train_sse", "forecast", _holdout_rmse()
-    )
+    fitted = _trainable(wide, end).withColumn("fit", smooth("cells")).select("*", "fit.*")
+    return fitted.select("id", "alpha", "train_sse", "forecast", _holdout_rmse())
 
 
 def croston_baseline(

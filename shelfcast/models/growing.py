@@ -18,7 +18,8 @@ from typing import NamedTuple, Protocol
 import numpy as np
 
 from shelfcast.models.binning import ValueCounts, bin_counts, to_bins
-from shelfcast.models.losses import Loss, Tally
+from shelfcast.models.losses import Loss
+from shelfcast.models.tallies import Tally
 from shelfcast.models.trees import Booster, Ensemble, Settings, Split, Tree
 
 MIN_GAIN = 1e-9
@@ -163,9 +164,8 @@ def _measure(requests: Mapping[tuple, Request], block: Block) -> dict[tuple, np.
     for name, score in _apply_trees(requests, block).scores.items():
         loss, n_bins, _, shaped, growing = requests[block.group, name]
         if shaped:
-            leaves = shaped.leaves(block.columns).astype(np.intp)
-            tally = loss.leaf_tally(block.label, score)
-            sums[block.group, name, "leaves"] = tally(leaves, shaped.n_leaves)
+            tally, leaves = loss.leaf_tally(block.label, score), shaped.leaves(block.columns)
+            sums[block.group, name, "leaves"] = tally.by_slot(leaves, shaped.n_leaves)
         if growing:
             tally = loss.split_tally(block.label, score)
             sums[block.group, name, "histograms"] = _histograms(block.columns, n_bins, growing, tally)
@@ -178,16 +178,11 @@ def _histograms(bins: np.ndarray, n_bins: list[int], trees: list[Tree], tally: T
     Successive trees are much alike, so rows fall into few combinations of nodes. Rows are tallied
     once per combination, and combinations are then summed to nodes.
     """
-    shape = [tree.n_leaves for tree in trees]
-    combination = np.ravel_multi_index([tree.leaves(bins) for tree in trees], shape)
-    occurs = np.bincount(combination) > 0
-    slot, n_slots = (occurs.cumsum() - 1).take(combination), int(occurs.sum())
+    combination = np.zeros(bins.shape[1], np.uint16)
+    for tree in trees:
+        combination = combination * tree.n_leaves + tree.leaves(bins)
+    occurs, shape = np.bincount(combination) > 0, [tree.n_leaves for tree in trees]
+    sums = tally.by_bin((occurs.cumsum() - 1).take(combination), occurs.sum(), bins, n_bins)
     nodes = np.unravel_index(np.flatnonzero(occurs), shape)
     members = np.vstack([np.eye(size)[:, node] for size, node in zip(shape, nodes)])
-    tallies = np.concatenate(
-        [
-            tally(np.multiply(column, n_slots, dtype=np.intp) + slot, size * n_slots)
-            for column, size in zip(bins, n_bins)
-        ]
-    )
-    return np.tensordot(members, tallies.reshape(sum(n_bins), n_slots, -1), axes=(1, 1))
+    return np.tensordot(members, sums, axes=1)

@@ -4,13 +4,11 @@ Every statistic is a count or a multiple of a fixed small step, so sums are exac
 depends neither on the order of its rows nor on how they are partitioned.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-# Given each row's slot and the number of slots, returns one row of statistics per slot.
-Tally = Callable[[np.ndarray, int], np.ndarray]
+from shelfcast.models.tallies import Tally
 
 GRADIENT_STEP = 2.0**-16
 SMALLEST_MEAN = 1e-6
@@ -41,18 +39,12 @@ class Tweedie:
         return float(np.log(max(np.average(labels, weights=counts), SMALLEST_MEAN)))
 
     def split_tally(self, label: np.ndarray, score: np.ndarray) -> Tally:
-        """Sums of gradient and curvature, added in one sweep as the parts of a complex number."""
-        observed, expected = label * np.exp((1 - self.power) * score), np.exp((2 - self.power) * score)
-        pairs = np.empty((len(label), 2))
-        pairs[:, 0] = np.rint((expected - observed) / GRADIENT_STEP)
-        pairs[:, 1] = np.rint(((2 - self.power) * expected + (self.power - 1) * observed) / GRADIENT_STEP)
-
-        def tally(slot: np.ndarray, n_slots: int) -> np.ndarray:
-            sums = np.zeros((n_slots, 2))
-            np.add.at(sums.view(complex).ravel(), slot, pairs.view(complex).ravel())
-            return sums
-
-        return tally
+        """Sums of the loss's gradient and curvature, in whole steps."""
+        observed = label * np.exp((1 - self.power) * score) / GRADIENT_STEP
+        expected = np.exp((2 - self.power) * score) / GRADIENT_STEP
+        pair = np.rint(expected - observed).astype(complex)
+        pair.imag = np.rint((2 - self.power) * expected + (self.power - 1) * observed)
+        return Tally(pair=pair)
 
     def weight(self, sums: np.ndarray) -> np.ndarray:
         """How much evidence a node holds: about one per row that sells one unit a day."""
@@ -92,8 +84,8 @@ class Pinball:
     def split_tally(self, label: np.ndarray, score: np.ndarray) -> Tally:
         """Counts of the labels below, at and above their score."""
         residual = label - score
-        side = (residual > -SMALLEST_RESIDUAL).astype(np.intp) + (residual >= SMALLEST_RESIDUAL)
-        return _counter(side, 3)
+        side = (residual > -SMALLEST_RESIDUAL).astype(np.uint8) + (residual >= SMALLEST_RESIDUAL)
+        return Tally(side, 3)
 
     def weight(self, counts: np.ndarray) -> np.ndarray:
         """How much evidence a node holds: its rows."""
@@ -115,7 +107,7 @@ class Pinball:
         residual = label - score
         doublings = np.log2(np.maximum(np.abs(residual) / SMALLEST_RESIDUAL, 0.5))
         size = np.clip(np.floor(doublings * BUCKETS_PER_DOUBLING) + 1, 0, len(SIZES))
-        return _counter((np.sign(residual) * size).astype(np.intp) + len(SIZES), len(RESIDUALS))
+        return Tally((np.sign(residual) * size).astype(np.intp) + len(SIZES), len(RESIDUALS))
 
     def leaf_values(self, counts: np.ndarray) -> np.ndarray:
         """The best change of score in each leaf."""
@@ -132,10 +124,3 @@ class Pinball:
 
 Loss = Tweedie | Pinball
 LOSSES = {loss.__name__: loss for loss in (Tweedie, Pinball)}
-
-
-def _counter(kind: np.ndarray, n_kinds: int) -> Tally:
-    def tally(slot: np.ndarray, n_slots: int) -> np.ndarray:
-        return np.bincount(slot * n_kinds + kind, minlength=n_slots * n_kinds).reshape(n_slots, -1)
-
-    return tally

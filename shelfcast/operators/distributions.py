@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.matrices import from_matrix, sum_arrays, to_matrix
+from shelfcast.functions.matrices import from_matrix, sum_arrays, sum_runs, to_matrix
 from shelfcast.functions.values import total
 from shelfcast.operators.forecast_history import forecast_span, history_before
 from shelfcast.operators.hierarchy import expand_levels
 from shelfcast.operators.reconciliation import SECTION
-from shelfcast.schema import DAYS_PER_WEEK, QUANTILE_COLUMNS, QUANTILES, SEED
+from shelfcast.operators.series import spread
+from shelfcast.schema import DAYS_PER_WEEK, QUANTILE_COLUMNS, QUANTILES, SEED, SHELF_KEYS
 from shelfcast.sources.scratch import ship_package
 
 # Scenarios come in periods of this many weeks, within which a series' level counts as constant.
@@ -33,11 +34,12 @@ def reconcile_distributions(
     ship_package(forecasts.sparkSession)
     start, _ = forecast_span(forecasts)
     n_scenarios = periods * PERIOD_WEEKS * DAYS_PER_WEEK
-    positions = F.arrow_udf(_positions, "array<float>")("cells", F.xxhash64(F.lit(seed), "id"))
-    history = history_before(forecasts, wide, start, n_scenarios)
-    series = history.select("id", positions.alias("positions"))
+    seeds = F.xxhash64(F.lit(seed), *SHELF_KEYS)
+    positions = F.arrow_udf(_positions, "array<float>")("cells", seeds).alias("positions")
+    series = history_before(forecasts, wide, start, n_scenarios).select(*SHELF_KEYS, positions)
     sections = (
-        forecasts.join(series, "id")
+        spread(forecasts, SHELF_KEYS)
+        .join(series, list(SHELF_KEYS))
         .select(*SECTION, *QUANTILE_COLUMNS, "positions")
         .sortWithinPartitions(*SECTION)
         .mapInArrow(_sum_scenarios, "d_num int, store_id string, dept_id string, units array<double>")
@@ -88,11 +90,7 @@ def _sum_scenarios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         low, median, high = np.sort([batch[name] for name in QUANTILE_COLUMNS], axis=0)[..., None]
         positions = to_matrix(batch["positions"])
         spans = np.where(positions < 0, median - low, high - median)
-        units = np.maximum(median + positions * spans, 0)
-        keys = np.array([batch[name].dictionary_encode().indices for name in SECTION])
-        starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
-        sums = from_matrix(np.add.reduceat(units, starts))
-        yield batch.select(SECTION).take(starts).append_column("units", sums)
+        yield sum_runs(batch, SECTION, units=np.maximum(median + positions * spans, 0))
 
 
 def _quantile(alpha: float, n_scenarios: int) -> Column:

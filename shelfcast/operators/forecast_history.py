@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.series import cell, last_day, pack_series
-from shelfcast.schema import HORIZON
+from shelfcast.operators.series import cell, last_day, pack_series, spread
+from shelfcast.schema import HORIZON, SHELF_KEYS
 
 
 def forecast_span(forecasts: DataFrame) -> tuple[int, int]:
@@ -24,7 +24,7 @@ def add_earlier_sales(forecasts: DataFrame, wide: DataFrame, lag: int = HORIZON)
 
 def history_before(forecasts: DataFrame, wide: DataFrame, start: int, n_days: int) -> DataFrame:
     """Each forecast series' ``cells`` of the days before ``start``; nulls if it has no history."""
-    known = pack_series(wide, start - n_days, start - 1).select("id", "cells")
-    unknown = F.array_repeat(F.lit(None), n_days)
-    series = forecasts.select("id").distinct().join(known, "id", "left")
-    return series.withColumn("cells", F.coalesce("cells", unknown))
+    known = pack_series(wide, start - n_days, start - 1).select(*SHELF_KEYS, "cells")
+    series = forecasts.select(*SHELF_KEYS).distinct().join(known, list(SHELF_KEYS), "left")
+    filled = series.withColumn("cells", F.coalesce("cells", F.array_repeat(F.lit(None), n_days)))
+    return spread(filled, SHELF_KEYS)

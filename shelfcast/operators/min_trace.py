@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_total, text_array
-from shelfcast.functions.matrices import from_matrix, sum_arrays, to_matrix
+from shelfcast.functions.matrices import from_matrix, sum_arrays, sum_runs, to_matrix
 from shelfcast.operators.forecast_history import forecast_span, history_before
 from shelfcast.operators.hierarchy import expand_levels
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.reconciliation import DEPARTMENT_DAY, SECTION, STORE_DAY
-from shelfcast.schema import DAYS_PER_WEEK, HORIZON
+from shelfcast.operators.series import spread
+from shelfcast.schema import DAYS_PER_WEEK, HORIZON, SHELF_KEYS
 from shelfcast.sources.scratch import materialize, ship_package
 
 ERROR_DAYS = 56
@@ -34,6 +36,7 @@ WEEKDAY_LAGS = range(HORIZON, HORIZON + MEAN_DAYS, DAYS_PER_WEEK)
 VARIANCE_FLOOR = 1e-3
 MIN_SHRINKAGE = 0.01
 MAX_DEPARTMENTS = 1000
+MAX_BROADCAST_DAYS = 1000
 
 
 def reconcile_min_trace(
@@ -49,30 +52,25 @@ def reconcile_min_trace(
     ship_package(forecasts.sparkSession)
     start, _ = forecast_span(forecasts)
     n_days = error_days + HORIZON + MEAN_DAYS - 1
-    past_errors = F.arrow_udf(_past_errors, "own array<double>, gap array<double>")
-    series = history_before(forecasts, wide, start, n_days)
-    series = materialize(series.select("id", "cells", past_errors("cells").alias("errors")))
+    errors = F.arrow_udf(_past_errors, "own array<double>, gap array<double>")("cells")
+    history = history_before(forecasts, wide, start, n_days).withColumn("errors", errors)
+    series = materialize(history.select(*SHELF_KEYS, "cells", "errors.*"))
     if shrinkage is None:
-        shrinkage = estimate_shrinkage(series.select(F.col("errors.own").alias("errors")))
+        shrinkage = estimate_shrinkage(series.select(F.col("own").alias("errors")))
     elif not 0 < shrinkage <= 1:
         raise ValueError(f"shrinkage must be above 0 and at most 1; got {shrinkage}")
 
     day_index = F.pmod(F.col("d_num") - start, F.lit(HORIZON)) + n_days
     same_weekdays = [F.zeroifnull(F.get("cells", day_index - lag)) for lag in WEEKDAY_LAGS]
-    rows = forecasts.join(series, "id").withColumns(
-        {
-            "target": sum(value / len(WEEKDAY_LAGS) for value in same_weekdays),
-            "variance": _variance(F.col("errors.own"), shrinkage),
-        }
+    rows = (
+        spread(forecasts, SHELF_KEYS)
+        .join(series.withColumn("variance", _variance("own", shrinkage)), list(SHELF_KEYS))
+        .withColumn("target", sum(value / len(WEEKDAY_LAGS) for value in same_weekdays))
     )
-    departments = _departments(forecasts)
-    multipliers = _multipliers(rows, departments, shrinkage, (1 - shrinkage) / error_days)
-    own_department = F.array_position(text_array(departments), F.col("dept_id")).cast("int")
-    pull = F.col("store_multiplier") + F.element_at("solution", own_department)
-    shared = _dot("errors.own", F.slice("solution", len(departments) + 1, error_days))
-    forecast = (F.col("pred_q50") + F.col("variance") * pull - shared).alias("forecast")
-    moved = rows.join(multipliers, STORE_DAY)
-    return _all_levels(materialize(moved.select("item_id", *SECTION, "pred_q50", "target", forecast)))
+    names = _departments(forecasts)
+    stores, departments = _constraints(rows, names, shrinkage)
+    solutions = _solve(stores, departments, names, (1 - shrinkage) / error_days)
+    return _all_levels(materialize(_move_items(rows, stores, solutions, names)))
 
 
 def estimate_shrinkage(series: DataFrame) -> float:
@@ -124,47 +122,69 @@ def _departments(forecasts: DataFrame) -> list[str]:
     return sorted(row.dept_id for row in rows)
 
 
-def _multipliers(
-    rows: DataFrame, departments: list[str], shrinkage: float, sample_weight: float
-) -> DataFrame:
-    """Per day and store: the day's ``solution`` and the ``store_multiplier`` that follows."""
-    sections = materialize(
-        rows.groupBy(*SECTION).agg(
-            F.sum(F.col("target") - F.col("pred_q50")).alias("mismatch"),
-            F.sum("variance").alias("variance"),
-            sum_arrays(F.col("errors.own")).alias("own"),
-            sum_arrays(F.col("errors.gap")).alias("gap"),
-        )
-    )
-    group_errors = F.zip_with(sum_arrays("own"), sum_arrays("gap"), lambda own, gap: own + gap)
-    constraint = [
-        F.sum("mismatch").alias("mismatch"),
-        (F.sum("variance") + _variance(group_errors, shrinkage)).alias("variance"),
-        sum_arrays("gap").alias("gap"),
-    ]
-    shares = F.map_from_entries(F.collect_list(F.struct("dept_id", "variance"))).alias("shares")
-    overlaps = F.transform(
-        text_array(departments), lambda name: F.zeroifnull(F.try_element_at("shares", name))
+def _constraints(rows: DataFrame, names: list[str], shrinkage: float) -> tuple[DataFrame, DataFrame]:
+    """The stores' and the departments' daily constraints.
+
+    Each has its ``mismatch`` with the sum of its series, that mismatch's independent ``variance``
+    and its past values, the ``gap``. A store's ``links`` tie it to the remaining unknowns: the
+    variance that it shares with each department, and then its gap.
+    """
+    mismatch = (F.col("target") - F.col("pred_q50")).alias("mismatch")
+    parts = rows.select(*SECTION, mismatch, "variance", "own", "gap").sortWithinPartitions(*SECTION)
+    sections = materialize(parts.mapInArrow(_sum_sections, parts.schema.toNullable()))
+    shared = F.transform(
+        text_array(names), lambda name: (name == F.col("dept_id")).cast("int") * F.col("variance")
     )
-    stores = sections.groupBy(*STORE_DAY).agg(*constraint, shares)
-    stores = materialize(
-        stores.select(*STORE_DAY, "mismatch", "variance", F.concat(overlaps, "gap").alias("links"))
+    sections = sections.withColumns(
+        {"errors": F.zip_with("own", "gap", lambda x, y: x + y), "links": F.concat(shared, "gap")}
     )
-    eliminated = stores.mapInArrow(_eliminate_stores, "d_num int, sums array<double>")
-    solutions = (
-        eliminated.groupBy("d_num")
-        .agg(sum_arrays("sums").alias("sums"))
-        .groupBy("d_num")
-        .cogroup(sections.groupBy(*DEPARTMENT_DAY).agg(*constraint).groupBy("d_num"))
-        .applyInArrow(
-            lambda sums, own: _solve_day(departments, sample_weight, sums, own),
+
+    def summed(keys: list[str], vector: str) -> DataFrame:
+        return sections.groupBy(*keys).agg(
+            F.sum("mismatch").alias("mismatch"),
+            (F.sum("variance") + _variance(sum_arrays("errors"), shrinkage)).alias("variance"),
+            sum_arrays(vector).alias(vector),
+        )
+
+    return materialize(summed(STORE_DAY, "links")), summed(DEPARTMENT_DAY, "gap")
+
+
+def _sum_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        numbers = {name: batch[name].to_numpy() for name in ("mismatch", "variance")}
+        vectors = {name: to_matrix(batch[name]) for name in ("own", "gap")}
+        yield sum_runs(batch, SECTION, **numbers, **vectors)
+
+
+def _solve(
+    stores: DataFrame, departments: DataFrame, names: list[str], sample_weight: float
+) -> DataFrame:
+    """One row per day, with its ``solution``."""
+    eliminated = stores.mapInArrow(_eliminate_stores, "day int, sums array<double>")
+    systems = eliminated.groupBy("day").agg(sum_arrays("sums").alias("sums"))
+    paired = systems.groupBy("day").cogroup(departments.groupBy("d_num"))
+    return materialize(
+        paired.applyInArrow(
+            lambda sums, own: _solve_day(names, sample_weight, sums, own),
             "d_num int, solution array<double>",
         )
     )
+
+
+def _move_items(
+    rows: DataFrame, stores: DataFrame, solutions: DataFrame, names: list[str]
+) -> DataFrame:
     multiplier = (F.col("mismatch") - _dot("links", "solution")) / F.col("variance")
-    return stores.join(solutions, "d_num").select(
-        *STORE_DAY, "solution", multiplier.alias("store_multiplier")
+    pulls = stores.join(solutions, "d_num").select(*STORE_DAY, multiplier.alias("store_pull"))
+    position = F.array_position(text_array(names), F.col("dept_id")).cast("int")
+    day_weights = F.slice("solution", len(names) + 1, F.size("solution"))
+    days = broadcast_if_small(solutions.withColumn("day_weights", day_weights), MAX_BROADCAST_DAYS)
+    items = rows.join(days, "d_num").withColumns(
+        {"department_pull": F.element_at("solution", position), "shared": _dot("own", "day_weights")}
     )
+    pull = F.col("variance") * (F.col("store_pull") + F.col("department_pull"))
+    forecast = (F.col("pred_q50") + pull - F.col("shared")).alias("forecast")
+    return items.join(pulls, STORE_DAY).select("item_id", *SECTION, "pred_q50", "target", forecast)
 
 
 def _eliminate_stores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +196,7 @@ def _eliminate_stores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for day in np.unique(days):
             sums[day] = sums.get(day, 0) + links[days == day].T @ scaled[days == day]
     for day, matrix in sums.items():
-        yield pa.record_batch({"d_num": [day], "sums": [matrix.ravel()]})
+        yield pa.record_batch({"day": [day], "sums": [matrix.ravel()]})
 
 
 def _solve_day(names: list[str], sample_weight: float, stores: pa.Table, own: pa.Table) -> pa.Table:
@@ -193,7 +213,7 @@ def _solve_day(names: list[str], sample_weight: float, stores: pa.Table, own: pa
     diagonal = np.ones(size)
     diagonal[at] = own["variance"].to_numpy()
     solution = np.linalg.solve(system[:, :size] + np.diag(diagonal), system[:, size])
-    return pa.table({"d_num": stores["d_num"], "solution": [solution]})
+    return pa.table({"d_num": stores["day"], "solution": [solution]})
 
 
 def _all_levels(items: DataFrame) -> DataFrame:

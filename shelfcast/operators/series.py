@@ -34,22 +34,27 @@ def last_day(wide: DataFrame) -> int:
     return len(names)
 
 
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repartition a table that has fewer files than there are cores; leave a larger one as it is.
+
+    For steps that do much work per stored byte, which Spark would otherwise give to few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if len(df.inputFiles()) >= cores else df.repartition(cores, *keys)
+
+
 def pack_columns(
     wide: DataFrame, names: Sequence[str], keys: Sequence[str] = SERIES_KEYS
 ) -> DataFrame:
     """The keys and ``cells``, which holds the named columns; only those are read from storage.
 
-    A name that the table lacks gives a null cell. A table with fewer files than there are cores
-    is spread out first, because unpacking multiplies each task's rows by the number of days.
+    A name that the table lacks gives a null cell.
     """
     present = set(wide.columns)
     items = [quoted(name) if name in present else "CAST(NULL AS INT)" for name in names]
     cells = F.expr(f"array({', '.join(items)})") if items else F.array().cast("array<int>")
     packed = wide.select(*keys, once(cells).alias("cells"))
-    cores = wide.sparkSession.sparkContext.defaultParallelism
-    if len(wide.inputFiles()) >= cores:
-        return packed
-    return packed.repartition(cores, *(SHELF_KEYS if set(SHELF_KEYS) <= set(keys) else keys))
+    return spread(packed, SHELF_KEYS if set(SHELF_KEYS) <= set(keys) else keys)
 
 
 def pack_series(wide: DataFrame, first: int = 1, last: int | None = None) -> DataFrame:

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.values import nan_to_null
 from shelfcast.schema import forecast_schema
 from shelfcast.sources import storage
+from shelfcast.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table, with NaN turned into null so that one value means missing."""
-    return nans_to_nulls(spark.read.parquet(path))
+    """Read a plain or merged Parquet table, with NaN as null so that one value means missing."""
+    merged = PartitionedTable(spark, path)
+    return nans_to_nulls(merged.read() if merged.exists() else spark.read.parquet(path))
 
 
 def nans_to_nulls(df: DataFrame) -> DataFrame:

@@ -1,17 +1,15 @@
 """A partitioned Parquet table that batches are merged into, one writer at a time."""
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.sources import storage
 from shelfcast.sources.scratch import cached
 
-PART = "part"
-# Ways to divide a table into folders, as SQL over its key columns.
+# Ways to divide a table into partitions, as SQL that gives each row a number.
 BY_DAYS = "int(d_num DIV 28)"
 BY_WEEKS = "int(wm_yr_wk DIV 4)"
 UNDIVIDED = "0"
@@ -22,91 +20,86 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Rows lie in folders ``part=N``, where N is the value of the SQL in ``partition_by``.
+    """A change rewrites only the partitions that it touches, and takes effect whole or not at all.
 
-    A change rewrites only the folders that it touches. Any Parquet reader can read the table.
+    Overwriting a folder is not atomic. So each partition alternates between two folders: a change
+    goes to the ones not in use, and a small manifest then switches to them. Manifests alternate
+    too, which leaves the earlier one in force if the job stops at any point.
     """
 
     spark: SparkSession
     path: str
-    partition_by: str
+    partition_by: str = UNDIVIDED
 
     def exists(self) -> bool:
         """Whether :meth:`create` or :meth:`declare` has run to its end."""
-        return bool(self._schema())
+        return self._manifest() is not None
 
     def create(self, rows: DataFrame) -> "PartitionedTable":
-        """Store the first rows, which fix the schema, unless the table exists already."""
+        """Begin the table with these rows, unless it exists already."""
         if not self.exists():
-            self.replace(rows)
-            self.declare(rows.schema.toNullable().toDDL())
+            self._write(rows, _first_manifest(rows.schema.toNullable().toDDL()), replaced=())
         return self
 
     def declare(self, schema: str) -> "PartitionedTable":
         """Begin the table without rows, unless it exists already."""
         if not self.exists():
-            storage.write_note(self.spark, f"{self.path}/_schema", schema)
+            self._commit(_first_manifest(schema))
         return self
 
-    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
-        """All rows, or those in the given partitions."""
-        wanted = [part for part in self.parts() if parts is None or part in parts]
-        return self.spark.read.schema(self._schema()).parquet(*map(self._folder, wanted))
-
     def parts(self) -> list[int]:
-        """The partitions that exist, in ascending order."""
-        names = (name.partition("=") for name in storage.list_names(self.spark, self.path))
-        return sorted(int(value) for name, _, value in names if name == PART)
+        """The partitions that have rows, in ascending order."""
+        return sorted(part for part, _ in self._manifest()["folders"])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that ``rows`` fall in. For rows that can be derived again."""
-        (
-            rows.withColumn(PART, F.expr(self.partition_by))
-            .hint("rebalance", PART)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PART)
-            .parquet(self.path)
-        )
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of the given partitions. They stay readable during the next change."""
+        manifest = self._manifest()
+        wanted = (folder for folder in manifest["folders"] if parts is None or folder[0] in parts)
+        paths = (f"{self.path}/_data/part={part}/side={side}" for part, side in wanted)
+        return self.spark.read.schema(manifest["schema"]).parquet(*paths)
+
+    def replace(self, parts: Collection[int], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the given partitions."""
+        self._write(rows, self._manifest(), parts)
 
     def merge(self, batch: DataFrame, keys: Sequence[str], combine: Combine) -> list[int]:
         """Merge a batch by key, and return the partitions that it touched.
 
-        Overwriting folders is not atomic, so their new content is staged in full first. If the job
-        stops while overwriting, :meth:`recover` completes the change from the staged copy.
+        Only rows whose keys are in the batch are combined; the others are copied as they are.
         """
-        self.recover()
         with cached(batch):
-            parts = self._parts_of(batch)
-            if not parts:
-                return []
-            stored, changed = self.read(parts), batch.select(*keys)
-            untouched = stored.join(changed, list(keys), "left_anti").select(*stored.columns)
-            merged = combine(stored.join(changed, list(keys), "left_semi"), batch)
-            staged = f"_staged/{uuid.uuid4().hex}"
-            untouched.unionByName(merged).write.parquet(f"{self.path}/{staged}")
-        storage.write_note(self.spark, f"{self.path}/_pending", {"parts": parts, "staged": staged})
-        self.recover()
-        files, location = storage.locate(self.spark, f"{self.path}/{staged}")
-        files.delete(location, True)
+            parts = batch.selectExpr(f"collect_set({self.partition_by})").first()[0]
+            if parts:
+                stored, changed = self.read(parts), batch.select(*keys)
+                kept = stored.join(changed, list(keys), "left_anti").select(*stored.columns)
+                merged = combine(stored.join(changed, list(keys), "left_semi"), batch)
+                self.replace(parts, kept.unionByName(merged))
         return parts
 
-    def recover(self) -> None:
-        """Complete the merge that was staged last, if it is still pending."""
-        pending = storage.read_note(self.spark, f"{self.path}/_pending")
-        if not pending:
-            return
-        rows = self.spark.read.schema(self._schema()).parquet(f"{self.path}/{pending['staged']}")
-        self.replace(rows)
-        for emptied in set(pending["parts"]) - set(self._parts_of(rows)):
-            rows.limit(0).write.mode("overwrite").parquet(self._folder(emptied))
-        storage.write_note(self.spark, f"{self.path}/_pending", None)
-
-    def _parts_of(self, rows: DataFrame) -> list[int]:
-        return rows.selectExpr(f"collect_set({self.partition_by})").first()[0]
-
-    def _folder(self, part: int) -> str:
-        return f"{self.path}/{PART}={part}"
-
-    def _schema(self) -> str | None:
-        return storage.read_note(self.spark, f"{self.path}/_schema")
+    def _write(self, rows: DataFrame, manifest: dict, replaced: Collection[int]) -> None:
+        sides, part = dict(manifest["folders"]), F.expr(self.partition_by)
+        free_side = part.isin([number for number, side in sides.items() if side == 0]).cast("int")
+        written = Observation()
+        (
+            rows.withColumns({"part": part, "side": free_side})
+            .observe(written, F.collect_set("part").alias("parts"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("part", "side")
+            .parquet(f"{self.path}/_data")
+        )
+        kept = {number: side for number, side in sides.items() if number not in replaced}
+        switched = {number: int(sides.get(number) == 0) for number in written.get["parts"]}
+        folders = list((kept | switched).items())
+        self._commit(manifest | {"version": manifest["version"] + 1, "folders": folders})
+
+    def _commit(self, manifest: dict) -> None:
+        storage.write_note(self.spark, f"{self.path}/_manifest_{manifest['version'] % 2}", manifest)
+
+    def _manifest(self) -> dict | None:
+        notes = (storage.read_note(self.spark, f"{self.path}/_manifest_{side}") for side in (0, 1))
+        return max(filter(None, notes), key=lambda note: note["version"], default=None)
+
+
+def _first_manifest(schema: str) -> dict:
+    return {"version": 0, "schema": schema, "folders": []}

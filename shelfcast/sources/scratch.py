@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PACKAGE = "shelfcast"
 
 _applications_with_package: set[str] = set()
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,9 +61,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_package:
-        return
+    with _shipping:
+        if spark.sparkContext.applicationId not in _applications_with_package:
+            spark.sparkContext.addPyFile(_write_archive(spark))
+            _applications_with_package.add(spark.sparkContext.applicationId)
+
+
+def _write_archive(spark: SparkSession) -> str:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as bundle:
         for name, source in _sources(resources.files(PACKAGE), PACKAGE):
@@ -69,8 +75,7 @@ def ship_package(spark: SparkSession) -> None:
     path = f"{scratch_folder(spark, 'code')}/{PACKAGE}-{uuid.uuid4().hex}.zip"
     storage.write_bytes(spark, path, archive.getvalue())
     files, location = storage.locate(spark, path)
-    context.addPyFile(files.makeQualified(location).toUri().toString())
-    _applications_with_package.add(context.applicationId)
+    return files.makeQualified(location).toUri().toString()
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

@@ -38,7 +38,7 @@ class WeeklyRevenue:
             *self.prices.apply(_messages(batch, "change"), batch_id),
         ]
         sales, price = F.col("sales"), F.col("sell_price")
-        self.revenue.replace(
+        revenue = (
             join_prices(self.winners.table.read(touched), self.prices.read(touched))
             .groupBy("store_id", "wm_yr_wk")
             .agg(
@@ -47,6 +47,7 @@ class WeeklyRevenue:
                 total(F.when(price.isNull(), sales)).alias("unpriced_units"),
             )
         )
+        self.revenue.replace(touched, revenue)
 
     def read(self) -> DataFrame:
         """The revenue so far."""

@@ -38,7 +38,7 @@ class DailySales:
             # Reports with one id are copies, so the new one simply replaces a stored one.
             touched = self.reports.merge(reports, ["report_id"], lambda _stored, new: new)
         winner = F.max(F.struct(*REPORT_ORDER, "sales"))
-        self.sales.replace(
+        sales = (
             self.reports.read(touched)
             .groupBy(*SERIES_DAY)
             .agg(
@@ -47,6 +47,7 @@ class DailySales:
                 F.count("*").alias("n_reports"),
             )
         )
+        self.sales.replace(touched, sales)
 
     def read(self) -> DataFrame:
         """The daily sales so far."""
@@ -64,12 +65,13 @@ class HierarchyTotals:
 
     def apply(self, batch: DataFrame, _batch_id: int) -> None:
         """Take in one batch of reports."""
-        winners = self.winners.table.read(self.winners.apply(batch))
-        self.totals.replace(
-            expand_levels(winners)
+        touched = self.winners.apply(batch)
+        totals = (
+            expand_levels(self.winners.table.read(touched))
             .groupBy("level", "entity", "d_num")
             .agg(F.sum("sales").alias("units"), F.count("*").alias("n_series"))
         )
+        self.totals.replace(touched, totals)
 
     def read(self) -> DataFrame:
         """The totals so far."""
@@ -105,7 +107,7 @@ class FeedHealth:
             .agg(F.count("*").alias("n_deliveries"))
         )
         touched = add_once(self.seen, deliveries, ["report_id"], ["n_deliveries"], batch_id)
-        self.counts.replace(
+        counts = (
             self.seen.read(touched)
             .groupBy("store_id", "sent_date")
             .agg(
@@ -115,6 +117,7 @@ class FeedHealth:
                 F.count_if("late").alias("n_late"),
             )
         )
+        self.counts.replace(touched, counts)
 
     def read(self) -> DataFrame:
         """The counts so far."""

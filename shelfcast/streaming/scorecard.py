@@ -8,7 +8,7 @@ from shelfcast.functions.values import total
 from shelfcast.jobs.upserts import add_once
 from shelfcast.operators.hierarchy import expand_levels
 from shelfcast.schema import QUANTILE_COLUMNS
-from shelfcast.sources.partitioned import BY_DAYS, UNDIVIDED, PartitionedTable
+from shelfcast.sources.partitioned import BY_DAYS, PartitionedTable
 
 KEYS = ["level", "entity", "d_num"]
 SUMMED = ["sales", *QUANTILE_COLUMNS]
@@ -22,7 +22,7 @@ class LiveScorecard:
             "level string, entity string, d_num int, sales bigint, pred_q5 double, "
             "pred_q50 double, pred_q95 double, batch_id bigint"
         )
-        self.scores = PartitionedTable(spark, f"{folder}/scorecard", UNDIVIDED).declare(
+        self.scores = PartitionedTable(spark, f"{folder}/scorecard").declare(
             "level string, entity string, n_days bigint, last_day int, model_rmse double, "
             "coverage_pct double"
         )
@@ -31,7 +31,7 @@ class LiveScorecard:
         """Take in one batch of item forecasts."""
         sums = expand_levels(batch).groupBy(*KEYS).agg(*(total(name).alias(name) for name in SUMMED))
         add_once(self.days, sums, KEYS, SUMMED, batch_id)
-        self.scores.replace(
+        scores = (
             self.days.read()
             .groupBy("level", "entity")
             .agg(
@@ -41,6 +41,7 @@ class LiveScorecard:
                 coverage_pct("sales", "pred_q5", "pred_q95").alias("coverage_pct"),
             )
         )
+        self.scores.replace(self.scores.parts(), scores)
 
     def read(self) -> DataFrame:
         """The scorecard so far."""
