@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import once
 from shelfcast.operators import feeds
+from shelfcast.operators.joins import join_series
 from shelfcast.operators.series import last_day, pack_series
 from shelfcast.operators.series_features import feature_table, launched_features
 from shelfcast.schema import LABEL, SALES_FEATURES
@@ -59,7 +60,7 @@ def _merged_series(wide: DataFrame, winners: DataFrame, end: int) -> DataFrame:
     merged = F.transform(
         extended, lambda value, index: F.coalesce(F.try_element_at("reported", index + 1), value)
     )
-    return pack_series(wide).join(reported, "id", "left").withColumn("cells", once(merged))
+    return join_series(pack_series(wide), reported, ["id"]).withColumn("cells", once(merged))
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:

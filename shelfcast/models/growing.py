@@ -163,12 +163,13 @@ def _measure(requests: Mapping[tuple, Request], block: Block) -> dict[tuple, np.
     sums = {}
     for name, score in _apply_trees(requests, block).scores.items():
         loss, n_bins, _, shaped, growing = requests[block.group, name]
+        for_splits, for_leaves = loss.tallies(block.label, score)
         if shaped:
-            tally, leaves = loss.leaf_tally(block.label, score), shaped.leaves(block.columns)
-            sums[block.group, name, "leaves"] = tally.by_slot(leaves, shaped.n_leaves)
+            leaves = shaped.leaves(block.columns)
+            sums[block.group, name, "leaves"] = for_leaves.by_slot(leaves, shaped.n_leaves)
         if growing:
-            tally = loss.split_tally(block.label, score)
-            sums[block.group, name, "histograms"] = _histograms(block.columns, n_bins, growing, tally)
+            histograms = _histograms(block.columns, n_bins, growing, for_splits)
+            sums[block.group, name, "histograms"] = histograms
     return sums
 
 
@@ -182,7 +183,13 @@ def _histograms(bins: np.ndarray, n_bins: list[int], trees: list[Tree], tally: T
     for tree in trees:
         combination = combination * tree.n_leaves + tree.leaves(bins)
     occurs, shape = np.bincount(combination) > 0, [tree.n_leaves for tree in trees]
-    sums = tally.by_bin((occurs.cumsum() - 1).take(combination), occurs.sum(), bins, n_bins)
     nodes = np.unravel_index(np.flatnonzero(occurs), shape)
     members = np.vstack([np.eye(size)[:, node] for size, node in zip(shape, nodes)])
-    return np.tensordot(members, sums, axes=1)
+    n_nodes, n_combinations = members.shape
+    slot = (occurs.cumsum() - 1).astype(np.uint32).take(combination, mode="clip")
+
+    def by_bin(column: np.ndarray, size: int) -> np.ndarray:
+        sums = tally.by_slot(slot * size + column, n_combinations * size)
+        return (members @ sums.reshape(n_combinations, -1)).reshape(n_nodes, size, -1)
+
+    return np.hstack(list(map(by_bin, bins, n_bins)))

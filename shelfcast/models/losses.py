@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from shelfcast.models.tallies import Tally
+from shelfcast.models.tallies import Counts, Sums, Tally
 
 GRADIENT_STEP = 2.0**-16
 SMALLEST_MEAN = 1e-6
@@ -38,13 +38,14 @@ class Tweedie:
             raise ValueError("Tweedie loss needs labels of 0 or more")
         return float(np.log(max(np.average(labels, weights=counts), SMALLEST_MEAN)))
 
-    def split_tally(self, label: np.ndarray, score: np.ndarray) -> Tally:
-        """Sums of the loss's gradient and curvature, in whole steps."""
+    def tallies(self, label: np.ndarray, score: np.ndarray) -> tuple[Tally, Tally]:
+        """For splits and for leaves alike: the loss's gradient and curvature, in whole steps."""
         observed = label * np.exp((1 - self.power) * score) / GRADIENT_STEP
         expected = np.exp((2 - self.power) * score) / GRADIENT_STEP
-        pair = np.rint(expected - observed).astype(complex)
-        pair.imag = np.rint((2 - self.power) * expected + (self.power - 1) * observed)
-        return Tally(pair=pair)
+        gradient = expected - observed
+        curvature = (2 - self.power) * expected + (self.power - 1) * observed
+        sums = Sums(np.rint(gradient).astype(float), np.rint(curvature).astype(float))
+        return sums, sums
 
     def weight(self, sums: np.ndarray) -> np.ndarray:
         """How much evidence a node holds: about one per row that sells one unit a day."""
@@ -54,10 +55,6 @@ class Tweedie:
         """How much the loss would fall if a node became a leaf."""
         return (sums[..., 0] * GRADIENT_STEP) ** 2 / (self.weight(sums) + LEAF_PENALTY)
 
-    def leaf_tally(self, label: np.ndarray, score: np.ndarray) -> Tally:
-        """The statistics that fix leaf values."""
-        return self.split_tally(label, score)
-
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         """The best change of score in each leaf."""
         return -sums[:, 0] * GRADIENT_STEP / (self.weight(sums) + LEAF_PENALTY)
@@ -81,11 +78,16 @@ class Pinball:
         """The best constant score."""
         return float(self._quantile(labels, counts))
 
-    def split_tally(self, label: np.ndarray, score: np.ndarray) -> Tally:
-        """Counts of the labels below, at and above their score."""
+    def tallies(self, label: np.ndarray, score: np.ndarray) -> tuple[Tally, Tally]:
+        """For splits, counts of the labels below, at and above their score. For leaves, counts of
+        the residuals, rounded towards 0 into buckets.
+        """
         residual = label - score
-        side = (residual > -SMALLEST_RESIDUAL).astype(np.uint8) + (residual >= SMALLEST_RESIDUAL)
-        return Tally(side, 3)
+        side = (residual > -SMALLEST_RESIDUAL).view(np.uint8) + (residual >= SMALLEST_RESIDUAL)
+        doublings = np.log2(np.maximum(np.abs(residual) / SMALLEST_RESIDUAL, 0.5))
+        size = np.clip(np.floor(doublings * BUCKETS_PER_DOUBLING) + 1, 0, len(SIZES))
+        bucket = (np.copysign(size, residual) + len(SIZES)).astype(np.uint16)
+        return Counts(side, 3), Counts(bucket, len(RESIDUALS))
 
     def weight(self, counts: np.ndarray) -> np.ndarray:
         """How much evidence a node holds: its rows."""
@@ -102,13 +104,6 @@ class Pinball:
         pull = wanted - np.clip(wanted, below, below + counts[..., 1])
         return pull**2 / (rows + LEAF_PENALTY)
 
-    def leaf_tally(self, label: np.ndarray, score: np.ndarray) -> Tally:
-        """Counts of the residuals, rounded towards 0 into buckets."""
-        residual = label - score
-        doublings = np.log2(np.maximum(np.abs(residual) / SMALLEST_RESIDUAL, 0.5))
-        size = np.clip(np.floor(doublings * BUCKETS_PER_DOUBLING) + 1, 0, len(SIZES))
-        return Tally((np.sign(residual) * size).astype(np.intp) + len(SIZES), len(RESIDUALS))
-
     def leaf_values(self, counts: np.ndarray) -> np.ndarray:
         """The best change of score in each leaf."""
         return np.where(counts.any(axis=1), self._quantile(RESIDUALS, counts), 0.0)

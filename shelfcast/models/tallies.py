@@ -1,41 +1,33 @@
-"""Adding up what rows contribute to the statistics of their tree node and feature bin."""
+"""What rows contribute to the statistics of a slot, such as a leaf or a node's feature bin."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 
-class Tally(NamedTuple):
-    """Each row adds either 1 to the count of its ``kind``, or its ``pair`` of numbers to two sums.
+class Counts(NamedTuple):
+    """Each row adds 1 to the count of its ``kind``."""
 
-    A pair is held as a complex number, so that both sums take one sweep over the rows.
-    """
+    kind: np.ndarray
+    n_kinds: int
 
-    kind: np.ndarray | int = 0
-    n_kinds: int = 1
-    pair: np.ndarray | None = None
+    def by_slot(self, slot: np.ndarray, n_slots: int) -> np.ndarray:
+        """One row of counts per slot."""
+        cells = slot * np.uint32(self.n_kinds) + self.kind
+        counts = np.bincount(cells, minlength=n_slots * self.n_kinds)
+        return counts.reshape(n_slots, self.n_kinds).astype(float)
+
+
+class Sums(NamedTuple):
+    """Each row adds its ``gradient`` and its ``curvature``."""
+
+    gradient: np.ndarray
+    curvature: np.ndarray
 
     def by_slot(self, slot: np.ndarray, n_slots: int) -> np.ndarray:
-        """The statistics of each slot."""
-        return self.by_bin(slot, n_slots, [0], [1])[:, 0]
-
-    def by_bin(
-        self, slot: np.ndarray, n_slots: int, bins: Sequence, n_bins: Sequence[int]
-    ) -> np.ndarray:
-        """The statistics by slot and by bin, with all features' bins laid end to end."""
-        width = max(n_bins)
-        start = (slot.astype(np.intp) * self.n_kinds + self.kind) * width
-        index, size, features = np.empty_like(start), n_slots * self.n_kinds * width, []
-        for column, used in zip(bins, n_bins):
-            np.add(start, column, out=index)
-            features.append(self._add(index, size).reshape(n_slots, self.n_kinds, width)[..., :used])
-        sums = np.ascontiguousarray(np.concatenate(features, axis=2).swapaxes(1, 2))
-        return sums.astype(float) if self.pair is None else sums.view(float)
-
-    def _add(self, index: np.ndarray, size: int) -> np.ndarray:
-        if self.pair is None:
-            return np.bincount(index, minlength=size)
-        sums = np.zeros(size, complex)
-        np.add.at(sums, index, self.pair)
-        return sums
+        """One row of the two sums per slot."""
+        slot = slot.astype(np.intp)
+        return np.column_stack([np.bincount(slot, values, n_slots) for values in self])
+
+
+Tally = Counts | Sums

@@ -63,12 +63,12 @@ class Tree:
             right = np.zeros(len(node), bool)
             for split in level:
                 right |= (node == split.node) & (bins[split.feature] > split.last_left)
-            node += node + right
+            node += node + right.view(np.uint8)
         return node
 
     def scores(self, bins: np.ndarray) -> np.ndarray:
         """What the tree adds to each row's score."""
-        return np.array(self.values, np.float32).take(self.leaves(bins))
+        return np.array(self.values, np.float32).take(self.leaves(bins), mode="clip")
 
 
 @dataclass

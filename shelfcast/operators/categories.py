@@ -1,22 +1,23 @@
 """Turning text columns into numbers.
 
 Items and stores grow with the data, so a dictionary is a table of ``column_name`` and ``category``
-that is joined, never collected.
+that is joined. Only a column that is counted to have very few categories is looked up in place.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import as_column, total
+from shelfcast.functions.values import as_column, quoted, total
 from shelfcast.operators.holdout import feature_names, mark_holdout
+from shelfcast.operators.joins import join_measured, row_bytes
 from shelfcast.operators.ranking import number_rows
 from shelfcast.schema import HORIZON, LABEL
 from shelfcast.sources.scratch import materialize
 
-MAX_BROADCAST_BYTES = 32 * 2**20
-ROW_OVERHEAD_BYTES = 64
+MAX_INLINE_CATEGORIES = 32
 
 
 def text_columns(df: DataFrame, among: Sequence[str] | None = None) -> list[str]:
@@ -36,21 +37,26 @@ def apply_dictionary(
 ) -> DataFrame:
     """Add ``<column>_<value>`` for each column: its category's entry, or null if it has none.
 
-    A null category matches a null. Each column's part of the dictionary is measured, and broadcast
-    only if it is small; a large part joins by shuffle. The dictionary should be a stored table.
+    A null category matches a null. The dictionary should be a stored table. Columns with few
+    categories skip their join, because a long chain of joins compiles to very slow code.
     """
-    text_bytes = F.octet_length(F.concat_ws("", "category", *by))
-    sizes = dictionary.groupBy("column_name").agg(F.sum(text_bytes + ROW_OVERHEAD_BYTES))
-    size_of = dict(sizes.collect())
-    for name in columns:
-        keys = {f"_{key}": key for key in by} | {"_category": name}
-        entries = dictionary.where(F.col("column_name") == name).select(*by, "category", value)
-        entries = entries.toDF(*keys, f"{name}_{value}")
-        if size_of.get(name, 0) <= MAX_BROADCAST_BYTES:
-            entries = F.broadcast(entries)
-        matches = [F.equal_null(theirs, as_column(ours)) for theirs, ours in keys.items()]
-        df = df.join(entries, matches, "left").drop(*keys)
-    return df
+    sizes = dictionary.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(dictionary)))
+    bytes_of = {name: size for name, n, size in sizes.collect() if by or n > MAX_INLINE_CATEGORIES}
+    inline = {name: {} for name in columns if name not in bytes_of}
+    for row in dictionary.where(F.col("column_name").isin(list(inline))).collect():
+        inline[row.column_name][row.category] = row[value]
+
+    coded, kind = df, dict(dictionary.dtypes)[value]
+    for name in sorted(bytes_of.keys() & set(columns)):
+        # Inside an array, a null equals a null.
+        entries = dictionary.where(F.col("column_name") == name).select(
+            *by, F.array("category").alias("_category"), F.col(value).alias(f"{name}_{value}")
+        )
+        keyed = coded.withColumn("_category", F.array(as_column(name)))
+        coded = join_measured(keyed, entries, bytes_of[name], [*by, "_category"], "left")
+    looked_up = {f"{name}_{value}": _look_up(name, known, kind) for name, known in inline.items()}
+    names = [*df.columns, *(f"{name}_{value}" for name in columns)]
+    return coded.withColumns(looked_up).selectExpr(*map(quoted, names))
 
 
 def code_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -110,6 +116,12 @@ def target_encoding(
     )
 
 
+def _look_up(name: str, entries: Mapping[str | None, float], kind: str) -> Column:
+    known = json.dumps({key: entry for key, entry in entries.items() if key is not None})
+    table, category = F.from_json(F.lit(known), f"map<string, {kind}>"), as_column(name)
+    return F.nvl2(category, table[category], F.lit(entries.get(None)).cast(kind))
+
+
 def _add_codes(categories: DataFrame) -> DataFrame:
     numbered = number_rows(categories, by=["column_name"], order=["category"])
     return numbered.select(*categories.columns, (F.col("row_no") - 1).cast("int").alias("code"))

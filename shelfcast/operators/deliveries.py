@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arrays import once
 from shelfcast.functions.csv_fields import split_fields
 from shelfcast.functions.values import first_reason
+from shelfcast.operators.joins import join_lookup
+from shelfcast.operators.series import spread
 from shelfcast.operators.versions import latest
 from shelfcast.schema import PRICE_KEYS, PRICE_TYPES, SERIES_KEYS, SHELF_KEYS
 
@@ -92,7 +94,7 @@ def _records(lines: DataFrame, required: Sequence[str], repeats_a_name: Column)
         "wrong number of fields": F.size("fields") != F.size("header"),
     }
     return (
-        lines.join(headers, "file_name", "left")
+        join_lookup(spread(lines, LINE), headers, ["file_name"], "left")
         .where(~is_header | F.col("reason").isNotNull())
         .select("*", fields.alias("fields"))
         .withColumn("reason", F.coalesce("reason", first_reason(line_faults)))

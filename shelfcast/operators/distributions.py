@@ -17,6 +17,7 @@ from shelfcast.functions.matrices import from_matrix, sum_arrays, sum_runs, to_m
 from shelfcast.functions.values import total
 from shelfcast.operators.forecast_history import forecast_span, history_before
 from shelfcast.operators.hierarchy import expand_levels
+from shelfcast.operators.joins import join_series
 from shelfcast.operators.reconciliation import SECTION
 from shelfcast.operators.series import spread
 from shelfcast.schema import DAYS_PER_WEEK, QUANTILE_COLUMNS, QUANTILES, SEED, SHELF_KEYS
@@ -38,8 +39,7 @@ def reconcile_distributions(
     positions = F.arrow_udf(_positions, "array<float>")("cells", seeds).alias("positions")
     series = history_before(forecasts, wide, start, n_scenarios).select(*SHELF_KEYS, positions)
     sections = (
-        spread(forecasts, SHELF_KEYS)
-        .join(series, list(SHELF_KEYS))
+        join_series(spread(forecasts, SHELF_KEYS), series, SHELF_KEYS, "inner")
         .select(*SECTION, *QUANTILE_COLUMNS, "positions")
         .sortWithinPartitions(*SECTION)
         .mapInArrow(_sum_scenarios, "d_num int, store_id string, dept_id string, units array<double>")

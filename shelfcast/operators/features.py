@@ -14,42 +14,36 @@ from shelfcast.functions.days import day_number
 from shelfcast.functions.values import relative_change
 from shelfcast.schema import LAGS, ROLLING_SIZES
 
+SERIES = ("id",)
 
-def by_series(keys: Sequence[str] = ("id",)) -> WindowSpec:
+
+def by_series(keys: Sequence[str] = SERIES) -> WindowSpec:
     """Each series' rows in day order."""
     return Window.partitionBy(*keys).orderBy("d_num")
 
 
 def add_lags(
-    df: DataFrame, value: str = "sales", lags: Sequence[int] = LAGS, keys: Sequence[str] = ("id",)
+    df: DataFrame, value: str = "sales", lags: Sequence[int] = LAGS, keys: Sequence[str] = SERIES
 ) -> DataFrame:
     """Add ``lag_k``: the value k rows earlier in the series, null in its first k rows."""
-    window = by_series(keys)
-    return df.withColumns({f"lag_{k}": F.lag(value, k).over(window).cast("double") for k in lags})
+    return df.withColumns(_lags(value, lags, keys))
 
 
 def add_rolling_means(
     df: DataFrame,
     value: str = "lag_28",
     sizes: Sequence[int] = ROLLING_SIZES,
-    keys: Sequence[str] = ("id",),
+    keys: Sequence[str] = SERIES,
 ) -> DataFrame:
     """Add ``rolling_mean_n``: the mean over the last n rows, null unless all n have a value."""
-
-    def mean_of_last(size: int) -> Column:
-        frame = by_series(keys).rowsBetween(1 - size, 0)
-        return F.when(F.count(value).over(frame) == size, F.sum(value).over(frame) / size)
-
-    return df.withColumns({f"rolling_mean_{size}": mean_of_last(size) for size in sizes})
+    return df.withColumns(_rolling_means(value, sizes, keys))
 
 
 def add_price_change(
-    df: DataFrame, value: str = "sell_price", fill: bool = True, keys: Sequence[str] = ("id",)
+    df: DataFrame, value: str = "sell_price", fill: bool = True, keys: Sequence[str] = SERIES
 ) -> DataFrame:
     """Add ``price_change`` since the previous row; ``fill`` bridges gaps with the latest price."""
-    price = F.last(value, ignorenulls=True).over(_so_far(keys)) if fill else F.col(value)
-    change = relative_change("_price", F.lag("_price").over(by_series(keys)))
-    return df.withColumn("_price", price).withColumn("price_change", change).drop("_price")
+    return df.withColumn("price_change", _price_change(value, fill, keys))
 
 
 def drop_warmup(df: DataFrame, subset: Sequence[str] = ("lag_28", "rolling_mean_28")) -> DataFrame:
@@ -57,7 +51,7 @@ def drop_warmup(df: DataFrame, subset: Sequence[str] = ("lag_28", "rolling_mean_
     return df.dropna(subset=list(subset))
 
 
-def trim_prelaunch(df: DataFrame, value: str = "sales", keys: Sequence[str] = ("id",)) -> DataFrame:
+def trim_prelaunch(df: DataFrame, value: str = "sales", keys: Sequence[str] = SERIES) -> DataFrame:
     """Keep each series' reported rows from its first sale on."""
     totalled = df.withColumn("_sold", F.sum(value).over(_so_far(keys)))
     return totalled.where((F.col("_sold") > 0) & F.col(value).isNotNull()).drop("_sold")
@@ -68,9 +62,36 @@ def build_features(master: DataFrame) -> DataFrame:
 
     Warm-up rows go before the launch is looked for, so a sale during warm-up is not a launch.
     """
+    # Asked for together, these take one pass over each series rather than one each.
+    features = {
+        **_lags("sales", LAGS, SERIES),
+        **_rolling_means("sales", ROLLING_SIZES, SERIES, lag=min(LAGS)),
+        "price_change": _price_change("sell_price", True, SERIES),
+    }
     panel = master.withColumn("d_num", day_number("d"))
-    return trim_prelaunch(drop_warmup(add_price_change(add_rolling_means(add_lags(panel)))))
+    return trim_prelaunch(drop_warmup(panel.withColumns(features)))
+
+
+def _lags(value: str, lags: Sequence[int], keys: Sequence[str]) -> dict[str, Column]:
+    return {f"lag_{k}": F.lag(value, k).over(by_series(keys)).cast("double") for k in lags}
+
+
+def _rolling_means(
+    value: str, sizes: Sequence[int], keys: Sequence[str], lag: int = 0
+) -> dict[str, Column]:
+    def mean_of_last(size: int) -> Column:
+        frame = by_series(keys).rowsBetween(1 - size - lag, -lag)
+        return F.when(F.count(value).over(frame) == size, F.sum(value).over(frame) / size)
+
+    return {f"rolling_mean_{size}": mean_of_last(size) for size in sizes}
+
+
+def _price_change(value: str, fill: bool, keys: Sequence[str]) -> Column:
+    if not fill:
+        return relative_change(value, F.lag(value).over(by_series(keys)))
+    known = F.last(value, ignorenulls=True)
+    return relative_change(known.over(_so_far(keys)), known.over(_so_far(keys, lag=1)))
 
 
-def _so_far(keys: Sequence[str]) -> WindowSpec:
-    return by_series(keys).rowsBetween(Window.unboundedPreceding, 0)
+def _so_far(keys: Sequence[str], lag: int = 0) -> WindowSpec:
+    return by_series(keys).rowsBetween(Window.unboundedPreceding, -lag)

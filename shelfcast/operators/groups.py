@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arrays import collect_in_order
 from shelfcast.functions.days import day_label
 from shelfcast.operators.hierarchy import expand_levels
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.series import active_days, cell, last_day, pack_series, unpack_days
 from shelfcast.operators.series_prices import series_weeks
 from shelfcast.schema import HORIZON
@@ -100,7 +101,7 @@ def hierarchy_lag_features(wide: DataFrame, lag: int = HORIZON) -> DataFrame:
     }
     joined = series
     for name, (keys, aggregate) in groups.items():
-        joined = joined.join(packed_daily(keys, aggregate, name), keys)
+        joined = join_lookup(joined, packed_daily(keys, aggregate, name), keys)
     position = F.col("d_num") - (lag + 1)
     return unpack_days(joined, lag + 1, end).select(
         "id",

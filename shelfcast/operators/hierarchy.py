@@ -17,8 +17,16 @@ from shelfcast.operators.features import by_series
 from shelfcast.operators.narrowing import cast_columns
 from shelfcast.schema import DAYS_PER_WEEK, MEASURES, QUANTILE_COLUMNS, SHELF_KEYS, UPPER_LEVELS
 
-PLACE_LEVELS = {"state": "state_id", "store": "store_id"}
-PRODUCT_LEVELS = {"category": "cat_id", "department": "dept_id", "item": "item_id"}
+# The place and product levels that are crossed with each other, and the key column of each.
+CROSS_KEYS = {
+    "all": None,
+    "state": "state_id",
+    "store": "store_id",
+    "category": "cat_id",
+    "department": "dept_id",
+    "item": "item_id",
+}
+CROSS_SUMS = ("n_series", "sales", *QUANTILE_COLUMNS)
 
 MissingBaseline = Literal["zero", "drop"]
 
@@ -105,28 +113,28 @@ def reconcile_bottom_up(
 
 
 def reconcile_all_levels(forecasts: DataFrame) -> DataFrame:
-    """Daily totals for all twelve combinations of a place level and a product level."""
-
-    def describe(axis: str, levels: Mapping[str, str]) -> list[Column]:
-        names = (F.when(F.grouping(key) == 0, level) for level, key in levels.items())
-        return [
-            F.coalesce(*names, F.lit("all")).alias(f"{axis}_level"),
-            F.coalesce(*levels.values(), F.lit("all")).alias(axis),
-        ]
-
-    sets = [
-        [key for key in (place, product, "d_num") if key]
-        for place in (None, *PLACE_LEVELS.values())
-        for product in (None, *PRODUCT_LEVELS.values())
-    ]
-    measures = ["sales", *QUANTILE_COLUMNS]
-    grouped = forecasts.groupingSets(sets, *PLACE_LEVELS.values(), *PRODUCT_LEVELS.values(), "d_num")
-    return grouped.agg(
-        *describe("place", PLACE_LEVELS),
-        *describe("product", PRODUCT_LEVELS),
-        F.count("*").alias("n_series"),
-        *_totals(measures),
-    ).select("place_level", "place", "product_level", "product", "d_num", "n_series", *measures)
+    """Daily totals for all twelve combinations of a place level and a product level.
+
+    An item in a store is an input row and needs no sum. The nine combinations above the item start
+    from each store's department totals, so that input rows are not repeated twelve times.
+    """
+    rows = forecasts.withColumns(
+        {"n_series": F.lit(1).cast("bigint"), "sales": F.zeroifnull("sales").cast("bigint")}
+    )
+    sections = rows.groupBy("state_id", "store_id", "cat_id", "dept_id", "d_num")
+    series = rows.select(F.lit("store"), "store_id", F.lit("item"), "item_id", "d_num", *CROSS_SUMS)
+    above_items = _cross_sums(
+        sections.agg(*_totals(CROSS_SUMS)), ["all", "state", "store"], ["all", "category", "department"]
+    )
+    return above_items.union(_cross_sums(rows, ["all", "state"], ["item"])).union(series)
+
+
+def _cross_sums(rows: DataFrame, places: Sequence[str], products: Sequence[str]) -> DataFrame:
+    for axis, levels in (("place", places), ("product", products)):
+        tagged = expand_levels(rows, {level: CROSS_KEYS[level] for level in levels})
+        rows = tagged.withColumnsRenamed({"level": f"{axis}_level", "entity": axis})
+    keys = ["place_level", "place", "product_level", "product", "d_num"]
+    return rows.groupBy(*keys).agg(*_totals(CROSS_SUMS))
 
 
 def _totals(measures: Sequence[str]) -> list[Column]:

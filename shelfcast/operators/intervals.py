@@ -7,6 +7,7 @@ from shelfcast.functions.metrics import error
 from shelfcast.functions.values import total
 from shelfcast.operators.forecast_history import forecast_span
 from shelfcast.operators.hierarchy import expand_levels
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.ranking import number_rows
 from shelfcast.operators.scoring import with_actuals
 from shelfcast.schema import QUANTILE_COLUMNS
@@ -54,17 +55,13 @@ def conformal_intervals(forecasts: DataFrame, calibration_days: int = CALIBRATIO
     )
     low = F.col("pred_q5") + F.zeroifnull("low_slack")
     high = F.col("pred_q95") - F.zeroifnull("high_slack")
-    return (
-        forecasts.where(~calibrates)
-        .join(slack, "store_id", "left")
-        .select(
-            "id",
-            "d_num",
-            "store_id",
-            low.alias("low_bound"),
-            high.alias("high_bound"),
-            F.col("sales").between(low, high).alias("covered"),
-        )
+    return join_lookup(forecasts.where(~calibrates), slack, ["store_id"], "left").select(
+        "id",
+        "d_num",
+        "store_id",
+        low.alias("low_bound"),
+        high.alias("high_bound"),
+        F.col("sales").between(low, high).alias("covered"),
     )
 
 

@@ -1,18 +1,27 @@
-"""Joins to the calendar, prices and other lookup tables."""
+"""Joins whose strategy follows from measured sizes.
 
+Spark's own estimates come from compressed file sizes and count an array as one element, so they
+can be far too low for packed series. Nothing here is broadcast on their word.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfcast.functions.values import quoted, total
 from shelfcast.schema import PRICE_KEYS
+from shelfcast.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+VALUE_BYTES = 16
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if a count proves it small; otherwise leave it to a shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a table of short rows for broadcast if a count proves it small."""
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
 
 
 def join_calendar(df: DataFrame, calendar: DataFrame, on: str = "d") -> DataFrame:
@@ -22,7 +31,65 @@ def join_calendar(df: DataFrame, calendar: DataFrame, on: str = "d") -> DataFram
 
 def join_prices(df: DataFrame, prices: DataFrame, on: Sequence[str] = PRICE_KEYS) -> DataFrame:
     """Append the week's price to daily rows; an unpriced week keeps its rows, with a null."""
-    return _append(df, prices, list(on))
+    return _append(df, prices.hint("merge"), list(on))
+
+
+def join_series(df: DataFrame, series: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table of one row per series. It grows with the data, so it is always shuffled."""
+    return df.join(series.hint("merge"), list(on), how)
+
+
+def join_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join one row per key to rows that may crowd on a few keys, as on the largest store.
+
+    The lookup is computed once and measured. If it is small it is broadcast, and otherwise the
+    crowded keys are salted. ``how`` is ``inner`` or ``left``.
+    """
+    size = Observation()
+    lookup = materialize(lookup.observe(size, total(row_bytes(lookup)).alias("bytes")))
+    return join_measured(df, lookup, size.get["bytes"], on, how)
+
+
+def join_measured(
+    df: DataFrame, lookup: DataFrame, lookup_bytes: int, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`join_lookup` for a stored lookup whose :func:`row_bytes` have been summed already."""
+    if lookup_bytes <= MAX_BROADCAST_BYTES:
+        return df.join(F.broadcast(lookup), list(on), how)
+    return salted_join(df, lookup, on, how)
+
+
+def salted_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that cuts every key with more than one task's share of ``df`` into shards.
+
+    Each shard meets its own copy of the key's lookup row. A row's shard is a hash of its values,
+    so a task that is run again puts it in the same place.
+    """
+    on, n_tasks = list(on), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(df.groupBy(*on).agg(F.count("*").alias("_rows")))
+    share = max(1, math.ceil(counts.agg(total("_rows")).first()[0] / n_tasks))
+    shards = counts.select(*on, F.ceil(F.col("_rows") / share).alias("_shards"))
+    # Fewer keys than there are tasks can have more than one task's share.
+    crowded, n_shards = F.broadcast(shards.where("_shards > 1")), F.coalesce("_shards", F.lit(1))
+
+    def with_shard(side: DataFrame, shard: Column) -> DataFrame:
+        return side.join(crowded, on, "left").withColumn("_shard", shard).drop("_shards")
+
+    hashable = [quoted(name) for name, kind in df.dtypes if "map<" not in kind]
+    rows = with_shard(df, F.pmod(F.xxhash64(*hashable), n_shards))
+    copies = with_shard(lookup, F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    return rows.join(copies.hint("merge"), [*on, "_shard"], how).drop("_shard")
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """About how much memory each row takes; for scalars, text and arrays of them."""
+
+    def content(name: str, kind: str) -> str:
+        text = f"octet_length(concat_ws('', {name}))" if "string" in kind else "0"
+        elements = f"greatest(size({name}), 0)" if kind.startswith("array") else "0"
+        return f"{text} + {VALUE_BYTES} * (1 + {elements})"
+
+    return F.expr(" + ".join(content(quoted(name), kind) for name, kind in df.dtypes))
 
 
 def _append(df: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:

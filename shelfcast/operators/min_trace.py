@@ -23,7 +23,7 @@ from shelfcast.functions.arrays import array_total, text_array
 from shelfcast.functions.matrices import from_matrix, sum_arrays, sum_runs, to_matrix
 from shelfcast.operators.forecast_history import forecast_span, history_before
 from shelfcast.operators.hierarchy import expand_levels
-from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.operators.joins import join_lookup, join_series
 from shelfcast.operators.reconciliation import DEPARTMENT_DAY, SECTION, STORE_DAY
 from shelfcast.operators.series import spread
 from shelfcast.schema import DAYS_PER_WEEK, HORIZON, SHELF_KEYS
@@ -36,7 +36,6 @@ WEEKDAY_LAGS = range(HORIZON, HORIZON + MEAN_DAYS, DAYS_PER_WEEK)
 VARIANCE_FLOOR = 1e-3
 MIN_SHRINKAGE = 0.01
 MAX_DEPARTMENTS = 1000
-MAX_BROADCAST_DAYS = 1000
 
 
 def reconcile_min_trace(
@@ -62,11 +61,9 @@ def reconcile_min_trace(
 
     day_index = F.pmod(F.col("d_num") - start, F.lit(HORIZON)) + n_days
     same_weekdays = [F.zeroifnull(F.get("cells", day_index - lag)) for lag in WEEKDAY_LAGS]
-    rows = (
-        spread(forecasts, SHELF_KEYS)
-        .join(series.withColumn("variance", _variance("own", shrinkage)), list(SHELF_KEYS))
-        .withColumn("target", sum(value / len(WEEKDAY_LAGS) for value in same_weekdays))
-    )
+    series = series.withColumn("variance", _variance("own", shrinkage))
+    rows = join_series(spread(forecasts, SHELF_KEYS), series, SHELF_KEYS, "inner")
+    rows = rows.withColumn("target", sum(value / len(WEEKDAY_LAGS) for value in same_weekdays))
     names = _departments(forecasts)
     stores, departments = _constraints(rows, names, shrinkage)
     solutions = _solve(stores, departments, names, (1 - shrinkage) / error_days)
@@ -175,16 +172,18 @@ def _move_items(
     rows: DataFrame, stores: DataFrame, solutions: DataFrame, names: list[str]
 ) -> DataFrame:
     multiplier = (F.col("mismatch") - _dot("links", "solution")) / F.col("variance")
-    pulls = stores.join(solutions, "d_num").select(*STORE_DAY, multiplier.alias("store_pull"))
+    solved = join_lookup(stores, solutions, ["d_num"])
+    pulls = solved.select(*STORE_DAY, multiplier.alias("store_pull"))
     position = F.array_position(text_array(names), F.col("dept_id")).cast("int")
     day_weights = F.slice("solution", len(names) + 1, F.size("solution"))
-    days = broadcast_if_small(solutions.withColumn("day_weights", day_weights), MAX_BROADCAST_DAYS)
-    items = rows.join(days, "d_num").withColumns(
+    days = solutions.withColumn("day_weights", day_weights)
+    items = join_lookup(rows, days, ["d_num"]).withColumns(
         {"department_pull": F.element_at("solution", position), "shared": _dot("own", "day_weights")}
     )
     pull = F.col("variance") * (F.col("store_pull") + F.col("department_pull"))
     forecast = (F.col("pred_q50") + pull - F.col("shared")).alias("forecast")
-    return items.join(pulls, STORE_DAY).select("item_id", *SECTION, "pred_q50", "target", forecast)
+    moved = join_lookup(items, pulls, STORE_DAY)
+    return moved.select("item_id", *SECTION, "pred_q50", "target", forecast)
 
 
 def _eliminate_stores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,19 @@ def filter_state(df: DataFrame, state: str | None = DEFAULT_STATE) -> DataFrame:
     return df if state is None else df.where(F.col("state_id") == state)
 
 
+def state_prices(prices: DataFrame, wide: DataFrame, state: str | None) -> DataFrame:
+    """The prices from a state's first store to its last, which include all that it needs.
+
+    Unlike a join, this costs next to nothing. Where store ids begin with their state, it spares
+    all work on the prices of other states.
+    """
+    if state is None:
+        return prices
+    series = filter_state(wide, state)
+    first, last = (series.agg(bound("store_id")).scalar() for bound in (F.min, F.max))
+    return prices.where(F.col("store_id").between(first, last))
+
+
 def unpivot_days(
     wide: DataFrame, id_cols: Sequence[str] = SERIES_KEYS, var: str = "d", value: str = "sales"
 ) -> DataFrame:
@@ -35,7 +48,8 @@ def build_master(
     further columns of the price table, if it has any, are joined to the daily rows.
     """
     names = day_columns(wide)
-    series = attach_prices(pack_columns(filter_state(wide, state), names), prices)
+    packed = pack_columns(filter_state(wide, state), names)
+    series = attach_prices(packed, state_prices(prices, wide, state))
     days = series.select(*SERIES_KEYS, "prices", _labelled_cells(names).alias("d", "sales"))
     dated = join_calendar(days, calendar)
     master = dated.withColumn("sell_price", price_in(F.col("wm_yr_wk"))).drop("prices")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import int_array
 from shelfcast.functions.values import nan_to_null, relative_change, total
+from shelfcast.operators.joins import join_lookup, join_series
 from shelfcast.operators.series import last_day, pack_columns, pack_series, unpack_days
 from shelfcast.operators.series_prices import (
     attach_prices,
@@ -48,7 +49,7 @@ def relative_price_features(wide: DataFrame, prices: DataFrame) -> DataFrame:
     """Each positive weekly price against its own peak, its department and the item elsewhere."""
     price, shelf = F.col("sell_price"), list(SHELF_KEYS)
     series = wide.select("id", "dept_id", *shelf)
-    used = prices.where(nan_to_null(price) > 0).join(series, shelf)
+    used = join_series(prices.where(nan_to_null(price) > 0), series, shelf, "inner")
 
     by_week = Window.partitionBy(*shelf).orderBy("wm_yr_wk")
     so_far = by_week.rowsBetween(Window.unboundedPreceding, 0)
@@ -70,7 +71,7 @@ def relative_price_features(wide: DataFrame, prices: DataFrame) -> DataFrame:
     compared = rows
     for name, keys in peers.items():
         means = rows.groupBy(*keys).agg(F.avg(price).alias(name))
-        compared = compared.join(means, keys).withColumn(name, price / F.col(name))
+        compared = join_lookup(compared, means, keys).withColumn(name, price / F.col(name))
     return compared.select("id", "wm_yr_wk", "sell_price", "vs_peak", *peers, "weeks_at_price")
 
 

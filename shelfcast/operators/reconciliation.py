@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arrays import array_total
 from shelfcast.functions.values import total
 from shelfcast.operators.forecast_history import add_earlier_sales, forecast_span
-from shelfcast.operators.joins import MAX_BROADCAST_ROWS
+from shelfcast.operators.joins import MAX_BROADCAST_ROWS, join_lookup, join_series
 from shelfcast.operators.series import pack_series
-from shelfcast.schema import HORIZON
+from shelfcast.schema import HORIZON, SHELF_KEYS
 from shelfcast.sources.scratch import materialize
 
 STORE_DAY = ["d_num", "store_id"]
@@ -32,8 +32,8 @@ def reconcile_top_down(forecasts: DataFrame, wide: DataFrame) -> DataFrame:
     """Split each store's daily median forecast by its series' shares of recent sales."""
     start, _ = forecast_span(forecasts)
     recent = pack_series(wide, start - HORIZON, start - 1)
-    units = recent.select("id", array_total("cells").alias("recent_units"))
-    rows = forecasts.join(units, "id", "left").fillna({"recent_units": 0})
+    units = recent.select(*SHELF_KEYS, array_total("cells").alias("recent_units"))
+    rows = join_series(forecasts, units, SHELF_KEYS).fillna({"recent_units": 0})
     rows = materialize(rows.select("id", *STORE_DAY, "recent_units", "pred_q50"))
     stores = rows.groupBy(*STORE_DAY).agg(
         F.sum("pred_q50").alias("store_forecast"),
@@ -41,7 +41,7 @@ def reconcile_top_down(forecasts: DataFrame, wide: DataFrame) -> DataFrame:
         F.count("*").alias("n_series"),
     )
     share = F.coalesce(F.try_divide("recent_units", "store_units"), 1 / F.col("n_series"))
-    return rows.join(stores, STORE_DAY).select(
+    return join_lookup(rows, stores, STORE_DAY).select(
         "id",
         *STORE_DAY,
         "recent_units",
@@ -130,7 +130,7 @@ def _alternate(
 
 def _apply(rows: DataFrame, terms: DataFrame, combine: Callable[..., Column]) -> DataFrame:
     forecast = combine(F.col("base"), F.col("department_term"), F.col("store_term"))
-    return rows.join(terms, SECTION).select("id", *SECTION, forecast.alias("forecast"))
+    return join_lookup(rows, terms, SECTION).select("id", *SECTION, forecast.alias("forecast"))
 
 
 def _chebyshev_steps(count: int) -> list[float]:

@@ -16,7 +16,7 @@ from shelfcast.functions.arrays import once
 from shelfcast.functions.days import day_label
 from shelfcast.operators.holdout import check_horizon
 from shelfcast.operators.joins import join_calendar
-from shelfcast.operators.panel import filter_state
+from shelfcast.operators.panel import filter_state, state_prices
 from shelfcast.operators.series import cell, last_day, pack_series, selling_series, unpack_days
 from shelfcast.operators.series_prices import (
     attach_prices,
@@ -80,8 +80,8 @@ def feature_table(
     **extra: Column,
 ) -> DataFrame:
     """The feature table of one state, or of the whole chain."""
-    series = pack_series(filter_state(wide, state))
-    return launched_features(series, calendar, prices, 1, last_day(wide), **extra)
+    series, own_prices = pack_series(filter_state(wide, state)), state_prices(prices, wide, state)
+    return launched_features(series, calendar, own_prices, 1, last_day(wide), **extra)
 
 
 def future_features(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arrays import array_total, int_array
 from shelfcast.functions.days import day_name, day_number
 from shelfcast.functions.values import nan_to_null, relative_change
+from shelfcast.operators.joins import join_series
 from shelfcast.operators.series import last_day, pack_columns
 from shelfcast.schema import SERIES_KEYS, SHELF_KEYS
 
@@ -33,7 +34,7 @@ def attach_prices(series: DataFrame, prices: DataFrame) -> DataFrame:
         .groupBy(*SHELF_KEYS)
         .agg(F.map_from_entries(entries).alias("prices"))
     )
-    return series.join(by_shelf, list(SHELF_KEYS), "left")
+    return join_series(series, by_shelf, SHELF_KEYS)
 
 
 def price_in(week: Column) -> Column:

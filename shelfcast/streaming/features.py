@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import once
 from shelfcast.operators import feeds
+from shelfcast.operators.joins import join_series
 from shelfcast.operators.series import pack_series
 from shelfcast.schema import LAGS, ROLLING_SIZES, SALES_FEATURES
 from shelfcast.sources.partitioned import PartitionedTable
@@ -43,13 +44,13 @@ class LatestFeatures:
     def _update(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
         known = feeds.winning_reports(stored.select("id", F.inline("reports")).unionByName(winners))
         last, day = F.col("last_day"), F.col("d_num")
-        series = (
+        reported = (
             known.withColumn("last_day", F.max(day).over(Window.partitionBy("id")))
             .where(day > last - WINDOW_DAYS)
             .groupBy("id", "last_day")
             .agg(F.collect_list(F.struct(*REPORT)).alias("reports"))
-            .join(self.history.read(), "id")
         )
+        series = join_series(reported, self.history.read(), ["id"], "inner")
         newest_first = F.transform(F.sequence(last, last - (WINDOW_DAYS - 1)), _value_on)
         return series.select("*", once(newest_first).alias("recent")).select(
             "id",
