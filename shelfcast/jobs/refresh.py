@@ -34,7 +34,7 @@ def refresh_features(raw: RawInputs, reports: DataFrame, table_path: str) -> Dat
     table = PartitionedTable(reports.sparkSession, table_path, BY_DAYS).create(feature_table(*raw))
 
     history_end = last_day(raw.wide)
-    usable = feeds.usable(feeds.check_reports(reports, raw.wide, raw.calendar))
+    usable = feeds.usable(feeds.ReportChecker(raw.wide, raw.calendar)(reports))
     winners = materialize(feeds.winning_reports(usable.select(*KEYS, *feeds.REPORT_ORDER, LABEL)))
     first, last = winners.agg(F.min("d_num"), F.max("d_num")).first()
     end = max(history_end, last or 0)

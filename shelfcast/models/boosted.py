@@ -27,6 +27,9 @@ from shelfcast.sources.scratch import ship_package
 PREDICTION = "prediction"
 POINT_TREES = 150
 QUANTILE_TREES = 100
+SPLIT_SCHEMA = (
+    "output string, tree_no int, depth int, node int, feature string, threshold double, gain double"
+)
 
 Outputs = Mapping[str, Settings]
 
@@ -93,6 +96,21 @@ class ForecastModel(Model):
             .agg(F.sum("n").alias("n_rows"), F.sqrt(F.sum("sse") / F.sum("n")).alias("rmse"))
         )
 
+    def splits(self) -> DataFrame:
+        """Every split of every tree. Rows go right if their encoded value exceeds ``threshold``.
+
+        Missing values go left, and a null threshold sends all other rows right.
+        """
+        names, bounds = self.encoder.features, [[None, *edges] for edges in self.ensemble.edges]
+        rows = [
+            (output, tree_no, depth, node, names[feature], bounds[feature][last_left], gain)
+            for output, booster in self.ensemble.boosters.items()
+            for tree_no, tree in enumerate(booster.trees, start=1)
+            for depth, level in enumerate(tree.levels)
+            for node, feature, last_left, gain in level
+        ]
+        return self.encoder.dictionary.sparkSession.createDataFrame(rows, SPLIT_SCHEMA)
+
     def feature_importance(self, output: str = PREDICTION) -> DataFrame:
         """Each feature's number of splits, and its share of the gain of all splits."""
         names, trees = self.encoder.features, self.ensemble.boosters[output].trees

@@ -10,9 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.sizes import row_bytes
 from shelfcast.functions.values import as_column, quoted, total
 from shelfcast.operators.holdout import feature_names, mark_holdout
-from shelfcast.operators.joins import join_measured, row_bytes
+from shelfcast.operators.joins import Lookup
 from shelfcast.operators.ranking import number_rows
 from shelfcast.schema import HORIZON, LABEL
 from shelfcast.sources.scratch import materialize
@@ -53,7 +54,7 @@ def apply_dictionary(
             *by, F.array("category").alias("_category"), F.col(value).alias(f"{name}_{value}")
         )
         keyed = coded.withColumn("_category", F.array(as_column(name)))
-        coded = join_measured(keyed, entries, bytes_of[name], [*by, "_category"], "left")
+        coded = Lookup(entries, bytes_of[name]).join_to(keyed, [*by, "_category"], "left")
     looked_up = {f"{name}_{value}": _look_up(name, known, kind) for name, known in inline.items()}
     names = [*df.columns, *(f"{name}_{value}" for name in columns)]
     return coded.withColumns(looked_up).selectExpr(*map(quoted, names))

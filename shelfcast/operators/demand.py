@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_mean, once
+from shelfcast.functions.arrays import array_mean, int_array, once
 from shelfcast.operators.scoring import estimated_quantiles
 from shelfcast.operators.series import (
     active_days,
@@ -18,15 +18,15 @@ from shelfcast.operators.series import (
     unpack_days,
 )
 from shelfcast.operators.series_features import add_block_sums, launch_day, rolling_mean
-from shelfcast.schema import WARMUP_DAYS
+from shelfcast.schema import DAYS_PER_WEEK, WARMUP_DAYS
 
 # The limits of Syntetos, Boylan and Croston (2005) for the gap between sales and for the squared
 # variation of their sizes.
 ADI_LIMIT = Fraction("1.32")
 CV2_LIMIT = Fraction("0.49")
 
-MIN_SPELL_DAYS = 7
-PRIOR_DAYS = 28
+LAUNCH_WEEKS = 8
+SETTLED_DAYS = 28
 CORRELATION_LAGS = (1, 7, 14, 28, 35)
 SALES_QUANTILES = (0.05, 0.5, 0.95, 0.99)
 
@@ -51,33 +51,30 @@ def series_lifecycle(wide: DataFrame) -> DataFrame:
     )
 
 
-def stockout_spells(wide: DataFrame, min_days: int = MIN_SPELL_DAYS) -> DataFrame:
-    """Long runs of zeros after a series' first sale, and the units they may have cost."""
-    end = last_day(wide)
-    days = unpack_days(selling_series(wide), F.col("first_sale_day") + 1, end)
-    opens = ~F.equal_null(cell(1), F.lit(0))
-    for ahead in range(min_days):
-        opens &= cell(-ahead) == 0
-    day, rest = F.col("d_num"), F.slice("cells", "d_num", end)
-    breaks = F.transform(rest, lambda value, index: F.when(~value.eqNullSafe(0), index))
-    before = F.greatest(day - PRIOR_DAYS, F.lit(1))
-    spells = days.where(opens).select(
-        "id",
-        "cells",
-        day.alias("first_day"),
-        F.coalesce(F.array_min(breaks), F.size(rest)).alias("n_days"),
-        array_mean(F.slice("cells", before, day - before)).alias("prior_mean"),
-    )
-    last = F.col("first_day") + F.col("n_days") - 1
-    ended_by = F.when(last == end, "end").when(F.get("cells", last).isNull(), "missing")
-    return spells.select(
-        "id",
-        "first_day",
-        last.alias("last_day"),
-        "n_days",
-        "prior_mean",
-        (F.col("prior_mean") * F.col("n_days")).alias("missed_units"),
-        ended_by.otherwise("sale").alias("ended_by"),
+def launch_curves(wide: DataFrame, weeks: int = LAUNCH_WEEKS) -> DataFrame:
+    """How new series sell in each of their first weeks, against the level that they settle at.
+
+    Lag features say nothing in those weeks, and a department's curve can stand in for them. A
+    series is new if its first sale follows 28 days without one, and its settled level is its mean
+    over the 28 days after the launch weeks. Series too young to have settled are left out.
+    """
+    first, week, span = F.col("first_sale_day"), F.col("week_no"), weeks * DAYS_PER_WEEK
+    latest_launch = last_day(wide) - span - SETTLED_DAYS + 1
+    settled = array_mean(F.slice("cells", first + span, SETTLED_DAYS))
+    sold = array_mean(F.slice("cells", first + (week - 1) * DAYS_PER_WEEK, DAYS_PER_WEEK))
+    return (
+        selling_series(wide)
+        .where(first.between(SETTLED_DAYS + 1, latest_launch))
+        .select("*", once(settled).alias("settled"))
+        .select("*", F.explode(int_array(range(1, weeks + 1))).alias("week_no"))
+        .select("dept_id", "week_no", "settled", once(sold).alias("sold"))
+        .dropna()
+        .groupBy("dept_id", "week_no")
+        .agg(
+            F.count("*").alias("n_series"),
+            F.avg("sold").alias("mean_sales"),
+            F.try_divide(F.sum("sold"), F.sum("settled")).alias("vs_settled"),
+        )
     )
 
 

@@ -43,10 +43,12 @@ def conformal_intervals(forecasts: DataFrame, calibration_days: int = CALIBRATIO
         F.lit("low"), error("sales", "pred_q5"), F.lit("high"), -error("sales", "pred_q95")
     )
     calibration = with_actuals(forecasts.where(calibrates))
+    # Many margins are exactly 0. Breaking their ties lets several tasks share them.
+    lot = F.xxhash64("id", "d_num").alias("lot")
     ranked = number_rows(
-        calibration.select("store_id", F.explode(margins).alias("bound", "margin")),
+        calibration.select("store_id", lot, F.explode(margins).alias("bound", "margin")),
         by=["store_id", "bound"],
-        order=["margin"],
+        order=["margin", "lot"],
     )
     slack = (
         ranked.where(F.expr(f"row_no = (group_size + 1) DIV {TAIL_ONE_IN}"))

@@ -6,17 +6,17 @@ can be far too low for packed series. Nothing here is broadcast on their word.
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfcast.functions.sizes import fits_broadcast, row_bytes
 from shelfcast.functions.values import quoted, total
 from shelfcast.schema import PRICE_KEYS
 from shelfcast.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 64 * 2**20
-VALUE_BYTES = 16
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -34,32 +34,43 @@ def join_prices(df: DataFrame, prices: DataFrame, on: Sequence[str] = PRICE_KEYS
     return _append(df, prices.hint("merge"), list(on))
 
 
-def join_series(df: DataFrame, series: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def join_series(
+    df: DataFrame, series: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join a table of one row per series. It grows with the data, so it is always shuffled."""
     return df.join(series.hint("merge"), list(on), how)
 
 
-def join_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join one row per key to rows that may crowd on a few keys, as on the largest store.
+class Lookup(NamedTuple):
+    """A stored table of one row per key, with its measured size."""
 
-    The lookup is computed once and measured. If it is small it is broadcast, and otherwise the
-    crowded keys are salted. ``how`` is ``inner`` or ``left``.
-    """
-    size = Observation()
-    lookup = materialize(lookup.observe(size, total(row_bytes(lookup)).alias("bytes")))
-    return join_measured(df, lookup, size.get["bytes"], on, how)
+    rows: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Compute the rows once, and measure them on the way."""
+        size = Observation()
+        stored = materialize(rows.observe(size, total(row_bytes(rows)).alias("bytes")))
+        return cls(stored, size.get["bytes"])
 
+    def join_to(self, df: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """An ``inner`` or ``left`` join: by broadcast if the lookup is small, or else salted."""
+        if fits_broadcast(self.n_bytes):
+            return df.join(F.broadcast(self.rows), list(on), how)
+        return salted_join(df, self.rows, on, how)
 
-def join_measured(
-    df: DataFrame, lookup: DataFrame, lookup_bytes: int, on: Sequence[str], how: str = "inner"
+
+def join_lookup(
+    df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """:func:`join_lookup` for a stored lookup whose :func:`row_bytes` have been summed already."""
-    if lookup_bytes <= MAX_BROADCAST_BYTES:
-        return df.join(F.broadcast(lookup), list(on), how)
-    return salted_join(df, lookup, on, how)
+    """Join one row per key to rows that may crowd on a few keys, as on the largest store."""
+    return Lookup.of(lookup).join_to(df, on, how)
 
 
-def salted_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """A shuffle join that cuts every key with more than one task's share of ``df`` into shards.
 
     Each shard meets its own copy of the key's lookup row. A row's shard is a hash of its values,
@@ -81,17 +92,6 @@ def salted_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     return rows.join(copies.hint("merge"), [*on, "_shard"], how).drop("_shard")
 
 
-def row_bytes(df: DataFrame) -> Column:
-    """About how much memory each row takes; for scalars, text and arrays of them."""
-
-    def content(name: str, kind: str) -> str:
-        text = f"octet_length(concat_ws('', {name}))" if "string" in kind else "0"
-        elements = f"greatest(size({name}), 0)" if kind.startswith("array") else "0"
-        return f"{text} + {VALUE_BYTES} * (1 + {elements})"
-
-    return F.expr(" + ".join(content(quoted(name), kind) for name, kind in df.dtypes))
-
-
 def _append(df: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
     added = [name for name in lookup.columns if name not in on]
     return df.join(lookup, on, "left").select(*df.columns, *added)

@@ -18,6 +18,9 @@ from shelfcast.operators.series_prices import (
 from shelfcast.schema import SHELF_KEYS
 from shelfcast.sources.scratch import materialize
 
+# Each band of discounts, with the smallest discount that it holds; deepest first.
+DISCOUNT_BANDS = {"deep": 0.3, "medium": 0.15, "shallow": 0.05}
+
 
 def price_change_events(wide: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
     """The days on which a series' price moved, appeared or vanished.
@@ -137,3 +140,29 @@ def price_elasticity(wide: DataFrame, calendar: DataFrame, prices: DataFrame) ->
             F.try_divide(F.sum("sxy"), F.sum("sxx")).alias("elasticity"),
         )
     )
+
+
+def promotion_lift(wide: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per department and depth of discount, what discounted weeks sold and earned in addition.
+
+    Only fully reported weeks with a positive price count. A series' regular price is their median
+    price, and a discounted week is compared with the mean of the series' undiscounted weeks. A
+    lift is a fraction: 0.5 means half as much again.
+    """
+    weeks = series_weeks(wide, calendar, prices).where("reported_days = 7 AND sell_price > 0")
+    # The rows are partitioned by series already, so its windows need no shuffle.
+    series, price = Window.partitionBy(*SHELF_KEYS), F.col("sell_price")
+    regular = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY sell_price)").over(series)
+    bands = (F.when(F.col("discount") >= least, name) for name, least in DISCOUNT_BANDS.items())
+    banded = weeks.withColumn("discount", 1 - price / regular).withColumns(
+        {"depth": F.coalesce(*bands), "revenue": F.col("units") * price}
+    )
+    measures, discounted = ("units", "revenue"), F.col("depth").isNotNull()
+    usual = {f"usual_{m}": F.avg(F.when(~discounted, F.col(m))).over(series) for m in measures}
+    lifts = (relative_change(F.sum(m), F.sum(f"usual_{m}")).alias(f"{m}_lift") for m in measures)
+    return (
+        banded.withColumns(usual)
+        .where(discounted)
+        .groupBy("dept_id", "depth")
+        .agg(F.count("*").alias("n_weeks"), F.avg("discount").alias("mean_discount"), *lifts)
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import categories, groups, holdout, pricing, series_features
+from shelfcast.operators import categories, drift, groups, holdout, pricing, series_features
 from shelfcast.plans import inputs
 from shelfcast.sources.tables import load_raw
 
@@ -41,3 +41,8 @@ def relative_price_features(spark: SparkSession, folder: str) -> DataFrame:
     """Describe each weekly price against its own past, its department and the item elsewhere."""
     wide, prices = inputs.wide_sales(spark, folder), inputs.prices(spark, folder)
     return pricing.relative_price_features(wide, prices)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the stores whose latest model inputs no longer look like their training rows."""
+    return drift.feature_drift(inputs.features(spark, folder, inputs.ALL_STATES))

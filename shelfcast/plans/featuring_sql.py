@@ -87,3 +87,25 @@ SELECT id, wm_yr_wk, sell_price,
     CAST(row_number() OVER (PARTITION BY id, sell_price, run ORDER BY wm_yr_wk) AS INTEGER)
         AS weeks_at_price
 FROM used"""
+
+FEATURE_DRIFT = f"""
+WITH {FEATURES},
+stacked AS (
+    SELECT store_id, d_num >= (SELECT max(d_num) - 27 FROM features) AS held_out,
+        unnest(['sell_price', 'lag_28', 'rolling_mean_28']) AS feature,
+        unnest([sell_price, lag_28, rolling_mean_28]) AS x
+    FROM features
+),
+counts AS (
+    SELECT store_id, feature, CASE WHEN x < 0.125 THEN -4 ELSE floor(log2(x)) END AS band,
+        count(*) FILTER (NOT held_out) AS train, count(*) FILTER (held_out) AS holdout
+    FROM stacked GROUP BY ALL
+),
+shares AS (
+    SELECT *, (train + 0.5) / sum(train + 0.5) OVER w AS p,
+        (holdout + 0.5) / sum(holdout + 0.5) OVER w AS q
+    FROM counts WINDOW w AS (PARTITION BY store_id, feature)
+)
+SELECT store_id, feature, CAST(sum(train) AS BIGINT) AS train_rows,
+    CAST(sum(holdout) AS BIGINT) AS holdout_rows, sum((q - p) * ln(q / p)) AS psi
+FROM shares GROUP BY store_id, feature HAVING train_rows > 0 AND holdout_rows > 0"""

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfcast.jobs import reporting
 from shelfcast.operators.hierarchy import reconcile_bottom_up
+from shelfcast.operators.holdout import holdout_split
 from shelfcast.operators.series_features import feature_table
 from shelfcast.schema import DEFAULT_STATE
-from shelfcast.sources.parquet import write_table
+from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import load, load_raw, table_path
 
@@ -52,6 +53,11 @@ def store_features(
     return path
 
 
+def stored_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The training and holdout rows of California's stored feature table."""
+    return holdout_split(read_table(spark, store_features(spark, folder)))
+
+
 def store_reconciled(spark: SparkSession, folder: str) -> str:
     """Store the reconciled table, and return its path."""
     path = scratch_folder(spark, "reconciled")

@@ -13,7 +13,7 @@ from shelfcast.models.boosted import (
 )
 from shelfcast.models.linear import fit_linear_model
 from shelfcast.operators.holdout import holdout_split
-from shelfcast.plans.inputs import ALL_STATES, features, store_features
+from shelfcast.plans.inputs import ALL_STATES, features, store_features, stored_split
 from shelfcast.schema import LABEL, QUANTILE_COLUMNS
 from shelfcast.sources.parquet import read_table
 from shelfcast.sources.scratch import scratch_folder
@@ -35,19 +35,19 @@ def quantile_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Track the training and holdout error of California's point model after every tree."""
-    train, holdout = holdout_split(_stored_features(spark, folder))
+    train, holdout = stored_split(spark, folder)
     return backtests.validation_curve(fit_point_model(train), train, holdout)
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Show which features California's point model relies on."""
-    train, _ = holdout_split(_stored_features(spark, folder))
+    train, _ = stored_split(spark, folder)
     return fit_point_model(train).feature_importance()
 
 
 def score_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     """Save California's four models, then load them and score the whole chain's last 28 days."""
-    train, _ = holdout_split(_stored_features(spark, folder))
+    train, _ = stored_split(spark, folder)
     models = scratch_folder(spark, "models")
     training.save_models(BoostedTrees({**point_output(), **quantile_outputs()}).fit(train), models)
     chain = store_features(spark, folder, ALL_STATES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models import clustering
-from shelfcast.operators import demand, groups, pricing
+from shelfcast.operators import demand, groups, pricing, stockouts
 from shelfcast.plans.inputs import calendar, wide_sales
 from shelfcast.sources.tables import load_raw
 
@@ -15,7 +15,17 @@ def series_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
 
 def stockout_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Find long runs of zero sales, where stockouts may hide demand."""
-    return demand.stockout_spells(wide_sales(spark, folder))
+    return stockouts.stockout_spells(wide_sales(spark, folder))
+
+
+def hidden_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate each day's demand during likely stockouts, where recorded sales understate it."""
+    return stockouts.hidden_demand(wide_sales(spark, folder))
+
+
+def launch_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how each department's new series sell in the weeks before they have lag features."""
+    return demand.launch_curves(wide_sales(spark, folder))
 
 
 def demand_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +71,8 @@ def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
 def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how strongly weekly units respond to price in each department."""
     return pricing.price_elasticity(*load_raw(spark, folder))
+
+
+def promotion_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure the units and revenue that discounts of each depth add in each department."""
+    return pricing.promotion_lift(*load_raw(spark, folder))

@@ -114,3 +114,54 @@ centred AS (
 SELECT dept_id, count(DISTINCT id) AS n_series, count(*) AS n_weeks,
     sum(x * y) / sum(x * x) AS elasticity
 FROM centred GROUP BY dept_id"""
+
+PROMOTION_LIFT = f"""
+WITH {PANEL},
+weeks AS (
+    SELECT id, dept_id, max(sell_price) AS price, sum(sales) AS units, units * price AS revenue
+    FROM panel WHERE sell_price > 0 GROUP BY id, dept_id, wm_yr_wk HAVING count(sales) = 7
+),
+discounts AS (
+    SELECT *, 1 - price / quantile_disc(price, 0.5) OVER (PARTITION BY id) AS discount FROM weeks
+),
+usual AS (
+    SELECT id, avg(units) AS usual_units, avg(revenue) AS usual_revenue
+    FROM discounts WHERE discount < 0.05 GROUP BY id
+)
+SELECT dept_id, if(discount >= 0.3, 'deep', if(discount >= 0.15, 'medium', 'shallow')) AS depth,
+    count(*) AS n_weeks, avg(discount) AS mean_discount,
+    sum(units) / nullif(sum(usual_units), 0) - 1 AS units_lift,
+    sum(revenue) / nullif(sum(usual_revenue), 0) - 1 AS revenue_lift
+FROM discounts JOIN usual USING (id) WHERE discount >= 0.05 GROUP BY ALL"""
+
+HIDDEN_DEMAND = f"""
+WITH {CELLS},
+spells AS ({STOCKOUT_SPELLS}),
+store_days AS (
+    SELECT store_id, d_num, avg(sales) AS mean,
+        avg(avg(sales)) OVER (
+            PARTITION BY store_id ORDER BY d_num ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING
+        ) AS mean_before
+    FROM cells GROUP BY store_id, d_num
+)
+SELECT id, today.d_num, coalesce(today.mean / nullif(opening.mean_before, 0), 1) AS store_index,
+    prior_mean * store_index AS demand
+FROM spells JOIN wide_sales w USING (id)
+JOIN store_days opening ON opening.store_id = w.store_id AND opening.d_num = first_day
+JOIN store_days today ON today.store_id = w.store_id AND today.d_num BETWEEN first_day AND last_day
+WHERE ended_by = 'sale' AND missed_units >= 6.91"""
+
+LAUNCH_CURVES = f"""
+WITH {DATED_CELLS},
+ages AS (SELECT *, d_num - first_sale AS age FROM dated_cells WHERE first_sale > 28),
+settled AS (
+    SELECT id, avg(sales) AS level FROM ages WHERE age BETWEEN 56 AND 83
+    GROUP BY id HAVING count(*) = 28 AND count(sales) > 0
+),
+weeks AS (
+    SELECT id, dept_id, age // 7 + 1 AS week_no, avg(sales) AS sold
+    FROM ages WHERE age BETWEEN 0 AND 55 AND sales IS NOT NULL GROUP BY ALL
+)
+SELECT dept_id, week_no, count(*) AS n_series, avg(sold) AS mean_sales,
+    sum(sold) / nullif(sum(level), 0) AS vs_settled
+FROM weeks JOIN settled USING (id) GROUP BY ALL"""

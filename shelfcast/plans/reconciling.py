@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import reporting
-from shelfcast.operators import distributions, hierarchy, intervals, min_trace, reconciliation
+from shelfcast.operators import (
+    blending,
+    distributions,
+    hierarchy,
+    intervals,
+    min_trace,
+    reconciliation,
+)
 from shelfcast.plans.inputs import forecasts, wide_sales
 from shelfcast.schema import QUANTILE_COLUMNS
 from shelfcast.sources.scratch import scratch_folder
@@ -49,6 +56,16 @@ def reconcile_distributions(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.reconcile_distributions(forecasts(spark, folder), wide)
 
 
+def reconcile_temporal(spark: SparkSession, folder: str) -> DataFrame:
+    """Make each series' daily, weekly and four-week forecasts add up."""
+    return blending.reconcile_temporal(forecasts(spark, folder), wide_sales(spark, folder))
+
+
+def blend_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix medians with each series' recent mean, by weights learned on the first two weeks."""
+    return blending.blend_forecasts(forecasts(spark, folder), wide_sales(spark, folder))
+
+
 def aggregate_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Give departments and stores intervals for independent series, beside the summed ones."""
     return intervals.aggregate_intervals(forecasts(spark, folder))

@@ -95,3 +95,42 @@ FROM (
     SELECT id, d_num, [pred_q5, pred_q50, pred_q95] AS given, list_sort(given) AS ordered
     FROM base_forecasts
 )"""
+
+_LEVELLED = f"""{CELLS},
+recent AS (SELECT * FROM cells WHERE {FORECAST_START} - d_num BETWEEN 1 AND 56),
+levelled AS (
+    SELECT f.*, coalesce(mean, pred_q50) AS level, d_num - {FORECAST_START} AS ahead
+    FROM base_forecasts f
+    LEFT JOIN (SELECT id, avg(sales) AS mean FROM recent GROUP BY id) USING (id)
+)"""
+
+BLEND_FORECASTS = f"""
+WITH {_LEVELLED},
+slopes AS (
+    SELECT store_id, dept_id,
+        sum((pred_q50 - level) * (sales - level)) / nullif(sum(pow(pred_q50 - level, 2)), 0) AS slope
+    FROM levelled WHERE ahead < 14 AND sales IS NOT NULL GROUP BY ALL
+)
+SELECT id, d_num, sales, greatest(least(coalesce(slope, 1), 1), 0) AS weight,
+    weight * pred_q50 + (1 - weight) * level AS forecast
+FROM levelled LEFT JOIN slopes USING (store_id, dept_id) WHERE ahead >= 14"""
+
+# Gradient descent again, with a series' weeks and its whole horizon as the groups.
+RECONCILE_TEMPORAL = f"""
+WITH RECURSIVE {_LEVELLED},
+descent AS (
+    SELECT 0 AS step, f.id, f.d_num, ahead // 7 + 1 AS week_no, f.sales, pred_q50, level,
+        coalesce(r.sales, level) AS earlier, pred_q50 AS forecast
+    FROM levelled f LEFT JOIN recent r ON r.id = f.id AND r.d_num = f.d_num - 28
+    UNION ALL
+    SELECT step + 1, id, d_num, week_no, sales, pred_q50, level, earlier,
+        forecast - (
+            forecast - pred_q50 + avg(forecast - earlier) OVER (PARTITION BY id, week_no)
+                + avg(forecast - level) OVER (PARTITION BY id)
+        ) / 2
+    FROM descent WHERE step < 50
+)
+SELECT id, d_num, week_no, sales, forecast,
+    sum(forecast) OVER (PARTITION BY id, week_no) AS week_forecast,
+    sum(forecast) OVER (PARTITION BY id) AS horizon_forecast
+FROM descent WHERE step = 50"""

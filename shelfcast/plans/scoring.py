@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import reporting
 from shelfcast.models import baselines
-from shelfcast.operators import hierarchy, scaled_errors, scoring
+from shelfcast.operators import hierarchy, scaled_errors, scoring, significance
 from shelfcast.plans.inputs import forecasts, store_reconciled, wide_sales
 from shelfcast.sources.tables import load_raw
 
@@ -20,6 +20,12 @@ def scorecard_fair_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.scorecard(fair)
 
 
+def gain_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell where the model's gain or loss against the baseline is more than luck."""
+    fair = hierarchy.reconcile_bottom_up(forecasts(spark, folder), missing_baseline="drop")
+    return significance.gain_significance(fair)
+
+
 def pinball_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Report the loss that quantile models minimise, for each department of each store."""
     return scoring.pinball_loss(forecasts(spark, folder), by=["store_id", "dept_id"])

@@ -180,3 +180,24 @@ fitted AS (
     FROM weighted GROUP BY id
 )
 SELECT *, {_HOLDOUT_RMSE} FROM fitted"""
+
+GAIN_SIGNIFICANCE = f"""
+WITH {BASELINED},
+daily AS (
+    SELECT level, entity, d_num,
+        avg((sales - snaive) * (sales - snaive) - (sales - pred_q50) * (sales - pred_q50)) AS gain
+    FROM ({stacked_levels("sum(snaive)")})
+    WHERE sales IS NOT NULL AND snaive IS NOT NULL GROUP BY ALL
+),
+centred AS (
+    SELECT *, gain - avg(gain) OVER w AS surprise, row_number() OVER (w ORDER BY d_num) AS n
+    FROM daily WINDOW w AS (PARTITION BY level, entity)
+),
+spreads AS (
+    SELECT level, entity, sum((1 - abs(a.n - b.n) / 7) * a.surprise * b.surprise) AS spread
+    FROM centred a JOIN centred b USING (level, entity) WHERE abs(a.n - b.n) < 7 GROUP BY ALL
+)
+SELECT level, entity, count(*) AS n_days, avg(gain) AS mean_gain,
+    CASE WHEN min(gain) < max(gain) THEN sum(gain) / sqrt(max(spread)) END AS statistic,
+    if(statistic > 1.96, 'model', if(statistic < -1.96, 'baseline', 'undecided')) AS winner
+FROM daily JOIN spreads USING (level, entity) GROUP BY level, entity"""

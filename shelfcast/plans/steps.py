@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions import days, metrics
+from shelfcast.models import boosted
 from shelfcast.operators import (
     categories,
     extract,
@@ -126,6 +127,37 @@ def encode_categoricals(spark: SparkSession, folder: str) -> DataFrame:
     return categories.encode_categoricals(inputs.forecasts(spark, folder))
 
 
+def fit_point_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The splits of California's point model."""
+    train, _ = inputs.stored_split(spark, folder)
+    return boosted.fit_point_model(train).splits()
+
+
+def fit_quantile_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The splits of California's quantile models."""
+    train, _ = inputs.stored_split(spark, folder)
+    return boosted.fit_quantile_models(train).splits()
+
+
+def predict_point(spark: SparkSession, folder: str) -> DataFrame:
+    """California's holdout rows, whole, with their expected sales."""
+    train, held_out = inputs.stored_split(spark, folder)
+    return boosted.predict_point(boosted.fit_point_model(train), held_out)
+
+
+def predict_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """California's holdout rows, whole, with their three quantiles."""
+    train, held_out = inputs.stored_split(spark, folder)
+    return boosted.predict_quantiles([boosted.fit_quantile_models(train)], held_out)
+
+
+def save_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The category dictionary of California's point model, after saving and loading the model."""
+    (train, _), path = inputs.stored_split(spark, folder), scratch_folder(spark, "model")
+    boosted.save_model(boosted.fit_point_model(train), path)
+    return boosted.load_model(spark, path).encoder.dictionary
+
+
 def add_seasonal_naive(spark: SparkSession, folder: str) -> DataFrame:
     """The item forecasts with their baseline."""
     return hierarchy.add_seasonal_naive(inputs.forecasts(spark, folder))

@@ -13,7 +13,7 @@ from shelfcast.streaming.features import LatestFeatures
 from shelfcast.streaming.revenue import WeeklyRevenue, interleave
 from shelfcast.streaming.running import catch_up, replay
 from shelfcast.streaming.sales import DailySales, FeedHealth, HierarchyTotals
-from shelfcast.streaming.scorecard import LiveScorecard
+from shelfcast.streaming.scorecard import LiveScorecard, daily_sums
 
 
 def upsert_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,14 +22,17 @@ def upsert_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     history = SalesHistory(output, wide_sales(spark, folder), calendar(spark, folder))
     for batch_id, batch in arrival_batches(load(spark, folder, "sales_feed"), "report_id"):
         history.apply(batch, batch_id)
+    history.table.compact()
     return history.read()
 
 
 def upsert_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Apply new, corrected and withdrawn weekly prices to the stored price table."""
-    book = PriceBook(scratch_folder(spark, "prices"), prices(spark, folder), calendar(spark, folder))
+    output = scratch_folder(spark, "prices")
+    book = PriceBook(output, prices(spark, folder), calendar(spark, folder))
     for batch_id, batch in arrival_batches(load(spark, folder, "price_feed"), "change_id"):
         book.apply(batch, batch_id)
+    book.table.compact()
     return book.read()
 
 
@@ -71,7 +74,7 @@ def stream_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_folder(spark, "stream")
     job = LiveScorecard(spark, work)
     stream = replay(forecasts(spark, folder), ["d_num", "id"], f"{work}/inbox")
-    catch_up(stream, job.apply, f"{work}/checkpoint")
+    catch_up(daily_sums(stream), job.apply, f"{work}/checkpoint", mode="complete")
     return job.read()
 
 

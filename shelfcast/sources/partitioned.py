@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.sizes import fits_broadcast, row_bytes
+from shelfcast.functions.values import total
 from shelfcast.sources import storage
 from shelfcast.sources.scratch import cached
 
 # Ways to divide a table into partitions, as SQL that gives each row a number.
-BY_DAYS = "int(d_num DIV 28)"
+BY_DAYS = "int((d_num - 1) DIV 28)"
 BY_WEEKS = "int(wm_yr_wk DIV 4)"
 UNDIVIDED = "0"
 
@@ -62,20 +64,41 @@ class PartitionedTable:
         """Make ``rows`` the whole content of the given partitions."""
         self._write(rows, self._manifest(), parts)
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        manifest = self._manifest()
+        self._commit(manifest | {"version": manifest["version"] + 1, "folders": []})
+
     def merge(self, batch: DataFrame, keys: Sequence[str], combine: Combine) -> list[int]:
         """Merge a batch by key, and return the partitions that it touched.
 
         Only rows whose keys are in the batch are combined; the others are copied as they are.
         """
         with cached(batch):
-            parts = batch.selectExpr(f"collect_set({self.partition_by})").first()[0]
+            parts, changed = self._reach(batch, keys)
             if parts:
-                stored, changed = self.read(parts), batch.select(*keys)
-                kept = stored.join(changed, list(keys), "left_anti").select(*stored.columns)
-                merged = combine(stored.join(changed, list(keys), "left_semi"), batch)
-                self.replace(parts, kept.unionByName(merged))
+                self.replace(parts, _merged(self.read(parts), batch, changed, combine))
         return parts
 
+    def overlay(
+        self, batch: DataFrame, keys: Sequence[str], combine: Combine, parts: Collection[int] | None
+    ) -> DataFrame:
+        """What :meth:`read` would give after :meth:`merge`, without changing the table."""
+        _, changed = self._reach(batch, keys)
+        return _merged(self.read(parts), batch, changed, combine)
+
+    def _reach(self, batch: DataFrame, keys: Sequence[str]) -> tuple[list[int], DataFrame]:
+        """A batch's partitions, and those of its keys that may be stored already.
+
+        If the keys measure small they are broadcast, and stored rows need no shuffle.
+        """
+        part = F.expr(self.partition_by)
+        may_be_stored = part.isin(self.parts())
+        changed = batch.where(may_be_stored).select(*keys)
+        size = total(F.when(may_be_stored, row_bytes(changed)))
+        parts, n_bytes = batch.agg(F.collect_set(part), size).first()
+        return parts, changed.hint("broadcast" if fits_broadcast(n_bytes) else "merge")
+
     def _write(self, rows: DataFrame, manifest: dict, replaced: Collection[int]) -> None:
         sides, part = dict(manifest["folders"]), F.expr(self.partition_by)
         free_side = part.isin([number for number, side in sides.items() if side == 0]).cast("int")
@@ -101,5 +124,10 @@ class PartitionedTable:
         return max(filter(None, notes), key=lambda note: note["version"], default=None)
 
 
+def _merged(stored: DataFrame, batch: DataFrame, changed: DataFrame, combine: Combine) -> DataFrame:
+    kept = stored.join(changed, changed.columns, "left_anti").select(*stored.columns)
+    return kept.unionByName(combine(stored.join(changed, changed.columns, "left_semi"), batch))
+
+
 def _first_manifest(schema: str) -> dict:
     return {"version": 0, "schema": schema, "folders": []}

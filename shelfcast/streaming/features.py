@@ -23,7 +23,7 @@ class LatestFeatures:
     """
 
     def __init__(self, folder: str, wide: DataFrame, calendar: DataFrame) -> None:
-        spark, self.wide, self.calendar = wide.sparkSession, wide, calendar
+        spark, self.check = wide.sparkSession, feeds.ReportChecker(wide, calendar)
         self.history = PartitionedTable(spark, f"{folder}/history", BY_SERIES).create(
             pack_series(wide).select("id", "cells")
         )
@@ -34,7 +34,7 @@ class LatestFeatures:
 
     def apply(self, batch: DataFrame, _batch_id: int) -> None:
         """Take in one batch of reports."""
-        usable = feeds.usable(feeds.check_reports(batch, self.wide, self.calendar))
+        usable = feeds.usable(self.check(batch))
         self.table.merge(feeds.winning_reports(usable.select("id", *REPORT)), ["id"], self._update)
 
     def read(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """Feeding streams to the jobs that keep tables current.
 
-No message is ever too late to count, so there are no watermarks. State lives in the stored tables
-rather than in a state store that could only grow. Spark delivers a batch again if it stopped
-before finishing it, and every job gives the same tables when that happens.
+No message is ever too late to count, so there are no watermarks. State per series or report
+lives in the stored tables rather than in a state store that could only grow. Spark delivers a batch
+again if it stopped before finishing it, and every job gives the same tables when that happens.
 """
 
 import math
@@ -18,15 +18,17 @@ REPLAY_BATCHES = 3
 ApplyBatch = Callable[[DataFrame, int], object]
 
 
-def start(stream: DataFrame, apply: ApplyBatch, checkpoint: str, **trigger) -> StreamingQuery:
+def start(
+    stream: DataFrame, apply: ApplyBatch, checkpoint: str, mode: str = "append", **trigger
+) -> StreamingQuery:
     """Start applying a stream's batches; ``trigger`` is as in ``DataStreamWriter.trigger``."""
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
+    return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=checkpoint)
 
 
-def catch_up(stream: DataFrame, apply: ApplyBatch, checkpoint: str) -> None:
+def catch_up(stream: DataFrame, apply: ApplyBatch, checkpoint: str, mode: str = "append") -> None:
     """Apply everything that has arrived since the checkpoint, and stop."""
-    start(stream, apply, checkpoint, availableNow=True).awaitTermination()
+    start(stream, apply, checkpoint, mode, availableNow=True).awaitTermination()
 
 
 def watch_folder(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.days import utc_date
-from shelfcast.jobs.upserts import add_once, keep_latest, quarantine
+from shelfcast.jobs.upserts import keep_latest, quarantine
 from shelfcast.operators import feeds
 from shelfcast.operators.feeds import REPORT_ORDER, SERIES_DAY
 from shelfcast.operators.hierarchy import expand_levels
@@ -22,7 +22,7 @@ class DailySales:
     """The winning report of every series and day, and how many different reports it had."""
 
     def __init__(self, folder: str, wide: DataFrame, calendar: DataFrame) -> None:
-        self.folder, self.wide, self.calendar = folder, wide, calendar
+        self.folder, self.check = folder, feeds.ReportChecker(wide, calendar)
         self.reports = PartitionedTable(wide.sparkSession, f"{folder}/reports", BY_DAYS).declare(
             "id string, d_num int, sent_at timestamp, report_id bigint, sales int"
         )
@@ -32,7 +32,7 @@ class DailySales:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of reports."""
-        with cached(feeds.check_reports(batch, self.wide, self.calendar)) as checked:
+        with cached(self.check(batch)) as checked:
             quarantine(checked, batch.columns, f"{self.folder}/unusable_reports", batch_id)
             reports = feeds.usable(checked).select(*SERIES_DAY, *REPORT_ORDER, "sales").distinct()
             # Reports with one id are copies, so the new one simply replaces a stored one.
@@ -82,7 +82,7 @@ class FeedHealth:
     """Each store's repeated, unusable and late reports, by the UTC date of sending."""
 
     def __init__(self, folder: str, wide: DataFrame, calendar: DataFrame) -> None:
-        spark, self.wide, self.calendar = wide.sparkSession, wide, calendar
+        spark, self.check = wide.sparkSession, feeds.ReportChecker(wide, calendar)
         self.seen = PartitionedTable(spark, f"{folder}/seen", BY_SENT_DATE).declare(
             "report_id bigint, store_id string, sent_date date, unusable boolean, late boolean, "
             "n_deliveries bigint, batch_id bigint"
@@ -96,7 +96,7 @@ class FeedHealth:
         """Take in one batch of reports."""
         unusable = F.col("reason").isNotNull()
         deliveries = (
-            feeds.check_reports(batch, self.wide, self.calendar)
+            self.check(batch)
             .groupBy(
                 "report_id",
                 "store_id",
@@ -105,8 +105,9 @@ class FeedHealth:
                 (~unusable & F.col("is_late")).alias("late"),
             )
             .agg(F.count("*").alias("n_deliveries"))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        touched = add_once(self.seen, deliveries, ["report_id"], ["n_deliveries"], batch_id)
+        touched = self.seen.merge(deliveries, ["report_id"], _add_deliveries)
         counts = (
             self.seen.read(touched)
             .groupBy("store_id", "sent_date")
@@ -128,7 +129,7 @@ class Winners:
     """The winning report of every series and day, with the keys that it is summed by."""
 
     def __init__(self, path: str, wide: DataFrame, calendar: DataFrame, partition_by: str) -> None:
-        self.wide, self.calendar = wide, calendar
+        self.check = feeds.ReportChecker(wide, calendar)
         self.table = PartitionedTable(wide.sparkSession, path, partition_by).declare(
             "id string, d_num int, store_id string, item_id string, dept_id string, wm_yr_wk int, "
             "sales int, sent_at timestamp, report_id bigint"
@@ -136,6 +137,17 @@ class Winners:
 
     def apply(self, batch: DataFrame) -> list[int]:
         """Take in one batch of reports, and return the partitions that it touched."""
-        usable = feeds.usable(feeds.check_reports(batch, self.wide, self.calendar))
+        usable = feeds.usable(self.check(batch))
         winners = feeds.winning_reports(usable.select(*self.table.read([]).columns))
         return self.table.merge(winners, SERIES_DAY, keep_latest(SERIES_DAY, REPORT_ORDER))
+
+
+def _add_deliveries(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """A report remembers its last batch, and ignores that batch if it comes again."""
+    report = [name for name in stored.columns if name not in ("n_deliveries", "batch_id")]
+    unseen = batch.join(stored, ["report_id", "batch_id"], "left_anti")
+    return (
+        stored.unionByName(unseen)
+        .groupBy(*report)
+        .agg(F.sum("n_deliveries").alias("n_deliveries"), F.max("batch_id").alias("batch_id"))
+    )

@@ -5,41 +5,36 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import coverage_pct, root_mean_squared_error
 from shelfcast.functions.values import total
-from shelfcast.jobs.upserts import add_once
 from shelfcast.operators.hierarchy import expand_levels
 from shelfcast.schema import QUANTILE_COLUMNS
-from shelfcast.sources.partitioned import BY_DAYS, PartitionedTable
+from shelfcast.sources.partitioned import PartitionedTable
 
-KEYS = ["level", "entity", "d_num"]
-SUMMED = ["sales", *QUANTILE_COLUMNS]
+
+def daily_sums(forecasts: DataFrame) -> DataFrame:
+    """Each entity's daily actuals and quantiles so far; a day's rows may come in any batches.
+
+    On a stream, Spark's state store holds these sums: one row per entity and day, not per item.
+    """
+    sums = (total(name).alias(name) for name in ("sales", *QUANTILE_COLUMNS))
+    return expand_levels(forecasts).groupBy("level", "entity", "d_num").agg(*sums)
 
 
 class LiveScorecard:
-    """Adds each batch to the entities' daily sums, so a day's rows may come in any batches."""
+    """The stored scorecard of a stream of :func:`daily_sums` in ``complete`` output mode."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.days = PartitionedTable(spark, f"{folder}/daily_sums", BY_DAYS).declare(
-            "level string, entity string, d_num int, sales bigint, pred_q5 double, "
-            "pred_q50 double, pred_q95 double, batch_id bigint"
-        )
         self.scores = PartitionedTable(spark, f"{folder}/scorecard").declare(
             "level string, entity string, n_days bigint, last_day int, model_rmse double, "
             "coverage_pct double"
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch of item forecasts."""
-        sums = expand_levels(batch).groupBy(*KEYS).agg(*(total(name).alias(name) for name in SUMMED))
-        add_once(self.days, sums, KEYS, SUMMED, batch_id)
-        scores = (
-            self.days.read()
-            .groupBy("level", "entity")
-            .agg(
-                F.count("*").alias("n_days"),
-                F.max("d_num").alias("last_day"),
-                root_mean_squared_error("sales", "pred_q50").alias("model_rmse"),
-                coverage_pct("sales", "pred_q5", "pred_q95").alias("coverage_pct"),
-            )
+    def apply(self, sums: DataFrame, _batch_id: int) -> None:
+        """Score all sums so far."""
+        scores = sums.groupBy("level", "entity").agg(
+            F.count("*").alias("n_days"),
+            F.max("d_num").alias("last_day"),
+            root_mean_squared_error("sales", "pred_q50").alias("model_rmse"),
+            coverage_pct("sales", "pred_q5", "pred_q95").alias("coverage_pct"),
         )
         self.scores.replace(self.scores.parts(), scores)
 
