@@ -1,12 +1,25 @@
 """Helpers that several test modules share."""
 
+import io
 import os
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.schema import SERIES_KEYS
+
+# Names the tables of tests.odd_tables wherever a scale such as "sf0.01" could stand.
+ODD = "odd"
+KEY_SCHEMA = ", ".join(f"{name} string" for name in SERIES_KEYS)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
 
 
 def data_folder(name: str) -> str:
@@ -45,3 +58,46 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """A small result as sorted tuples, nulls first."""
     chosen = df.select(*columns) if columns else df
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+
+
+def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table that lives in the JVM, so that reading it needs no Python worker."""
+    layout = spark.createDataFrame([], schema).schema
+    columns = {name: [row[k] for row in rows] for k, name in enumerate(layout.names)}
+    return spark.createDataFrame(pa.table(columns), layout)
+
+
+def series_keys(store: str, item: str, department: str = "D1") -> tuple[str, ...]:
+    """The six keys of an item in a Californian store."""
+    return f"{item}_{store}", item, department, "C", store, "CA"
+
+
+def wide_table(spark: SparkSession, sales: dict[tuple, list]) -> DataFrame:
+    """A wide sales table from each series' keys and cells."""
+    n_days = len(next(iter(sales.values())))
+    days = ", ".join(f"d_{day} int" for day in range(1, n_days + 1))
+    rows = [(*keys, *cells) for keys, cells in sales.items()]
+    return table(spark, rows, f"{KEY_SCHEMA}, {days}")
+
+
+def forecast_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Item forecasts from rows of six keys, the day, the actual and three quantiles."""
+    measures = "sales int, pred_q5 double, pred_q50 double, pred_q95 double"
+    return table(spark, rows, f"{KEY_SCHEMA}, d_num int, {measures}")
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def count_steps(df: DataFrame, step: str) -> int:
+    """How many operators of one kind the physical plan has."""
+    return len(re.findall(rf"^\(\d+\) {step}\b", plan_of(df), re.MULTILINE))
+
+
+def stop(*_args, **_keywords):
+    """A stand-in for any step, at which the job is killed."""
+    raise Stopped
