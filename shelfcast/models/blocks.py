@@ -20,10 +20,11 @@ from shelfcast.sources.scratch import shared_folder, ship_package
 
 BLOCK_ROWS = 64_000
 MIN_PARTITION_ROWS = 25_000
+LARGE_PARTITION_ROWS = 200_000
 MAX_PARTITION_ROWS = 4_000_000
 # The most task results that are added up in one place.
 FAN_IN = 32
-UPDATES_PER_CHECKPOINT = 8
+UPDATES_PER_CHECKPOINT = 12
 
 
 def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -42,8 +43,6 @@ class ClusterBlocks:
     A lost partition is rebuilt from its lineage, which reliable checkpoints keep short.
     """
 
-    update_every = 8
-
     def __init__(self, rows: DataFrame, n_rows: int) -> None:
         spark = rows.sparkSession
         ship_package(spark)
@@ -51,6 +50,8 @@ class ClusterBlocks:
         busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_PARTITION_ROWS))
         partitions = max(2, busy, math.ceil(n_rows / MAX_PARTITION_ROWS))
         even = rows.repartition(partitions).sortWithinPartitions("group")
+        # Rewriting scores has a fixed cost, which only large partitions soon repay.
+        self.update_every = 4 if n_rows > partitions * LARGE_PARTITION_ROWS else 8
         self._depth = math.ceil(math.log(partitions, FAN_IN))
         self._held: list[RDD] = []
         self._updates = 0

@@ -6,7 +6,7 @@ them and sets the leaf values of the oldest. Upper splits are thus chosen from g
 few trees old, which matters little at small learning rates, while leaf values always come from the
 exact current residuals.
 
-Rows stay in :class:`Block` s on the executors. :func:`boost` sees only summed statistics, whose
+Rows stay in blocks on the executors. :func:`boost` sees only summed statistics, whose
 size depends on the tree depth and the number of bins, not on the number of rows.
 """
 
@@ -48,53 +48,62 @@ class Blocks(Protocol):
 
 
 class Request(NamedTuple):
-    """What a pass needs to know of one booster."""
+    """What a pass needs to know of one booster.
+
+    ``unapplied`` trees are finished but not yet in the blocks' scores, the ``shaped`` one awaits
+    its leaf values, and the ``growing`` ones their next level. That level may split on the
+    ``offered`` features, which come with their numbers of bins.
+    """
 
     loss: Loss
-    n_bins: list[int]
     unapplied: list[Tree]
     shaped: Tree | None
     growing: list[Tree]
+    offered: dict[int, int]
 
 
 class Growth:
     """One booster in the making."""
 
     def __init__(self, booster: Booster, n_bins: list[int]) -> None:
-        self.booster, self.settings = booster, booster.settings
-        self.request = Request(self.settings.loss, n_bins, [], None, [Tree()])
+        self.booster, self.settings, self.n_bins = booster, booster.settings, n_bins
         self.random = np.random.default_rng(self.settings.seed)
-        self.feature_of = np.repeat(np.arange(len(n_bins)), n_bins)
-        self.bin_of = np.concatenate([np.arange(size) for size in n_bins])
+        self.request = Request(self.settings.loss, [], None, [Tree()], self._draw_features())
 
     def advance(self, leaf_sums: np.ndarray | None, histograms: np.ndarray | None) -> None:
         """Use one pass's statistics: finish the oldest tree, deepen the others and begin one."""
-        loss, _, unapplied, shaped, growing = self.request
+        loss, unapplied, shaped, growing, _ = self.request
         if shaped:
             values = self.settings.learning_rate * loss.leaf_values(leaf_sums)
             self.booster.trees.append(Tree(shaped.levels, values.tolist()))
             unapplied = [*unapplied, self.booster.trees[-1]]
         if growing:
-            parts = np.split(histograms, np.cumsum([tree.n_leaves for tree in growing[:-1]], dtype=int))
-            growing = [Tree([*t.levels, self._best_splits(part)]) for t, part in zip(growing, parts)]
+            *parts, _ = np.split(histograms, np.cumsum([tree.n_leaves for tree in growing]))
+            levels = map(self._best_splits, parts)
+            growing = [Tree([*tree.levels, level]) for tree, level in zip(growing, levels)]
         if len(self.booster.trees) + len(growing) < self.settings.n_trees:
             growing.append(Tree())
-        shaped = growing.pop(0) if growing and len(growing[0].levels) == self.settings.depth else None
-        self.request = self.request._replace(unapplied=unapplied, shaped=shaped, growing=growing)
+        is_deep_enough = growing and len(growing[0].levels) == self.settings.depth
+        shaped = growing.pop(0) if is_deep_enough else None
+        self.request = Request(loss, unapplied, shaped, growing, self._draw_features())
+
+    def _draw_features(self) -> dict[int, int]:
+        count = math.ceil(self.settings.feature_share * len(self.n_bins))
+        drawn = self.random.permutation(len(self.n_bins))[:count]
+        return {feature: self.n_bins[feature] for feature in sorted(drawn.tolist())}
 
     def _best_splits(self, histograms: np.ndarray) -> list[Split]:
-        loss, n_bins = self.request.loss, self.request.n_bins
-        whole = histograms[:, : n_bins[0]].sum(axis=1, keepdims=True)
+        loss, (features, sizes) = self.request.loss, zip(*self.request.offered.items())
+        place = np.repeat(np.arange(len(sizes)), sizes)
+        whole = histograms[:, : sizes[0]].sum(axis=1, keepdims=True)
         # Every feature's bins add up to the whole node, so one running sum serves them all.
-        left = histograms.cumsum(axis=1) - self.feature_of[:, None] * whole
+        left = histograms.cumsum(axis=1) - place[:, None] * whole
         right = whole - left
-        n_offered = math.ceil(self.settings.feature_share * len(n_bins))
-        offered = (self.random.permutation(len(n_bins)) < n_offered)[self.feature_of]
         sturdy = np.minimum(loss.weight(left), loss.weight(right)) >= self.settings.min_leaf_weight
-        gains = (loss.merit(left) + loss.merit(right) - loss.merit(whole)) * (offered & sturdy)
+        gains = (loss.merit(left) + loss.merit(right) - loss.merit(whole)) * sturdy
         return [
-            Split(node, int(self.feature_of[at]), int(self.bin_of[at]), float(gains[node, at]))
-            for node, at in enumerate(gains.argmax(axis=1))
+            Split(node, features[place[at]], at - sum(sizes[: place[at]]), float(gains[node, at]))
+            for node, at in enumerate(gains.argmax(axis=1).tolist())
             if gains[node, at] > MIN_GAIN
         ]
 
@@ -162,19 +171,21 @@ def _apply_trees(requests: Mapping[tuple, Request], block: Block) -> Block:
 def _measure(requests: Mapping[tuple, Request], block: Block) -> dict[tuple, np.ndarray]:
     sums = {}
     for name, score in _apply_trees(requests, block).scores.items():
-        loss, n_bins, _, shaped, growing = requests[block.group, name]
+        loss, _, shaped, growing, offered = requests[block.group, name]
         for_splits, for_leaves = loss.tallies(block.label, score)
         if shaped:
             leaves = shaped.leaves(block.columns)
             sums[block.group, name, "leaves"] = for_leaves.by_slot(leaves, shaped.n_leaves)
         if growing:
-            histograms = _histograms(block.columns, n_bins, growing, for_splits)
+            histograms = _histograms(block.columns, offered, growing, for_splits)
             sums[block.group, name, "histograms"] = histograms
     return sums
 
 
-def _histograms(bins: np.ndarray, n_bins: list[int], trees: list[Tree], tally: Tally) -> np.ndarray:
-    """Statistics by lowest node of each tree, and by bin of each feature.
+def _histograms(
+    bins: np.ndarray, offered: Mapping[int, int], trees: list[Tree], tally: Tally
+) -> np.ndarray:
+    """Statistics by lowest node of each tree, and by bin of each offered feature.
 
     Successive trees are much alike, so rows fall into few combinations of nodes. Rows are tallied
     once per combination, and combinations are then summed to nodes.
@@ -192,4 +203,4 @@ def _histograms(bins: np.ndarray, n_bins: list[int], trees: list[Tree], tally: T
         sums = tally.by_slot(slot * size + column, n_combinations * size)
         return (members @ sums.reshape(n_combinations, -1)).reshape(n_nodes, size, -1)
 
-    return np.hstack(list(map(by_bin, bins, n_bins)))
+    return np.hstack([by_bin(bins[feature], size) for feature, size in offered.items()])

@@ -17,7 +17,7 @@ MAX_DEPTH = 6
 
 @dataclass(frozen=True)
 class Settings:
-    """How to grow one booster. ``seed`` picks the ``feature_share`` that each split may use."""
+    """How to grow one booster. ``seed`` picks the ``feature_share`` that each level may use."""
 
     loss: Loss
     n_trees: int

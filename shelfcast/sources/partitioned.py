@@ -84,6 +84,8 @@ class PartitionedTable:
         self, batch: DataFrame, keys: Sequence[str], combine: Combine, parts: Collection[int] | None
     ) -> DataFrame:
         """What :meth:`read` would give after :meth:`merge`, without changing the table."""
+        if parts is not None:
+            batch = batch.where(F.expr(self.partition_by).isin(list(parts)))
         _, changed = self._reach(batch, keys)
         return _merged(self.read(parts), batch, changed, combine)
 

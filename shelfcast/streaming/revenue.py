@@ -33,10 +33,10 @@ class WeeklyRevenue:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of :func:`interleave`."""
-        touched = [
-            *self.winners.apply(_messages(batch, "report")),
-            *self.prices.apply(_messages(batch, "change"), batch_id),
-        ]
+        changes = _messages(batch, "change")
+        self.prices.apply(changes, batch_id)
+        repriced = changes.selectExpr(f"collect_set({BY_WEEKS})").first()[0]
+        touched = {*repriced, *self.winners.apply(_messages(batch, "report"))}
         sales, price = F.col("sales"), F.col("sell_price")
         revenue = (
             join_prices(self.winners.table.read(touched), self.prices.read(touched))

@@ -1,11 +1,14 @@
 """The reconciliation methods that SQL cannot state, against textbook formulas and known cases."""
 
+from statistics import NormalDist
+
 import numpy as np
 import pytest
 
 from shelfcast.operators.distributions import reconcile_distributions
 from shelfcast.operators.min_trace import VARIANCE_FLOOR, reconcile_min_trace
 from shelfcast.plans import reconciling
+from shelfcast.schema import QUANTILES
 from tests.support import ODD, forecast_table, run_sql, series_keys, wide_table
 
 START = 170
@@ -86,11 +89,28 @@ def test_total_quantiles_are_ordered_and_not_negative(result, folder):
     assert rows.eval("0 <= pred_q5 <= pred_q50 <= pred_q95").all()
 
 
+def pinball_losses(rows, prefix: str) -> np.ndarray:
+    misses = rows[[f"{prefix}_q{k}" for k in (5, 50, 95)]].rsub(rows.sales, axis=0).to_numpy()
+    return np.maximum(QUANTILES * misses, QUANTILES * misses - misses).mean(axis=0)
+
+
+def test_from_true_item_quantiles_every_total_quantile_beats_the_summed_one(spark):
+    random, n, days = np.random.default_rng(5), 120, range(START, START + 28)
+    shocks = 0.2 * random.normal(size=days[-1]) + 0.8 * random.normal(size=(n, days[-1]))
+    cells = np.rint(50 * np.exp(shocks)).astype(int).tolist()
+    sales = {series_keys(f"s{k % 4}", f"i{k}", f"d{k % 3}"): cells[k] for k in range(n)}
+    true = [50 * np.exp(NormalDist(0, np.hypot(0.2, 0.8)).inv_cdf(alpha)) for alpha in QUANTILES]
+    rows = [(*keys, day, sales[keys][day - 1], *true) for keys in sales for day in days]
+    totals = reconcile_distributions(forecast_table(spark, rows), wide_table(spark, sales))
+    totals = totals.toPandas()
+    assert (pinball_losses(totals, "pred") < pinball_losses(totals, "summed")).all()
+
+
 @pytest.mark.result_of(reconciling.reconcile_distributions, "sf0.01")
-def test_total_quantiles_beat_summed_ones_on_actual_sales(result):
+def test_intervals_of_totals_beat_summed_ones_on_actual_sales(result):
+    # These tables' item medians are as high as mean sales, and totals inherit that bias. So the
+    # median counts only towards the overall loss here.
     rows = result.to_pandas()
-    for name, alpha in (("q5", 0.05), ("q50", 0.5), ("q95", 0.95)):
-        misses = rows[[f"pred_{name}", f"summed_{name}"]].rsub(rows.sales, axis=0)
-        derived, summed = np.maximum(alpha * misses, (alpha - 1) * misses).mean()
-        assert derived < summed
+    low, median, high = pinball_losses(rows, "summed") - pinball_losses(rows, "pred")
+    assert low > 0 and high > 0 and low + median + high > 0
     assert 0.75 < rows.sales.between(rows.pred_q5, rows.pred_q95).mean() < 0.97
