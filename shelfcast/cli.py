@@ -44,7 +44,7 @@ OPTIONS = {
     },
     "--multiline": {"action": "store_true", "help": "admit line breaks in quoted CSV fields"},
     "--restart": {"dest": "resume", "action": "store_false", "help": "redo finished stages too"},
-    "--horizon": {"type": int, "help": f"days to hold out (default: {HORIZON})"},
+    "--horizon": {"type": int, "help": f"days to hold out or forecast (default: {HORIZON})"},
     "--n-trees": {"type": int, "help": "trees per model"},
     "--learning-rate": {"type": float, "help": "the share of each tree's correction to apply"},
     "--missing-baseline": {
@@ -82,6 +82,7 @@ COMMANDS = {
     "quantile-backtest": (training.quantile_backtest, BOOSTING),
     "per-store-backtest": (training.per_store_backtest, BOOSTING),
     "score": (training.score_saved_models, ("--horizon",)),
+    "forecast": (training.forecast_from_files, ("--multiline", *BOOSTING)),
     "reconcile": (reporting.store_reconciled, ("--missing-baseline",)),
     "extract": (reporting.store_extract, ("--n-items",)),
     "scorecard": (reporting.score_stored, ()),

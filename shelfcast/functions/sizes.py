@@ -2,24 +2,41 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from shelfcast.functions.values import quoted
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 VALUE_BYTES = 16
+ELEMENT_BYTES = 8
+# Nested values are measured as text, with room for their offsets and padding.
+BYTES_PER_JSON_BYTE = 4
 
 
 def row_bytes(df: DataFrame) -> Column:
-    """About how much memory each row takes; for scalars, text and arrays of them."""
-
-    def content(name: str, kind: str) -> str:
-        text = f"octet_length(concat_ws('', {name}))" if "string" in kind else "0"
-        elements = f"greatest(size({name}), 0)" if kind.startswith("array") else "0"
-        return f"{text} + {VALUE_BYTES} * (1 + {elements})"
-
-    return F.expr(" + ".join(content(quoted(name), kind) for name, kind in df.dtypes))
+    """About how much memory each row takes, with its text and all that its arrays hold."""
+    return F.expr(" + ".join(_bytes_of(quoted(field.name), field.dataType) for field in df.schema))
 
 
 def fits_broadcast(n_bytes: int) -> bool:
     """Whether every executor can hold a table whose :func:`row_bytes` add up to this."""
     return n_bytes <= MAX_BROADCAST_BYTES
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    content = "0"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = f"{ELEMENT_BYTES} * array_size({value})"
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = f"octet_length({value})"
+    elif isinstance(kind, (ArrayType, MapType, StructType)):
+        content = f"{BYTES_PER_JSON_BYTE} * octet_length(to_json({value}))"
+    return f"{VALUE_BYTES} + coalesce({content}, 0)"

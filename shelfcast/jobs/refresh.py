@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import once
@@ -65,20 +65,19 @@ def _merged_series(wide: DataFrame, winners: DataFrame, end: int) -> DataFrame:
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.select(*KEYS, F.struct(*COMPARED).alias("old"))
-    moved = (
-        F.coalesce(
-            F.abs(F.col(name) - F.col(f"old.{name}")) > TOLERANCE, ~F.equal_null(name, f"old.{name}")
-        )
-        for name in COMPARED
-    )
     kind = (
         F.when(F.col("old").isNull(), "insert")
         .when(F.col(LABEL).isNull(), "delete")
-        .when(reduce(or_, moved), "update")
+        .when(reduce(or_, map(_moved, COMPARED)), "update")
     )
     paired = after.join(old, KEYS, "full").withColumn("change_kind", kind)
     return paired.where(F.col("change_kind").isNotNull()).drop("old")
 
 
+def _moved(name: str) -> Column:
+    new, old = F.col(name), F.col(f"old.{name}")
+    return F.coalesce(F.abs(new - old) > TOLERANCE, ~new.eqNullSafe(old))
+
+
 def _apply_changes(_outdated: DataFrame, changes: DataFrame) -> DataFrame:
     return changes.where(F.col("change_kind") != "delete").drop("change_kind")

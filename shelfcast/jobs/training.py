@@ -28,7 +28,7 @@ from shelfcast.operators.scoring import rmse
 from shelfcast.operators.series import last_day
 from shelfcast.operators.series_features import future_features
 from shelfcast.schema import HORIZON, LABEL, QUANTILE_COLUMNS
-from shelfcast.sources.csv import RawInputs
+from shelfcast.sources.csv import RawInputs, read_raw_inputs
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.scratch import materialize
 
@@ -111,6 +111,20 @@ def forecast_ahead(
     return write_table(forecasts, f"{output_folder}/origin_day={last_day(raw.wide)}")
 
 
+def forecast_from_files(
+    spark: SparkSession,
+    input_folder: str,
+    features_path: str,
+    model_folder: str,
+    output_folder: str,
+    multiline: bool = False,
+    **options,
+) -> DataFrame:
+    """Train on a whole feature table, and forecast the days after the CSV inputs' history."""
+    raw = read_raw_inputs(spark, input_folder, multiline)
+    return forecast_ahead(raw, features_path, model_folder, output_folder, **options)
+
+
 def save_models(model: ForecastModel, folder: str) -> None:
     """Save each output as a model of its own, in a folder named after the output."""
     for output in model.outputs:

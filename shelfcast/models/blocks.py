@@ -9,14 +9,13 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.matrices import to_matrix
 from shelfcast.models.growing import Block
-from shelfcast.sources.scratch import shared_folder, ship_package
+from shelfcast.sources.scratch import drop_checkpoint, shared_folder, ship_package
 
 BLOCK_ROWS = 64_000
 MIN_PARTITION_ROWS = 25_000
@@ -40,11 +39,12 @@ def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 class ClusterBlocks:
     """Blocks cached across the executors; use it in a ``with`` block, which releases them.
 
-    A lost partition is rebuilt from its lineage, which reliable checkpoints keep short.
+    A lost partition is rebuilt from its lineage, which reliable checkpoints keep short. Each is
+    as large as the training set, so only the newest one is kept.
     """
 
     def __init__(self, rows: DataFrame, n_rows: int) -> None:
-        spark = rows.sparkSession
+        spark = self._spark = rows.sparkSession
         ship_package(spark)
         shared_folder(spark)
         busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_PARTITION_ROWS))
@@ -54,6 +54,7 @@ class ClusterBlocks:
         self.update_every = 4 if n_rows > partitions * LARGE_PARTITION_ROWS else 8
         self._depth = math.ceil(math.log(partitions, FAN_IN))
         self._held: list[RDD] = []
+        self._checkpointed: list[RDD] = []
         self._updates = 0
         self._hold(even.mapInArrow(_pickled_blocks, "block binary").rdd.map(_unpickled_block))
 
@@ -69,6 +70,7 @@ class ClusterBlocks:
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             self._held[-1].checkpoint()
+            self._checkpointed.append(self._held[-1])
 
     def total(self, measure: Callable[[Block], dict], add: Callable) -> dict:
         """Measure every block, and add up the results in a tree of tasks."""
@@ -82,6 +84,8 @@ class ClusterBlocks:
     def _release(self, keep: int) -> None:
         while len(self._held) > keep:
             self._held.pop(0).unpersist()
+        while len(self._checkpointed) > keep:
+            drop_checkpoint(self._spark, self._checkpointed.pop(0))
 
 
 class TaskBlocks:

@@ -86,7 +86,8 @@ class ForecastModel(Model):
                 for name, booster in ensemble.boosters.items():
                     forecasts = map(booster.settings.loss.predict, booster.staged_scores(bins))
                     errors = [np.square(forecast - block.label).sum() for forecast in forecasts]
-                    yield pa.record_batch({"output": [name], "n": [len(block.label)], "sse": [errors]})
+                    sums = {"output": [name], "n": [len(block.label)], "sse": [errors]}
+                    yield pa.record_batch(sums)
 
         return (
             self.encoder.training_rows(labelled(df, label), label)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import nan_to_null, quoted
-from shelfcast.operators.categories import apply_dictionary, stack_categories, text_columns
+from shelfcast.operators.categories import stack_categories, text_columns
+from shelfcast.operators.dictionaries import apply_dictionary
+from shelfcast.operators.joins import join_lookup
 from shelfcast.sources import storage
 from shelfcast.sources.parquet import write_table
 from shelfcast.sources.scratch import materialize
@@ -42,15 +44,16 @@ class Encoder:
     ) -> "Encoder":
         """Learn the dictionary from training rows."""
         text = text_columns(train, features)
-        sums = (
+        sums = materialize(
             stack_categories(train, text, keep=[*by, label])
             .groupBy(*by, "column_name", "category")
             .agg(F.count("*").alias("n_rows"), F.sum(label).alias("units"))
         )
-        overall = sums.groupBy(*by, "column_name").agg((F.sum("units") / F.sum("n_rows")).alias("mean"))
+        column = [*by, "column_name"]
+        overall = sums.groupBy(*column).agg((F.sum("units") / F.sum("n_rows")).alias("mean"))
         excess = F.col("units") - F.col("n_rows") * F.col("mean")
-        dictionary = sums.join(overall, [*by, "column_name"]).select(
-            *by, "column_name", "category", (excess / (F.col("n_rows") + PRIOR_ROWS)).alias("lift")
+        dictionary = join_lookup(sums, overall, column).select(
+            *column, "category", (excess / (F.col("n_rows") + PRIOR_ROWS)).alias("lift")
         )
         return cls(list(features), text, list(by), materialize(dictionary))
 
@@ -62,7 +65,8 @@ class Encoder:
         )
         inputs = F.expr(f"array({', '.join(f'float({value})' for value in values)})")
         encoded = apply_dictionary(df, self.dictionary, self.text_features, "lift", self.by)
-        return encoded.withColumn("inputs", inputs).drop(*(f"{n}_lift" for n in self.text_features))
+        lifts = (f"{name}_lift" for name in self.text_features)
+        return encoded.withColumn("inputs", inputs).drop(*lifts)
 
     def training_rows(self, train: DataFrame, label: str) -> DataFrame:
         """The ``group``, ``inputs`` and ``label`` that blocks are packed from."""

@@ -54,12 +54,12 @@ def reconcile_temporal(forecasts: DataFrame, wide: DataFrame) -> DataFrame:
     median, daily = F.col("pred_q50"), F.col("forecast")
     earlier = F.coalesce(cell(HORIZON + start - LEVEL_DAYS - 1), "level")
     week_no = (F.floor((F.col("d_num") - start) / DAYS_PER_WEEK) + 1).cast("int")
-    rows = _with_history(forecasts, wide, start).withColumns({"earlier": earlier, "week_no": week_no})
+    rows = _with_history(forecasts, wide, start).withColumn("week_no", week_no)
 
     # Both windows lie within one series, and so need no shuffle after the join.
     series, week = Window.partitionBy(*SHELF_KEYS), Window.partitionBy(*SHELF_KEYS, "week_no")
     return (
-        rows.withColumn("forecast", median + F.avg(F.col("earlier") - median).over(week) / 2)
+        rows.withColumn("forecast", median + F.avg(earlier - median).over(week) / 2)
         .withColumn("forecast", daily + F.avg(F.col("level") - daily).over(series) / 3)
         .select(
             "id",

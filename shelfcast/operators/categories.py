@@ -1,25 +1,17 @@
-"""Turning text columns into numbers.
+"""Turning text columns into numbers."""
 
-Items and stores grow with the data, so a dictionary is a table of ``column_name`` and ``category``
-that is joined. Only a column that is counted to have very few categories is looked up in place.
-"""
+from collections.abc import Sequence
 
-import json
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.sizes import row_bytes
-from shelfcast.functions.values import as_column, quoted, total
-from shelfcast.operators.holdout import feature_names, mark_holdout
-from shelfcast.operators.joins import Lookup
+from shelfcast.functions.values import as_column, total
+from shelfcast.operators.dictionaries import apply_dictionary
+from shelfcast.operators.holdout import feature_names
 from shelfcast.operators.ranking import number_rows
-from shelfcast.schema import HORIZON, LABEL
+from shelfcast.schema import LABEL
 from shelfcast.sources.scratch import materialize
 
-MAX_INLINE_CATEGORIES = 32
-
 
 def text_columns(df: DataFrame, among: Sequence[str] | None = None) -> list[str]:
     """The string columns among the given ones; by default, among the features."""
@@ -29,35 +21,12 @@ def text_columns(df: DataFrame, among: Sequence[str] | None = None) -> list[str]
 
 def stack_categories(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per input row and column: the ``keep`` columns, ``column_name`` and ``category``."""
-    pairs = F.array(*(F.struct(F.lit(name), as_column(name).alias("value")) for name in columns))
-    return df.select(*keep, F.inline(pairs.cast("array<struct<column_name:string,category:string>>")))
-
-
-def apply_dictionary(
-    df: DataFrame, dictionary: DataFrame, columns: Sequence[str], value: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``<column>_<value>`` for each column: its category's entry, or null if it has none.
-
-    A null category matches a null. The dictionary should be a stored table. Columns with few
-    categories skip their join, because a long chain of joins compiles to very slow code.
-    """
-    sizes = dictionary.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(dictionary)))
-    bytes_of = {name: size for name, n, size in sizes.collect() if by or n > MAX_INLINE_CATEGORIES}
-    inline = {name: {} for name in columns if name not in bytes_of}
-    for row in dictionary.where(F.col("column_name").isin(list(inline))).collect():
-        inline[row.column_name][row.category] = row[value]
-
-    coded, kind = df, dict(dictionary.dtypes)[value]
-    for name in sorted(bytes_of.keys() & set(columns)):
-        # Inside an array, a null equals a null.
-        entries = dictionary.where(F.col("column_name") == name).select(
-            *by, F.array("category").alias("_category"), F.col(value).alias(f"{name}_{value}")
-        )
-        keyed = coded.withColumn("_category", F.array(as_column(name)))
-        coded = Lookup(entries, bytes_of[name]).join_to(keyed, [*by, "_category"], "left")
-    looked_up = {f"{name}_{value}": _look_up(name, known, kind) for name, known in inline.items()}
-    names = [*df.columns, *(f"{name}_{value}" for name in columns)]
-    return coded.withColumns(looked_up).selectExpr(*map(quoted, names))
+    pairs = (
+        F.struct(F.lit(name).alias("column_name"), as_column(name).alias("category"))
+        for name in columns
+    )
+    typed = F.array(*pairs).cast("array<struct<column_name: string, category: string>>")
+    return df.select(*keep, F.inline(typed))
 
 
 def code_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,11 +34,9 @@ def code_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _add_codes(stack_categories(df, columns, keep=()).dropna().distinct())
 
 
-def category_codes(features: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """The text features' code dictionary, with each category's rows and training rows."""
-    stacked = stack_categories(
-        mark_holdout(features, horizon), text_columns(features), keep=["is_holdout"]
-    )
+def category_codes(marked: DataFrame) -> DataFrame:
+    """The code dictionary of features with ``is_holdout``, and each category's row counts."""
+    stacked = stack_categories(marked, text_columns(marked), keep=["is_holdout"])
     counts = (
         stacked.dropna(subset="category")
         .groupBy("column_name", "category")
@@ -87,20 +54,16 @@ def encode_categoricals(df: DataFrame, cols: Sequence[str] | None = None) -> Dat
     )
 
 
-def feature_matrix(features: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Each row's key, side of the split, label and all-numeric features."""
-    coded = encode_categoricals(mark_holdout(features, horizon))
-    label = F.col(LABEL).alias("label")
-    return coded.select("id", "d_num", "is_holdout", label, *feature_names(features))
+def feature_matrix(marked: DataFrame) -> DataFrame:
+    """Features with ``is_holdout`` as each row's key, side, label and all-numeric inputs."""
+    label, inputs = F.col(LABEL).alias("label"), feature_names(marked)
+    return encode_categoricals(marked).select("id", "d_num", "is_holdout", label, *inputs)
 
 
 def target_encoding(
-    features: DataFrame,
-    columns: Sequence[str] = ("item_id", "dept_id", "store_id"),
-    horizon: int = HORIZON,
+    marked: DataFrame, columns: Sequence[str] = ("item_id", "dept_id", "store_id")
 ) -> DataFrame:
-    """Each category's mean training sales; the overall mean if it has no training row."""
-    marked = mark_holdout(features, horizon)
+    """Each category's mean sales where ``is_holdout`` is false; without any, the overall mean."""
     known = marked.withColumn("known", F.when(~F.col("is_holdout"), F.col(LABEL)))
     sums = materialize(
         stack_categories(known, columns, keep=["known"])
@@ -117,12 +80,6 @@ def target_encoding(
     )
 
 
-def _look_up(name: str, entries: Mapping[str | None, float], kind: str) -> Column:
-    known = json.dumps({key: entry for key, entry in entries.items() if key is not None})
-    table, category = F.from_json(F.lit(known), f"map<string, {kind}>"), as_column(name)
-    return F.nvl2(category, table[category], F.lit(entries.get(None)).cast(kind))
-
-
 def _add_codes(categories: DataFrame) -> DataFrame:
     numbered = number_rows(categories, by=["column_name"], order=["category"])
     return numbered.select(*categories.columns, (F.col("row_no") - 1).cast("int").alias("code"))

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_mean, int_array, once
-from shelfcast.operators.scoring import estimated_quantiles
+from shelfcast.functions.metrics import quantile_names
 from shelfcast.operators.series import (
     active_days,
     cell,
@@ -37,7 +37,7 @@ def series_lifecycle(wide: DataFrame) -> DataFrame:
     day, sales = F.col("d_num"), F.col("sales")
     classes = {
         "warmup_days": day <= WARMUP_DAYS,
-        "incomplete_days": sales.isNull() | rolling_mean(day).isNull(),
+        "incomplete_days": sales.isNull() | rolling_mean().isNull(),
         "prelaunch_days": F.col("launch_day").isNull() | (day < F.col("launch_day")),
         "kept_days": F.lit(True),
     }
@@ -137,15 +137,21 @@ def lag_autocorrelation(wide: DataFrame, lags: Sequence[int] = CORRELATION_LAGS)
     return summaries.select("id", F.inline_outer("lags"))
 
 
-def approx_sales_quantiles(
-    wide: DataFrame, quantiles: Sequence[float] = SALES_QUANTILES
-) -> DataFrame:
-    """Estimated quantiles of daily units per store and department, from each first sale on."""
-    return (
-        active_days(wide)
-        .groupBy("store_id", "dept_id")
-        .agg(F.count("*").alias("n_cells"), *estimated_quantiles("sales", quantiles))
+def sales_quantiles(wide: DataFrame, quantiles: Sequence[float] = SALES_QUANTILES) -> DataFrame:
+    """Quantiles of daily units per store and department, from each series' first sale on.
+
+    Units are whole numbers, so counting each value is exact and also cheaper than a sketch. The
+    window has a row per different value, and k different values take some k * k / 2 units sold.
+    """
+    keys, n_cells = ["store_id", "dept_id"], F.sum("count")
+    group = Window.partitionBy(*keys)
+    reached = n_cells.over(group.orderBy("sales")) / n_cells.over(group)
+    values = active_days(wide).groupBy(*keys, "sales").count().withColumn("reached", reached)
+    lowest_reaching = (
+        F.min(F.when(F.col("reached") >= level, F.col("sales"))).alias(name)
+        for name, level in quantile_names(quantiles, prefix="").items()
     )
+    return values.groupBy(*keys).agg(n_cells.alias("n_cells"), *lowest_reaching)
 
 
 def _count(condition: Column) -> Column:

@@ -26,6 +26,7 @@ from shelfcast.sources.scratch import ship_package
 # Scenarios come in periods of this many weeks, within which a series' level counts as constant.
 PERIOD_WEEKS = 8
 ENTITY_DAY = ["level", "entity", "d_num"]
+SCENARIO_SCHEMA = "d_num int, store_id string, dept_id string, units array<double>"
 
 
 def reconcile_distributions(
@@ -42,12 +43,13 @@ def reconcile_distributions(
         join_series(spread(forecasts, SHELF_KEYS), series, SHELF_KEYS, "inner")
         .select(*SECTION, *QUANTILE_COLUMNS, "positions")
         .sortWithinPartitions(*SECTION)
-        .mapInArrow(_sum_scenarios, "d_num int, store_id string, dept_id string, units array<double>")
+        .mapInArrow(_sum_scenarios, SCENARIO_SCHEMA)
     )
     totals = expand_levels(sections).groupBy(*ENTITY_DAY)
     ordered = totals.agg(F.sort_array(sum_arrays("units")).alias("units"))
     quantiles = (
-        _quantile(alpha, n_scenarios).alias(name) for name, alpha in zip(QUANTILE_COLUMNS, QUANTILES)
+        _quantile(alpha, n_scenarios).alias(name)
+        for name, alpha in zip(QUANTILE_COLUMNS, QUANTILES)
     )
     sums = (F.sum(name).alias(name.replace("pred_", "summed_")) for name in QUANTILE_COLUMNS)
     summed = expand_levels(forecasts).groupBy(*ENTITY_DAY)

@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import as_column
-from shelfcast.operators.holdout import mark_holdout
-from shelfcast.schema import HORIZON
 
 WATCHED = ("sell_price", "lag_28", "rolling_mean_28")
 # Bands double in width. The lowest holds all values below the reciprocal of this.
@@ -16,20 +14,16 @@ BAND_SCALE = 8
 PRIOR_ROWS = 0.5
 
 
-def feature_drift(
-    features: DataFrame, columns: Sequence[str] = WATCHED, horizon: int = HORIZON
-) -> DataFrame:
-    """Per store and non-negative column, the population stability index of the holdout.
+def feature_drift(marked: DataFrame, columns: Sequence[str] = WATCHED) -> DataFrame:
+    """Per store and non-negative column, the population stability index of ``is_holdout`` rows.
 
     ``psi`` is 0 if training and holdout rows fill the bands alike; above 0.25 is usually taken as
     a reason to look into the store's data. Missing values have a band of their own.
     """
     held_out = F.col("is_holdout")
     # Rows are first counted by their combination of bands, so only the counts are stacked.
-    combinations = (
-        mark_holdout(features, horizon)
-        .groupBy("store_id", *(_band(name).alias(name) for name in columns))
-        .agg(F.count_if(~held_out).alias("train"), F.count_if(held_out).alias("holdout"))
+    combinations = marked.groupBy("store_id", *(_band(name).alias(name) for name in columns)).agg(
+        F.count_if(~held_out).alias("train"), F.count_if(held_out).alias("holdout")
     )
     counts = (
         combinations.unpivot(["store_id", "train", "holdout"], None, "feature", "band")

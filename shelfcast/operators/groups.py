@@ -32,7 +32,8 @@ def calendar_effects(wide: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_cells"), F.sum("sales").alias("units"))
         .withColumn("d", day_label("d_num"))
     )
-    flags = (F.when(F.col("state_id") == state, F.col(flag)) for state, flag in BENEFIT_FLAGS.items())
+    state = F.col("state_id")
+    flags = (F.when(state == name, F.col(flag)) for name, flag in BENEFIT_FLAGS.items())
     factors = {
         "weekday": F.col("weekday"),
         "month": F.col("month").cast("string"),
@@ -80,7 +81,7 @@ def approx_selling_items(wide: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def hierarchy_lag_features(wide: DataFrame, lag: int = HORIZON) -> DataFrame:
-    """Each series' lagged sales beside those of its item, its department in the store and its store.
+    """Each series' lagged sales beside those of its item, its store's department and its store.
 
     Each group's daily figures are packed like a series and joined to the packed series, so the
     daily rows of the result are never shuffled.

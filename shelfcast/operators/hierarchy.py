@@ -124,7 +124,9 @@ def reconcile_all_levels(forecasts: DataFrame) -> DataFrame:
     sections = rows.groupBy("state_id", "store_id", "cat_id", "dept_id", "d_num")
     series = rows.select(F.lit("store"), "store_id", F.lit("item"), "item_id", "d_num", *CROSS_SUMS)
     above_items = _cross_sums(
-        sections.agg(*_totals(CROSS_SUMS)), ["all", "state", "store"], ["all", "category", "department"]
+        sections.agg(*_totals(CROSS_SUMS)),
+        places=["all", "state", "store"],
+        products=["all", "category", "department"],
     )
     return above_items.union(_cross_sums(rows, ["all", "state"], ["item"])).union(series)
 

@@ -21,25 +21,32 @@ def holdout_cutoff(df: DataFrame, horizon: int = HORIZON) -> DataFrame:
     return df.agg((F.max("d_num") - (horizon - 1)).alias("cutoff_day"))
 
 
-def cutoff_day(df: DataFrame, horizon: int = HORIZON) -> Column:
-    """The cutoff as a constant, so that filters on it reach the scan; null for an empty table."""
-    return F.lit(holdout_cutoff(df, horizon).first().cutoff_day).cast("int")
+def cutoff_day(df: DataFrame, horizon: int = HORIZON, last_day: int | None = None) -> Column:
+    """The cutoff as a constant, so that filters on it reach the scan; null for an empty table.
+
+    Giving the table's ``last_day``, where it is known, saves a pass over the table.
+    """
+    check_horizon(horizon)
+    cutoff = holdout_cutoff(df, horizon).first()[0] if last_day is None else last_day - horizon + 1
+    return F.lit(cutoff).cast("int")
 
 
-def holdout_split(df: DataFrame, horizon: int = HORIZON) -> tuple[DataFrame, DataFrame]:
+def holdout_split(
+    df: DataFrame, horizon: int = HORIZON, last_day: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The training rows and the holdout rows."""
-    cutoff = cutoff_day(df, horizon)
+    cutoff = cutoff_day(df, horizon, last_day)
     return df.where(F.col("d_num") < cutoff), df.where(F.col("d_num") >= cutoff)
 
 
-def mark_holdout(df: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def mark_holdout(df: DataFrame, horizon: int = HORIZON, last_day: int | None = None) -> DataFrame:
     """Add ``is_holdout``."""
-    return df.withColumn("is_holdout", F.col("d_num") >= cutoff_day(df, horizon))
+    return df.withColumn("is_holdout", F.col("d_num") >= cutoff_day(df, horizon, last_day))
 
 
-def split_sizes(df: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def split_sizes(df: DataFrame, horizon: int = HORIZON, last_day: int | None = None) -> DataFrame:
     """One row with the cutoff and the numbers of rows and series on each side of it."""
-    cutoff, day = cutoff_day(df, horizon), F.col("d_num")
+    cutoff, day = cutoff_day(df, horizon, last_day), F.col("d_num")
     per_series = df.groupBy("id").agg(
         F.count_if(day < cutoff).alias("train"), F.count_if(day >= cutoff).alias("holdout")
     )

@@ -31,7 +31,9 @@ def repair_quantiles(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def conformal_intervals(forecasts: DataFrame, calibration_days: int = CALIBRATION_DAYS) -> DataFrame:
+def conformal_intervals(
+    forecasts: DataFrame, calibration_days: int = CALIBRATION_DAYS
+) -> DataFrame:
     """Shift each store's later intervals by exact order statistics of its earlier misses.
 
     This is conformalised quantile regression with a separate correction for each bound (Romano,

@@ -2,8 +2,7 @@
 
 Series bring their medians; stores and departments bring their mean sales on the same weekday four
 to seven weeks earlier. These are moved to the coherent forecasts with the least error variance,
-given the covariance W of past errors. No earlier medians are on file, so a series' past errors are
-those of its 28-day rolling mean.
+given the covariance W of the errors that all of them made on the first forecast days.
 
 W is the sample covariance over T past days, shrunk towards its diagonal. That makes it a diagonal
 matrix plus one of rank T, so it is never formed and no pair of series is ever visited. Each day
@@ -21,21 +20,22 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_total, text_array
 from shelfcast.functions.matrices import from_matrix, sum_arrays, sum_runs, to_matrix
-from shelfcast.operators.forecast_history import forecast_span, history_before
+from shelfcast.functions.values import total
+from shelfcast.operators.forecast_history import forecast_span
 from shelfcast.operators.hierarchy import expand_levels
 from shelfcast.operators.joins import join_lookup, join_series
 from shelfcast.operators.reconciliation import DEPARTMENT_DAY, SECTION, STORE_DAY
-from shelfcast.operators.series import spread
-from shelfcast.schema import DAYS_PER_WEEK, HORIZON, SHELF_KEYS
+from shelfcast.operators.series import cell, pack_series, spread
+from shelfcast.schema import SHELF_KEYS
 from shelfcast.sources.scratch import materialize, ship_package
 
-ERROR_DAYS = 56
-MEAN_DAYS = 28
-WEEKDAY_LAGS = range(HORIZON, HORIZON + MEAN_DAYS, DAYS_PER_WEEK)
+ERROR_DAYS = 14
+WEEKDAY_LAGS = (28, 35, 42, 49)
 # Keeps W invertible for series whose past errors were all 0.
 VARIANCE_FLOOR = 1e-3
 MIN_SHRINKAGE = 0.01
 MAX_DEPARTMENTS = 1000
+ITEM_COLUMNS = ["item_id", *SECTION, "pred_q50", "target"]
 
 
 def reconcile_min_trace(
@@ -46,28 +46,26 @@ def reconcile_min_trace(
 ) -> DataFrame:
     """Every item's, department's and store's ``base_forecast`` and coherent ``forecast``.
 
-    ``shrinkage`` is the diagonal's weight in W; by default it is estimated from the errors.
+    The first ``error_days`` only teach W. Their items stay as they are and are summed, so that no
+    forecast knows its own actual. ``shrinkage`` is the diagonal's weight in W; by default it is
+    estimated from the errors.
     """
-    ship_package(forecasts.sparkSession)
-    start, _ = forecast_span(forecasts)
-    n_days = error_days + HORIZON + MEAN_DAYS - 1
-    errors = F.arrow_udf(_past_errors, "own array<double>, gap array<double>")("cells")
-    history = history_before(forecasts, wide, start, n_days).withColumn("errors", errors)
-    series = materialize(history.select(*SHELF_KEYS, "cells", "errors.*"))
-    if shrinkage is None:
-        shrinkage = estimate_shrinkage(series.select(F.col("own").alias("errors")))
-    elif not 0 < shrinkage <= 1:
+    if shrinkage is not None and not 0 < shrinkage <= 1:
         raise ValueError(f"shrinkage must be above 0 and at most 1; got {shrinkage}")
+    ship_package(forecasts.sparkSession)
+    first, last = forecast_span(forecasts)
+    items = materialize(_with_targets(forecasts, wide, first, last))
+    series = materialize(_past_errors(items, range(first, first + error_days)))
+    shrinkage = shrinkage or estimate_shrinkage(series.select(F.col("own").alias("errors")))
 
-    day_index = F.pmod(F.col("d_num") - start, F.lit(HORIZON)) + n_days
-    same_weekdays = [F.zeroifnull(F.get("cells", day_index - lag)) for lag in WEEKDAY_LAGS]
+    teaches = F.col("d_num") < first + error_days
     series = series.withColumn("variance", _variance("own", shrinkage))
-    rows = join_series(spread(forecasts, SHELF_KEYS), series, SHELF_KEYS, "inner")
-    rows = rows.withColumn("target", sum(value / len(WEEKDAY_LAGS) for value in same_weekdays))
+    rows = join_series(spread(items.where(~teaches), SHELF_KEYS), series, SHELF_KEYS, "inner")
     names = _departments(forecasts)
     stores, departments = _constraints(rows, names, shrinkage)
     solutions = _solve(stores, departments, names, (1 - shrinkage) / error_days)
-    return _all_levels(materialize(_move_items(rows, stores, solutions, names)))
+    moved = materialize(_move_items(rows, stores, solutions, names))
+    return _all_levels(moved.union(items.where(teaches).select(*ITEM_COLUMNS, "pred_q50")))
 
 
 def estimate_shrinkage(series: DataFrame) -> float:
@@ -99,17 +97,28 @@ def estimate_shrinkage(series: DataFrame) -> float:
     return float(np.clip(noise / squared_correlations, MIN_SHRINKAGE, 1.0))
 
 
-def _past_errors(cells: pa.Array) -> pa.Array:
-    """Each series' ``own`` errors, and the ``gap`` from them to its part of its groups' errors."""
-    sales = np.nan_to_num(to_matrix(cells).astype(float))
-    first = HORIZON + MEAN_DAYS - 1
+def _with_targets(forecasts: DataFrame, wide: DataFrame, first: int, last: int) -> DataFrame:
+    """Each row with its ``target``: its part of its store's and its department's own forecast."""
+    since = first - max(WEEKDAY_LAGS)
+    history = pack_series(wide, since, last - min(WEEKDAY_LAGS)).select(*SHELF_KEYS, "cells")
+    earlier = (F.zeroifnull(cell(lag + since - 1)) / len(WEEKDAY_LAGS) for lag in WEEKDAY_LAGS)
+    rows = join_series(forecasts, history, SHELF_KEYS).withColumn("target", sum(earlier))
+    return rows.select(*ITEM_COLUMNS, "sales")
+
+
+def _past_errors(items: DataFrame, days: range) -> DataFrame:
+    """Each series' ``own`` errors, and the ``gap`` from them to its part of its groups' errors.
+
+    Both are 0 on a day without an actual.
+    """
+    sales, median = F.col("sales"), F.col("pred_q50")
+    scored_day = F.when(sales.isNotNull(), F.col("d_num"))
 
-    def mean_of(lags: range) -> np.ndarray:
-        return np.mean([sales[:, first - lag : -lag] for lag in lags], axis=0)
+    def by_day(value: Column) -> Column:
+        return F.array(*(total(F.when(scored_day == day, value)) for day in days))
 
-    level = mean_of(range(HORIZON, HORIZON + MEAN_DAYS))
-    parts = [from_matrix(sales[:, first:] - level), from_matrix(level - mean_of(WEEKDAY_LAGS))]
-    return pa.StructArray.from_arrays(parts, ["own", "gap"])
+    own, gap = by_day(sales - median), by_day(median - F.col("target"))
+    return items.groupBy(*SHELF_KEYS).agg(own.alias("own"), gap.alias("gap"))
 
 
 def _departments(forecasts: DataFrame) -> list[str]:
@@ -119,7 +128,9 @@ def _departments(forecasts: DataFrame) -> list[str]:
     return sorted(row.dept_id for row in rows)
 
 
-def _constraints(rows: DataFrame, names: list[str], shrinkage: float) -> tuple[DataFrame, DataFrame]:
+def _constraints(
+    rows: DataFrame, names: list[str], shrinkage: float
+) -> tuple[DataFrame, DataFrame]:
     """The stores' and the departments' daily constraints.
 
     Each has its ``mismatch`` with the sum of its series, that mismatch's independent ``variance``
@@ -178,12 +189,14 @@ def _move_items(
     day_weights = F.slice("solution", len(names) + 1, F.size("solution"))
     days = solutions.withColumn("day_weights", day_weights)
     items = join_lookup(rows, days, ["d_num"]).withColumns(
-        {"department_pull": F.element_at("solution", position), "shared": _dot("own", "day_weights")}
+        {
+            "department_pull": F.element_at("solution", position),
+            "shared": _dot("own", "day_weights"),
+        }
     )
     pull = F.col("variance") * (F.col("store_pull") + F.col("department_pull"))
     forecast = (F.col("pred_q50") + pull - F.col("shared")).alias("forecast")
-    moved = join_lookup(items, pulls, STORE_DAY)
-    return moved.select("item_id", *SECTION, "pred_q50", "target", forecast)
+    return join_lookup(items, pulls, STORE_DAY).select(*ITEM_COLUMNS, forecast)
 
 
 def _eliminate_stores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,7 +65,8 @@ def relative_price_features(wide: DataFrame, prices: DataFrame) -> DataFrame:
         }
     )
     run_length = F.col("week_no") - F.max("run_start").over(so_far) + 1
-    rows = materialize(tracked.withColumn("weeks_at_price", run_length).drop("week_no", "run_start"))
+    tracked = tracked.withColumn("weeks_at_price", run_length)
+    rows = materialize(tracked.drop("week_no", "run_start"))
 
     peers = {
         "vs_department": ["store_id", "dept_id", "wm_yr_wk"],

@@ -25,11 +25,8 @@ SUMMED_LEVELS = {**UPPER_LEVELS, "Total": None}
 
 def rmsse_by_series(forecasts: DataFrame, wide: DataFrame) -> DataFrame:
     """Each series' error over the root of its ``scale``: its mean squared day-to-day change."""
-    errors = (
-        with_actuals(forecasts)
-        .groupBy("id")
-        .agg(F.count("*").alias("n_days"), root_mean_squared_error("sales", "pred_q50").alias("rmse"))
-    )
+    rmse = root_mean_squared_error("sales", "pred_q50").alias("rmse")
+    errors = with_actuals(forecasts).groupBy("id").agg(F.count("*").alias("n_days"), rmse)
     scales = _scales(forecasts, wide, F.avg(squared_error("sales", cell(1))))
     return errors.join(scales, "id", "left").withColumn(
         "rmsse", F.try_divide("rmse", F.sqrt("scale"))

@@ -61,7 +61,7 @@ def scorecard(reconciled: DataFrame) -> DataFrame:
 
 
 def mean_pinball_losses(quantiles: Sequence[float] = QUANTILES) -> dict[str, Column]:
-    """The aggregates ``loss_q5``, ``loss_q50``, ... of the columns ``pred_q5``, ``pred_q50``, ..."""
+    """The aggregates ``loss_q5``, ``loss_q50``, ... of ``pred_q5``, ``pred_q50``, ..."""
     return {
         f"loss_{name}": F.avg(pinball("sales", f"pred_{name}", alpha)).alias(f"loss_{name}")
         for name, alpha in quantile_names(quantiles, prefix="").items()
@@ -73,7 +73,8 @@ def pinball_loss(
 ) -> DataFrame:
     """The mean pinball loss of each quantile and their average, overall or per group."""
     losses = mean_pinball_losses(quantiles)
-    scored = with_actuals(forecasts).groupBy(*by).agg(F.count("*").alias("n_rows"), *losses.values())
+    groups = with_actuals(forecasts).groupBy(*by)
+    scored = groups.agg(F.count("*").alias("n_rows"), *losses.values())
     return scored.withColumn("mean_loss", sum(map(F.col, losses)) / len(losses))
 
 

@@ -43,6 +43,16 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df if len(df.inputFiles()) >= cores else df.repartition(cores, *keys)
 
 
+def by_shelf(series: DataFrame) -> DataFrame:
+    """Partition packed series for a join, into a number of tasks that Spark will not reduce.
+
+    It would merge partitions by their bytes, unaware that each row is about to become hundreds.
+    """
+    spark = series.sparkSession
+    wanted = min(len(series.inputFiles()), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return series.repartition(max(wanted, spark.sparkContext.defaultParallelism), *SHELF_KEYS)
+
+
 def pack_columns(
     wide: DataFrame, names: Sequence[str], keys: Sequence[str] = SERIES_KEYS
 ) -> DataFrame:

@@ -6,14 +6,12 @@ future, can be produced without the days before it.
 """
 
 import math
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import once
-from shelfcast.functions.days import day_label
+from shelfcast.functions.days import day_label, day_name
 from shelfcast.operators.holdout import check_horizon
 from shelfcast.operators.joins import join_calendar
 from shelfcast.operators.panel import filter_state, state_prices
@@ -38,21 +36,29 @@ def add_block_sums(series: DataFrame) -> DataFrame:
     return series.select("*", once(sums).alias("block_sums"))
 
 
-def rolling_mean(day: Column, size: int = max(ROLLING_SIZES)) -> Column:
-    """The mean of the ``size`` cells that end one smallest lag before a day; null if one is."""
-    ends = range(min(LAGS), min(LAGS) + size, BLOCK_DAYS)
-    return reduce(add, (F.get("block_sums", day - (back + 1)) for back in ends)) / size
+def rolling_mean(size: int = max(ROLLING_SIZES)) -> Column:
+    """The mean of the ``size`` cells that end one smallest lag before ``d_num``; null if one is."""
+    return F.expr(f"({_rolling_sum('d_num', size)}) / {size}")
 
 
 def launch_day() -> Column:
     """The first day that has both a sale and its longest rolling mean; null if there is none."""
+    launches = f"get(cells, n - 1) > 0 AND ({_rolling_sum('n', max(ROLLING_SIZES))}) IS NOT NULL"
+    earliest = f"(found, n) -> coalesce(found, CASE WHEN {launches} THEN n END)"
+    return F.expr(f"aggregate(sequence({WARMUP_DAYS}, size(cells)), int(NULL), {earliest})")
+
 
-    def earliest(found: Column, day: Column) -> Column:
-        sold = F.get("cells", day - 1) > 0
-        return F.coalesce(found, F.when(sold & rolling_mean(day).isNotNull(), day))
+def last_feature_day(wide: DataFrame, state: str | None = None) -> int | None:
+    """The feature table's last day, if a single series can show it; otherwise ``None``.
 
-    days = F.sequence(F.lit(WARMUP_DAYS), F.size("cells"))
-    return F.aggregate(days, F.lit(None).cast("int"), earliest)
+    Any series that sold on the history's last day and has no gap in its lags has a row then.
+    """
+    end = last_day(wide)
+    if end <= WARMUP_DAYS:
+        return None
+    lagged = map(day_name, range(end - WARMUP_DAYS, end - min(LAGS) + 1))
+    has_row = " AND ".join([f"{day_name(end)} > 0", *(f"{name} IS NOT NULL" for name in lagged)])
+    return None if filter_state(wide, state).where(has_row).isEmpty() else end
 
 
 def launched_features(
@@ -109,7 +115,7 @@ def _daily_features(
         "sell_price": price_on(day, weeks),
         "d_num": day,
         **{f"lag_{k}": cell(k).cast("double") for k in LAGS},
-        **{f"rolling_mean_{size}": rolling_mean(day, size) for size in ROLLING_SIZES},
+        **{f"rolling_mean_{size}": rolling_mean(size) for size in ROLLING_SIZES},
         "price_change": carried_change(day, weeks),
         **extra,
     }
@@ -123,3 +129,8 @@ def _daily_features(
     return join_calendar(days, calendar).select(
         *SERIES_KEYS, "d", "sales", *day_attributes, *derived
     )
+
+
+def _rolling_sum(day: str, size: int) -> str:
+    ends = range(min(LAGS), min(LAGS) + size, BLOCK_DAYS)
+    return " + ".join(f"get(block_sums, {day} - {back + 1})" for back in ends)

@@ -10,7 +10,7 @@ from shelfcast.functions.arrays import array_total, int_array
 from shelfcast.functions.days import day_name, day_number
 from shelfcast.functions.values import nan_to_null, relative_change
 from shelfcast.operators.joins import join_series
-from shelfcast.operators.series import last_day, pack_columns
+from shelfcast.operators.series import by_shelf, last_day, pack_columns
 from shelfcast.schema import SERIES_KEYS, SHELF_KEYS
 
 DayWeeks = Sequence[int | None]
@@ -29,12 +29,12 @@ def day_weeks(calendar: DataFrame, n_days: int) -> DayWeeks:
 def attach_prices(series: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``prices``: a map from week to price for the series' store and item, or null."""
     entries = F.collect_list(F.struct("wm_yr_wk", F.col("sell_price").cast("double")))
-    by_shelf = (
+    packed = (
         prices.where(nan_to_null("sell_price").isNotNull())
         .groupBy(*SHELF_KEYS)
         .agg(F.map_from_entries(entries).alias("prices"))
     )
-    return join_series(series, by_shelf, SHELF_KEYS)
+    return join_series(by_shelf(series), packed, SHELF_KEYS)
 
 
 def price_in(week: Column) -> Column:

@@ -38,5 +38,9 @@ def gain_significance(reconciled: DataFrame, span: int = DAYS_PER_WEEK) -> DataF
         F.when(varies, F.try_divide(F.sum("gain"), F.sqrt(F.sum("spread")))).alias("statistic"),
     )
     statistic = F.col("statistic")
-    winner = F.when(statistic > CRITICAL_VALUE, "model").when(statistic < -CRITICAL_VALUE, "baseline")
-    return tested.withColumn("winner", winner.otherwise("undecided"))
+    winner = (
+        F.when(statistic > CRITICAL_VALUE, "model")
+        .when(statistic < -CRITICAL_VALUE, "baseline")
+        .otherwise("undecided")
+    )
+    return tested.withColumn("winner", winner)

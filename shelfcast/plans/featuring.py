@@ -9,22 +9,23 @@ from shelfcast.sources.tables import load_raw
 
 def category_codes(spark: SparkSession, folder: str) -> DataFrame:
     """List the code of every category in California's features, and how often training sees it."""
-    return categories.category_codes(inputs.features(spark, folder))
+    return categories.category_codes(inputs.marked_features(spark, folder))
 
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Give California's training and holdout rows as numbers that any model can be fitted on."""
-    return categories.feature_matrix(inputs.features(spark, folder))
+    return categories.feature_matrix(inputs.marked_features(spark, folder))
 
 
 def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Report California's holdout cutoff and the size of each side before training."""
-    return holdout.split_sizes(inputs.features(spark, folder))
+    features, last_day = inputs.features_and_last_day(spark, folder)
+    return holdout.split_sizes(features, last_day=last_day)
 
 
 def target_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Encode the chain's items, departments and stores by their mean training sales."""
-    return categories.target_encoding(inputs.features(spark, folder, inputs.ALL_STATES))
+    return categories.target_encoding(inputs.marked_features(spark, folder, inputs.ALL_STATES))
 
 
 def future_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,4 +46,4 @@ def relative_price_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Find the stores whose latest model inputs no longer look like their training rows."""
-    return drift.feature_drift(inputs.features(spark, folder, inputs.ALL_STATES))
+    return drift.feature_drift(inputs.marked_features(spark, folder, inputs.ALL_STATES))

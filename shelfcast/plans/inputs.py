@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfcast.jobs import reporting
 from shelfcast.operators.hierarchy import reconcile_bottom_up
-from shelfcast.operators.holdout import holdout_split
-from shelfcast.operators.series_features import feature_table
+from shelfcast.operators.holdout import holdout_split, mark_holdout
+from shelfcast.operators.series_features import feature_table, last_feature_day
 from shelfcast.schema import DEFAULT_STATE
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.scratch import scratch_folder
@@ -44,6 +44,22 @@ def features(spark: SparkSession, folder: str, state: str | None = DEFAULT_STATE
     return feature_table(*load_raw(spark, folder), state)
 
 
+def features_and_last_day(
+    spark: SparkSession, folder: str, state: str | None = DEFAULT_STATE
+) -> tuple[DataFrame, int | None]:
+    """:func:`features`, with their last day if it can be had without computing them."""
+    raw = load_raw(spark, folder)
+    return feature_table(*raw, state), last_feature_day(raw.wide, state)
+
+
+def marked_features(
+    spark: SparkSession, folder: str, state: str | None = DEFAULT_STATE
+) -> DataFrame:
+    """:func:`features` with ``is_holdout``."""
+    rows, last_day = features_and_last_day(spark, folder, state)
+    return mark_holdout(rows, last_day=last_day)
+
+
 def store_features(
     spark: SparkSession, folder: str, state: str | None = DEFAULT_STATE, **extra: Column
 ) -> str:

@@ -13,7 +13,7 @@ from shelfcast.models.boosted import (
 )
 from shelfcast.models.linear import fit_linear_model
 from shelfcast.operators.holdout import holdout_split
-from shelfcast.plans.inputs import ALL_STATES, features, store_features, stored_split
+from shelfcast.plans.inputs import ALL_STATES, features_and_last_day, store_features, stored_split
 from shelfcast.schema import LABEL, QUANTILE_COLUMNS
 from shelfcast.sources.parquet import read_table
 from shelfcast.sources.scratch import scratch_folder
@@ -85,7 +85,8 @@ def per_store_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def tweedie_linear_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the chain's last 28 days with the log-linear yardstick model."""
-    train, holdout = holdout_split(features(spark, folder, ALL_STATES))
+    features, last_day = features_and_last_day(spark, folder, ALL_STATES)
+    train, holdout = holdout_split(features, last_day=last_day)
     return fit_linear_model(train).transform(holdout).select("id", "d_num", LABEL, PREDICTION)
 
 

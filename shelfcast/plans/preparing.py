@@ -52,4 +52,5 @@ def column_type_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_series(spark: SparkSession, folder: str) -> DataFrame:
     """Draw and store a tenth of the series from every store and department."""
-    return preparation.store_sample(inputs.wide_sales(spark, folder), scratch_folder(spark, "sample"))
+    output = scratch_folder(spark, "sample")
+    return preparation.store_sample(inputs.wide_sales(spark, folder), output)

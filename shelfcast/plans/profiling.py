@@ -40,7 +40,7 @@ def lag_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the constant quantile forecasts that models must beat in each store department."""
-    return demand.approx_sales_quantiles(wide_sales(spark, folder))
+    return demand.sales_quantiles(wide_sales(spark, folder))
 
 
 def cluster_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,8 @@ GROUP BY id, run HAVING count(*) >= 7"""
 DEMAND_CLASSES = f"""
 WITH {DATED_CELLS},
 sums AS (
-    SELECT id, count(sales) FILTER (d_num >= first_sale) AS active, count(*) FILTER (sales > 0) AS n,
+    SELECT id, count(sales) FILTER (d_num >= first_sale) AS active,
+        count(*) FILTER (sales > 0) AS n,
         sum(sales) AS units, sum(CAST(sales AS HUGEINT) * sales) AS squares,
         var_pop(sales) FILTER (sales > 0) / pow(avg(sales) FILTER (sales > 0), 2) AS cv2,
         100 * active < 132 * n AS regular, 100 * n * squares < 149 * units * units AS steady
@@ -108,7 +109,8 @@ weeks AS (
     GROUP BY id, dept_id, wm_yr_wk HAVING count(sales) = 7 AND units > 0
 ),
 centred AS (
-    SELECT id, dept_id, ln(price) - avg(ln(price)) OVER w AS x, ln(units) - avg(ln(units)) OVER w AS y
+    SELECT id, dept_id, ln(price) - avg(ln(price)) OVER w AS x,
+        ln(units) - avg(ln(units)) OVER w AS y
     FROM weeks WINDOW w AS (PARTITION BY id) QUALIFY count(DISTINCT price) OVER w >= 2
 )
 SELECT dept_id, count(DISTINCT id) AS n_series, count(*) AS n_weeks,

@@ -108,7 +108,8 @@ BLEND_FORECASTS = f"""
 WITH {_LEVELLED},
 slopes AS (
     SELECT store_id, dept_id,
-        sum((pred_q50 - level) * (sales - level)) / nullif(sum(pow(pred_q50 - level, 2)), 0) AS slope
+        sum((pred_q50 - level) * (sales - level)) / nullif(sum(pow(pred_q50 - level, 2)), 0)
+            AS slope
     FROM levelled WHERE ahead < 14 AND sales IS NOT NULL GROUP BY ALL
 )
 SELECT id, d_num, sales, greatest(least(coalesce(slope, 1), 1), 0) AS weight,

@@ -18,7 +18,8 @@ FROM stacked WHERE sales IS NOT NULL AND snaive IS NOT NULL GROUP BY level, enti
 
 SCORECARD = f"WITH {RECONCILED} {_SCORES}"
 
-SCORECARD_FAIR_BASELINE = f"WITH {BASELINED}, stacked AS ({stacked_levels('sum(snaive)')}) {_SCORES}"
+SCORECARD_FAIR_BASELINE = f"""
+WITH {BASELINED}, stacked AS ({stacked_levels("sum(snaive)")}) {_SCORES}"""
 
 _LOSSES = """
     avg(greatest(0.05 * (sales - pred_q5), 0.95 * (pred_q5 - sales))) AS loss_q5,

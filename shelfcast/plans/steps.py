@@ -114,7 +114,7 @@ def holdout_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """The side of the split that each of California's feature rows is on."""
-    return holdout.mark_holdout(inputs.features(spark, folder).select("id", "d_num", "sales"))
+    return inputs.marked_features(spark, folder).select("id", "d_num", "sales", "is_holdout")
 
 
 def select_features(spark: SparkSession, folder: str) -> DataFrame:

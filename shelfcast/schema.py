@@ -15,8 +15,8 @@ WARMUP_DAYS = min(LAGS) + max(ROLLING_SIZES) - 1
 SALES_FEATURES = (*(f"lag_{k}" for k in LAGS), *(f"rolling_mean_{n}" for n in ROLLING_SIZES))
 
 LABEL = "sales"
-# Columns that identify a row or its day, and so are never model inputs.
-NON_FEATURES = ("id", "d", "date", "d_num", "wm_yr_wk")
+# Columns that identify a row, its day or its side of the split, and so are never model inputs.
+NON_FEATURES = ("id", "d", "date", "d_num", "wm_yr_wk", "is_holdout")
 
 QUANTILES = (0.05, 0.5, 0.95)
 QUANTILE_COLUMNS = ("pred_q5", "pred_q50", "pred_q95")

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import storage
@@ -49,6 +50,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def drop_checkpoint(spark: SparkSession, rdd: RDD) -> None:
+    """Remove the files that checkpointing this RDD wrote, once nothing depends on them."""
+    if rdd.isCheckpointed():
+        files, location = storage.locate(spark, rdd.getCheckpointFile())
+        files.delete(location, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions inside a ``with`` block."""

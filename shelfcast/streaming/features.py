@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import once
 from shelfcast.operators import feeds
-from shelfcast.operators.joins import join_series
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.series import pack_series
 from shelfcast.schema import LAGS, ROLLING_SIZES, SALES_FEATURES
 from shelfcast.sources.partitioned import PartitionedTable
 
-BY_SERIES = "pmod(hash(id), 8)"
 REPORT = ("d_num", *feeds.REPORT_ORDER, "sales")
 WINDOW_DAYS = max(*ROLLING_SIZES, max(LAGS) - min(LAGS) + 1)
 
@@ -24,10 +23,10 @@ class LatestFeatures:
 
     def __init__(self, folder: str, wide: DataFrame, calendar: DataFrame) -> None:
         spark, self.check = wide.sparkSession, feeds.ReportChecker(wide, calendar)
-        self.history = PartitionedTable(spark, f"{folder}/history", BY_SERIES).create(
+        self.history = PartitionedTable(spark, f"{folder}/history").create(
             pack_series(wide).select("id", "cells")
         )
-        self.table = PartitionedTable(spark, f"{folder}/features", BY_SERIES).declare(
+        self.table = PartitionedTable(spark, f"{folder}/features").declare(
             f"id string, d_num int, {', '.join(f'{name} double' for name in SALES_FEATURES)}, "
             "reports array<struct<d_num int, sent_at timestamp, report_id bigint, sales int>>"
         )
@@ -50,7 +49,7 @@ class LatestFeatures:
             .groupBy("id", "last_day")
             .agg(F.collect_list(F.struct(*REPORT)).alias("reports"))
         )
-        series = join_series(reported, self.history.read(), ["id"], "inner")
+        series = join_lookup(self.history.read(), reported, ["id"])
         newest_first = F.transform(F.sequence(last, last - (WINDOW_DAYS - 1)), _value_on)
         return series.select("*", once(newest_first).alias("recent")).select(
             "id",

@@ -10,6 +10,8 @@ from shelfcast.sources.csv import RawInputs
 from shelfcast.sources.partitioned import BY_WEEKS, PartitionedTable
 from shelfcast.streaming.sales import Winners
 
+BATCHES_PER_COMPACTION = 50
+
 
 def interleave(reports: DataFrame, changes: DataFrame) -> DataFrame:
     """Both streams as one, with each row in either ``report`` or ``change``.
@@ -27,7 +29,8 @@ class WeeklyRevenue:
     def __init__(self, folder: str, raw: RawInputs) -> None:
         self.winners = Winners(f"{folder}/winners", raw.wide, raw.calendar, BY_WEEKS)
         self.prices = PriceBook(folder, raw.prices, raw.calendar)
-        self.revenue = PartitionedTable(raw.wide.sparkSession, f"{folder}/revenue", BY_WEEKS).declare(
+        self.revenue = PartitionedTable(raw.wide.sparkSession, f"{folder}/revenue", BY_WEEKS)
+        self.revenue.declare(
             "store_id string, wm_yr_wk int, units bigint, revenue double, unpriced_units bigint"
         )
 
@@ -48,6 +51,8 @@ class WeeklyRevenue:
             )
         )
         self.revenue.replace(touched, revenue)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            self.prices.table.compact()
 
     def read(self) -> DataFrame:
         """The revenue so far."""

@@ -193,7 +193,8 @@ def _forecasts(sales: dict[tuple, list], random: np.random.Generator) -> pa.Tabl
 
 
 def _reports(random: np.random.Generator) -> pa.Table:
-    shelves = [*(shelf[:2] for shelf in SHELVES), ("CA_1", None), ("CA_1", "bread "), ("?", "bread")]
+    unknown = [("CA_1", None), ("CA_1", "bread "), ("?", "bread")]
+    shelves = [shelf[:2] for shelf in SHELVES] + unknown
     days = [2, 31, 60, UNLISTED_DAY, 120, 140, *[151, 152, 158] * 3, 169, 400]
     # This one takes back a first sale, and so moves a launch.
     rows = [(1, "West", "newest", "d_140", 0, "counted twice", _midnight(N_DAYS + 5))]
@@ -218,8 +219,9 @@ def _changes(random: np.random.Generator) -> pa.Table:
         kind = _pick(random, [*["set"] * 5, "withdraw", "withdraw", "SET", None])
         price = _pick(random, [1.25, 3.0, 4.5, 0.0, -1.0, float("nan"), None])
         sent_at = _midnight(N_DAYS + int(random.integers(3)))
-        row = (change_id, *_pick(random, shelves), week, kind, None if kind == "withdraw" else price)
-        rows += [(*row, sent_at)] * _pick(random, [1, 1, 2])
+        price = None if kind == "withdraw" else price
+        row = (change_id, *_pick(random, shelves), week, kind, price, sent_at)
+        rows += [row] * _pick(random, [1, 1, 2])
     keys = {"change_id": "bigint", "store_id": "string", "item_id": "string", "wm_yr_wk": "int"}
     return _table(rows, keys | {"kind": "string", "sell_price": "double", "sent_at": "timestamp"})
 

@@ -1,11 +1,13 @@
 """The boosted trees, on made-up rows whose true means and quantiles are known."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models import blocks
+from shelfcast.models import blocks, grouped
 from shelfcast.models.binning import MAX_BINS, MISSING_BIN, ValueCounts, to_bins
 from shelfcast.models.boosted import (
     PREDICTION,
@@ -72,7 +74,8 @@ def test_point_model_finds_the_true_mean(point_model, fresh):
 
 
 def test_quantile_models_are_calibrated(train, fresh):
-    scored = BoostedTrees(quantile_outputs(), FEATURES, "smooth").fit(train).transform(fresh).toPandas()
+    model = BoostedTrees(quantile_outputs(), FEATURES, "smooth").fit(train)
+    scored = model.transform(fresh).toPandas()
     for name, alpha in zip(QUANTILE_COLUMNS, QUANTILES):
         assert (scored.smooth <= scored[name]).mean() == pytest.approx(alpha, abs=0.03)
         assert (scored[name] - 10 * scored.x - (1 + 4 * scored.x) * alpha).abs().mean() < 0.8
@@ -80,7 +83,8 @@ def test_quantile_models_are_calibrated(train, fresh):
 
 def test_default_sizes():
     (point,), quantiles = point_output().values(), quantile_outputs().values()
-    assert (point.n_trees, point.learning_rate, point.loss.power, point.seed) == (150, 0.05, 1.5, 42)
+    assert (point.n_trees, point.loss.power) == (150, 1.5)
+    assert {(s.learning_rate, s.seed) for s in (point, *quantiles)} == {(0.05, 42)}
     assert [(s.n_trees, s.loss.alpha) for s in quantiles] == [(100, 0.05), (100, 0.5), (100, 0.95)]
 
 
@@ -113,9 +117,13 @@ def test_training_survives_the_loss_of_its_cached_rows(spark, short_model, train
                 cached.unpersist(blocking=True)
             return sums
 
-    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 1)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    checkpoints = set(shared.glob("*/rdd-*"))
     with Forgetful(short_model.encoder.training_rows(train, "sales"), 15_000) as rows:
         assert list(boost(rows, SHORT).values()) == [short_model.ensemble]
+        assert len(set(shared.glob("*/rdd-*")) - checkpoints) == 1
+    assert set(shared.glob("*/rdd-*")) <= checkpoints
 
 
 def test_loaded_model_predicts_the_same(spark, short_model, fresh, tmp_path):
@@ -157,6 +165,17 @@ def test_small_and_large_groups_get_the_model_of_their_own_rows(spark, train, fr
     assert rows_of(states.distinct()) == [("large", 0, True), ("small", 3000, False)]
 
 
+def test_many_waves_give_the_same_models_as_single_tasks(train, monkeypatch):
+    monkeypatch.setattr(grouped, "GROUPS_PER_WAVE", 2)
+    monkeypatch.setattr(grouped, "MAX_RESCANS", 1)
+    stores = train.withColumn("store", F.col("row") % 3)
+    in_waves, in_tasks = (
+        GroupedBoostedTrees("store", point_output(n_trees=2), ["x"], limit).fit(stores)
+        for limit in (0, 15_000)
+    )
+    assert_same_rows(in_waves.models, in_tasks.models)
+
+
 def test_unusable_labels_are_refused(train):
     with pytest.raises(ValueError, match="no labelled rows"):
         fit_point_model(train.withColumn("sales", F.lit(None).cast("double")), FEATURES)

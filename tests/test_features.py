@@ -2,15 +2,17 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shelfcast.functions.days import day_number
 from shelfcast.operators import features, holdout, panel
 from shelfcast.operators.categories import encode_categoricals
 from shelfcast.operators.narrowing import narrow_types
 from shelfcast.operators.series import last_day
-from shelfcast.operators.series_features import feature_table
+from shelfcast.operators.series_features import feature_table, last_feature_day
 from shelfcast.operators.validation import validate_inputs
 from shelfcast.schema import SALES_FEATURES
+from tests.odd_tables import N_DAYS
 from tests.support import assert_same_rows, rows_of, table
 
 MASTER_SCHEMA = "id string, d string, sales int, sell_price double"
@@ -55,6 +57,13 @@ def test_packed_series_and_windows_give_the_same_features(odd_raw):
     assert_same_rows(feature_table(*odd_raw), windowed)
 
 
+def test_last_feature_day_is_given_only_when_it_is_certain(odd_raw):
+    assert last_feature_day(odd_raw.wide) == N_DAYS
+    for days_back in (28, 55):
+        gap = odd_raw.wide.withColumn(f"d_{N_DAYS - days_back}", F.lit(None).cast("int"))
+        assert last_feature_day(gap) is None
+
+
 def test_further_price_columns_reach_the_master_table(odd_raw):
     prices = odd_raw.prices.selectExpr("*", "wm_yr_wk + 1 AS next_week")
     master = panel.build_master(odd_raw.wide, odd_raw.calendar, prices)

@@ -38,8 +38,8 @@ def pinball(actual, forecast, alpha: float) -> float:
 def scored_rows(result, expected: pd.DataFrame) -> pd.DataFrame:
     """The result, after checking that it has the expected rows and only finite numbers."""
     scored = result.to_pandas().sort_values(KEY, ignore_index=True)
-    shown = [*KEY, "sales"]
-    pd.testing.assert_frame_equal(scored[shown], expected[shown].sort_values(KEY, ignore_index=True))
+    expected = expected[[*KEY, "sales"]].sort_values(KEY, ignore_index=True)
+    pd.testing.assert_frame_equal(scored[expected.columns], expected)
     assert np.isfinite(scored.select_dtypes("number")).all(axis=None)
     return scored
 

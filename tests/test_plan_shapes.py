@@ -26,8 +26,8 @@ def test_state_reaches_the_scan_and_daily_rows_are_never_shuffled(odd_raw, build
 
 
 def test_feature_windows_share_one_shuffle_and_one_sort(spark):
-    master = table(spark, [("a", "d_1", 1, 1.0)], "id string, d string, sales int, sell_price double")
-    built = features.build_features(master)
+    schema = "id string, d string, sales int, sell_price double"
+    built = features.build_features(table(spark, [("a", "d_1", 1, 1.0)], schema))
     assert [count_steps(built, step) for step in ("Exchange", "Sort", "Window")] == [1, 1, 2]
 
 

@@ -8,6 +8,7 @@ import pytest
 from shelfcast.operators.distributions import reconcile_distributions
 from shelfcast.operators.min_trace import VARIANCE_FLOOR, reconcile_min_trace
 from shelfcast.plans import reconciling
+from shelfcast.plans.inputs_sql import FORECAST_START, RECONCILED
 from shelfcast.schema import QUANTILES
 from tests.support import ODD, forecast_table, run_sql, series_keys, wide_table
 
@@ -25,21 +26,24 @@ def pairwise_shrinkage(errors: np.ndarray) -> float:
 def test_min_trace_equals_the_dense_formula(spark):
     random = np.random.default_rng(3)
     series = [series_keys(f"s{k % 3}", f"i{k}", f"d{k % 2}") for k in range(9)]
-    sales = random.poisson(random.gamma(2, size=(9, 1)) * random.gamma(3, size=START))
-    sales[0] = 0
-    medians = random.random(9) * 9
+    sales = random.poisson(random.gamma(2, size=(9, 1)) * random.gamma(3, size=START + 1))
+    medians, past = random.random(9) * 9, np.arange(START - 14, START)
+    sales[0] = medians[0] = 0
     # On the second day, one store and one department have no rows.
     present = {START: list(range(9)), START + 1: [0, 4, 6]}
-    rows = [(*series[k], day, 0, 0.0, medians[k], 9.0) for day in present for k in present[day]]
+    rows = [
+        (*series[k], day, sales[k, day - 1], 0.0, medians[k], 9.0)
+        for day in [*past, *present]
+        for k in present.get(day, range(9))
+    ]
     wide = wide_table(spark, dict(zip(series, sales.tolist())))
     reconciled = reconcile_min_trace(forecast_table(spark, rows), wide).collect()
 
-    def lagged_mean(days, lags) -> np.ndarray:
-        return np.mean([sales[:, np.subtract(days, lag + 1)] for lag in lags], axis=0)
+    def same_weekdays(days) -> np.ndarray:
+        return np.mean([sales[:, days - lag - 1] for lag in (28, 35, 42, 49)], axis=0)
 
-    past, weekdays = np.arange(START - 56, START), (28, 35, 42, 49)
-    own_errors = sales[:, past - 1] - lagged_mean(past, range(28, 56))
-    group_errors = sales[:, past - 1] - lagged_mean(past, weekdays)
+    own_errors = sales[:, past - 1] - medians[:, None]
+    group_errors = sales[:, past - 1] - same_weekdays(past)
     shrinkage, expected = pairwise_shrinkage(own_errors), {}
     assert 0.01 < shrinkage < 1
     for day, items in present.items():
@@ -49,12 +53,12 @@ def test_min_trace_equals_the_dense_formula(spark):
         errors = np.vstack([own_errors[items], members @ group_errors[items]])
         sample = errors @ errors.T / len(past)
         shrunk = shrinkage * np.diag(sample.diagonal() + VARIANCE_FLOOR) + (1 - shrinkage) * sample
-        base = np.concatenate([medians[items], members @ lagged_mean(day, weekdays)[items]])
+        base = np.concatenate([medians[items], members @ same_weekdays(day)[items]])
         weighted = summing.T @ np.linalg.inv(shrunk)
         coherent = summing @ np.linalg.solve(weighted @ summing, weighted @ base)
         entities = [*(series[k][1] for k in items), *groups]
         expected |= {(entity, day): value for entity, value in zip(entities, coherent)}
-    actual = {(row.entity, row.d_num): row.forecast for row in reconciled}
+    actual = {(row.entity, row.d_num): row.forecast for row in reconciled if row.d_num >= START}
     assert actual == pytest.approx(expected, abs=1e-8)
 
 
@@ -67,6 +71,16 @@ def test_min_trace_keeps_every_row_and_is_coherent(result, folder):
     assert np.allclose(totals.Item, totals.Store) and np.allclose(totals.Item, totals.Department)
 
 
+@pytest.mark.result_of(reconciling.reconcile_min_trace, "sf0.01")
+def test_min_trace_lowers_the_total_error_of_all_levels_on_later_days(result, folder):
+    errors = f"""WITH {RECONCILED}
+        SELECT sum(pow(sales - forecast, 2)) AS after, sum(pow(sales - base_forecast, 2)) AS before
+        FROM result r JOIN stacked s USING (level, entity, d_num)
+        WHERE r.store_id IS NOT DISTINCT FROM s.store_id AND d_num >= {FORECAST_START} + 14"""
+    (totals,) = run_sql(folder, errors, result=result).to_pylist()
+    assert totals["after"] < 0.9 * totals["before"]
+
+
 def test_width_of_a_total_follows_how_its_series_move_together(spark):
     random, n = np.random.default_rng(4), 25
     shared = random.normal(100, 10, START)

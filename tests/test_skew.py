@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 from shelfcast.functions import sizes
 from shelfcast.operators.joins import Lookup, join_lookup, salted_join
 from shelfcast.operators.ranking import number_rows
-from shelfcast.plans import featuring, featuring_sql, preparing, preparing_sql
-from shelfcast.plans import updating, updating_sql
+from shelfcast.plans import (
+    featuring,
+    featuring_sql,
+    preparing,
+    preparing_sql,
+    updating,
+    updating_sql,
+)
 from tests.support import assert_same_rows, count_steps, run_sql, table
 
 N_ROWS = 6000
