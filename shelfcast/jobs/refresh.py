@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import once
 from shelfcast.operators import feeds
-from shelfcast.operators.joins import join_series
+from shelfcast.operators.joins import Lookup, join_series
 from shelfcast.operators.series import last_day, pack_series
 from shelfcast.operators.series_features import feature_table, launched_features
 from shelfcast.schema import LABEL, SALES_FEATURES
@@ -40,7 +40,7 @@ def refresh_features(raw: RawInputs, reports: DataFrame, table_path: str) -> Dat
     end = max(history_end, last or 0)
 
     corrected = winners.where(F.col("d_num") <= history_end)
-    stale = corrected.groupBy("id").agg(F.min("d_num").alias("corrected_from"))
+    stale = Lookup.of(corrected.groupBy("id").agg(F.min("d_num").alias("corrected_from"))).hinted()
     stale_from = F.coalesce("corrected_from", F.lit(history_end + 1))
     series = _merged_series(raw.wide, winners, end).join(stale, "id", "left")
     after = launched_features(series, raw.calendar, raw.prices, stale_from, end)

@@ -73,8 +73,9 @@ class ClusterBlocks:
             self._checkpointed.append(self._held[-1])
 
     def total(self, measure: Callable[[Block], dict], add: Callable) -> dict:
-        """Measure every block, and add up the results in a tree of tasks."""
-        sums = self._held[-1].map(measure).treeReduce(partial(_add_by_key, add), self._depth)
+        """Measure every block, and add up the results; many of them in a tree of tasks."""
+        parts, merge = self._held[-1].map(measure), partial(_add_by_key, add)
+        sums = parts.treeReduce(merge, self._depth) if self._depth > 1 else parts.reduce(merge)
         self._release(keep=1)
         return sums
 

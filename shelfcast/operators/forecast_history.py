@@ -18,14 +18,14 @@ def add_earlier_sales(forecasts: DataFrame, wide: DataFrame, lag: int = HORIZON)
     """Add ``earlier_sales``: the series' cell ``lag`` days before the row, null if it has none."""
     first, last = forecast_span(forecasts)
     start = max(first - lag, 1)
-    series = pack_series(wide, start, min(last - lag, last_day(wide))).select(*SHELF_KEYS, "cells")
-    joined = join_series(forecasts, series, SHELF_KEYS)
+    series = pack_series(wide, start, min(last - lag, last_day(wide)), ["id"])
+    joined = join_series(forecasts, series, ["id"])
     return joined.withColumn("earlier_sales", cell(lag + start - 1)).drop("cells")
 
 
 def history_before(forecasts: DataFrame, wide: DataFrame, start: int, n_days: int) -> DataFrame:
     """Each forecast series' ``cells`` of the days before ``start``; nulls if it has no history."""
-    known = pack_series(wide, start - n_days, start - 1).select(*SHELF_KEYS, "cells")
+    known = pack_series(wide, start - n_days, start - 1, SHELF_KEYS)
     series = join_series(forecasts.select(*SHELF_KEYS).distinct(), known, SHELF_KEYS)
     filled = series.withColumn("cells", F.coalesce("cells", F.array_repeat(F.lit(None), n_days)))
     return spread(filled, SHELF_KEYS)

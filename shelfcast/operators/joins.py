@@ -1,7 +1,7 @@
 """Joins whose strategy follows from measured sizes.
 
 Spark's own estimates come from compressed file sizes and count an array as one element, so they
-can be far too low for packed series. Nothing here is broadcast on their word.
+can be far too low for packed series. These joins therefore say which strategy to use.
 """
 
 import math
@@ -54,6 +54,10 @@ class Lookup(NamedTuple):
         stored = materialize(rows.observe(size, total(row_bytes(rows)).alias("bytes")))
         return cls(stored, size.get["bytes"])
 
+    def hinted(self) -> DataFrame:
+        """The rows, marked for a broadcast or a shuffle; for joins in which no key is crowded."""
+        return self.rows.hint("broadcast" if fits_broadcast(self.n_bytes) else "merge")
+
     def join_to(self, df: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An ``inner`` or ``left`` join: by broadcast if the lookup is small, or else salted."""
         if fits_broadcast(self.n_bytes):

@@ -100,7 +100,7 @@ def estimate_shrinkage(series: DataFrame) -> float:
 def _with_targets(forecasts: DataFrame, wide: DataFrame, first: int, last: int) -> DataFrame:
     """Each row with its ``target``: its part of its store's and its department's own forecast."""
     since = first - max(WEEKDAY_LAGS)
-    history = pack_series(wide, since, last - min(WEEKDAY_LAGS)).select(*SHELF_KEYS, "cells")
+    history = pack_series(wide, since, last - min(WEEKDAY_LAGS), SHELF_KEYS)
     earlier = (F.zeroifnull(cell(lag + since - 1)) / len(WEEKDAY_LAGS) for lag in WEEKDAY_LAGS)
     rows = join_series(forecasts, history, SHELF_KEYS).withColumn("target", sum(earlier))
     return rows.select(*ITEM_COLUMNS, "sales")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import Lookup
 from shelfcast.sources.scratch import materialize
 
 
@@ -39,6 +40,6 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
         F.sum("rows").over(group).alias("group_size"),
     )
     row_no = F.col("_position") + F.col("_offset")
-    return placed.join(offsets, ["_group", "_range"]).select(
+    return placed.join(Lookup.of(offsets).hinted(), ["_group", "_range"]).select(
         *df.columns, row_no.alias("row_no"), "group_size"
     )

@@ -16,7 +16,7 @@ from shelfcast.functions.values import total
 from shelfcast.operators.forecast_history import add_earlier_sales, forecast_span
 from shelfcast.operators.joins import MAX_BROADCAST_ROWS, join_lookup, join_series
 from shelfcast.operators.series import pack_series
-from shelfcast.schema import HORIZON, SHELF_KEYS
+from shelfcast.schema import HORIZON
 from shelfcast.sources.scratch import materialize
 
 STORE_DAY = ["d_num", "store_id"]
@@ -31,9 +31,9 @@ LEAST_SQUARES_SWEEPS = 10
 def reconcile_top_down(forecasts: DataFrame, wide: DataFrame) -> DataFrame:
     """Split each store's daily median forecast by its series' shares of recent sales."""
     start, _ = forecast_span(forecasts)
-    recent = pack_series(wide, start - HORIZON, start - 1)
-    units = recent.select(*SHELF_KEYS, array_total("cells").alias("recent_units"))
-    rows = join_series(forecasts, units, SHELF_KEYS).fillna({"recent_units": 0})
+    recent = pack_series(wide, start - HORIZON, start - 1, ["id"])
+    units = recent.select("id", array_total("cells").alias("recent_units"))
+    rows = join_series(forecasts, units, ["id"]).fillna({"recent_units": 0})
     rows = materialize(rows.select("id", *STORE_DAY, "recent_units", "pred_q50"))
     stores = rows.groupBy(*STORE_DAY).agg(
         F.sum("pred_q50").alias("store_forecast"),

@@ -67,10 +67,12 @@ def pack_columns(
     return spread(packed, SHELF_KEYS if set(SHELF_KEYS) <= set(keys) else keys)
 
 
-def pack_series(wide: DataFrame, first: int = 1, last: int | None = None) -> DataFrame:
+def pack_series(
+    wide: DataFrame, first: int = 1, last: int | None = None, keys: Sequence[str] = SERIES_KEYS
+) -> DataFrame:
     """Pack the days from ``first`` to ``last``; by default the whole history."""
     last = last_day(wide) if last is None else last
-    return pack_columns(wide, [day_name(day) for day in range(first, last + 1)])
+    return pack_columns(wide, [day_name(day) for day in range(first, last + 1)], keys)
 
 
 def cell(days_back: int = 0) -> Column:

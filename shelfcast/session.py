@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Boosting runs one short job per tree, so the latency of reaching a Python worker counts.
     "spark.python.unix.domain.socket.enabled": "true",
+    # The JVM never compiles a longer method, and would interpret it for every row.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Sales and prices compress so well that even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import once
 from shelfcast.operators import feeds
-from shelfcast.operators.joins import join_lookup
+from shelfcast.operators.joins import Lookup
 from shelfcast.operators.series import pack_series
 from shelfcast.schema import LAGS, ROLLING_SIZES, SALES_FEATURES
 from shelfcast.sources.partitioned import PartitionedTable
@@ -49,7 +49,7 @@ class LatestFeatures:
             .groupBy("id", "last_day")
             .agg(F.collect_list(F.struct(*REPORT)).alias("reports"))
         )
-        series = join_lookup(self.history.read(), reported, ["id"])
+        series = self.history.read().join(Lookup.of(reported).hinted(), "id")
         newest_first = F.transform(F.sequence(last, last - (WINDOW_DAYS - 1)), _value_on)
         return series.select("*", once(newest_first).alias("recent")).select(
             "id",

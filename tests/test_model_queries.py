@@ -6,10 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfcast.plans import modelling
+from shelfcast.plans import modelling, steps
 from shelfcast.plans.inputs_sql import CELLS, FEATURES
 from shelfcast.schema import QUANTILE_COLUMNS, SALES_FEATURES
-from tests.support import data_folder, run_sql
+from tests.support import ODD, assert_same_rows, data_folder, run_sql
 
 TABLES = "sf0.01"
 KEY = ["id", "d_num"]
@@ -155,3 +155,40 @@ def test_linear_model_equals_newtons_method_on_all_rows(result):
         weights -= np.linalg.solve(curvature, inputs.T @ (root - sales / root))
     expected = np.exp(design(holdout.sort_values(KEY)) @ weights)
     np.testing.assert_allclose(scored_rows(result, holdout).prediction, expected, rtol=1e-7)
+
+
+def on_odd_tables(query, *values):
+    return pytest.param(*values, id=query.__name__, marks=pytest.mark.result_of(query, ODD))
+
+
+@pytest.mark.parametrize(
+    ("output", "n_trees"),
+    [
+        on_odd_tables(steps.fit_point_model, "prediction", 150),
+        on_odd_tables(steps.fit_quantile_models, "pred_q50", 100),
+    ],
+)
+def test_splits_describe_whole_trees(result, output, n_trees):
+    splits = result.to_pandas().query("output == @output")
+    assert set(splits.tree_no) == set(range(1, n_trees + 1))
+    assert splits.eval("node < 2 ** depth and gain > 0").all()
+
+
+@pytest.mark.parametrize(
+    "outputs",
+    [
+        on_odd_tables(steps.predict_point, ["prediction"]),
+        on_odd_tables(steps.predict_quantiles, list(QUANTILE_COLUMNS)),
+    ],
+)
+def test_predicting_keeps_odd_rows_whole(result, folder, outputs):
+    holdout = f"""WITH {FEATURES} SELECT * FROM features
+        WHERE state_id = 'CA' QUALIFY d_num >= max(d_num) OVER () - 27"""
+    assert_same_rows(result.drop_columns(outputs), run_sql(folder, holdout))
+    assert np.isfinite(result.select(outputs).to_pandas()).all(axis=None)
+
+
+@pytest.mark.result_of(steps.save_model, ODD)
+def test_saved_dictionary_knows_only_training_categories(result):
+    events = result.to_pandas().query("column_name == 'event_name_1'").category
+    assert set(events) == {None, 'Fête, "grande"', "Winter"}

@@ -10,8 +10,9 @@ from shelfcast.jobs import ingestion, preparation, reporting, training
 from shelfcast.jobs.end_to_end import run_all
 from shelfcast.plans import browsing_sql, preparing_sql, scoring_sql
 from shelfcast.sources import csv
-from shelfcast.sources.parquet import read_table
+from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.tables import load, table_path
+from tests.odd_tables import N_DAYS
 from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop
 
 
@@ -78,6 +79,17 @@ def test_lookup_prints_days_in_order(output, capsys):
     assert [int(line.split("|")[3]) for line in lines] == list(range(1, 29))
 
 
+def test_new_forecasts_replace_only_those_from_the_same_day(spark, csv_folder, output, tmp_path):
+    forecasts = f"{tmp_path}/forecasts"
+    for origin in (N_DAYS - 1, N_DAYS):
+        write_table(spark.range(1), f"{forecasts}/origin_day={origin}")
+    paths = [csv_folder, f"{output}/features", f"{tmp_path}/models", forecasts]
+    cli.main(["forecast", *paths, "--multiline", "--horizon", "3", "--n-trees", "2"])
+    assert read_table(spark, f"{forecasts}/origin_day={N_DAYS - 1}").count() == 1
+    days = rows_of(read_table(spark, f"{forecasts}/origin_day={N_DAYS}"), "d_num")
+    assert set(days) == {(N_DAYS + k,) for k in (1, 2, 3)}
+
+
 def test_other_settings_redo_training_but_not_preparation(spark, csv_folder, output, monkeypatch):
     monkeypatch.setattr(preparation, "store_features", pytest.fail)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
