@@ -25,7 +25,7 @@ from shelfcast.operators.forecast_history import forecast_span
 from shelfcast.operators.hierarchy import expand_levels
 from shelfcast.operators.joins import join_lookup, join_series
 from shelfcast.operators.reconciliation import DEPARTMENT_DAY, SECTION, STORE_DAY
-from shelfcast.operators.series import cell, pack_series, spread
+from shelfcast.operators.series import by_shelf, cell, pack_series
 from shelfcast.schema import SHELF_KEYS
 from shelfcast.sources.scratch import materialize, ship_package
 
@@ -60,7 +60,7 @@ def reconcile_min_trace(
 
     teaches = F.col("d_num") < first + error_days
     series = series.withColumn("variance", _variance("own", shrinkage))
-    rows = join_series(spread(items.where(~teaches), SHELF_KEYS), series, SHELF_KEYS, "inner")
+    rows = join_series(by_shelf(items.where(~teaches)), series, SHELF_KEYS, "inner")
     names = _departments(forecasts)
     stores, departments = _constraints(rows, names, shrinkage)
     solutions = _solve(stores, departments, names, (1 - shrinkage) / error_days)

@@ -19,6 +19,7 @@ from shelfcast.operators.scoring import mean_pinball_losses, with_actuals
 from shelfcast.operators.series import cell, last_day, selling_series, unpack_days
 from shelfcast.operators.series_prices import attach_prices, day_weeks, price_on
 from shelfcast.schema import HORIZON, UPPER_LEVELS
+from shelfcast.sources.scratch import materialize
 
 SUMMED_LEVELS = {**UPPER_LEVELS, "Total": None}
 
@@ -100,7 +101,7 @@ def _weighted_history(
     weeks, day = day_weeks(calendar, end), F.col("d_num")
     recent_weeks = set(weeks[recent_from - 1 :]) - {None}
     series = selling_series(wide, end).join(forecasts.select("id").distinct(), "id", "left_semi")
-    priced = attach_prices(series, prices.where(F.col("wm_yr_wk").isin(recent_weeks)))
+    priced = materialize(attach_prices(series, prices.where(F.col("wm_yr_wk").isin(recent_weeks))))
     return unpack_days(priced, F.col("first_sale_day"), end).withColumns(
         {
             "units": F.zeroifnull("sales"),

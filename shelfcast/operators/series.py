@@ -15,8 +15,11 @@ from shelfcast.functions.arrays import first_sale_day, once
 from shelfcast.functions.days import DAY_PREFIX, day_name
 from shelfcast.functions.values import quoted
 from shelfcast.schema import SERIES_KEYS, SHELF_KEYS
+from shelfcast.sources.storage import input_bytes
 
 DAY_COLUMN = re.compile(rf"{DAY_PREFIX}[1-9][0-9]*")
+# The usual size of a Parquet row group, which is the least that a task can read.
+TASK_BYTES = 128 * 2**20
 
 
 def day_columns(wide: DataFrame) -> list[str]:
@@ -35,12 +38,12 @@ def last_day(wide: DataFrame) -> int:
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repartition a table that has fewer files than there are cores; leave a larger one as it is.
+    """Repartition a table that is too small to occupy every core; leave a larger one as it is.
 
     For steps that do much work per stored byte, which Spark would otherwise give to few tasks.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if len(df.inputFiles()) >= cores else df.repartition(cores, *keys)
+    return df if input_bytes(df) >= cores * TASK_BYTES else df.repartition(cores, *keys)
 
 
 def by_shelf(series: DataFrame) -> DataFrame:
@@ -49,7 +52,8 @@ def by_shelf(series: DataFrame) -> DataFrame:
     It would merge partitions by their bytes, unaware that each row is about to become hundreds.
     """
     spark = series.sparkSession
-    wanted = min(len(series.inputFiles()), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(input_bytes(series) // TASK_BYTES, limit)
     return series.repartition(max(wanted, spark.sparkContext.defaultParallelism), *SHELF_KEYS)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -20,12 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder is absent."""
-    files, location = locate(spark, folder)
-    if not files.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of the tables that ``df`` reads; very large where Spark does not know it.
+
+    Unlike ``df.inputFiles()``, this takes no longer for a million files than for one.
+    """
+    tables = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(k).stats().sizeInBytes())) for k in range(tables.size()))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfcast.operators import features, hierarchy, holdout
+from shelfcast.operators import features, hierarchy, holdout, series
 from shelfcast.operators.forecast_history import add_earlier_sales
 from shelfcast.operators.panel import build_master
 from shelfcast.operators.series_features import feature_table
@@ -31,6 +31,12 @@ def test_feature_windows_share_one_shuffle_and_one_sort(spark):
     assert [count_steps(built, step) for step in ("Exchange", "Sort", "Window")] == [1, 1, 2]
 
 
+def test_only_a_small_table_is_shuffled_to_occupy_the_cores(odd_raw, monkeypatch):
+    assert count_steps(series.pack_series(odd_raw.wide), "Exchange") == 1
+    monkeypatch.setattr(series, "TASK_BYTES", 100)
+    assert count_steps(series.pack_series(odd_raw.wide), "Exchange") == 0
+
+
 def test_only_the_needed_day_columns_are_read(forecasts, odd_raw):
     read = re.findall(r"\bd_(\d+):int", plan_of(add_earlier_sales(forecasts, odd_raw.wide)))
     assert list(map(int, read)) == list(range(88, 116))
