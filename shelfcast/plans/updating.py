@@ -13,7 +13,7 @@ from shelfcast.streaming.features import LatestFeatures
 from shelfcast.streaming.revenue import WeeklyRevenue, interleave
 from shelfcast.streaming.running import catch_up, replay
 from shelfcast.streaming.sales import DailySales, FeedHealth, HierarchyTotals
-from shelfcast.streaming.scorecard import LiveScorecard, daily_sums
+from shelfcast.streaming.scorecard import LiveScorecard, daily_sums, scorecard_session
 
 
 def upsert_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor store and department error and coverage as forecasts arrive with their actuals."""
     work = scratch_folder(spark, "stream")
     job = LiveScorecard(spark, work)
-    stream = replay(forecasts(spark, folder), ["d_num", "id"], f"{work}/inbox")
+    stream = replay(forecasts(scorecard_session(spark), folder), ["d_num", "id"], f"{work}/inbox")
     catch_up(daily_sums(stream), job.apply, f"{work}/checkpoint", mode="complete")
     return job.read()
 

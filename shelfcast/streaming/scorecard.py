@@ -9,6 +9,18 @@ from shelfcast.operators.hierarchy import expand_levels
 from shelfcast.schema import QUANTILE_COLUMNS
 from shelfcast.sources.partitioned import PartitionedTable
 
+MAX_STATE_PARTITIONS = 64
+
+
+def scorecard_session(spark: SparkSession) -> SparkSession:
+    """A session to read the stream in, with only as many partitions as its small state needs.
+
+    Every shuffle partition is a state store that writes files in every batch.
+    """
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", min(cores, MAX_STATE_PARTITIONS))
+    return session
+
 
 def daily_sums(forecasts: DataFrame) -> DataFrame:
     """Each entity's daily actuals and quantiles so far; a day's rows may come in any batches.
