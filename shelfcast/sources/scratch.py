@@ -7,6 +7,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -20,6 +21,7 @@ PACKAGE = "shelfcast"
 
 _applications_with_package: set[str] = set()
 _shipping = threading.Lock()
+_owner: ContextVar["Checkpoints | None"] = ContextVar("checkpoint_owner", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,9 +47,41 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, so that its rows stay fixed from here on."""
+    """Compute ``df`` once into the shared folder, so that its rows stay fixed from here on.
+
+    Inside a :class:`Checkpoints` block, the files last until that block ends.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if owner := _owner.get():
+        owner.made.append(stored)
+    return stored
+
+
+class Checkpoints:
+    """A ``with`` block that removes, as it ends, what :func:`materialize` wrote inside it."""
+
+    def __enter__(self) -> "Checkpoints":
+        self.made: list[DataFrame] = []
+        self._retained: tuple[DataFrame, ...] = ()
+        self._token = _owner.set(self)
+        return self
+
+    def retain_only(self, *needed: DataFrame) -> None:
+        """Remove the block's checkpoints so far, except these; the last named outlive the block."""
+        self._retained, wanted = needed, set(map(id, needed))
+        for stored in self.made:
+            if id(stored) not in wanted:
+                written = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+                files, location = storage.locate(stored.sparkSession, written)
+                files.delete(location, True)
+        self.made = [stored for stored in self.made if id(stored) in wanted]
+
+    def __exit__(self, *_error) -> None:
+        _owner.reset(self._token)
+        self.retain_only(*self._retained)
+        if outer := _owner.get():
+            outer.made += self.made
 
 
 def drop_checkpoint(spark: SparkSession, rdd: RDD) -> None:
