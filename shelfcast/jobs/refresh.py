@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import once
 from shelfcast.operators import feeds
-from shelfcast.operators.joins import Lookup, join_series
+from shelfcast.operators.joins import join_series
 from shelfcast.operators.series import last_day, pack_series
 from shelfcast.operators.series_features import feature_table, launched_features
 from shelfcast.schema import LABEL, SALES_FEATURES
 from shelfcast.sources.csv import RawInputs
-from shelfcast.sources.partitioned import BY_DAYS, PartitionedTable
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.merged import DELETED, Layout, MergedTables, Touched
+from shelfcast.sources.scratch import Checkpoints, materialize
 
 KEYS = list(feeds.SERIES_DAY)
 COMPARED = (LABEL, *SALES_FEATURES)
@@ -29,27 +29,34 @@ def refresh_features(raw: RawInputs, reports: DataFrame, table_path: str) -> Dat
     ``update``, or ``delete`` with null values.
 
     A feature looks only backwards. So only new days are recomputed and compared, and for a series
-    with corrected history, the days from its first correction on.
+    with corrected history, the days from its first correction on. Only changes are written.
     """
-    table = PartitionedTable(reports.sparkSession, table_path, BY_DAYS).create(feature_table(*raw))
+    tables, initial = MergedTables(reports.sparkSession, table_path), feature_table(*raw)
+    tables.declare("features", Layout.versioned(initial, KEYS), initial)
+    with Checkpoints() as checkpoints:
+        changes = materialize(_changes(raw, reports, tables))
+        checkpoints.retain_only(changes)
+    marked = changes.withColumn(DELETED, F.col("change_kind") == "delete")
+    tables.commit(features=marked.drop("change_kind"))
+    return changes
+
 
-    history_end = last_day(raw.wide)
+def _changes(raw: RawInputs, reports: DataFrame, tables: MergedTables) -> DataFrame:
+    history_end, day = last_day(raw.wide), F.col("d_num")
     usable = feeds.usable(feeds.ReportChecker(raw.wide, raw.calendar)(reports))
     winners = materialize(feeds.winning_reports(usable.select(*KEYS, *feeds.REPORT_ORDER, LABEL)))
-    first, last = winners.agg(F.min("d_num"), F.max("d_num")).first()
-    end = max(history_end, last or 0)
+    end = max(history_end, winners.agg(F.max(day)).first()[0] or 0)
 
-    corrected = winners.where(F.col("d_num") <= history_end)
-    stale = Lookup.of(corrected.groupBy("id").agg(F.min("d_num").alias("corrected_from"))).hinted()
+    corrected = winners.where(day <= history_end).groupBy("id")
+    stale = Touched(corrected.agg(F.min(day).alias("corrected_from")), ["id"])
+    series = _merged_series(raw.wide, winners, end).join(stale.hinted(), "id", "left")
     stale_from = F.coalesce("corrected_from", F.lit(history_end + 1))
-    series = _merged_series(raw.wide, winners, end).join(stale, "id", "left")
     after = launched_features(series, raw.calendar, raw.prices, stale_from, end)
-    recent = table.read().where(F.col("d_num") >= min(history_end + 1, first or end + 1))
-    before = recent.join(stale, "id", "left").where(F.col("d_num") >= stale_from)
 
-    changes = materialize(_differences(before, after))
-    table.merge(changes, KEYS, _apply_changes)
-    return changes
+    old_days = tables.look_up("features", stale).join(stale.hinted(), "id")
+    old_days = old_days.where(day.between(stale_from, history_end)).drop("corrected_from")
+    new_days = tables.read("features").where(day > history_end)
+    return _differences(old_days.unionByName(new_days), after)
 
 
 def _merged_series(wide: DataFrame, winners: DataFrame, end: int) -> DataFrame:
@@ -77,7 +84,3 @@ def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
 def _moved(name: str) -> Column:
     new, old = F.col(name), F.col(f"old.{name}")
     return F.coalesce(F.abs(new - old) > TOLERANCE, ~new.eqNullSafe(old))
-
-
-def _apply_changes(_outdated: DataFrame, changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("change_kind") != "delete").drop("change_kind")

@@ -22,7 +22,7 @@ def upsert_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     history = SalesHistory(output, wide_sales(spark, folder), calendar(spark, folder))
     for batch_id, batch in arrival_batches(load(spark, folder, "sales_feed"), "report_id"):
         history.apply(batch, batch_id)
-    history.table.compact()
+    history.compact()
     return history.read()
 
 
@@ -32,7 +32,7 @@ def upsert_prices(spark: SparkSession, folder: str) -> DataFrame:
     book = PriceBook(output, prices(spark, folder), calendar(spark, folder))
     for batch_id, batch in arrival_batches(load(spark, folder, "price_feed"), "change_id"):
         book.apply(batch, batch_id)
-    book.table.compact()
+    book.compact()
     return book.read()
 
 

@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.values import nan_to_null
 from shelfcast.schema import forecast_schema
 from shelfcast.sources import storage
-from shelfcast.sources.partitioned import PartitionedTable
+from shelfcast.sources.merged import MergedTables
 
 log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a plain or merged Parquet table, with NaN as null so that one value means missing."""
-    merged = PartitionedTable(spark, path)
-    return nans_to_nulls(merged.read() if merged.exists() else spark.read.parquet(path))
+    """Read a Parquet table, with NaN as null so that one value means missing.
+
+    In a folder of merged tables, that is the one declared last, which is its job's result.
+    """
+    merged = MergedTables(spark, path)
+    names = merged.names()
+    return nans_to_nulls(merged.read(names[-1]) if names else spark.read.parquet(path))
 
 
 def nans_to_nulls(df: DataFrame) -> DataFrame:

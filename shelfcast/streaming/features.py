@@ -5,13 +5,21 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import once
 from shelfcast.operators import feeds
-from shelfcast.operators.joins import Lookup
+from shelfcast.operators.joins import join_series
 from shelfcast.operators.series import pack_series
 from shelfcast.schema import LAGS, ROLLING_SIZES, SALES_FEATURES
-from shelfcast.sources.partitioned import PartitionedTable
+from shelfcast.sources.merged import VERSION, Layout, MergedTables, Touched
+from shelfcast.sources.scratch import Checkpoints
 
 REPORT = ("d_num", *feeds.REPORT_ORDER, "sales")
 WINDOW_DAYS = max(*ROLLING_SIZES, max(LAGS) - min(LAGS) + 1)
+FEATURES = Layout(
+    f"id string, d_num int, {', '.join(f'{name} double' for name in SALES_FEATURES)}, "
+    "reports array<struct<d_num int, sent_at timestamp, report_id bigint, sales int>>, "
+    f"{VERSION} bigint",
+    ["id"],
+    [VERSION],
+)
 
 
 class LatestFeatures:
@@ -19,29 +27,29 @@ class LatestFeatures:
 
     That last day never moves back, so a series keeps only the winning reports of the 28 days up to
     it, and its state has a fixed size. Other days come from the history, or are 0 after its end.
+    The history is stored in the order of the series, so that a small batch skips most of it.
     """
 
     def __init__(self, folder: str, wide: DataFrame, calendar: DataFrame) -> None:
-        spark, self.check = wide.sparkSession, feeds.ReportChecker(wide, calendar)
-        self.history = PartitionedTable(spark, f"{folder}/history").create(
-            pack_series(wide).select("id", "cells")
-        )
-        self.table = PartitionedTable(spark, f"{folder}/features").declare(
-            f"id string, d_num int, {', '.join(f'{name} double' for name in SALES_FEATURES)}, "
-            "reports array<struct<d_num int, sent_at timestamp, report_id bigint, sales int>>"
-        )
+        self.check = feeds.ReportChecker(wide, calendar)
+        history = pack_series(wide).select("id", "cells").orderBy("id")
+        self.tables = MergedTables(wide.sparkSession, folder)
+        self.tables.declare("history", Layout.versioned(history, ["id"]), history)
+        self.tables.declare("features", FEATURES)
 
     def apply(self, batch: DataFrame, _batch_id: int) -> None:
         """Take in one batch of reports."""
-        usable = feeds.usable(self.check(batch))
-        self.table.merge(feeds.winning_reports(usable.select("id", *REPORT)), ["id"], self._update)
+        with Checkpoints():
+            winners = feeds.winning_reports(feeds.usable(self.check(batch)).select("id", *REPORT))
+            self.tables.commit(features=self._update(Touched(winners, ["id"])))
 
     def read(self) -> DataFrame:
         """The features so far."""
-        return self.table.read().drop("reports")
+        return self.tables.read("features").drop("reports")
 
-    def _update(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
-        known = feeds.winning_reports(stored.select("id", F.inline("reports")).unionByName(winners))
+    def _update(self, new: Touched) -> DataFrame:
+        stored = self.tables.look_up("features", new).select("id", F.inline("reports"))
+        known = feeds.winning_reports(stored.unionByName(new.rows))
         last, day = F.col("last_day"), F.col("d_num")
         reported = (
             known.withColumn("last_day", F.max(day).over(Window.partitionBy("id")))
@@ -49,7 +57,7 @@ class LatestFeatures:
             .groupBy("id", "last_day")
             .agg(F.collect_list(F.struct(*REPORT)).alias("reports"))
         )
-        series = self.history.read().join(Lookup.of(reported).hinted(), "id")
+        series = join_series(reported, self.tables.look_up("history", new), ["id"], "inner")
         newest_first = F.transform(F.sequence(last, last - (WINDOW_DAYS - 1)), _value_on)
         return series.select("*", once(newest_first).alias("recent")).select(
             "id",

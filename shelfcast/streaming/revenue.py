@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.values import total
 from shelfcast.jobs.upserts import PriceBook
+from shelfcast.operators import feeds
 from shelfcast.operators.joins import join_prices
+from shelfcast.schema import PRICE_KEYS
 from shelfcast.sources.csv import RawInputs
-from shelfcast.sources.partitioned import BY_WEEKS, PartitionedTable
-from shelfcast.streaming.sales import Winners
+from shelfcast.sources.merged import Layout, Touched
+from shelfcast.sources.scratch import Checkpoints, materialize
+from shelfcast.streaming.sales import WINNERS, batch_winners, signed
 
-BATCHES_PER_COMPACTION = 50
+# Taking back a sale must cancel exactly what it once added, which floating point would not.
+MONEY = "decimal(38, 12)"
+REVENUE = Layout(
+    f"store_id string, wm_yr_wk int, units bigint, revenue {MONEY}, unpriced_units bigint",
+    ["store_id", "wm_yr_wk"],
+)
 
 
 def interleave(reports: DataFrame, changes: DataFrame) -> DataFrame:
@@ -24,39 +32,45 @@ def interleave(reports: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 class WeeklyRevenue:
-    """Sales, prices and revenue share their partitions, so either stream revalues its own weeks."""
+    """A batch revalues only the weeks of series that it reports or reprices."""
 
     def __init__(self, folder: str, raw: RawInputs) -> None:
-        self.winners = Winners(f"{folder}/winners", raw.wide, raw.calendar, BY_WEEKS)
+        self.check = feeds.ReportChecker(raw.wide, raw.calendar)
         self.prices = PriceBook(folder, raw.prices, raw.calendar)
-        self.revenue = PartitionedTable(raw.wide.sparkSession, f"{folder}/revenue", BY_WEEKS)
-        self.revenue.declare(
-            "store_id string, wm_yr_wk int, units bigint, revenue double, unpriced_units bigint"
-        )
+        self.tables = self.prices.tables
+        self.tables.declare("winners", WINNERS)
+        self.tables.declare("revenue", REVENUE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of :func:`interleave`."""
-        changes = _messages(batch, "change")
-        self.prices.apply(changes, batch_id)
-        repriced = changes.selectExpr(f"collect_set({BY_WEEKS})").first()[0]
-        touched = {*repriced, *self.winners.apply(_messages(batch, "report"))}
-        sales, price = F.col("sales"), F.col("sell_price")
-        revenue = (
-            join_prices(self.winners.table.read(touched), self.prices.read(touched))
-            .groupBy("store_id", "wm_yr_wk")
-            .agg(
-                F.sum(sales).alias("units"),
-                total(sales * price).alias("revenue"),
-                total(F.when(price.isNull(), sales)).alias("unpriced_units"),
-            )
-        )
-        self.revenue.replace(touched, revenue)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            self.prices.table.compact()
+        with Checkpoints():
+            versions = materialize(self.prices.accept(_messages(batch, "change"), batch_id))
+            winners = materialize(batch_winners(self.check(_messages(batch, "report"))))
+            keys = versions.select(*PRICE_KEYS).union(winners.select(*PRICE_KEYS))
+            touched = Touched(keys.distinct(), PRICE_KEYS)
+            sales = materialize(self.tables.look_up("winners", touched))
+            prices = materialize(self.tables.look_up("prices", touched))
+            new_prices = self.prices.layout.fold(prices.unionByName(versions))
+            after = _priced(WINNERS.fold(sales.unionByName(winners)), new_prices)
+            revenue = _sum_weeks(signed(after, _priced(sales, prices)))
+            self.tables.commit(prices=versions, winners=winners, revenue=revenue)
 
     def read(self) -> DataFrame:
         """The revenue so far."""
-        return self.revenue.read()
+        return self.tables.read("revenue").withColumn("revenue", F.col("revenue").cast("double"))
+
+
+def _priced(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    return join_prices(sales, feeds.prices_in_force(versions))
+
+
+def _sum_weeks(moves: DataFrame) -> DataFrame:
+    units, price = F.col("sign") * F.col("sales"), F.col("sell_price")
+    return moves.groupBy(*REVENUE.keys).agg(
+        F.sum(units).alias("units"),
+        total((units * price).cast(MONEY)).alias("revenue"),
+        total(F.when(price.isNull(), units)).alias("unpriced_units"),
+    )
 
 
 def _messages(batch: DataFrame, kind: str) -> DataFrame:

@@ -1,153 +1,145 @@
 """Daily sales and their totals, kept current from the stores' reports.
 
-Each job merges a batch into a keyed table, and derives its result again for only the partitions
-that the batch touched.
+Each job looks up only the stored rows that a batch touches, and appends only what it changes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.days import utc_date
-from shelfcast.jobs.upserts import keep_latest, quarantine
+from shelfcast.jobs.upserts import quarantine
 from shelfcast.operators import feeds
 from shelfcast.operators.feeds import REPORT_ORDER, SERIES_DAY
 from shelfcast.operators.hierarchy import expand_levels
-from shelfcast.sources.partitioned import BY_DAYS, PartitionedTable
-from shelfcast.sources.scratch import cached
-
-BY_SENT_DATE = "int(unix_date(sent_date) DIV 7)"
+from shelfcast.sources.merged import Layout, MergedTables, Touched
+from shelfcast.sources.scratch import Checkpoints, cached
+
+REPORT_SCHEMA = "id string, d_num int, sent_at timestamp, report_id bigint, sales int"
+REPORT = (*SERIES_DAY, *REPORT_ORDER, "sales")
+WINNER = (*REPORT, "store_id", "item_id", "dept_id", "wm_yr_wk")
+
+# The winning report of every series and day, with the keys that it is summed by.
+WINNERS = Layout(
+    f"{REPORT_SCHEMA}, store_id string, item_id string, dept_id string, wm_yr_wk int",
+    SERIES_DAY,
+    REPORT_ORDER,
+)
+REPORTS = Layout(REPORT_SCHEMA, (*SERIES_DAY, "report_id"), ["sent_at"])
+# A day's number of different reports only grows, so it tells the newest row.
+DAILY_SALES = Layout(
+    "id string, d_num int, sales int, report_id bigint, n_reports bigint", SERIES_DAY, ["n_reports"]
+)
+TOTALS = Layout(
+    "level string, entity string, d_num int, units bigint, n_series bigint",
+    ["level", "entity", "d_num"],
+)
+DELIVERIES = Layout("report_id bigint, n_deliveries bigint", ["report_id"])
+HEALTH = Layout(
+    "store_id string, sent_date date, n_deliveries bigint, n_reports bigint, n_unusable bigint, "
+    "n_late bigint",
+    ["store_id", "sent_date"],
+)
 
 
 class DailySales:
     """The winning report of every series and day, and how many different reports it had."""
 
     def __init__(self, folder: str, wide: DataFrame, calendar: DataFrame) -> None:
-        self.folder, self.check = folder, feeds.ReportChecker(wide, calendar)
-        self.reports = PartitionedTable(wide.sparkSession, f"{folder}/reports", BY_DAYS).declare(
-            "id string, d_num int, sent_at timestamp, report_id bigint, sales int"
-        )
-        self.sales = PartitionedTable(wide.sparkSession, f"{folder}/daily_sales", BY_DAYS).declare(
-            "id string, d_num int, sales int, report_id bigint, n_reports bigint"
-        )
+        self.check = feeds.ReportChecker(wide, calendar)
+        self.tables = MergedTables(wide.sparkSession, folder)
+        self.tables.declare("reports", REPORTS)
+        self.tables.declare("sales", DAILY_SALES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of reports."""
-        with cached(self.check(batch)) as checked:
-            quarantine(checked, batch.columns, f"{self.folder}/unusable_reports", batch_id)
-            reports = feeds.usable(checked).select(*SERIES_DAY, *REPORT_ORDER, "sales").distinct()
-            # Reports with one id are copies, so the new one simply replaces a stored one.
-            touched = self.reports.merge(reports, ["report_id"], lambda _stored, new: new)
-        winner = F.max(F.struct(*REPORT_ORDER, "sales"))
-        sales = (
-            self.reports.read(touched)
-            .groupBy(*SERIES_DAY)
-            .agg(
+        with Checkpoints(), cached(self.check(batch)) as checked:
+            quarantine(checked, batch.columns, f"{self.tables.path}/unusable_reports", batch_id)
+            new = Touched(feeds.usable(checked).select(*REPORT).distinct(), SERIES_DAY)
+            known = self.tables.look_up("reports", new).unionByName(new.rows).distinct()
+            winner = F.max(F.struct(*REPORT_ORDER, "sales"))
+            sales = known.groupBy(*SERIES_DAY).agg(
                 winner["sales"].alias("sales"),
                 winner["report_id"].alias("report_id"),
                 F.count("*").alias("n_reports"),
             )
-        )
-        self.sales.replace(touched, sales)
+            self.tables.commit(reports=new.rows, sales=sales)
 
     def read(self) -> DataFrame:
         """The daily sales so far."""
-        return self.sales.read()
+        return self.tables.read("sales")
 
 
 class HierarchyTotals:
-    """Daily units of every store and department, with corrections replacing earlier figures."""
+    """Daily units of every store and department. A batch adds its winners less those they beat."""
 
     def __init__(self, folder: str, wide: DataFrame, calendar: DataFrame) -> None:
-        self.winners = Winners(f"{folder}/winners", wide, calendar, BY_DAYS)
-        self.totals = PartitionedTable(wide.sparkSession, f"{folder}/totals", BY_DAYS).declare(
-            "level string, entity string, d_num int, units bigint, n_series bigint"
-        )
+        self.check = feeds.ReportChecker(wide, calendar)
+        self.tables = MergedTables(wide.sparkSession, folder)
+        self.tables.declare("winners", WINNERS)
+        self.tables.declare("totals", TOTALS)
 
     def apply(self, batch: DataFrame, _batch_id: int) -> None:
         """Take in one batch of reports."""
-        touched = self.winners.apply(batch)
-        totals = (
-            expand_levels(self.winners.table.read(touched))
-            .groupBy("level", "entity", "d_num")
-            .agg(F.sum("sales").alias("units"), F.count("*").alias("n_series"))
-        )
-        self.totals.replace(touched, totals)
+        with Checkpoints():
+            new = Touched(batch_winners(self.check(batch)), SERIES_DAY)
+            before = self.tables.look_up("winners", new)
+            moves = expand_levels(signed(WINNERS.fold(before.unionByName(new.rows)), before))
+            totals = moves.selectExpr(*TOTALS.keys, "sign * sales AS units", "sign AS n_series")
+            self.tables.commit(winners=new.rows, totals=TOTALS.fold(totals))
 
     def read(self) -> DataFrame:
         """The totals so far."""
-        return self.totals.read()
+        return self.tables.read("totals")
 
 
 class FeedHealth:
     """Each store's repeated, unusable and late reports, by the UTC date of sending."""
 
     def __init__(self, folder: str, wide: DataFrame, calendar: DataFrame) -> None:
-        spark, self.check = wide.sparkSession, feeds.ReportChecker(wide, calendar)
-        self.seen = PartitionedTable(spark, f"{folder}/seen", BY_SENT_DATE).declare(
-            "report_id bigint, store_id string, sent_date date, unusable boolean, late boolean, "
-            "n_deliveries bigint, batch_id bigint"
-        )
-        self.counts = PartitionedTable(spark, f"{folder}/counts", BY_SENT_DATE).declare(
-            "store_id string, sent_date date, n_deliveries bigint, n_reports bigint, "
-            "n_unusable bigint, n_late bigint"
-        )
+        self.check = feeds.ReportChecker(wide, calendar)
+        self.tables = MergedTables(wide.sparkSession, folder)
+        self.tables.declare("deliveries", DELIVERIES)
+        self.tables.declare("health", HEALTH)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch of reports."""
-        unusable = F.col("reason").isNotNull()
-        deliveries = (
-            self.check(batch)
-            .groupBy(
+        """Take in one batch of reports, unless it is the last one again; repeated rows count."""
+        if self.tables.notes().get("last_batch") == batch_id:
+            return
+        unusable, first = F.col("reason").isNotNull(), F.col("earlier").isNull()
+        with Checkpoints():
+            reports = self.check(batch).groupBy(
                 "report_id",
                 "store_id",
                 utc_date("sent_at").alias("sent_date"),
                 unusable.alias("unusable"),
                 (~unusable & F.col("is_late")).alias("late"),
             )
-            .agg(F.count("*").alias("n_deliveries"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        )
-        touched = self.seen.merge(deliveries, ["report_id"], _add_deliveries)
-        counts = (
-            self.seen.read(touched)
-            .groupBy("store_id", "sent_date")
-            .agg(
-                F.sum("n_deliveries").alias("n_deliveries"),
-                F.count("*").alias("n_reports"),
-                F.count_if("unusable").alias("n_unusable"),
-                F.count_if("late").alias("n_late"),
+            new = Touched(reports.agg(F.count("*").alias("n_deliveries")), DELIVERIES.keys)
+            seen = self.tables.look_up("deliveries", new).toDF("report_id", "earlier")
+            health = (
+                new.rows.join(seen.hint("merge"), "report_id", "left")
+                .groupBy(*HEALTH.keys)
+                .agg(
+                    F.sum("n_deliveries").alias("n_deliveries"),
+                    F.count_if(first).alias("n_reports"),
+                    F.count_if(first & F.col("unusable")).alias("n_unusable"),
+                    F.count_if(first & F.col("late")).alias("n_late"),
+                )
             )
-        )
-        self.counts.replace(touched, counts)
+            deliveries = new.rows.select("report_id", "n_deliveries")
+            self.tables.commit({"last_batch": batch_id}, deliveries=deliveries, health=health)
 
     def read(self) -> DataFrame:
         """The counts so far."""
-        return self.counts.read()
+        return self.tables.read("health")
 
 
-class Winners:
-    """The winning report of every series and day, with the keys that it is summed by."""
+def batch_winners(checked: DataFrame) -> DataFrame:
+    """The rows for ``WINNERS`` from a batch of checked reports."""
+    return WINNERS.fold(feeds.usable(checked).select(*WINNER))
 
-    def __init__(self, path: str, wide: DataFrame, calendar: DataFrame, partition_by: str) -> None:
-        self.check = feeds.ReportChecker(wide, calendar)
-        self.table = PartitionedTable(wide.sparkSession, path, partition_by).declare(
-            "id string, d_num int, store_id string, item_id string, dept_id string, wm_yr_wk int, "
-            "sales int, sent_at timestamp, report_id bigint"
-        )
-
-    def apply(self, batch: DataFrame) -> list[int]:
-        """Take in one batch of reports, and return the partitions that it touched."""
-        usable = feeds.usable(self.check(batch))
-        winners = feeds.winning_reports(usable.select(*self.table.read([]).columns))
-        return self.table.merge(winners, SERIES_DAY, keep_latest(SERIES_DAY, REPORT_ORDER))
-
-
-def _add_deliveries(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """A report remembers its last batch, and ignores that batch if it comes again."""
-    report = [name for name in stored.columns if name not in ("n_deliveries", "batch_id")]
-    unseen = batch.join(stored, ["report_id", "batch_id"], "left_anti")
-    return (
-        stored.unionByName(unseen)
-        .groupBy(*report)
-        .agg(F.sum("n_deliveries").alias("n_deliveries"), F.max("batch_id").alias("batch_id"))
-    )
+
+def signed(after: DataFrame, before: DataFrame) -> DataFrame:
+    """Both tables as one, with a ``sign`` that makes a sum over it the change between them."""
+    plus, minus = (F.lit(sign).cast("bigint") for sign in (1, -1))
+    return after.withColumn("sign", plus).unionByName(before.withColumn("sign", minus))

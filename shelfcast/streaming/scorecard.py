@@ -7,9 +7,15 @@ from shelfcast.functions.metrics import coverage_pct, root_mean_squared_error
 from shelfcast.functions.values import total
 from shelfcast.operators.hierarchy import expand_levels
 from shelfcast.schema import QUANTILE_COLUMNS
-from shelfcast.sources.partitioned import PartitionedTable
+from shelfcast.sources.merged import VERSION, Layout, MergedTables
 
 MAX_STATE_PARTITIONS = 64
+SCORES = Layout(
+    "level string, entity string, n_days bigint, last_day int, model_rmse double, "
+    f"coverage_pct double, {VERSION} bigint",
+    ["level", "entity"],
+    [VERSION],
+)
 
 
 def scorecard_session(spark: SparkSession) -> SparkSession:
@@ -35,10 +41,8 @@ class LiveScorecard:
     """The stored scorecard of a stream of :func:`daily_sums` in ``complete`` output mode."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.scores = PartitionedTable(spark, f"{folder}/scorecard").declare(
-            "level string, entity string, n_days bigint, last_day int, model_rmse double, "
-            "coverage_pct double"
-        )
+        self.tables = MergedTables(spark, folder)
+        self.tables.declare("scores", SCORES)
 
     def apply(self, sums: DataFrame, _batch_id: int) -> None:
         """Score all sums so far."""
@@ -48,8 +52,8 @@ class LiveScorecard:
             root_mean_squared_error("sales", "pred_q50").alias("model_rmse"),
             coverage_pct("sales", "pred_q5", "pred_q95").alias("coverage_pct"),
         )
-        self.scores.replace(self.scores.parts(), scores)
+        self.tables.commit(scores=scores)
 
     def read(self) -> DataFrame:
         """The scorecard so far."""
-        return self.scores.read()
+        return self.tables.read("scores")

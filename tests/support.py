@@ -4,6 +4,7 @@ import io
 import os
 import re
 from contextlib import redirect_stdout
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -12,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.schema import SERIES_KEYS
+from shelfcast.sources.csv import RawInputs
 
 # Names the tables of tests.odd_tables wherever a scale such as "sf0.01" could stand.
 ODD = "odd"
 KEY_SCHEMA = ", ".join(f"{name} string" for name in SERIES_KEYS)
+PRICE_SCHEMA = "store_id string, item_id string, wm_yr_wk int, sell_price double"
 
 
 class Stopped(Exception):
@@ -80,6 +83,16 @@ def wide_table(spark: SparkSession, sales: dict[tuple, list]) -> DataFrame:
     return table(spark, rows, f"{KEY_SCHEMA}, {days}")
 
 
+def priced_tables(
+    spark: SparkSession, sales: dict[tuple, list], prices: dict[tuple, list]
+) -> RawInputs:
+    """The raw inputs from each series' cells and weekly prices, with weeks numbered from 0."""
+    days = [(f"d_{n + 1}", date(2024, 1, 1) + timedelta(n), n // 7) for n in range(364)]
+    weeks = [(keys[4], keys[1], *week) for keys, own in prices.items() for week in enumerate(own)]
+    calendar = table(spark, days, "d string, date date, wm_yr_wk int")
+    return RawInputs(wide_table(spark, sales), calendar, table(spark, weeks, PRICE_SCHEMA))
+
+
 def forecast_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Item forecasts from rows of six keys, the day, the actual and three quantiles."""
     measures = "sales int, pred_q5 double, pred_q50 double, pred_q95 double"
@@ -98,6 +111,11 @@ def count_steps(df: DataFrame, step: str) -> int:
     return len(re.findall(rf"^\(\d+\) {step}\b", plan_of(df), re.MULTILINE))
 
 
+def checkpoint_folders(spark: SparkSession) -> set[Path]:
+    """The checkpoints that the session has on disk."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+
+
 def stop(*_args, **_keywords):
     """A stand-in for any step, at which the job is killed."""
     raise Stopped

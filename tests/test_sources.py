@@ -6,23 +6,31 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import functions as F
 
 from shelfcast.jobs import reporting
-from shelfcast.jobs.upserts import keep_latest
-from shelfcast.sources import csv, scratch, storage
+from shelfcast.sources import csv, merged, scratch, storage
+from shelfcast.sources.merged import Layout, MergedTables, Touched
 from shelfcast.sources.parquet import read_table, write_table
-from shelfcast.sources.partitioned import BY_DAYS, PartitionedTable
-from tests.support import Stopped, assert_same_rows, rows_of, stop, table
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    checkpoint_folders,
+    plan_of,
+    rows_of,
+    stop,
+    table,
+)
 
 DAYS = "d_num int, version int"
-NEWEST = keep_latest(["d_num"], ["version"])
 
 
 @pytest.fixture
 def days(spark, tmp_path):
     first = table(spark, [(1, 0), (2, 0), (40, 0)], DAYS)
-    return PartitionedTable(spark, str(tmp_path), BY_DAYS).create(first)
+    tables = MergedTables(spark, str(tmp_path))
+    tables.declare("counts", Layout("d_num int, n bigint", ["d_num"]))
+    tables.declare("days", Layout(DAYS, ["d_num"], ["version"]), first)
+    return tables
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, odd_raw, tmp_path):
@@ -65,33 +73,76 @@ def test_missing_forecasts_are_reported_and_have_no_rows(spark, tmp_path, caplog
     assert caplog.text.count("No forecasts at") == 2
 
 
-def test_merge_rewrites_only_the_partitions_that_it_touches(spark, days):
-    untouched = days.read([1]).inputFiles()
-    assert sorted(days.merge(table(spark, [(2, 1), (90, 1)], DAYS), ["d_num"], NEWEST)) == [0, 3]
-    assert days.read([1]).inputFiles() == untouched
-    assert rows_of(read_table(spark, days.path)) == [(1, 0), (2, 1), (40, 0), (90, 1)]
+def test_a_batch_leaves_stored_files_and_earlier_readers_alone(spark, days):
+    reader = days.read("days")
+    for version in (1, 3, 2):
+        days.commit(days=table(spark, [(2, version), (90, version)], DAYS))
+    assert set(reader.inputFiles()) < set(days.read("days").inputFiles())
+    days.compact()
+    assert rows_of(read_table(spark, days.path)) == [(1, 0), (2, 3), (40, 0), (90, 3)]
+    assert rows_of(reader) == [(1, 0), (2, 0), (40, 0)]
 
 
 def test_empty_changes(spark, days):
-    assert days.merge(table(spark, [], DAYS), ["d_num"], NEWEST) == []
-    days.replace([0], days.read([0]).where("version > 5").distinct())
-    assert rows_of(days.read()) == [(40, 0)]
+    nothing = Touched(table(spark, [], DAYS), ["d_num"])
+    days.commit(days=nothing.rows)
+    assert rows_of(days.look_up("days", nothing)) == rows_of(days.read("counts")) == []
+    assert rows_of(days.read("days")) == [(1, 0), (2, 0), (40, 0)]
 
 
-def test_merge_that_stops_before_its_commit_changes_nothing(spark, days, monkeypatch):
+@pytest.mark.parametrize("listed, pushed", [(9, "In(d_num"), (0, "LessThanOrEqual(d_num,7)")])
+def test_the_keys_of_a_batch_reach_the_scan(spark, days, monkeypatch, listed, pushed):
+    monkeypatch.setattr(merged, "MAX_LISTED_KEYS", listed)
+    found = days.look_up("days", Touched(table(spark, [(1, 5), (7, 5)], DAYS), ["d_num"]))
+    assert pushed in plan_of(found) and rows_of(found) == [(1, 0)]
+
+
+def test_small_folders_are_folded_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged, "MAX_FOLDERS", 3)
+    tables, schema = MergedTables(spark, str(tmp_path)), "key bigint, n bigint"
+    tables.declare("sums", Layout(schema, ["key"]), spark.range(9000).selectExpr("id key", "id n"))
+    (large,) = tables.folders_in_force()
+    for _ in range(5):
+        tables.commit(sums=table(spark, [(7, 1)], schema))
+    assert tables.folders_in_force()[0] == large and len(tables.folders_in_force()) <= 3
+    assert rows_of(tables.read("sums").where("key != n")) == [(7, 12)]
+
+
+def test_only_own_folders_are_removed_after_the_retention_time(spark, days, monkeypatch):
+    monkeypatch.setattr(merged, "RETENTION_SECONDS", 0)
+    reopened = MergedTables(spark, days.path)
+    reopened.commit(days=table(spark, [(2, 1)], DAYS))
+    inherited, own = map(Path, reopened.folders_in_force())
+    reopened.compact()
+    assert inherited.exists() and not own.exists()
+
+
+def test_merge_that_stops_before_its_commit_changes_no_table(spark, days, monkeypatch):
+    counts = table(spark, [(1, 5)], "d_num int, n bigint")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(storage, "write_note", stop)
-        days.merge(table(spark, [(1, 7), (40, 7)], DAYS), ["d_num"], NEWEST)
-    days.merge(table(spark, [(2, 1)], DAYS), ["d_num"], NEWEST)
-    assert rows_of(days.read()) == [(1, 0), (2, 1), (40, 0)]
+        days.commit(days=table(spark, [(1, 7), (40, 7)], DAYS), counts=counts)
+    days.commit(days=table(spark, [(2, 1)], DAYS), counts=counts)
+    assert rows_of(days.read("days")) == [(1, 0), (2, 1), (40, 0)]
+    assert rows_of(days.read("counts")) == [(1, 5)]
 
 
-def test_commit_that_is_cut_short_leaves_the_earlier_version(days, tmp_path):
-    days.replace([0], days.read([0]).withColumn("version", F.lit(1)))
+def test_commit_that_is_cut_short_leaves_the_earlier_version(spark, days, tmp_path):
+    days.commit(days=table(spark, [(1, 1)], DAYS))
     manifests = tmp_path.glob("_manifest_*")
     manifest = max(manifests, key=lambda path: json.loads(path.read_text())["version"])
     storage.write_bytes(days.spark, str(manifest), manifest.read_bytes()[:-5])
-    assert rows_of(days.read()) == [(1, 0), (2, 0), (40, 0)]
+    assert rows_of(days.read("days")) == [(1, 0), (2, 0), (40, 0)]
+
+
+def test_checkpoints_last_until_the_block_that_owns_them_ends(spark):
+    before = checkpoint_folders(spark)
+    with scratch.Checkpoints():
+        with scratch.Checkpoints() as inner:
+            kept = scratch.materialize(scratch.materialize(spark.range(3)).where("id > 0"))
+            inner.retain_only(kept)
+        assert kept.count() == 2 and len(checkpoint_folders(spark) - before) == 1
+    assert checkpoint_folders(spark) <= before
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

@@ -68,7 +68,7 @@ def apply_out_of_order(new_table, batches):
     first, second, third = batches
     earlier = new_table()
     earlier.apply(third[1], third[0])
-    earlier.table.compact()
+    earlier.compact()
     reopened = new_table()
     for batch_id, batch in (first, second, third):
         reopened.apply(batch, batch_id)
