@@ -1,7 +1,7 @@
 """Quantiles of department and store totals, which sums of item quantiles are not.
 
-This follows the empirical-copula method of Ben Taieb, Taylor and Hyndman (2017). Every past day is
-one scenario. In it, each series takes the quantile of its own forecast that matches how its
+This follows the empirical-copula method of Ben Taieb, Taylor and Hyndman (2017). Every earlier day
+is one scenario. In it, each series takes the quantile of its own forecast that matches how its
 surprise on that day ranked among its surprises. Series that were high together are high together
 again, and a total's quantiles are read from its scenarios.
 """
@@ -17,25 +17,46 @@ from shelfcast.functions.matrices import from_matrix, sum_arrays, sum_runs, to_m
 from shelfcast.functions.values import total
 from shelfcast.operators.forecast_history import forecast_span, history_before
 from shelfcast.operators.hierarchy import expand_levels
-from shelfcast.operators.joins import join_series
+from shelfcast.operators.joins import join_lookup, join_series
 from shelfcast.operators.reconciliation import SECTION
 from shelfcast.operators.series import spread
 from shelfcast.schema import DAYS_PER_WEEK, QUANTILE_COLUMNS, QUANTILES, SEED, SHELF_KEYS
 from shelfcast.sources.scratch import ship_package
 
-# Scenarios come in periods of this many weeks, within which a series' level counts as constant.
-PERIOD_WEEKS = 8
+MIN_SCENARIOS = 56
+# The step and the multipliers of the SplitMix64 generator.
+MIX_STEP, *MIX_FACTORS = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 ENTITY_DAY = ["level", "entity", "d_num"]
 SCENARIO_SCHEMA = "d_num int, store_id string, dept_id string, units array<double>"
 
 
 def reconcile_distributions(
-    forecasts: DataFrame, wide: DataFrame, periods: int = 3, seed: int = SEED
+    forecasts: DataFrame, wide: DataFrame, earlier: DataFrame | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Each department's and store's daily quantiles, beside its actual and the summed quantiles."""
+    """Each department's and store's daily quantiles, beside its actual and the summed quantiles.
+
+    A bias too slight to see in single series adds up in a total. Given the same forecaster's
+    ``earlier`` quantiles with their actuals, each level's quantiles are therefore moved to where
+    its totals really fell on the days before these forecasts, in units of the interval's width.
+    """
+    totals = _totals(forecasts, wide, seed)
+    if earlier is None:
+        return totals
+    past = _totals(earlier.where(F.col("d_num") < forecast_span(forecasts)[0]), wide, seed)
+    median, width = F.col("pred_q50"), F.col("pred_q95") - F.col("pred_q5")
+    misses = F.percentile_approx(F.try_divide(F.col("sales") - median, width), list(QUANTILES))
+    learnt = past.groupBy("level").agg(misses.alias("misses"))
+    moved = {
+        name: F.greatest(F.coalesce(median + F.col("misses")[k] * width, name), F.lit(0.0))
+        for k, name in enumerate(QUANTILE_COLUMNS)
+    }
+    return join_lookup(totals, learnt, ["level"], "left").withColumns(moved).drop("misses")
+
+
+def _totals(forecasts: DataFrame, wide: DataFrame, seed: int) -> DataFrame:
     ship_package(forecasts.sparkSession)
     start, _ = forecast_span(forecasts)
-    n_scenarios = periods * PERIOD_WEEKS * DAYS_PER_WEEK
+    n_scenarios = max(start - 1, MIN_SCENARIOS)
     seeds = F.xxhash64(F.lit(seed), *SHELF_KEYS)
     positions = F.arrow_udf(_positions, "array<float>")("cells", seeds).alias("positions")
     series = history_before(forecasts, wide, start, n_scenarios).select(*SHELF_KEYS, positions)
@@ -61,29 +82,48 @@ def reconcile_distributions(
 def _positions(cells: pa.Array, seeds: pa.Array) -> pa.Array:
     """Where each past day puts the series: -1 is its low quantile, 0 its median and 1 its high one.
 
-    A surprise is the distance from the mean of that weekday in that period. Ties are broken at
-    random for each series, or sparse series would seem to move together.
+    Ties are broken at random for each series, or sparse series would seem to move together. Days
+    that were not reported, or lie before the first sale, say nothing and get a random rank.
     """
     sales = to_matrix(cells).astype(float)
-    weeks = np.ma.masked_invalid(sales.reshape(len(sales), -1, PERIOD_WEEKS, DAYS_PER_WEEK))
-    surprises = (weeks - weeks.mean(axis=2, keepdims=True)).filled(0).reshape(sales.shape)
-    generators = map(np.random.default_rng, seeds.to_numpy().view(np.uint64))
-    lots = np.array([generator.random(sales.shape[1]) for generator in generators])
-    ranks = np.lexsort((lots, surprises)).argsort()
-    return from_matrix(np.take_along_axis(_shapes(np.nan_to_num(sales)), ranks, axis=1))
+    sales[np.cumsum(sales > 0, axis=1) == 0] = np.nan
+    known, lots = ~np.isnan(sales), _lots(seeds.to_numpy().view(np.uint64), sales.shape[1])
+    among_known = np.lexsort((lots, _surprises(sales))).argsort()
+    levels = np.where(known, (among_known + 0.5) / known.sum(axis=1, keepdims=True).clip(1), lots)
+    return from_matrix(np.take_along_axis(_shapes(sales), levels.argsort().argsort(), axis=1))
+
+
+def _surprises(sales: np.ndarray) -> np.ndarray:
+    """Each day's distance from its weekday's mean; shifts of level surprise a forecaster too."""
+    padded = np.pad(sales, ((0, 0), (0, -sales.shape[1] % DAYS_PER_WEEK)), constant_values=np.nan)
+    weeks = np.ma.masked_invalid(padded.reshape(len(sales), -1, DAYS_PER_WEEK))
+    surprises = (weeks - weeks.mean(axis=1, keepdims=True)).filled(np.nan)
+    return surprises.reshape(padded.shape)[:, : sales.shape[1]]
+
+
+def _lots(seeds: np.ndarray, n_days: int) -> np.ndarray:
+    """A number from 0 to 1 for each seed and day."""
+    mixed = seeds[:, None] + MIX_STEP * np.arange(n_days, dtype=np.uint64)
+    for shift, factor in zip((30, 27), MIX_FACTORS):
+        mixed = (mixed ^ mixed >> shift) * factor
+    return (mixed ^ mixed >> 31) / 2.0**64
 
 
 def _shapes(sales: np.ndarray) -> np.ndarray:
-    """Each series' sorted sales, as positions between its own three quantiles.
+    """Each series' known sales at evenly spaced levels, as positions between its own quantiles.
 
     Three quantiles leave most of a distribution open, and this fills it in. Where two of a series'
     quantiles coincide, as for one that rarely sells, its position rests on the lower of them.
     """
-    low, median, high = np.quantile(sales, QUANTILES, axis=1, method="hazen", keepdims=True)
+    ordered, n_known = np.nan_to_num(np.sort(sales)), np.isfinite(sales).sum(axis=1, keepdims=True)
     levels = (np.arange(sales.shape[1]) + 0.5) / sales.shape[1]
+    values, low, median, high = (
+        np.take_along_axis(ordered, (level * n_known).astype(int), axis=1)
+        for level in (levels, *QUANTILES)
+    )
     spans = np.where(levels < 0.5, median - low, high - median)
     resting = np.tile(np.digitize(levels, QUANTILES[1:]) - 1.0, (len(sales), 1))
-    return np.divide(np.sort(sales) - median, spans, out=resting, where=spans > 0).astype("float32")
+    return np.divide(values - median, spans, out=resting, where=spans > 0).astype("float32")
 
 
 def _sum_scenarios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

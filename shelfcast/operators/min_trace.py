@@ -2,70 +2,74 @@
 
 Series bring their medians; stores and departments bring their mean sales on the same weekday four
 to seven weeks earlier. These are moved to the coherent forecasts with the least error variance,
-given the covariance W of the errors that all of them made on the first forecast days.
+given the covariance W of the errors that all of them made before the first forecast day.
 
 W is the sample covariance over T past days, shrunk towards its diagonal. That makes it a diagonal
 matrix plus one of rank T, so it is never formed and no pair of series is ever visited. Each day
 has one constraint per store and per department. The stores' multipliers are eliminated exactly,
 which leaves a system with one unknown per department and per past day: a sum over stores that
-tasks add up.
+tasks add up. Its size does not depend on the number of items or stores.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_total, text_array
+from shelfcast.functions.arrays import array_total, int_array, once, text_array
 from shelfcast.functions.matrices import from_matrix, sum_arrays, sum_runs, to_matrix
-from shelfcast.functions.values import total
-from shelfcast.operators.forecast_history import forecast_span
+from shelfcast.operators.forecast_history import forecast_span, history_before
 from shelfcast.operators.hierarchy import expand_levels
 from shelfcast.operators.joins import join_lookup, join_series
 from shelfcast.operators.reconciliation import DEPARTMENT_DAY, SECTION, STORE_DAY
-from shelfcast.operators.series import by_shelf, cell, pack_series
+from shelfcast.operators.series import by_shelf, pack_series
 from shelfcast.schema import SHELF_KEYS
-from shelfcast.sources.scratch import materialize, ship_package
+from shelfcast.sources.scratch import Checkpoints, materialize, ship_package
 
-ERROR_DAYS = 14
 WEEKDAY_LAGS = (28, 35, 42, 49)
 # Keeps W invertible for series whose past errors were all 0.
 VARIANCE_FLOOR = 1e-3
 MIN_SHRINKAGE = 0.01
-MAX_DEPARTMENTS = 1000
 ITEM_COLUMNS = ["item_id", *SECTION, "pred_q50", "target"]
 
 
 def reconcile_min_trace(
     forecasts: DataFrame,
     wide: DataFrame,
-    error_days: int = ERROR_DAYS,
+    past_forecasts: DataFrame | None = None,
     shrinkage: float | None = None,
 ) -> DataFrame:
     """Every item's, department's and store's ``base_forecast`` and coherent ``forecast``.
 
-    The first ``error_days`` only teach W. Their items stay as they are and are summed, so that no
-    forecast knows its own actual. ``shrinkage`` is the diagonal's weight in W; by default it is
-    estimated from the errors.
+    W is learnt on all the days that ``past_forecasts`` span before the first forecast day, or
+    without any on the whole earlier history. Where a series has no past median, its weekday mean
+    stands in for it. ``shrinkage`` is the diagonal's weight in W; by default it is estimated from
+    the errors.
     """
     if shrinkage is not None and not 0 < shrinkage <= 1:
         raise ValueError(f"shrinkage must be above 0 and at most 1; got {shrinkage}")
     ship_package(forecasts.sparkSession)
     first, last = forecast_span(forecasts)
-    items = materialize(_with_targets(forecasts, wide, first, last))
-    series = materialize(_past_errors(items, range(first, first + error_days)))
-    shrinkage = shrinkage or estimate_shrinkage(series.select(F.col("own").alias("errors")))
-
-    teaches = F.col("d_num") < first + error_days
-    series = series.withColumn("variance", _variance("own", shrinkage))
-    rows = join_series(by_shelf(items.where(~teaches)), series, SHELF_KEYS, "inner")
-    names = _departments(forecasts)
-    stores, departments = _constraints(rows, names, shrinkage)
-    solutions = _solve(stores, departments, names, (1 - shrinkage) / error_days)
-    moved = materialize(_move_items(rows, stores, solutions, names))
-    return _all_levels(moved.union(items.where(teaches).select(*ITEM_COLUMNS, "pred_q50")))
+    past = forecasts.limit(0) if past_forecasts is None else past_forecasts
+    past = past.where(F.col("d_num") < first)
+    since, until = past.agg(F.min("d_num"), F.max("d_num")).first()
+    days = range(since or min(max(WEEKDAY_LAGS) + 1, first - 1), (until or first - 1) + 1)
+    names = sorted(row.dept_id for row in forecasts.select("dept_id").distinct().collect())
+    with Checkpoints() as checkpoints:
+        series = materialize(_past_errors(forecasts, wide, past, days))
+        shrinkage = shrinkage or estimate_shrinkage(series.select(F.col("own").alias("errors")))
+        series = series.withColumn("variance", _variance("own", shrinkage))
+        items = materialize(_with_targets(forecasts, wide, first, last))
+        rows = join_series(by_shelf(items), series, SHELF_KEYS, "inner")
+        stores, departments = _constraints(rows, names, shrinkage)
+        solutions = _solve(stores, departments, names, (1 - shrinkage) / len(days))
+        moved = materialize(_move_items(rows, stores, solutions, names))
+        checkpoints.retain_only(moved)
+    return _all_levels(moved)
 
 
 def estimate_shrinkage(series: DataFrame) -> float:
@@ -101,31 +105,32 @@ def _with_targets(forecasts: DataFrame, wide: DataFrame, first: int, last: int)
     """Each row with its ``target``: its part of its store's and its department's own forecast."""
     since = first - max(WEEKDAY_LAGS)
     history = pack_series(wide, since, last - min(WEEKDAY_LAGS), SHELF_KEYS)
-    earlier = (F.zeroifnull(cell(lag + since - 1)) / len(WEEKDAY_LAGS) for lag in WEEKDAY_LAGS)
-    rows = join_series(forecasts, history, SHELF_KEYS).withColumn("target", sum(earlier))
-    return rows.select(*ITEM_COLUMNS, "sales")
+    rows = join_series(forecasts, history, SHELF_KEYS)
+    return rows.withColumn("target", _weekday_mean(F.col("d_num") - since)).select(*ITEM_COLUMNS)
+
 
+def _weekday_mean(position: Column) -> Column:
+    return sum(F.zeroifnull(F.get("cells", position - k)) / len(WEEKDAY_LAGS) for k in WEEKDAY_LAGS)
 
-def _past_errors(items: DataFrame, days: range) -> DataFrame:
+
+def _past_errors(forecasts: DataFrame, wide: DataFrame, past: DataFrame, days: range) -> DataFrame:
     """Each series' ``own`` errors, and the ``gap`` from them to its part of its groups' errors.
 
     Both are 0 on a day without an actual.
     """
-    sales, median = F.col("sales"), F.col("pred_q50")
-    scored_day = F.when(sales.isNotNull(), F.col("d_num"))
-
-    def by_day(value: Column) -> Column:
-        return F.array(*(total(F.when(scored_day == day, value)) for day in days))
+    since = days.start - max(WEEKDAY_LAGS)
+    by_day = F.map_from_entries(F.collect_list(F.struct("d_num", "pred_q50"))).alias("medians")
+    history = history_before(forecasts, wide, days.stop, days.stop - since)
+    series = join_series(history, past.groupBy(*SHELF_KEYS).agg(by_day), SHELF_KEYS)
 
-    own, gap = by_day(sales - median), by_day(median - F.col("target"))
-    return items.groupBy(*SHELF_KEYS).agg(own.alias("own"), gap.alias("gap"))
+    def errors(day: Column) -> Column:
+        sales, target = F.get("cells", day - since), _weekday_mean(day - since)
+        median = F.coalesce(F.try_element_at("medians", day), target)
+        parts = {"own": sales - median, "gap": F.when(sales.isNotNull(), median - target)}
+        return F.struct(*(F.zeroifnull(value).alias(name) for name, value in parts.items()))
 
-
-def _departments(forecasts: DataFrame) -> list[str]:
-    rows = forecasts.select("dept_id").distinct().take(MAX_DEPARTMENTS + 1)
-    if len(rows) > MAX_DEPARTMENTS:
-        raise ValueError(f"over {MAX_DEPARTMENTS} departments; use reconcile_least_squares instead")
-    return sorted(row.dept_id for row in rows)
+    both = series.select(*SHELF_KEYS, once(F.transform(int_array(days), errors)).alias("errors"))
+    return both.select(*SHELF_KEYS, "errors.own", "errors.gap")
 
 
 def _constraints(
@@ -168,7 +173,8 @@ def _solve(
     stores: DataFrame, departments: DataFrame, names: list[str], sample_weight: float
 ) -> DataFrame:
     """One row per day, with its ``solution``."""
-    eliminated = stores.mapInArrow(_eliminate_stores, "day int, sums array<double>")
+    by_day = stores.sortWithinPartitions("d_num")
+    eliminated = by_day.mapInArrow(_eliminate_stores, "day int, sums array<double>")
     systems = eliminated.groupBy("day").agg(sum_arrays("sums").alias("sums"))
     paired = systems.groupBy("day").cogroup(departments.groupBy("d_num"))
     return materialize(
@@ -201,14 +207,15 @@ def _move_items(
 
 def _eliminate_stores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What a task's stores take from each day's matrix and, in one more column, its right side."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        days, links = batch["d_num"].to_numpy(), to_matrix(batch["links"])
-        scaled = np.column_stack([links, batch["mismatch"]]) / batch["variance"].to_numpy()[:, None]
-        for day in np.unique(days):
-            sums[day] = sums.get(day, 0) + links[days == day].T @ scaled[days == day]
-    for day, matrix in sums.items():
-        yield pa.record_batch({"day": [day], "sums": [matrix.ravel()]})
+    parts = (part for batch in batches for part in _eliminate_batch(batch))
+    for day, own in groupby(parts, itemgetter(0)):
+        yield pa.record_batch({"day": [day], "sums": [sum(matrix for _, matrix in own).ravel()]})
+
+
+def _eliminate_batch(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    days, links = batch["d_num"].to_numpy(), to_matrix(batch["links"])
+    scaled = np.column_stack([links, batch["mismatch"]]) / batch["variance"].to_numpy()[:, None]
+    return ((day, links[days == day].T @ scaled[days == day]) for day in np.unique(days))
 
 
 def _solve_day(names: list[str], sample_weight: float, stores: pa.Table, own: pa.Table) -> pa.Table:

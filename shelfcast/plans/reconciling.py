@@ -13,8 +13,9 @@ from shelfcast.operators import (
 )
 from shelfcast.plans.inputs import forecasts, wide_sales
 from shelfcast.schema import QUANTILE_COLUMNS
+from shelfcast.sources import storage
 from shelfcast.sources.scratch import scratch_folder
-from shelfcast.sources.tables import table_path
+from shelfcast.sources.tables import load, table_path
 
 
 def reconcile_bottom_up(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +48,9 @@ def reconcile_least_squares(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_min_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Blend item, department and store forecasts by the covariance of their past errors."""
-    return min_trace.reconcile_min_trace(forecasts(spark, folder), wide_sales(spark, folder))
+    has_past = storage.exists(spark, table_path(folder, "past_forecasts"))
+    past = load(spark, folder, "past_forecasts") if has_past else None
+    return min_trace.reconcile_min_trace(forecasts(spark, folder), wide_sales(spark, folder), past)
 
 
 def reconcile_distributions(spark: SparkSession, folder: str) -> DataFrame:

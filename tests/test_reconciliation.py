@@ -4,13 +4,25 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators.distributions import reconcile_distributions
 from shelfcast.operators.min_trace import VARIANCE_FLOOR, reconcile_min_trace
 from shelfcast.plans import reconciling
-from shelfcast.plans.inputs_sql import FORECAST_START, RECONCILED
-from shelfcast.schema import QUANTILES
-from tests.support import ODD, forecast_table, run_sql, series_keys, wide_table
+from shelfcast.plans.inputs_sql import RECONCILED
+from shelfcast.schema import QUANTILE_COLUMNS, QUANTILES
+from shelfcast.sources.tables import load
+from tests.odd_tables import FORECAST_DAYS
+from tests.support import (
+    ODD,
+    assert_same_rows,
+    data_folder,
+    forecast_table,
+    rows_of,
+    run_sql,
+    series_keys,
+    wide_table,
+)
 
 START = 170
 
@@ -37,7 +49,8 @@ def test_min_trace_equals_the_dense_formula(spark):
         for k in present.get(day, range(9))
     ]
     wide = wide_table(spark, dict(zip(series, sales.tolist())))
-    reconciled = reconcile_min_trace(forecast_table(spark, rows), wide).collect()
+    forecasts = forecast_table(spark, rows)
+    reconciled = reconcile_min_trace(forecasts.where(f"d_num >= {START}"), wide, forecasts)
 
     def same_weekdays(days) -> np.ndarray:
         return np.mean([sales[:, days - lag - 1] for lag in (28, 35, 42, 49)], axis=0)
@@ -58,10 +71,27 @@ def test_min_trace_equals_the_dense_formula(spark):
         coherent = summing @ np.linalg.solve(weighted @ summing, weighted @ base)
         entities = [*(series[k][1] for k in items), *groups]
         expected |= {(entity, day): value for entity, value in zip(entities, coherent)}
-    actual = {(row.entity, row.d_num): row.forecast for row in reconciled if row.d_num >= START}
+    actual = {(row.entity, row.d_num): row.forecast for row in reconciled.collect()}
     assert actual == pytest.approx(expected, abs=1e-8)
 
 
+def test_min_trace_never_sees_the_sales_that_it_forecasts(spark, odd_folder, odd_raw):
+    forecasts = load(spark, odd_folder, "base_forecasts")
+    other_sales = odd_raw.wide.withColumns({f"d_{day}": F.lit(77) for day in FORECAST_DAYS})
+    changed = reconcile_min_trace(forecasts.withColumn("sales", F.lit(77)), other_sales)
+    assert_same_rows(changed, reconcile_min_trace(forecasts, odd_raw.wide))
+    moved = changed.where("level = 'Item' AND forecast != base_forecast").select("d_num")
+    assert rows_of(moved.distinct()) == list(zip(FORECAST_DAYS))
+
+
+def test_min_trace_takes_over_a_thousand_departments(spark):
+    series = [series_keys(f"s{k % 2}", f"i{k}", f"d{k}") for k in range(1100)]
+    cells = np.random.default_rng(6).poisson(3, (1100, 60)).tolist()
+    forecasts = forecast_table(spark, [(*keys, 61, 0, 0.0, 1.0, 9.0) for keys in series])
+    rows = reconcile_min_trace(forecasts, wide_table(spark, dict(zip(series, cells)))).toPandas()
+    assert len(rows) == 2202 and 1 < rows.query("level == 'Item'").forecast.mean() < 3
+
+
 @pytest.mark.result_of(reconciling.reconcile_min_trace, ODD)
 def test_min_trace_keeps_every_row_and_is_coherent(result, folder):
     rows = result.to_pandas()
@@ -72,11 +102,11 @@ def test_min_trace_keeps_every_row_and_is_coherent(result, folder):
 
 
 @pytest.mark.result_of(reconciling.reconcile_min_trace, "sf0.01")
-def test_min_trace_lowers_the_total_error_of_all_levels_on_later_days(result, folder):
+def test_min_trace_lowers_the_total_error_of_all_levels(result, folder):
     errors = f"""WITH {RECONCILED}
         SELECT sum(pow(sales - forecast, 2)) AS after, sum(pow(sales - base_forecast, 2)) AS before
         FROM result r JOIN stacked s USING (level, entity, d_num)
-        WHERE r.store_id IS NOT DISTINCT FROM s.store_id AND d_num >= {FORECAST_START} + 14"""
+        WHERE r.store_id IS NOT DISTINCT FROM s.store_id"""
     (totals,) = run_sql(folder, errors, result=result).to_pylist()
     assert totals["after"] < 0.9 * totals["before"]
 
@@ -120,6 +150,32 @@ def test_from_true_item_quantiles_every_total_quantile_beats_the_summed_one(spar
     assert (pinball_losses(totals, "pred") < pinball_losses(totals, "summed")).all()
 
 
+def assert_calibrated(totals) -> None:
+    """Tails are within 3 points of their level and medians within 7; a tie counts half."""
+    for name, level, tolerance in zip(QUANTILE_COLUMNS, QUANTILES, (0.03, 0.07, 0.03)):
+        hit_rate = (np.sign(totals[name] - totals.sales).mean() + 1) / 2
+        assert hit_rate == pytest.approx(level, abs=tolerance), name
+
+
+def test_from_true_item_quantiles_each_total_quantile_is_hit_at_its_level(spark):
+    random, n, days = np.random.default_rng(8), 1000, range(START, START + 28)
+    stores = random.normal(size=(50, days[-1]))[np.arange(n) % 50]
+    cells = np.rint(50 * np.exp(0.3 * stores + 0.6 * random.normal(size=stores.shape))).astype(int)
+    sales = {series_keys(f"s{k % 50}", f"i{k}", f"d{k % 25}"): cells[k].tolist() for k in range(n)}
+    true = [50 * np.exp(NormalDist(0, np.hypot(0.3, 0.6)).inv_cdf(alpha)) for alpha in QUANTILES]
+    rows = [(*keys, day, sales[keys][day - 1], *true) for keys in sales for day in days]
+    totals = reconcile_distributions(forecast_table(spark, rows), wide_table(spark, sales))
+    for _, level in totals.toPandas().groupby("level"):
+        assert_calibrated(level)
+
+
+def test_with_a_forecasters_earlier_origins_each_total_quantile_is_hit_at_its_level(spark):
+    folder = data_folder("sf0.1")
+    forecasts, wide = load(spark, folder, "calibrated_forecasts"), load(spark, folder, "wide_sales")
+    totals = reconcile_distributions(forecasts.where("origin_day = 392"), wide, earlier=forecasts)
+    assert_calibrated(totals.toPandas())
+
+
 @pytest.mark.result_of(reconciling.reconcile_distributions, "sf0.01")
 def test_intervals_of_totals_beat_summed_ones_on_actual_sales(result):
     # These tables' item medians are as high as mean sales, and totals inherit that bias. So the
