@@ -69,9 +69,11 @@ def store_features(
     return path
 
 
-def stored_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The training and holdout rows of California's stored feature table."""
-    return holdout_split(read_table(spark, store_features(spark, folder)))
+def stored_split(
+    spark: SparkSession, folder: str, state: str | None = DEFAULT_STATE
+) -> tuple[DataFrame, DataFrame]:
+    """The training and holdout rows of the stored feature table."""
+    return holdout_split(read_table(spark, store_features(spark, folder, state)))
 
 
 def store_reconciled(spark: SparkSession, folder: str) -> str:

@@ -16,6 +16,7 @@ from shelfcast.operators import (
     scoring,
 )
 from shelfcast.plans import inputs
+from shelfcast.plans.inputs import ALL_STATES
 from shelfcast.sources import parquet
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import load_raw, table_path
@@ -108,18 +109,19 @@ def trim_prelaunch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_cutoff(spark: SparkSession, folder: str) -> DataFrame:
-    """The first day of California's holdout."""
-    return holdout.holdout_cutoff(inputs.features(spark, folder))
+    """The first day of the chain's holdout."""
+    return holdout.holdout_cutoff(inputs.features(spark, folder, ALL_STATES))
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
-    """The side of the split that each of California's feature rows is on."""
-    return inputs.marked_features(spark, folder).select("id", "d_num", "sales", "is_holdout")
+    """The side of the split that each of the chain's feature rows is on."""
+    marked = inputs.marked_features(spark, folder, ALL_STATES)
+    return marked.select("id", "d_num", "sales", "is_holdout")
 
 
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns that California's models are fitted on."""
-    return holdout.select_features(inputs.features(spark, folder))
+    """The columns that the chain's models are fitted on."""
+    return holdout.select_features(inputs.features(spark, folder, ALL_STATES))
 
 
 def encode_categoricals(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,32 +130,33 @@ def encode_categoricals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_point_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The splits of California's point model."""
-    train, _ = inputs.stored_split(spark, folder)
+    """The splits of the chain's point model."""
+    train, _ = inputs.stored_split(spark, folder, ALL_STATES)
     return boosted.fit_point_model(train).splits()
 
 
 def fit_quantile_models(spark: SparkSession, folder: str) -> DataFrame:
-    """The splits of California's quantile models."""
-    train, _ = inputs.stored_split(spark, folder)
+    """The splits of the chain's quantile models."""
+    train, _ = inputs.stored_split(spark, folder, ALL_STATES)
     return boosted.fit_quantile_models(train).splits()
 
 
 def predict_point(spark: SparkSession, folder: str) -> DataFrame:
-    """California's holdout rows, whole, with their expected sales."""
-    train, held_out = inputs.stored_split(spark, folder)
+    """The chain's holdout rows, whole, with their expected sales."""
+    train, held_out = inputs.stored_split(spark, folder, ALL_STATES)
     return boosted.predict_point(boosted.fit_point_model(train), held_out)
 
 
 def predict_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """California's holdout rows, whole, with their three quantiles."""
-    train, held_out = inputs.stored_split(spark, folder)
+    """The chain's holdout rows, whole, with their three quantiles."""
+    train, held_out = inputs.stored_split(spark, folder, ALL_STATES)
     return boosted.predict_quantiles([boosted.fit_quantile_models(train)], held_out)
 
 
 def save_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The category dictionary of California's point model, after saving and loading the model."""
-    (train, _), path = inputs.stored_split(spark, folder), scratch_folder(spark, "model")
+    """The category dictionary of the chain's point model, after saving and loading the model."""
+    train, _ = inputs.stored_split(spark, folder, ALL_STATES)
+    path = scratch_folder(spark, "model")
     boosted.save_model(boosted.fit_point_model(train), path)
     return boosted.load_model(spark, path).encoder.dictionary
 

@@ -57,16 +57,16 @@ TRIM_PRELAUNCH = f"""
 {DAY_NUMBER} WHERE sales IS NOT NULL QUALIFY sum(sales) OVER (PARTITION BY id ORDER BY d_num) > 0"""
 
 HOLDOUT_CUTOFF = f"""
-WITH {FEATURES} SELECT max(d_num) - 27 AS cutoff_day FROM features WHERE state_id = 'CA'"""
+WITH {FEATURES} SELECT max(d_num) - 27 AS cutoff_day FROM features"""
 
 HOLDOUT_SPLIT = f"""
 WITH {FEATURES}
 SELECT id, d_num, sales, d_num >= max(d_num) OVER () - 27 AS is_holdout
-FROM features WHERE state_id = 'CA'"""
+FROM features"""
 
 SELECT_FEATURES = f"""
 WITH {FEATURES}
-SELECT * EXCLUDE (id, d, date, sales, d_num, wm_yr_wk), sales FROM features WHERE state_id = 'CA'"""
+SELECT * EXCLUDE (id, d, date, sales, d_num, wm_yr_wk), sales FROM features"""
 
 ENCODE_CATEGORICALS = f"SELECT * REPLACE ({codes_of(*HIERARCHY_COLUMNS)}) FROM base_forecasts"
 

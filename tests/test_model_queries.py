@@ -182,8 +182,8 @@ def test_splits_describe_whole_trees(result, output, n_trees):
     ],
 )
 def test_predicting_keeps_odd_rows_whole(result, folder, outputs):
-    holdout = f"""WITH {FEATURES} SELECT * FROM features
-        WHERE state_id = 'CA' QUALIFY d_num >= max(d_num) OVER () - 27"""
+    holdout = f"WITH {FEATURES} SELECT * FROM features QUALIFY d_num >= max(d_num) OVER () - 27"
+    assert set(result["state_id"].to_pylist()) == {"CA", "TX", "WI"}
     assert_same_rows(result.drop_columns(outputs), run_sql(folder, holdout))
     assert np.isfinite(result.select(outputs).to_pandas()).all(axis=None)
 
@@ -192,3 +192,4 @@ def test_predicting_keeps_odd_rows_whole(result, folder, outputs):
 def test_saved_dictionary_knows_only_training_categories(result):
     events = result.to_pandas().query("column_name == 'event_name_1'").category
     assert set(events) == {None, 'Fête, "grande"', "Winter"}
+    assert set(result.to_pandas().query("column_name == 'state_id'").category) == {"CA", "TX", "WI"}
