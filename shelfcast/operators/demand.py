@@ -18,6 +18,7 @@ from shelfcast.operators.series import (
     unpack_days,
 )
 from shelfcast.operators.series_features import add_block_sums, launch_day, rolling_mean
+from shelfcast.operators.stockouts import MIN_MISSED_UNITS
 from shelfcast.schema import DAYS_PER_WEEK, WARMUP_DAYS
 
 # The limits of Syntetos, Boylan and Croston (2005) for the gap between sales and for the squared
@@ -54,17 +55,22 @@ def series_lifecycle(wide: DataFrame) -> DataFrame:
 def launch_curves(wide: DataFrame, weeks: int = LAUNCH_WEEKS) -> DataFrame:
     """How new series sell in each of their first weeks, against the level that they settle at.
 
-    Lag features say nothing in those weeks, and a department's curve can stand in for them. A
-    series is new if its first sale follows 28 days without one, and its settled level is its mean
-    over the 28 days after the launch weeks. Series too young to have settled are left out.
+    Lag features say nothing in those weeks, and a department's curve can stand in for them. The
+    weeks begin after the day of the first sale, which sells by definition, and the settled level is
+    the mean of the 28 days after them. Series too young to have settled are left out.
+
+    A series is new if it was silent for at least 28 days, and for so long that its later rate makes
+    chance unlikely. Otherwise every slow seller would pass for new.
     """
-    first, week, span = F.col("first_sale_day"), F.col("week_no"), weeks * DAYS_PER_WEEK
-    latest_launch = last_day(wide) - span - SETTLED_DAYS + 1
-    settled = array_mean(F.slice("cells", first + span, SETTLED_DAYS))
-    sold = array_mean(F.slice("cells", first + (week - 1) * DAYS_PER_WEEK, DAYS_PER_WEEK))
+    silent, week, span = F.col("first_sale_day") - 1, F.col("week_no"), weeks * DAYS_PER_WEEK
+    start, end = F.col("first_sale_day") + 1, last_day(wide)
+    later_rate = array_mean(F.slice("cells", start, end))
+    settled = array_mean(F.slice("cells", start + span, SETTLED_DAYS))
+    sold = array_mean(F.slice("cells", start + (week - 1) * DAYS_PER_WEEK, DAYS_PER_WEEK))
     return (
         selling_series(wide)
-        .where(first.between(SETTLED_DAYS + 1, latest_launch))
+        .where((silent >= SETTLED_DAYS) & (start + span + SETTLED_DAYS - 1 <= end))
+        .where(silent * later_rate >= MIN_MISSED_UNITS)
         .select("*", once(settled).alias("settled"))
         .select("*", F.explode(int_array(range(1, weeks + 1))).alias("week_no"))
         .select("dept_id", "week_no", "settled", once(sold).alias("sold"))

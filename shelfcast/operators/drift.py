@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions.values import as_column
 
 WATCHED = ("sell_price", "lag_28", "rolling_mean_28")
-# Bands double in width. The lowest holds all values below the reciprocal of this.
-BAND_SCALE = 8
+# Values are counted in steps of about 2%; the lowest step holds all up to the smallest value.
+STEPS_PER_DOUBLING = 32
+SMALLEST_VALUE = 2.0**-10
+N_BANDS = 10
 # Added to each band's rows on both sides, so that an empty band has a finite logarithm.
 PRIOR_ROWS = 0.5
 
@@ -17,16 +19,22 @@ PRIOR_ROWS = 0.5
 def feature_drift(marked: DataFrame, columns: Sequence[str] = WATCHED) -> DataFrame:
     """Per store and non-negative column, the population stability index of ``is_holdout`` rows.
 
-    ``psi`` is 0 if training and holdout rows fill the bands alike; above 0.25 is usually taken as
-    a reason to look into the store's data. Missing values have a band of their own.
+    Bands are the tenths of the store's training values, with one more for higher values than any
+    of them and one for missing values. ``psi`` is 0 if training and holdout rows fill the bands
+    alike; above 0.25 is usually taken as a reason to look into the store's data.
     """
     held_out = F.col("is_holdout")
-    # Rows are first counted by their combination of bands, so only the counts are stacked.
-    combinations = marked.groupBy("store_id", *(_band(name).alias(name) for name in columns)).agg(
-        F.count_if(~held_out).alias("train"), F.count_if(held_out).alias("holdout")
-    )
+    steps = marked.select("store_id", held_out, *(_step(name).alias(name) for name in columns))
+    # The windows run over the counts: one row per step.
+    feature, known = Window.partitionBy("store_id", "feature"), F.col("step").isNotNull()
+    trained = F.sum(F.when(known, F.col("train")))
+    middle = 2 * trained.over(feature.orderBy("step")) - F.col("train")
+    tenth = F.floor(F.try_divide(N_BANDS * middle, 2 * trained.over(feature)))
     counts = (
-        combinations.unpivot(["store_id", "train", "holdout"], None, "feature", "band")
+        steps.unpivot(["store_id", "is_holdout"], None, "feature", "step")
+        .groupBy("store_id", "feature", "step")
+        .agg(F.count_if(~held_out).alias("train"), F.count_if(held_out).alias("holdout"))
+        .withColumn("band", F.when(known, F.coalesce(tenth, F.lit(N_BANDS))))
         .groupBy("store_id", "feature", "band")
         .agg(F.sum("train").alias("train"), F.sum("holdout").alias("holdout"))
     )
@@ -43,15 +51,13 @@ def feature_drift(marked: DataFrame, columns: Sequence[str] = WATCHED) -> DataFr
     )
 
 
-def _band(name: str) -> Column:
-    """A count of binary digits: a logarithm without rounding at the bands' boundaries."""
+def _step(name: str) -> Column:
     value = as_column(name).cast("double")
-    steps = F.greatest(F.floor(BAND_SCALE * value), F.lit(0))
-    band = F.when(steps == 0, 0).otherwise(F.length(F.bin(steps)))
-    return F.when(value.isNotNull(), band)
+    doublings = F.log2(F.greatest(value, F.lit(SMALLEST_VALUE)))
+    return F.when(value.isNotNull(), F.floor(STEPS_PER_DOUBLING * doublings + 0.5))
 
 
 def _share(side: str) -> Column:
-    """A band's share of one side's rows. The window has one row per band, so at most 65."""
+    """A band's share of one side's rows. The window has one row per band, so at most 12."""
     rows = F.col(side) + PRIOR_ROWS
     return rows / F.sum(rows).over(Window.partitionBy("store_id", "feature"))

@@ -8,16 +8,18 @@ from shelfcast.operators.hierarchy import drop_missing_baseline
 from shelfcast.operators.scoring import ENTITY, with_actuals
 from shelfcast.schema import DAYS_PER_WEEK
 
-# The two-sided 5% limit of the standard normal distribution.
-CRITICAL_VALUE = 1.96
+# The two-sided 5% limit for Bartlett weights, as a cubic in the share of the days that they span
+# (Kiefer and Vogelsang, 2005). It falls to the normal 1.96 only over very many days.
+CRITICAL_CUBIC = (1.96, 2.9694, 0.4160, -0.5324)
 
 
 def gain_significance(reconciled: DataFrame, span: int = DAYS_PER_WEEK) -> DataFrame:
     """Diebold and Mariano's (1995) test of each entity's daily gain in squared error.
 
     Gains on nearby days are related, so their variance counts the covariances of days less than
-    ``span`` rows apart, with Bartlett weights. ``winner`` is ``model``, ``baseline`` or
-    ``undecided``. The statistic is null if the gain is the same on every day.
+    ``span`` rows apart, with Bartlett weights. ``winner`` is ``model`` or ``baseline`` if the
+    statistic is beyond the ``critical_value`` for so few days, and else ``undecided``. The
+    statistic is null if the gain is the same on every day.
     """
     gain = squared_error("sales", "snaive") - squared_error("sales", "pred_q50")
     scored = with_actuals(drop_missing_baseline(reconciled))
@@ -37,10 +39,13 @@ def gain_significance(reconciled: DataFrame, span: int = DAYS_PER_WEEK) -> DataF
         F.avg("gain").alias("mean_gain"),
         F.when(varies, F.try_divide(F.sum("gain"), F.sqrt(F.sum("spread")))).alias("statistic"),
     )
-    statistic = F.col("statistic")
+    statistic, spanned = F.col("statistic"), span / F.col("n_days")
+    cubic = sum(factor * F.least(spanned, F.lit(1)) ** k for k, factor in enumerate(CRITICAL_CUBIC))
+    # Weights that span more than all days only shrink the variance in proportion.
+    limit = cubic * F.sqrt(F.greatest(spanned, F.lit(1)))
     winner = (
-        F.when(statistic > CRITICAL_VALUE, "model")
-        .when(statistic < -CRITICAL_VALUE, "baseline")
+        F.when(statistic > limit, "model")
+        .when(statistic < -limit, "baseline")
         .otherwise("undecided")
     )
-    return tested.withColumn("winner", winner)
+    return tested.withColumns({"critical_value": limit, "winner": winner})

@@ -1,16 +1,25 @@
 """Runs of zero sales that may be empty shelves, and the demand that they hid."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_mean, collect_in_order, once
-from shelfcast.operators.joins import join_lookup
+from shelfcast.functions.arrays import (
+    array_mean,
+    array_total,
+    collect_in_order,
+    first_sale_day,
+    once,
+)
+from shelfcast.operators.joins import join_lookup, join_series
 from shelfcast.operators.series import cell, last_day, pack_series, selling_series, unpack_days
 
 MIN_SPELL_DAYS = 7
 PRIOR_DAYS = 28
 # If this many units were due at a steady rate, selling none has a chance of under one in 1,000.
 MIN_MISSED_UNITS = 6.91
+MAX_CHANCE = 0.001
+# So many of a series' longest spells may be stockouts; any more are how it usually sells.
+SUSPECT_SPELLS = 3
 
 
 def stockout_spells(wide: DataFrame, min_days: int = MIN_SPELL_DAYS) -> DataFrame:
@@ -21,13 +30,15 @@ def stockout_spells(wide: DataFrame, min_days: int = MIN_SPELL_DAYS) -> DataFram
 def hidden_demand(wide: DataFrame, min_missed_units: float = MIN_MISSED_UNITS) -> DataFrame:
     """The estimated ``demand`` on each day of a likely stockout, to train on in place of 0.
 
-    A spell is a likely stockout if sales resumed after it and it is too long to be chance. Its
-    days get the series' prior mean, times ``store_index``: how the store's mean sales that day
-    compare with those over the same prior days, or 1 if that is unknown.
+    A spell is a likely stockout if sales resumed after it and it is too long to be chance, both at
+    the prior rate of sales and given how long the series' other pauses last. Its days get the
+    series' prior mean, times ``store_index``: how the store's mean sales that day compare with
+    those over the same prior days, or 1 if that is unknown.
     """
     end, first = last_day(wide), F.col("first_day")
-    likely = _spells(wide, MIN_SPELL_DAYS).where(
-        (F.col("ended_by") == "sale") & (F.col("missed_units") >= min_missed_units)
+    resumed = _spells(wide, MIN_SPELL_DAYS).where(F.col("ended_by") == "sale")
+    likely = _with_chance(resumed, wide).where(
+        (F.col("chance") < MAX_CHANCE) & (F.col("missed_units") >= min_missed_units)
     )
     stores = (
         unpack_days(pack_series(wide), 1, end)
@@ -48,6 +59,37 @@ def hidden_demand(wide: DataFrame, min_missed_units: float = MIN_MISSED_UNITS) -
     )
 
 
+def _with_chance(spells: DataFrame, wide: DataFrame) -> DataFrame:
+    """Add ``chance``: how many runs of zeros this long the series' habits alone would bring.
+
+    Its habit is how often a zero follows a zero between its first and last sale, so a series that
+    sells in bursts is expected to pause for long. Its longest spells count only as far as the next
+    longest went.
+    """
+    first = F.col("first_sale_day")
+    last = F.size("cells") + 1 - first_sale_day(F.reverse("cells"))
+    zeros = F.transform(F.slice("cells", first, last - first + 1), lambda x: (x == 0).cast("int"))
+    stays = F.transform("zeros", lambda zero, index: zero * F.get("zeros", index - 1))
+    habits = selling_series(wide).select("id", once(zeros).alias("zeros"))
+    habits = habits.select(
+        "id",
+        F.size(F.array_compact("zeros")).alias("n_active"),
+        array_total("zeros").alias("n_zeros"),
+        array_total(stays).alias("n_stays"),
+    )
+    lengths = F.sort_array(F.collect_list("n_days").over(Window.partitionBy("id")), asc=False)
+    rows = join_series(spells, habits, ["id"], "inner").withColumn("lengths", lengths)
+
+    suspects = F.slice("lengths", 1, SUSPECT_SPELLS)
+    trusted_days = F.coalesce(F.get("lengths", SUSPECT_SPELLS) - 1, F.lit(0))
+    suspect_days = array_total(suspects) - F.size(suspects) * trusted_days
+    n_zeros, n_stays = F.col("n_zeros"), F.col("n_stays")
+    usual_zeros, usual_stays = n_zeros - suspect_days, n_stays - suspect_days + F.size(suspects)
+    zero_share = (usual_zeros + 1) / (F.col("n_active") - suspect_days + 2)
+    stay = F.greatest((usual_stays + 2 * zero_share) / (usual_zeros + 2), zero_share)
+    return rows.withColumn("chance", (n_zeros - n_stays) * stay ** (F.col("n_days") - 1))
+
+
 def _spells(wide: DataFrame, min_days: int) -> DataFrame:
     end = last_day(wide)
     days = unpack_days(selling_series(wide), F.col("first_sale_day") + 1, end)

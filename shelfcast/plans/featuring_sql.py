@@ -96,11 +96,21 @@ stacked AS (
         unnest([sell_price, lag_28, rolling_mean_28]) AS x
     FROM features
 ),
-counts AS (
-    SELECT store_id, feature, CASE WHEN x < 0.125 THEN -4 ELSE floor(log2(x)) END AS band,
+steps AS (
+    SELECT store_id, feature, round(32 * log2(if(x < 1 / 1024, 1 / 1024, x))) AS step,
         count(*) FILTER (NOT held_out) AS train, count(*) FILTER (held_out) AS holdout
     FROM stacked GROUP BY ALL
 ),
+banded AS (
+    SELECT *, 10 * (2 * sum(train) OVER (w ORDER BY step) - train)
+        // nullif(2 * sum(train) OVER w, 0) AS tenth
+    FROM steps WINDOW w AS (PARTITION BY store_id, feature, step IS NULL)
+),
+counts AS (
+    SELECT store_id, feature, if(step IS NULL, NULL, coalesce(tenth, 10)) AS band,
+        sum(train) AS train, sum(holdout) AS holdout
+    FROM banded GROUP BY ALL
+),
 shares AS (
     SELECT *, (train + 0.5) / sum(train + 0.5) OVER w AS p,
         (holdout + 0.5) / sum(holdout + 0.5) OVER w AS q

@@ -124,10 +124,12 @@ weeks AS (
     FROM panel WHERE sell_price > 0 GROUP BY id, dept_id, wm_yr_wk HAVING count(sales) = 7
 ),
 discounts AS (
-    SELECT *, 1 - price / quantile_disc(price, 0.5) OVER (PARTITION BY id) AS discount FROM weeks
+    SELECT *, quantile_disc(price, 0.5) OVER (PARTITION BY id) AS regular,
+        1 - price / regular AS discount
+    FROM weeks
 ),
 usual AS (
-    SELECT id, avg(units) AS usual_units, avg(revenue) AS usual_revenue
+    SELECT id, avg(units) AS usual_units, avg(units * regular) AS usual_revenue
     FROM discounts WHERE discount < 0.05 GROUP BY id
 )
 SELECT dept_id, if(discount >= 0.3, 'deep', if(discount >= 0.15, 'medium', 'shallow')) AS depth,
@@ -138,7 +140,27 @@ FROM discounts JOIN usual USING (id) WHERE discount >= 0.05 GROUP BY ALL"""
 
 HIDDEN_DEMAND = f"""
 WITH {CELLS},
-spells AS ({STOCKOUT_SPELLS}),
+habits AS (
+    SELECT id, count(sales) AS n_active, count(*) FILTER (sales = 0) AS n_zeros,
+        count(*) FILTER (sales = 0 AND yesterday = 0) AS n_stays
+    FROM (
+        SELECT *, lag(sales) OVER (w ORDER BY d_num) AS yesterday FROM cells
+        WINDOW w AS (PARTITION BY id)
+        QUALIFY d_num BETWEEN min(d_num) FILTER (sales > 0) OVER w
+            AND max(d_num) FILTER (sales > 0) OVER w
+    ) GROUP BY id
+),
+resumed AS (FROM ({STOCKOUT_SPELLS}) WHERE ended_by = 'sale'),
+chances AS (
+    SELECT id, list_sum(longest[1:3]) - 3 * coalesce(longest[4] - 1, 0) AS suspect_days,
+        n_zeros - suspect_days AS usual_zeros, n_zeros - n_stays AS n_runs,
+        (usual_zeros + 1) / (n_active - suspect_days + 2) AS share,
+        (n_stays - suspect_days + len(longest[1:3]) + 2 * share) / (usual_zeros + 2) AS stay
+    FROM habits JOIN (SELECT id, max(n_days, 4) AS longest FROM resumed GROUP BY id) USING (id)
+),
+spells AS (
+    FROM resumed JOIN chances USING (id) WHERE n_runs * greatest(stay, share) ^ (n_days - 1) < 0.001
+),
 store_days AS (
     SELECT store_id, d_num, avg(sales) AS mean,
         avg(avg(sales)) OVER (
@@ -151,11 +173,14 @@ SELECT id, today.d_num, coalesce(today.mean / nullif(opening.mean_before, 0), 1)
 FROM spells JOIN wide_sales w USING (id)
 JOIN store_days opening ON opening.store_id = w.store_id AND opening.d_num = first_day
 JOIN store_days today ON today.store_id = w.store_id AND today.d_num BETWEEN first_day AND last_day
-WHERE ended_by = 'sale' AND missed_units >= 6.91"""
+WHERE missed_units >= 6.91"""
 
 LAUNCH_CURVES = f"""
 WITH {DATED_CELLS},
-ages AS (SELECT *, d_num - first_sale AS age FROM dated_cells WHERE first_sale > 28),
+ages AS (
+    SELECT *, d_num - first_sale - 1 AS age FROM dated_cells WHERE first_sale > 28 AND age >= 0
+    QUALIFY (first_sale - 1) * avg(sales) OVER (PARTITION BY id) >= 6.91
+),
 settled AS (
     SELECT id, avg(sales) AS level FROM ages WHERE age BETWEEN 56 AND 83
     GROUP BY id HAVING count(*) = 28 AND count(sales) > 0

@@ -200,5 +200,9 @@ spreads AS (
 )
 SELECT level, entity, count(*) AS n_days, avg(gain) AS mean_gain,
     CASE WHEN min(gain) < max(gain) THEN sum(gain) / sqrt(max(spread)) END AS statistic,
-    if(statistic > 1.96, 'model', if(statistic < -1.96, 'baseline', 'undecided')) AS winner
+    if(n_days < 7, 4.813 * sqrt(7 / n_days),
+        1.96 + 2.9694 * 7 / n_days + 0.416 * (7 / n_days) ^ 2 - 0.5324 * (7 / n_days) ^ 3
+    ) AS critical_value,
+    if(abs(statistic) > critical_value, if(statistic > 0, 'model', 'baseline'), 'undecided')
+        AS winner
 FROM daily JOIN spreads USING (level, entity) GROUP BY level, entity"""
