@@ -12,6 +12,7 @@ from functools import partial, reduce
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.matrices import to_matrix
 from shelfcast.models.growing import Block
@@ -23,6 +24,8 @@ LARGE_PARTITION_ROWS = 200_000
 MAX_PARTITION_ROWS = 4_000_000
 # The most task results that are added up in one place.
 FAN_IN = 32
+# Up to this many groups, deciding beside the loop is quicker than a shuffle in every pass.
+FEW_GROUPS = 8
 UPDATES_PER_CHECKPOINT = 12
 
 
@@ -43,13 +46,19 @@ class ClusterBlocks:
     as large as the training set, so only the newest one is kept.
     """
 
-    def __init__(self, rows: DataFrame, n_rows: int) -> None:
+    def __init__(self, rows: DataFrame, n_rows: int, n_groups: int = 1) -> None:
         spark = self._spark = rows.sparkSession
         ship_package(spark)
         shared_folder(spark)
         busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_PARTITION_ROWS))
         partitions = max(2, busy, math.ceil(n_rows / MAX_PARTITION_ROWS))
-        even = rows.repartition(partitions).sortWithinPartitions("group")
+        self._deciding_tasks = min(n_groups, partitions) if n_groups > FEW_GROUPS else 0
+        if self._deciding_tasks:
+            # Each task then holds few groups, and so sends few histograms.
+            even = rows.repartitionByRange(partitions, "group", F.xxhash64("inputs", "label"))
+        else:
+            even = rows.repartition(partitions)
+        even = even.sortWithinPartitions("group")
         # Rewriting scores has a fixed cost, which only large partitions soon repay.
         self.update_every = 4 if n_rows > partitions * LARGE_PARTITION_ROWS else 8
         self._depth = math.ceil(math.log(partitions, FAN_IN))
@@ -72,12 +81,20 @@ class ClusterBlocks:
             self._held[-1].checkpoint()
             self._checkpointed.append(self._held[-1])
 
-    def total(self, measure: Callable[[Block], dict], add: Callable) -> dict:
-        """Measure every block, and add up the results; many of them in a tree of tasks."""
+    def total(self, measure: Callable[[Block], dict], add: Callable, decide: Callable) -> dict:
+        """Measure every block, add up the results by key, and decide on each sum.
+
+        Many groups are summed and decided on the executors, and a few in a tree of tasks.
+        """
         parts, merge = self._held[-1].map(measure), partial(_add_by_key, add)
-        sums = parts.treeReduce(merge, self._depth) if self._depth > 1 else parts.reduce(merge)
+        if self._deciding_tasks:
+            sums = parts.flatMap(dict.items).reduceByKey(add, self._deciding_tasks)
+            decided = sums.map(lambda pair: (pair[0], decide(*pair))).collectAsMap()
+        else:
+            sums = parts.treeReduce(merge, self._depth) if self._depth > 1 else parts.reduce(merge)
+            decided = {key: decide(key, value) for key, value in sums.items()}
         self._release(keep=1)
-        return sums
+        return decided
 
     def _hold(self, blocks: RDD) -> None:
         self._held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
@@ -101,9 +118,10 @@ class TaskBlocks:
         """Replace every block."""
         self._blocks = list(map(change, self._blocks))
 
-    def total(self, measure: Callable[[Block], dict], add: Callable) -> dict:
-        """Measure every block, and add up the results."""
-        return reduce(partial(_add_by_key, add), map(measure, self._blocks))
+    def total(self, measure: Callable[[Block], dict], add: Callable, decide: Callable) -> dict:
+        """Measure every block, add up the results by key, and decide on each sum."""
+        sums = reduce(partial(_add_by_key, add), map(measure, self._blocks))
+        return {key: decide(key, value) for key, value in sums.items()}
 
 
 def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -3,6 +3,7 @@
 Spark's own ``GBTRegressor`` offers neither Tweedie nor quantile loss.
 """
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -24,6 +25,8 @@ from shelfcast.schema import LABEL, QUANTILES
 from shelfcast.sources import storage
 from shelfcast.sources.scratch import ship_package
 
+log = logging.getLogger(__name__)
+
 PREDICTION = "prediction"
 POINT_TREES = 150
 QUANTILE_TREES = 100
@@ -139,6 +142,7 @@ class BoostedTrees(Estimator):
         if not n_rows:
             raise ValueError("there are no labelled rows to train on")
         encoder = Encoder.fit(train, self.features or feature_names(train, self.label), self.label)
+        log.info("Training on %d rows with %d features", n_rows, len(encoder.features))
         with ClusterBlocks(encoder.training_rows(train, self.label), n_rows) as blocks:
             (ensemble,) = boost(blocks, self.outputs).values()
         return ForecastModel(encoder, ensemble)

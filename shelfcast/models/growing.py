@@ -6,11 +6,13 @@ them and sets the leaf values of the oldest. Upper splits are thus chosen from g
 few trees old, which matters little at small learning rates, while leaf values always come from the
 exact current residuals.
 
-Rows stay in blocks on the executors. :func:`boost` sees only summed statistics, whose
-size depends on the tree depth and the number of bins, not on the number of rows.
+Rows stay in blocks on the executors. Their statistics have a size that depends on the tree depth
+and the number of bins, not on the number of rows. Splits and leaf values are decided wherever those
+are summed, and :func:`boost` sees only the decisions.
 """
 
 import math
+import pickle
 from collections.abc import Callable, Hashable, Mapping
 from functools import partial
 from typing import NamedTuple, Protocol
@@ -18,7 +20,6 @@ from typing import NamedTuple, Protocol
 import numpy as np
 
 from shelfcast.models.binning import ValueCounts, bin_counts, to_bins
-from shelfcast.models.losses import Loss
 from shelfcast.models.tallies import Tally
 from shelfcast.models.trees import Booster, Ensemble, Settings, Split, Tree
 
@@ -43,8 +44,8 @@ class Blocks(Protocol):
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block."""
 
-    def total(self, measure: Callable[[Block], dict], add: Callable) -> dict:
-        """Measure every block, and add up the results key by key."""
+    def total(self, measure: Callable[[Block], dict], add: Callable, decide: Callable) -> dict:
+        """Measure every block, add up the results key by key, and decide on each key and sum."""
 
 
 class Request(NamedTuple):
@@ -55,7 +56,7 @@ class Request(NamedTuple):
     ``offered`` features, which come with their numbers of bins.
     """
 
-    loss: Loss
+    settings: Settings
     unapplied: list[Tree]
     shaped: Tree | None
     growing: list[Tree]
@@ -68,52 +69,31 @@ class Growth:
     def __init__(self, booster: Booster, n_bins: list[int]) -> None:
         self.booster, self.settings, self.n_bins = booster, booster.settings, n_bins
         self.random = np.random.default_rng(self.settings.seed)
-        self.request = Request(self.settings.loss, [], None, [Tree()], self._draw_features())
+        self.request = Request(self.settings, [], None, [Tree()], self._draw_features())
 
-    def advance(self, leaf_sums: np.ndarray | None, histograms: np.ndarray | None) -> None:
-        """Use one pass's statistics: finish the oldest tree, deepen the others and begin one."""
-        loss, unapplied, shaped, growing, _ = self.request
+    def advance(self, leaf_values: list[float] | None, levels: list[list[Split]] | None) -> None:
+        """Use one pass's decisions: finish the oldest tree, deepen the others and begin one."""
+        settings, unapplied, shaped, growing, _ = self.request
         if shaped:
-            values = self.settings.learning_rate * loss.leaf_values(leaf_sums)
-            self.booster.trees.append(Tree(shaped.levels, values.tolist()))
+            self.booster.trees.append(Tree(shaped.levels, leaf_values))
             unapplied = [*unapplied, self.booster.trees[-1]]
         if growing:
-            *parts, _ = np.split(histograms, np.cumsum([tree.n_leaves for tree in growing]))
-            levels = map(self._best_splits, parts)
             growing = [Tree([*tree.levels, level]) for tree, level in zip(growing, levels)]
         if len(self.booster.trees) + len(growing) < self.settings.n_trees:
             growing.append(Tree())
         is_deep_enough = growing and len(growing[0].levels) == self.settings.depth
         shaped = growing.pop(0) if is_deep_enough else None
-        self.request = Request(loss, unapplied, shaped, growing, self._draw_features())
+        self.request = Request(settings, unapplied, shaped, growing, self._draw_features())
 
     def _draw_features(self) -> dict[int, int]:
         count = math.ceil(self.settings.feature_share * len(self.n_bins))
         drawn = self.random.permutation(len(self.n_bins))[:count]
         return {feature: self.n_bins[feature] for feature in sorted(drawn.tolist())}
 
-    def _best_splits(self, histograms: np.ndarray) -> list[Split]:
-        loss, (features, sizes) = self.request.loss, zip(*self.request.offered.items())
-        place = np.repeat(np.arange(len(sizes)), sizes)
-        whole = histograms[:, : sizes[0]].sum(axis=1, keepdims=True)
-        # Every feature's bins add up to the whole node, so one running sum serves them all.
-        left = histograms.cumsum(axis=1) - place[:, None] * whole
-        right = whole - left
-        sturdy = np.minimum(loss.weight(left), loss.weight(right)) >= self.settings.min_leaf_weight
-        gains = (loss.merit(left) + loss.merit(right) - loss.merit(whole)) * sturdy
-        return [
-            Split(node, features[place[at]], at - sum(sizes[: place[at]]), float(gains[node, at]))
-            for node, at in enumerate(gains.argmax(axis=1).tolist())
-            if gains[node, at] > MIN_GAIN
-        ]
-
 
 def boost(blocks: Blocks, outputs: Mapping[str, Settings]) -> dict[Hashable, Ensemble]:
     """Fit one booster per output to each group of blocks, all in the same passes."""
-    ensembles = {
-        group: _begin(counts, outputs)
-        for group, counts in blocks.total(_count_values, _merge_counts).items()
-    }
+    ensembles = blocks.total(_count_values, _merge_counts, partial(_begin, outputs))
     blocks.update(partial(_bin_block, {g: _starts(ensemble) for g, ensemble in ensembles.items()}))
     growths = {
         (group, name): Growth(booster, bin_counts(ensemble.edges))
@@ -126,14 +106,16 @@ def boost(blocks: Blocks, outputs: Mapping[str, Settings]) -> dict[Hashable, Ens
             blocks.update(partial(_apply_trees, _requests(growths)))
             for growth in growths.values():
                 growth.request = growth.request._replace(unapplied=[])
-        sums = blocks.total(partial(_measure, _requests(growths)), np.add)
+        requests = _requests(growths)
+        decided = blocks.total(partial(_measure, requests), np.add, partial(_decide, requests))
         for key, growth in growths.items():
-            growth.advance(sums.get((*key, "leaves")), sums.get((*key, "histograms")))
+            growth.advance(decided.get((*key, "leaves")), decided.get((*key, "histograms")))
     return ensembles
 
 
-def _requests(growths: Mapping[tuple, Growth]) -> dict[tuple, Request]:
-    return {key: growth.request for key, growth in growths.items()}
+def _requests(growths: Mapping[tuple, Growth]) -> dict[tuple, bytes]:
+    """Each request packed by itself, since a task needs those of a few groups out of many."""
+    return {key: pickle.dumps(growth.request) for key, growth in growths.items()}
 
 
 def _count_values(block: Block) -> dict[Hashable, list[ValueCounts]]:
@@ -144,7 +126,7 @@ def _merge_counts(ours: list[ValueCounts], theirs: list[ValueCounts]) -> list[Va
     return list(map(ValueCounts.merge, ours, theirs))
 
 
-def _begin(counts: list[ValueCounts], outputs: Mapping[str, Settings]) -> Ensemble:
+def _begin(outputs: Mapping[str, Settings], _group, counts: list[ValueCounts]) -> Ensemble:
     *features, label = counts
     boosters = {name: Booster(s, s.loss.start(*label)) for name, s in outputs.items()}
     return Ensemble([feature.edges() for feature in features], boosters)
@@ -160,19 +142,19 @@ def _bin_block(starts: Mapping[Hashable, tuple], block: Block) -> Block:
     return block._replace(columns=to_bins(block.columns, edges), scores=scores)
 
 
-def _apply_trees(requests: Mapping[tuple, Request], block: Block) -> Block:
+def _apply_trees(requests: Mapping[tuple, bytes], block: Block) -> Block:
     def updated(name: str) -> np.ndarray:
-        trees = requests[block.group, name].unapplied
+        trees = pickle.loads(requests[block.group, name]).unapplied
         return sum((tree.scores(block.columns) for tree in trees), block.scores[name])
 
     return block._replace(scores={name: updated(name) for name in block.scores})
 
 
-def _measure(requests: Mapping[tuple, Request], block: Block) -> dict[tuple, np.ndarray]:
+def _measure(requests: Mapping[tuple, bytes], block: Block) -> dict[tuple, np.ndarray]:
     sums = {}
     for name, score in _apply_trees(requests, block).scores.items():
-        loss, _, shaped, growing, offered = requests[block.group, name]
-        for_splits, for_leaves = loss.tallies(block.label, score)
+        settings, _, shaped, growing, offered = pickle.loads(requests[block.group, name])
+        for_splits, for_leaves = settings.loss.tallies(block.label, score)
         if shaped:
             leaves = shaped.leaves(block.columns)
             sums[block.group, name, "leaves"] = for_leaves.by_slot(leaves, shaped.n_leaves)
@@ -182,6 +164,32 @@ def _measure(requests: Mapping[tuple, Request], block: Block) -> dict[tuple, np.
     return sums
 
 
+def _decide(requests: Mapping[tuple, bytes], key: tuple, sums: np.ndarray) -> list:
+    """The shaped tree's leaf values, or each growing tree's next level."""
+    group, name, kind = key
+    request = pickle.loads(requests[group, name])
+    if kind == "leaves":
+        return (request.settings.learning_rate * request.settings.loss.leaf_values(sums)).tolist()
+    *parts, _ = np.split(sums, np.cumsum([tree.n_leaves for tree in request.growing]))
+    return [_best_splits(request, histograms) for histograms in parts]
+
+
+def _best_splits(request: Request, histograms: np.ndarray) -> list[Split]:
+    loss, (features, sizes) = request.settings.loss, zip(*request.offered.items())
+    place = np.repeat(np.arange(len(sizes)), sizes)
+    whole = histograms[:, : sizes[0]].sum(axis=1, keepdims=True)
+    # Every feature's bins add up to the whole node, so one running sum serves them all.
+    left = histograms.cumsum(axis=1) - place[:, None] * whole
+    right = whole - left
+    sturdy = np.minimum(loss.weight(left), loss.weight(right)) >= request.settings.min_leaf_weight
+    gains = (loss.merit(left) + loss.merit(right) - loss.merit(whole)) * sturdy
+    return [
+        Split(node, features[place[at]], at - sum(sizes[: place[at]]), float(gains[node, at]))
+        for node, at in enumerate(gains.argmax(axis=1).tolist())
+        if gains[node, at] > MIN_GAIN
+    ]
+
+
 def _histograms(
     bins: np.ndarray, offered: Mapping[int, int], trees: list[Tree], tally: Tally
 ) -> np.ndarray:

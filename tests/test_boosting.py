@@ -111,8 +111,8 @@ def test_model_ignores_row_order_and_partitioning(short_model, train, monkeypatc
 
 def test_training_survives_the_loss_of_its_cached_rows(spark, short_model, train, monkeypatch):
     class Forgetful(blocks.ClusterBlocks):
-        def total(self, measure, add):
-            sums = super().total(measure, add)
+        def total(self, measure, add, decide):
+            sums = super().total(measure, add, decide)
             for cached in self._held:
                 cached.unpersist(blocking=True)
             return sums
@@ -176,6 +176,19 @@ def test_many_waves_give_the_same_models_as_single_tasks(train, monkeypatch):
     assert_same_rows(in_waves.models, in_tasks.models)
 
 
+def test_a_hundred_large_stores_take_as_many_passes_as_ten(train, monkeypatch):
+    passes, total = [], blocks.ClusterBlocks.total
+    monkeypatch.setattr(blocks.ClusterBlocks, "total", lambda *a: passes.append(n) or total(*a))
+    for n in (10, 100):
+        stores = train.withColumn("store", F.col("row") % n)
+        across_cluster, in_tasks = (
+            GroupedBoostedTrees("store", point_output(n_trees=3), FEATURES, limit).fit(stores)
+            for limit in (0, 15_000)
+        )
+        assert_same_rows(across_cluster.models, in_tasks.models)
+    assert passes.count(100) == passes.count(10) > 0
+
+
 def test_unusable_labels_are_refused(train):
     with pytest.raises(ValueError, match="no labelled rows"):
         fit_point_model(train.withColumn("sales", F.lit(None).cast("double")), FEATURES)
