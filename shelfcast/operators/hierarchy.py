@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import total
@@ -100,7 +100,10 @@ def reconcile_bottom_up(
     if missing_baseline not in ("zero", "drop"):
         raise ValueError(f"missing_baseline must be 'zero' or 'drop', not {missing_baseline!r}")
     baseline = total("snaive") if missing_baseline == "zero" else F.sum("snaive")
-    items = add_seasonal_naive(predictions)
+    # A series has one row a day, so the further sort keys change nothing. But they make the items
+    # and the sums need the same columns, and Spark then serves both from one scan and one shuffle.
+    by_day = Window.partitionBy(*SHELF_KEYS).orderBy("d_num", *levels.values())
+    items = predictions.withColumn("snaive", F.lag("sales", DAYS_PER_WEEK).over(by_day))
     sums = (
         expand_levels(items, levels)
         .groupBy("level", "entity", "d_num")

@@ -5,11 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import text_array
-from shelfcast.operators.joins import join_calendar, join_prices
+from shelfcast.functions.arrays import int_array, text_array
+from shelfcast.operators.joins import join_calendar, join_series
+from shelfcast.operators.narrowing import INTEGER_TYPES, type_plan
 from shelfcast.operators.series import day_columns, pack_columns
-from shelfcast.operators.series_prices import attach_prices, price_in
-from shelfcast.schema import DEFAULT_STATE, PRICE_TYPES, SERIES_KEYS
+from shelfcast.operators.series_prices import (
+    attach_prices,
+    days_among,
+    further_price_columns,
+    price_columns,
+    weeks_of,
+)
+from shelfcast.schema import DEFAULT_STATE, PRICE_TYPES, SERIES_KEYS, SHELF_KEYS
 
 
 def filter_state(df: DataFrame, state: str | None = DEFAULT_STATE) -> DataFrame:
@@ -44,18 +51,33 @@ def build_master(
 ) -> DataFrame:
     """Each series' daily sales with that day's calendar columns and that week's price.
 
-    Prices join the series before it is unpivoted, so the daily rows are never shuffled. Only
-    further columns of the price table, if it has any, are joined to the daily rows.
+    Prices, with any further columns of their table, join the series before it is unpivoted, so the
+    daily rows are never shuffled.
     """
     names = day_columns(wide)
-    packed = pack_columns(filter_state(wide, state), names)
-    series = attach_prices(packed, state_prices(prices, wide, state))
-    days = series.select(*SERIES_KEYS, "prices", _labelled_cells(names).alias("d", "sales"))
-    dated = join_calendar(days, calendar)
-    master = dated.withColumn("sell_price", price_in(F.col("wm_yr_wk"))).drop("prices")
-    if set(prices.columns) - set(PRICE_TYPES):
-        return join_prices(master, prices.drop("sell_price"))
-    return master
+    packed, weeks = pack_columns(filter_state(wide, state), names), weeks_of(calendar, names)
+    series = attach_prices(packed, state_prices(prices, wide, state), weeks)
+    numbered = F.arrays_zip(text_array(names), "cells", int_array(range(1, len(names) + 1)))
+    days = series.select(*SERIES_KEYS, "prices", F.inline(numbered).alias("d", "sales", "_day"))
+    priced = join_calendar(days, calendar).withColumns(price_columns(F.col("_day"), weeks, prices))
+    return priced.drop("prices", "_day")
+
+
+def master_type_plan(
+    wide: DataFrame, calendar: DataFrame, prices: DataFrame, state: str | None = DEFAULT_STATE
+) -> DataFrame:
+    """The narrowest types for the master's integer columns, found without making a daily row."""
+    series, names = filter_state(wide, state), day_columns(wide)
+    extremes = F.explode(F.array(F.array_min("cells"), F.array_max("cells"))).alias("sales")
+    sales = pack_columns(series, names, SHELF_KEYS).select(extremes)
+    plan = type_plan(sales, INTEGER_TYPES).union(
+        type_plan(days_among(calendar, names), INTEGER_TYPES)
+    )
+    if not further_price_columns(prices):
+        return plan
+    dated = prices.where(F.array_contains(int_array(weeks_of(calendar, names)), F.col("wm_yr_wk")))
+    used = join_series(dated, series, SHELF_KEYS, "left_semi").drop(*PRICE_TYPES)
+    return plan.union(type_plan(used, INTEGER_TYPES))
 
 
 def sort_panel(df: DataFrame, keys: Sequence[str] = ("id",), time: str = "d_num") -> DataFrame:

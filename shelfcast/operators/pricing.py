@@ -30,7 +30,7 @@ def price_change_events(wide: DataFrame, calendar: DataFrame, prices: DataFrame)
     """
     weeks, day = day_weeks(calendar, last_day(wide)), F.col("d_num")
     turns = [n for n in range(2, len(weeks) + 1) if weeks[n - 1] != weeks[n - 2]]
-    series = carry_prices(attach_prices(pack_columns(wide, []), prices), weeks)
+    series = carry_prices(attach_prices(pack_columns(wide, []), prices, weeks))
     events = series.select("*", F.explode(int_array(turns)).alias("d_num")).select(
         "id",
         "d_num",
@@ -100,8 +100,9 @@ def weekly_revenue(wide: DataFrame, calendar: DataFrame, prices: DataFrame) -> D
 def price_coverage_audit(wide: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
     """Per store and department, the sales that were made without a positive price."""
     end, sales = last_day(wide), F.col("sales")
-    price = price_on(F.col("d_num"), day_weeks(calendar, end))
-    sold = unpack_days(attach_prices(pack_series(wide), prices), 1, end).where(sales > 0)
+    weeks = day_weeks(calendar, end)
+    price = price_on(F.col("d_num"), weeks)
+    sold = unpack_days(attach_prices(pack_series(wide), prices, weeks), 1, end).where(sales > 0)
     per_series = (
         sold.withColumn("unpriced", F.when(F.coalesce(price <= 0, F.lit(True)), sales))
         .groupBy("id", "dept_id", *SHELF_KEYS)
@@ -147,19 +148,23 @@ def promotion_lift(wide: DataFrame, calendar: DataFrame, prices: DataFrame) -> D
     """Per department and depth of discount, what discounted weeks sold and earned in addition.
 
     Only fully reported weeks with a positive price count. A series' regular price is their median
-    price, and a discounted week is compared with the mean of the series' undiscounted weeks. A
-    lift is a fraction: 0.5 means half as much again.
+    price, and a discounted week is compared with the mean units of the series' undiscounted weeks,
+    valued at that price, so a mistyped high price cannot inflate them. A lift is a fraction: 0.5
+    means half as much again.
     """
     weeks = series_weeks(wide, calendar, prices).where("reported_days = 7 AND sell_price > 0")
     # The rows are partitioned by series already, so its windows need no shuffle.
     series, price = Window.partitionBy(*SHELF_KEYS), F.col("sell_price")
     regular = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY sell_price)").over(series)
     bands = (F.when(F.col("discount") >= least, name) for name, least in DISCOUNT_BANDS.items())
-    banded = weeks.withColumn("discount", 1 - price / regular).withColumns(
-        {"depth": F.coalesce(*bands), "revenue": F.col("units") * price}
+    banded = (
+        weeks.withColumn("regular", regular)
+        .withColumn("discount", 1 - price / F.col("regular"))
+        .withColumns({"depth": F.coalesce(*bands), "revenue": F.col("units") * price})
     )
     measures, discounted = ("units", "revenue"), F.col("depth").isNotNull()
-    usual = {f"usual_{m}": F.avg(F.when(~discounted, F.col(m))).over(series) for m in measures}
+    usual_units = F.avg(F.when(~discounted, F.col("units"))).over(series)
+    usual = {"usual_units": usual_units, "usual_revenue": usual_units * F.col("regular")}
     lifts = (relative_change(F.sum(m), F.sum(f"usual_{m}")).alias(f"{m}_lift") for m in measures)
     return (
         banded.withColumns(usual)

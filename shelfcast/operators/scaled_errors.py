@@ -101,7 +101,8 @@ def _weighted_history(
     weeks, day = day_weeks(calendar, end), F.col("d_num")
     recent_weeks = set(weeks[recent_from - 1 :]) - {None}
     series = selling_series(wide, end).join(forecasts.select("id").distinct(), "id", "left_semi")
-    priced = materialize(attach_prices(series, prices.where(F.col("wm_yr_wk").isin(recent_weeks))))
+    recent_prices = prices.where(F.col("wm_yr_wk").isin(recent_weeks))
+    priced = materialize(attach_prices(series, recent_prices, weeks))
     return unpack_days(priced, F.col("first_sale_day"), end).withColumns(
         {
             "units": F.zeroifnull("sales"),

@@ -21,7 +21,7 @@ from shelfcast.operators.series_prices import (
     carried_change,
     carry_prices,
     day_weeks,
-    price_on,
+    price_columns,
 )
 from shelfcast.schema import HORIZON, LAGS, ROLLING_SIZES, SERIES_KEYS, WARMUP_DAYS
 
@@ -94,10 +94,15 @@ def future_features(
     wide: DataFrame, calendar: DataFrame, prices: DataFrame, horizon: int = HORIZON
 ) -> DataFrame:
     """Model inputs for the days after the history, for every series that has ever sold."""
+    return features_after(selling_series(wide), calendar, prices, last_day(wide), horizon)
+
+
+def features_after(
+    series: DataFrame, calendar: DataFrame, prices: DataFrame, origin: int, horizon: int = HORIZON
+) -> DataFrame:
+    """Model inputs for the days after ``origin``, for series packed up to that day."""
     check_horizon(horizon)
-    end = last_day(wide)
-    days = _daily_features(selling_series(wide), calendar, prices, end + 1, end + horizon)
-    return days.drop("sales")
+    return _daily_features(series, calendar, prices, origin + 1, origin + horizon).drop("sales")
 
 
 def _daily_features(
@@ -109,10 +114,10 @@ def _daily_features(
     **extra: Column,
 ) -> DataFrame:
     weeks, day = day_weeks(calendar, last), F.col("d_num")
-    priced = carry_prices(attach_prices(series, prices), weeks)
+    priced = carry_prices(attach_prices(series, prices, weeks))
     prepared = add_block_sums(priced).withColumn("first", F.lit(first))
     derived = {
-        "sell_price": price_on(day, weeks),
+        **price_columns(day, weeks, prices),
         "d_num": day,
         **{f"lag_{k}": cell(k).cast("double") for k in LAGS},
         **{f"rolling_mean_{size}": rolling_mean(size) for size in ROLLING_SIZES},

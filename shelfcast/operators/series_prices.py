@@ -6,54 +6,82 @@ from itertools import accumulate, groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_total, int_array
-from shelfcast.functions.days import day_name, day_number
-from shelfcast.functions.values import nan_to_null, relative_change
+from shelfcast.functions.arrays import array_total, int_array, once, text_array
+from shelfcast.functions.days import day_name
+from shelfcast.functions.values import as_column, nan_to_null, relative_change
 from shelfcast.operators.joins import join_series
 from shelfcast.operators.series import by_shelf, last_day, pack_columns
-from shelfcast.schema import SERIES_KEYS, SHELF_KEYS
+from shelfcast.schema import PRICE_TYPES, SERIES_KEYS, SHELF_KEYS
 
 DayWeeks = Sequence[int | None]
 
 
 def day_weeks(calendar: DataFrame, n_days: int) -> DayWeeks:
     """The retail week of each day from 1 to ``n_days``; ``None`` where the calendar lacks it."""
-    days = calendar.select(day_number("d").alias("d_num"), "wm_yr_wk")
-    rows = days.where(F.col("d_num").between(1, n_days)).take(n_days + 1)
+    return weeks_of(calendar, [day_name(day) for day in range(1, n_days + 1)])
+
+
+def weeks_of(calendar: DataFrame, labels: Sequence[str]) -> DayWeeks:
+    """The retail week of each of these days; ``None`` where the calendar lacks it."""
+    rows = days_among(calendar, labels).select("d", "wm_yr_wk").take(len(labels) + 1)
     weeks = dict(rows)
     if len(weeks) < len(rows):
         raise ValueError("the calendar lists a day more than once")
-    return [weeks.get(day) for day in range(1, n_days + 1)]
+    return [weeks.get(label) for label in labels]
 
 
-def attach_prices(series: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add ``prices``: a map from week to price for the series' store and item, or null."""
-    entries = F.collect_list(F.struct("wm_yr_wk", F.col("sell_price").cast("double")))
-    packed = (
-        prices.where(nan_to_null("sell_price").isNotNull())
-        .groupBy(*SHELF_KEYS)
-        .agg(F.map_from_entries(entries).alias("prices"))
-    )
+def days_among(calendar: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The calendar's rows for these days."""
+    return calendar.where(F.array_contains(text_array(labels), F.col("d")))
+
+
+def further_price_columns(prices: DataFrame) -> list[str]:
+    """The columns beside the keys and the price, such as promotion flags."""
+    return [name for name in prices.columns if name.lower() not in PRICE_TYPES]
+
+
+def attach_prices(series: DataFrame, prices: DataFrame, weeks: DayWeeks) -> DataFrame:
+    """Add ``prices``: for each run of days of one week, the series' price row or null.
+
+    A row holds ``sell_price`` and any further columns. Two rows for one week are an error.
+    """
+    price = nan_to_null("sell_price").cast("double").alias("sell_price")
+    row = F.struct(price, *map(as_column, further_price_columns(prices))).alias("row")
+    listed = prices.where(F.col("wm_yr_wk").isNotNull()).groupBy(*SHELF_KEYS)
+    entries = listed.agg(F.collect_list(F.struct("wm_yr_wk", row)).alias("entries"))
+    repeats = F.size(F.array_distinct("entries.wm_yr_wk")) < F.size("entries")
+    complaint = F.format_string("store %s has several prices for item %s in one week", *SHELF_KEYS)
+    by_week = F.when(repeats, F.raise_error(complaint)).otherwise(F.map_from_entries("entries"))
+    runs = int_array(week for week, _ in groupby(weeks))
+    in_order = F.transform(runs, lambda week: F.try_element_at("by_week", week))
+    packed = entries.select(*SHELF_KEYS, once(by_week).alias("by_week"))
+    packed = packed.select(*SHELF_KEYS, in_order.alias("prices"))
     return join_series(by_shelf(series), packed, SHELF_KEYS)
 
 
-def price_in(week: Column) -> Column:
-    """The series' price in a week, null if it has none."""
-    return F.try_element_at("prices", week)
+def price_row(day: Column, weeks: DayWeeks) -> Column:
+    """The series' price row on a day, which is numbered from 1 along ``weeks``; or null."""
+    return F.get("prices", F.get(int_array(_weeks_begun(weeks)), day - 1) - 1)
 
 
 def price_on(day: Column, weeks: DayWeeks) -> Column:
     """The series' price on a day, null if it has none."""
-    return price_in(F.get(int_array(weeks), day - 1))
+    return price_row(day, weeks)["sell_price"]
+
 
+def price_columns(day: Column, weeks: DayWeeks, prices: DataFrame) -> dict[str, Column]:
+    """That day's price and its values of all further columns of ``prices``."""
+    row = price_row(day, weeks)
+    return {name: row[name] for name in ("sell_price", *further_price_columns(prices))}
 
-def carry_prices(series: DataFrame, weeks: DayWeeks) -> DataFrame:
+
+def carry_prices(series: DataFrame) -> DataFrame:
     """Add ``carried``: the latest known price before the first week and after each week."""
     carried = F.aggregate(
-        int_array(week for week, _ in groupby(weeks)),
+        "prices",
         F.array(F.lit(None).cast("double")),
-        lambda known, week: F.array_append(
-            known, F.coalesce(price_in(week), F.element_at(known, -1))
+        lambda known, row: F.array_append(
+            known, F.coalesce(row["sell_price"], F.element_at(known, -1))
         ),
     )
     return series.withColumn("carried", carried)
@@ -61,8 +89,7 @@ def carry_prices(series: DataFrame, weeks: DayWeeks) -> DataFrame:
 
 def carried_change(day: Column, weeks: DayWeeks) -> Column:
     """The change in the latest known price since the day before; needs :func:`carry_prices`."""
-    weeks_begun = [n for n, (_, days) in enumerate(groupby(weeks), start=1) for _ in days]
-    slots, carried = int_array([0, *weeks_begun]), F.col("carried")
+    slots, carried = int_array([0, *_weeks_begun(weeks)]), F.col("carried")
     return relative_change(carried[slots[day]], carried[slots[day - 1]])
 
 
@@ -78,16 +105,16 @@ def series_weeks(
     dated = sorted((week, day) for day, week in enumerate(weeks, start=1) if week is not None)
     lengths = {week: len(list(days)) for week, days in groupby(week for week, _ in dated)}
     starts = list(accumulate(lengths.values(), initial=1))[:-1]
-    spans = F.arrays_zip(int_array(lengths), int_array(starts), int_array(lengths.values()))
+    spans = F.arrays_zip(*map(int_array, (range(len(lengths)), lengths, starts, lengths.values())))
 
     series = pack_columns(wide, [day_name(day) for _, day in dated])
     if prices is not None:
-        series = attach_prices(series, prices)
-    unpacked = series.select("*", F.inline(spans).alias("wm_yr_wk", "start", "length"))
+        series = attach_prices(series, prices, list(lengths))
+    unpacked = series.select("*", F.inline(spans).alias("slot", "wm_yr_wk", "start", "length"))
     cut = unpacked.select(
         *SERIES_KEYS,
         "wm_yr_wk",
-        *([] if prices is None else [price_in(F.col("wm_yr_wk")).alias("sell_price")]),
+        *([] if prices is None else [F.expr("prices[slot].sell_price AS sell_price")]),
         F.slice("cells", "start", "length").alias("cells"),
     )
     reported = F.size(F.array_compact("cells"))
@@ -98,3 +125,7 @@ def series_weeks(
             "missing_days": F.size("cells") - reported,
         }
     ).drop("cells")
+
+
+def _weeks_begun(weeks: DayWeeks) -> list[int]:
+    return [n for n, (_, days) in enumerate(groupby(weeks), start=1) for _ in days]

@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast.operators import features, hierarchy, holdout, series
 from shelfcast.operators.forecast_history import add_earlier_sales
-from shelfcast.operators.panel import build_master
+from shelfcast.operators.panel import build_master, master_type_plan
 from shelfcast.operators.series_features import feature_table
 from shelfcast.plans import inputs, scoring
 from tests.support import count_steps, plan_of, table
@@ -51,5 +51,18 @@ def test_totals_are_summed_before_their_shuffle(forecasts):
     assert "partial_sum(pred_q50" in plan_of(hierarchy.reconcile_bottom_up(forecasts))
 
 
+def test_items_and_totals_share_one_scan_and_one_baseline_shuffle(forecasts):
+    reconciled = hierarchy.reconcile_bottom_up(forecasts)
+    reconciled.collect()
+    executed = plan_of(reconciled).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == executed.count("ReusedExchange") == 1
+
+
+def test_master_types_are_planned_without_unpivoting_or_joining(odd_raw):
+    plan = plan_of(master_type_plan(*odd_raw))
+    assert "inline(" not in plan and "sell_price" not in plan
+    assert plan_of(build_master(*odd_raw)).count("inline(") == 1
+
+
 def test_worst_series_are_cut_before_their_shuffle(spark, odd_folder):
     assert "row_number(), 10, Partial" in plan_of(scoring.worst_series(spark, odd_folder))
