@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.jobs import end_to_end, preparation, reporting, training
+from shelfcast.jobs import end_to_end, preparation, reporting, rolling, runs, training
 from shelfcast.operators.extract import EXTRACT_ITEMS
 from shelfcast.plans import (
     browsing,
@@ -23,6 +23,7 @@ from shelfcast.plans import (
 from shelfcast.schema import DEFAULT_STATE, HORIZON
 from shelfcast.session import build_session
 from shelfcast.sources.parquet import write_table
+from shelfcast.sources.scratch import Checkpoints
 
 QUERY_MODULES = (
     preparing,
@@ -83,10 +84,16 @@ COMMANDS = {
     "per-store-backtest": (training.per_store_backtest, BOOSTING),
     "score": (training.score_saved_models, ("--horizon",)),
     "forecast": (training.forecast_from_files, ("--multiline", *BOOSTING)),
+    "roll-forward": (rolling.roll_forward_files, ("--horizon",)),
     "reconcile": (reporting.store_reconciled, ("--missing-baseline",)),
     "extract": (reporting.store_extract, ("--n-items",)),
     "scorecard": (reporting.score_stored, ()),
     "lookup": (reporting.look_up, ()),
+    "entities": (runs.entities, ()),
+    "entity-scores": (runs.entity_scores, ()),
+    "entity-chart": (runs.entity_chart, ()),
+    "preview": (runs.preview, ()),
+    "curve": (runs.validation_curve, ()),
     "export": (reporting.export_wide, ()),
     "query": (run_query, ("--output",)),
 }
@@ -119,4 +126,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, n_shown = arguments.pop("job"), arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    job(build_session(), **arguments).show(n_shown, truncate=False)
+    with Checkpoints():
+        job(build_session(), **arguments).show(n_shown, truncate=False)

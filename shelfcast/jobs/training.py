@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.models.backtests import with_fallback
+from shelfcast.functions.values import as_column
+from shelfcast.jobs.parallel import for_each
+from shelfcast.models.backtests import validation_curve, with_fallback
 from shelfcast.models.boosted import (
     PREDICTION,
     ForecastModel,
@@ -23,28 +25,34 @@ from shelfcast.models.boosted import (
     save_model,
 )
 from shelfcast.models.grouped import GroupedBoostedTrees
-from shelfcast.operators.holdout import feature_names, holdout_split
+from shelfcast.operators.holdout import holdout_split
 from shelfcast.operators.scoring import rmse
 from shelfcast.operators.series import last_day
 from shelfcast.operators.series_features import future_features
+from shelfcast.operators.series_prices import further_price_columns
 from shelfcast.schema import HORIZON, LABEL, QUANTILE_COLUMNS
 from shelfcast.sources.csv import RawInputs, read_raw_inputs
 from shelfcast.sources.parquet import read_table, write_table
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import Checkpoints, materialize
 
 log = logging.getLogger(__name__)
 
+CURVE = "validation_curve"
+
 
 def point_backtest(
     spark: SparkSession, features_path: str, model_folder: str, horizon: int = HORIZON, **settings
 ) -> DataFrame:
-    """Train and save the point model, and return its holdout predictions and error."""
-    train, holdout = _reported_split(read_table(spark, features_path), horizon)
-    model = fit_point_model(train, **settings)
-    save_models(model, model_folder)
-    scored = materialize(predict_point(model, holdout).select("id", "d_num", LABEL, PREDICTION))
+    """Train the point model, save it with its validation curve, and predict the holdout."""
+    train, holdout = holdout_split(read_table(spark, features_path), horizon)
+    with Checkpoints() as checkpoints:
+        model = fit_point_model(train, **settings)
+        save_models(model, model_folder)
+        write_table(validation_curve(model, train, holdout), f"{model_folder}/{CURVE}")
+        scored = materialize(predict_point(model, holdout).select("id", "d_num", LABEL, PREDICTION))
+        checkpoints.retain_only(scored)
     error = rmse(scored, LABEL, PREDICTION).first().rmse
-    log.info("Holdout RMSE: %.4f", error)
+    log.info("RMSE %.4f over %d holdout rows", error, scored.count())
     return scored.withColumn("holdout_rmse", F.lit(error))
 
 
@@ -57,10 +65,11 @@ def quantile_backtest(
     **settings,
 ) -> DataFrame:
     """Train and save one model per quantile, and store the holdout rows with their predictions."""
-    train, holdout = _reported_split(read_table(spark, features_path), horizon)
-    model = fit_quantile_models(train, **settings)
-    save_models(model, model_folder)
-    return write_table(predict_quantiles([model], holdout), output_path)
+    train, holdout = holdout_split(read_table(spark, features_path), horizon)
+    with Checkpoints():
+        model = fit_quantile_models(train, **settings)
+        save_models(model, model_folder)
+        return write_table(predict_quantiles([model], holdout), output_path)
 
 
 def per_store_backtest(
@@ -85,9 +94,9 @@ def score_saved_models(
 ) -> DataFrame:
     """Score a feature table's latest days from saved models alone, and store the result."""
     _, latest = holdout_split(read_table(spark, features_path), horizon)
-    for output in outputs:
-        latest = load_model(spark, f"{model_folder}/{output}").transform(latest)
-    return write_table(latest.select("id", "d_num", "state_id", LABEL, *outputs), output_path)
+    with Checkpoints():
+        scored = apply_saved_models(latest, model_folder, outputs)
+        return write_table(scored.select("id", "d_num", "state_id", LABEL, *outputs), output_path)
 
 
 def forecast_ahead(
@@ -101,14 +110,17 @@ def forecast_ahead(
     """Train the quantile models on a whole feature table, and forecast the days after it.
 
     Forecasts go to a folder named for the history's last day, so those of other days are kept.
+    Any further columns of the price table are model inputs too, and are stored with the forecasts.
     """
     features = read_table(raw.wide.sparkSession, features_path)
-    model = fit_quantile_models(features, **settings)
-    save_models(model, model_folder)
     modelled = raw.wide.join(features.select("id").distinct(), "id", "left_semi")
     future = future_features(modelled, raw.calendar, raw.prices, horizon)
-    forecasts = model.transform(future).select("id", "d_num", "store_id", "dept_id", *model.outputs)
-    return write_table(forecasts, f"{output_folder}/origin_day={last_day(raw.wide)}")
+    with Checkpoints():
+        model = fit_quantile_models(features, **settings)
+        save_models(model, model_folder)
+        shown = ("id", "d_num", "store_id", "dept_id", *further_price_columns(raw.prices))
+        forecasts = model.transform(future).select(*map(as_column, shown), *model.outputs)
+        return write_table(forecasts, f"{output_folder}/origin_day={last_day(raw.wide)}")
 
 
 def forecast_from_files(
@@ -127,12 +139,12 @@ def forecast_from_files(
 
 def save_models(model: ForecastModel, folder: str) -> None:
     """Save each output as a model of its own, in a folder named after the output."""
-    for output in model.outputs:
-        save_model(model.only(output), f"{folder}/{output}")
+    singles = ((model.only(output), f"{folder}/{output}") for output in model.outputs)
+    for_each(model.encoder.dictionary.sparkSession, save_model, singles)
 
 
-def _reported_split(features: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
-    train, holdout = holdout_split(features, horizon)
-    sizes = train.count(), holdout.count(), len(feature_names(features))
-    log.info("%d training rows, %d holdout rows, %d features", *sizes)
-    return train, holdout
+def apply_saved_models(rows: DataFrame, folder: str, outputs: Sequence[str]) -> DataFrame:
+    """Append these outputs, by the models that :func:`save_models` stored."""
+    for output in outputs:
+        rows = load_model(rows.sparkSession, f"{folder}/{output}").transform(rows)
+    return rows

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.jobs import training
+from shelfcast.jobs import rolling, training
 from shelfcast.models import backtests, recursive
 from shelfcast.models.boosted import (
     PREDICTION,
     BoostedTrees,
     fit_point_model,
+    fit_quantile_models,
     point_output,
     quantile_outputs,
 )
@@ -61,6 +62,14 @@ def forecast_next_28_days(spark: SparkSession, folder: str) -> DataFrame:
     return training.forecast_ahead(load_raw(spark, folder), chain, models, output)
 
 
+def refresh_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Save quantile models of the history, then take in both feeds and forecast the days after."""
+    chain = read_table(spark, store_features(spark, folder, ALL_STATES))
+    models = scratch_folder(spark, "models")
+    training.save_models(fit_quantile_models(chain), models)
+    return rolling.roll_forward_files(spark, folder, models, scratch_folder(spark, "rolling"))
+
+
 def rolling_origin_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain and test California's point model from three successive origins."""
     return backtests.rolling_origin_backtest(_stored_features(spark, folder))

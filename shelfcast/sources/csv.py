@@ -4,6 +4,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.values import quoted
@@ -64,6 +65,13 @@ def read_raw_inputs(spark: SparkSession, folder: str, multiline: bool = False) -
     )
 
 
+def raw_inputs_stamp(spark: SparkSession, folder: str) -> int | None:
+    """A digest of the raw files' names, sizes and modification times; their content is not read."""
+    paths = [f"{folder}/{name}" for name in (SALES_FILE, CALENDAR_FILE, PRICES_FILE)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def _schema_for(
     spark: SparkSession, path: str, type_of: Callable[[str], str | None], multiline: bool
 ) -> str:

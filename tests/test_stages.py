@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import cli
-from shelfcast.jobs import ingestion, preparation, reporting, training
+from shelfcast.jobs import ingestion, preparation, reporting, runs, training
 from shelfcast.jobs.end_to_end import run_all
 from shelfcast.plans import browsing_sql, preparing_sql, scoring_sql
 from shelfcast.sources import csv
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.tables import load, table_path
 from tests.odd_tables import N_DAYS
-from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop
+from tests.support import Stopped, assert_same_rows, checkpoint_folders, rows_of, run_sql, stop
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +79,70 @@ def test_lookup_prints_days_in_order(output, capsys):
     assert [int(line.split("|")[3]) for line in lines] == list(range(1, 29))
 
 
+def test_a_run_is_browsed_without_training_or_writing(spark, output, capsys, monkeypatch):
+    def printed(*command: str) -> list[dict]:
+        capsys.readouterr()
+        cli.main(["--show", "999", command[0], output, *command[1:]])
+        lines = (line for line in capsys.readouterr().out.splitlines() if line.startswith("|"))
+        names, *rows = ([cell.strip() for cell in line.split("|")] for line in lines)
+        return [dict(zip(names, row)) for row in rows]
+
+    checkpoints = checkpoint_folders(spark)
+    cli.main(["point-backtest", f"{output}/features", f"{output}/models", "--n-trees", "3"])
+    assert checkpoint_folders(spark) <= checkpoints
+    stored = files_in(output)
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", stop)
+
+    assert [row["entity"] for row in printed("entities", "Store")] == ["CA_1", "CA_2", "West"]
+    (scores,) = printed("entity-scores", "Store", "CA_1")
+    chart = printed("entity-chart", "Store", "CA_1")
+    assert len(chart) == 5 * 28 and {row["gain"] for row in chart} == {scores["gain"]}
+    assert [row["row_no"] for row in printed("preview")] == list("12345")
+    assert [row["round_no"] for row in printed("curve")] == list("123")
+    assert reporting.look_up(spark, f"{output}/extract", "Store", "CA_1").count() == 28
+    assert files_in(output) == stored
+
+
+def test_a_run_without_an_extract_is_reported_and_has_no_rows(spark, tmp_path, caplog):
+    assert runs.entities(spark, str(tmp_path), "Store").collect() == []
+    assert runs.entity_chart(spark, str(tmp_path), "Store", "CA_1").collect() == []
+    assert runs.scored_points(spark, str(tmp_path)).collect() == []
+    assert "No forecasts at" in caplog.text
+
+
+def test_scored_points_give_the_scores_beside_them(spark, output):
+    points = runs.scored_points(spark, output).toPandas().sort_values(["d_num", "store_id"])
+    assert len(points) == read_table(spark, f"{output}/extract").count()
+    for _, own in points.groupby(["level", "entity"]):
+        assert own.point_no.tolist() == list(range(len(own)))
+        error = ((own.sales - own.pred_q50) ** 2).mean() ** 0.5
+        assert own.model_rmse.tolist() == pytest.approx([error] * len(own), abs=1e-6, rel=1e-6)
+
+
+def test_a_changed_input_file_redoes_the_run(spark, odd_raw, tmp_path):
+    def scores() -> list[tuple]:
+        run = run_all(spark, f"{tmp_path}/in", f"{tmp_path}/out", multiline=True, n_trees=1)
+        return rows_of(run, "level", "entity", "snaive_rmse")
+
+    for rows, name in zip(odd_raw, (csv.SALES_FILE, csv.CALENDAR_FILE, csv.PRICES_FILE)):
+        csv.write_csv(rows, f"{tmp_path}/in/{name}")
+    before = scores()
+    csv.write_csv(odd_raw.wide.withColumn("d_149", F.lit(1000)), f"{tmp_path}/in/{csv.SALES_FILE}")
+    assert scores() != before
+
+
+def test_only_states_whose_inputs_changed_are_rebuilt(odd_raw, tmp_path):
+    def rebuilt(raw) -> set[str]:
+        earlier = files_in(tmp_path)
+        preparation.prepare_states(raw, str(tmp_path))
+        return {path.parent.name[-2:] for path in files_in(tmp_path) - earlier}
+
+    assert rebuilt(odd_raw) == {"CA", "TX", "WI"} and rebuilt(odd_raw) == set()
+    wide = odd_raw.wide.withColumn("d_9", F.expr("if(state_id = 'TX', 1000, d_9)"))
+    prices = odd_raw.prices.where("store_id != 'WI_2'")
+    assert rebuilt(odd_raw._replace(wide=wide, prices=prices)) == {"TX", "WI"}
+
+
 def test_new_forecasts_replace_only_those_from_the_same_day(spark, csv_folder, output, tmp_path):
     forecasts = f"{tmp_path}/forecasts"
     for origin in (N_DAYS - 1, N_DAYS):
