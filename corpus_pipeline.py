@@ -51,7 +51,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ``round_trip`` says that decoding the ids gave the text back.
     """
     ranks = byte_bpe.Ranks.load()
-    decoded = byte_bpe.decode(byte_bpe.encode(_wrapped(docs), ranks), ranks)
+    decoded = byte_bpe.encode_and_decode(_wrapped(docs), ranks)
     original = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     row = (
         F.col("row")

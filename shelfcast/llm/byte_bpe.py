@@ -20,6 +20,7 @@ from shelfcast.llm.pretokens import piece_bounds
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 CACHED_PIECES = 2**18
+ENCODED, DECODED = "token_ids array<int>, token_offsets array<int>", "decoded binary"
 
 
 class Ranks:
@@ -59,6 +60,11 @@ class Ranks:
         lists = pa.ListArray.from_arrays(bounds, tokens, mask=id_lists.is_null())
         return [pc.binary_join(lists, pa.scalar(b""))]
 
+    def round_trip(self, texts: pa.Array) -> list[pa.Array]:
+        """The results of :meth:`encode`, and then what their ids decode to."""
+        ids, offsets = self.encode(texts)
+        return [ids, offsets, *self.decode(ids)]
+
     def merge(self, piece: bytes) -> list[int]:
         """Join the neighbouring pair of the lowest rank, leftmost first, while there is one.
 
@@ -103,8 +109,7 @@ def encode(docs: DataFrame, ranks: Ranks, *, text: str = "text") -> DataFrame:
     whole, and each row stands alone. A worker merges each distinct piece once while it stays among
     the ``CACHED_PIECES`` used last.
     """
-    outputs = "token_ids array<int>, token_offsets array<int>"
-    return apply_kernel(docs, whole_text(text), ranks.encode, outputs)
+    return apply_kernel(docs, whole_text(text), ranks.encode, ENCODED)
 
 
 def decode(encoded: DataFrame, ranks: Ranks, *, ids: str = "token_ids") -> DataFrame:
@@ -113,7 +118,12 @@ def decode(encoded: DataFrame, ranks: Ranks, *, ids: str = "token_ids") -> DataF
     They are bytes because a run of tokens may end inside a character. No ids give no bytes; a null
     list, or one with a null or unknown id, gives null.
     """
-    return apply_kernel(encoded, as_column(ids).cast("array<int>"), ranks.decode, "decoded binary")
+    return apply_kernel(encoded, as_column(ids).cast("array<int>"), ranks.decode, DECODED)
+
+
+def encode_and_decode(docs: DataFrame, ranks: Ranks, *, text: str = "text") -> DataFrame:
+    """The same as :func:`decode` after :func:`encode`, with one Python worker per task, not two."""
+    return apply_kernel(docs, whole_text(text), ranks.round_trip, f"{ENCODED}, {DECODED}")
 
 
 def token_bytes(

@@ -77,10 +77,9 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of BPE tokens, with digests of its ids and of their decoded bytes."""
-    ranks = byte_bpe.Ranks.load()
-    encoded = byte_bpe.encode(load(spark, folder, "documents"), ranks)
+    docs = load(spark, folder, "documents")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.encode_and_decode(docs, byte_bpe.Ranks.load()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
