@@ -1,11 +1,9 @@
 """Byte-level BPE: texts to token ids and back, by the ranks of a ``.tiktoken`` file."""
 
 import base64
-import heapq
 import os
-from array import array
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+import sys
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +14,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.values import ColumnOrName, as_column
 from shelfcast.llm.kernels import apply_kernel, running_totals, slices, utf8_buffer, whole_text
+from shelfcast.llm.pair_merging import PairTable, merge_one
 from shelfcast.llm.pretokens import piece_bounds
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 2**18
+SHORT_BYTES = 128
+CACHE_BYTES = 64 * 2**20
+# What a cached piece takes beside its bytes and its ids.
+ENTRY_BYTES = 150
 ENCODED, DECODED = "token_ids array<int>, token_offsets array<int>", "decoded binary"
 
 
@@ -29,7 +31,7 @@ class Ranks:
     def __init__(self, ranks: dict[bytes, int]):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
-        self.ranks = ranks
+        self.ranks, self._cached_bytes = ranks, 0
 
     @classmethod
     def load(cls, path: str | None = None) -> "Ranks":
@@ -45,8 +47,8 @@ class Ranks:
         """Each text's ids, and the byte at which each token starts."""
         data, text_bounds = utf8_buffer(texts)
         pieces = slices(data, piece_bounds(data, text_bounds)).dictionary_encode()
-        merged = pa.array(map(self._cached_merge, pieces.dictionary.to_numpy(False)), pa.binary())
-        ids = utf8_buffer(merged.cast(pa.large_binary()).take(pieces.indices))[0].view(np.int32)
+        packed = self._packed_ids(pieces.dictionary.to_numpy(False))
+        ids = utf8_buffer(packed.take(pieces.indices))[0].view(np.int32)
         starts = running_totals(self._lengths[ids])
         bounds = np.searchsorted(starts, text_bounds)
         offsets = (starts[:-1] - np.repeat(text_bounds[:-1], np.diff(bounds))).astype(np.int32)
@@ -65,32 +67,34 @@ class Ranks:
         ids, offsets = self.encode(texts)
         return [ids, offsets, *self.decode(ids)]
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Join the neighbouring pair of the lowest rank, leftmost first, while there is one.
-
-        Pairs wait in a heap, so even a piece of megabytes takes time close to its length.
-        """
-        rank_of, size = self.ranks.get, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        pairs = ((rank_of(piece[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))
-        heap = [pair for pair in pairs if pair[0] is not None]
-        heapq.heapify(heap)
-        end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-        while heap:
-            _, start, middle, end = heapq.heappop(heap)
-            if end_of[start] != middle or end_of[middle] != end:
-                continue
-            end_of[start], end_of[middle], start_before[end] = end, 0, start
-            if start and (rank := rank_of(piece[start_before[start] : end])) is not None:
-                heapq.heappush(heap, (rank, start_before[start], start, end))
-            if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
-                heapq.heappush(heap, (rank, start, end, end_of[end]))
-        return [rank_of(piece[start:end]) for start, end in enumerate(end_of) if end]
+    def _packed_ids(self, pieces: np.ndarray) -> pa.Array:
+        """The ids of distinct pieces as 32-bit words, merging only those that the cache lacks."""
+        if self._cached_bytes > CACHE_BYTES:
+            del self._cache
+            self._cached_bytes = 0
+        packed = np.fromiter(map(self._cache.get, pieces), object)
+        new = np.equal(packed, None)
+        packed[new] = self._merge(pieces[new])
+        self._cache.update(zip(pieces[new], packed[new]))
+        self._cached_bytes += ENTRY_BYTES * new.sum() + sum(map(len, [*pieces[new], *packed[new]]))
+        return pa.array(packed, pa.large_binary())
+
+    def _merge(self, pieces: np.ndarray) -> np.ndarray:
+        packed, short = np.empty_like(pieces), np.fromiter(map(len, pieces), int) <= SHORT_BYTES
+        ids, bounds = self._pairs.merge_all(*utf8_buffer(pa.array(pieces[short], pa.binary())))
+        packed[short] = slices(ids.view(np.uint8), ids.itemsize * bounds).to_numpy(False)
+        for at in np.flatnonzero(~short):
+            packed[at] = np.int32(merge_one(pieces[at], self.ranks)).tobytes()
+        return packed
 
     @cached_property
-    def _cached_merge(self) -> Callable[[bytes], bytes]:
-        return lru_cache(CACHED_PIECES)(lambda piece: array("i", self.merge(piece)).tobytes())
+    def _cache(self) -> dict[bytes, bytes]:
+        """It starts with the tokens themselves, since a piece that is a token stays whole."""
+        return {token: rank.to_bytes(4, sys.byteorder) for token, rank in self.ranks.items()}
+
+    @cached_property
+    def _pairs(self) -> PairTable:
+        return PairTable(self.ranks)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -106,8 +110,8 @@ def encode(docs: DataFrame, ranks: Ranks, *, text: str = "text") -> DataFrame:
     """Append ``token_ids``, and ``token_offsets``: the UTF-8 byte, from 0, where each starts.
 
     There are no special tokens. A null or empty text has no tokens, texts of any length are encoded
-    whole, and each row stands alone. A worker merges each distinct piece once while it stays among
-    the ``CACHED_PIECES`` used last.
+    whole, and each row stands alone. A worker remembers the pieces that it has merged, and
+    begins anew when they take ``CACHE_BYTES``.
     """
     return apply_kernel(docs, whole_text(text), ranks.encode, ENCODED)
 

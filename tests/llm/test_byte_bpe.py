@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.llm import queries
+from shelfcast.llm import byte_bpe, queries
 from shelfcast.llm.byte_bpe import Ranks, decode, encode, token_bytes
 from shelfcast.llm.kernels import slices, utf8_buffer
 from shelfcast.llm.pretokens import piece_bounds
@@ -46,6 +46,15 @@ def test_any_texts_get_the_ids_of_the_library(ranks, library, texts):
     assert ranks.encode(pa.array(texts))[0].to_pylist() == list(map(library.encode_ordinary, texts))
 
 
+@pytest.mark.parametrize("short_bytes", [0, 10**6])
+def test_either_way_of_merging_alone_gives_the_same_ids(ranks, library, monkeypatch, short_bytes):
+    monkeypatch.setattr(byte_bpe, "SHORT_BYTES", short_bytes)
+    monkeypatch.setattr(byte_bpe, "CACHE_BYTES", 0)
+    forgetful = Ranks(ranks.ranks)
+    for text in (LONG_TEXT[:9000], "a" * 999, "", "日本語" * 99, LONG_TEXT[:9000]):
+        assert forgetful.encode(pa.array([text]))[0].to_pylist() == [library.encode_ordinary(text)]
+
+
 def test_every_code_point_round_trips_with_the_ids_of_the_library(ranks, library):
     points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode + 1, 97)]
     text = "".join(f"{chr(point)}'s " for point in points)
