@@ -5,13 +5,13 @@ alone, so distinct pre-tokens go into a trie whose nodes hold the forward score
 A prefix that many words share is solved once, and a word's count is read from its terminal node.
 """
 
-import math
 import os
-from array import array
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.values import as_column, total
 from shelfcast.llm.kernels import apply_kernel, running_totals, slices, utf8_buffer, whole_text
+from shelfcast.llm.trie import Trie
 
 DEFAULT_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -27,7 +28,11 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 # Scores are whole multiples of 2^-20, so sums are exact and ties are true ties.
 SCORE_UNIT = 2**20
-TRIE_NODES = 2**19
+NO_SCORE = -(2**62)
+# Levels are solved whole down to here. Below, they are too narrow for array operations to pay.
+WIDE_LEVELS = 64
+# The first code points that take one, two, three and four bytes.
+UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 CODE_POINT_BITS = 21
 
 
@@ -48,66 +53,51 @@ def load_pieces(path: str | None = None) -> dict[str, float]:
     return dict(zip(model.id_to_piece(ids), scores))
 
 
-class PrefixTrie:
-    """The best segmentations of the pre-tokens seen so far, and of all their prefixes."""
+class UnigramCounter:
+    """Holds the pieces backwards in a trie of their own, to find all that end at a prefix."""
 
-    def __init__(self, pieces: Mapping[str, float], max_nodes: int = TRIE_NODES):
+    def __init__(self, pieces: Mapping[str, float]):
         scores = {p.replace(SPACE_MARK, " "): round(s * SCORE_UNIT) for p, s in pieces.items() if p}
         if spanning := [piece for piece in scores if " " in piece.lstrip(" ")]:
             raise ValueError(f"the piece {spanning[0]!r} spans two pre-tokens")
+        endings = Trie.of(pa.array([piece[::-1] for piece in scores], pa.string()))
+        self._endings = pd.Index(endings.parent << CODE_POINT_BITS | endings.point)
+        self._scores = np.full(len(endings.parent), NO_SCORE)
+        self._scores[endings.terminal] = list(scores.values())
         self._unknown = min(scores.values(), default=0) - round(UNKNOWN_PENALTY * SCORE_UNIT)
-        # Mere endings of pieces are listed too, so that a look back stops at the first stranger.
-        self._endings = {p[cut:]: None for p in scores for cut in range(1, len(p))} | scores
-        self._max_nodes = max_nodes
-        self._clear()
-
-    def __len__(self) -> int:
-        return len(self._children)
-
-    def insert(self, word: str) -> int:
-        """The terminal node of a pre-token; only prefixes that are new to the trie are solved."""
-        children, node, path = self._children, 0, [0]
-        for character in word:
-            edge = node << CODE_POINT_BITS | ord(character)
-            if (node := children.get(edge)) is None:
-                node = children[edge] = self._solve(word, path)
-            path.append(node)
-        return node
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's tokens, pre-tokens and log probability. A full trie is begun anew."""
-        if len(self) > self._max_nodes:
-            self._clear()
+        """Each text's tokens, pre-tokens and log probability."""
         words, bounds = _pretokens(texts)
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(False)
-        nodes = np.fromiter(map(self.insert, distinct), np.int64)[words.indices.to_numpy()]
-        n_tokens, score = (
-            np.diff(running_totals(np.frombuffer(values, np.int64)[nodes])[bounds])
-            for values in (self._counts, self._scores)
+        trie = Trie.of(words.dictionary.cast(pa.large_string()))
+        score, n_tokens = (
+            np.diff(running_totals(values[trie.terminal][words.indices.to_numpy()])[bounds])
+            for values in _forward(trie, self._lattice(trie))
         )
         return n_tokens, np.diff(bounds), score / SCORE_UNIT
 
-    def _solve(self, word: str, path: list[int]) -> int:
-        """A node for the prefix one longer than ``path``, from each piece that could end it."""
-        endings, scores, counts, end = self._endings, self._scores, self._counts, len(path)
-        best, fewest = -math.inf, 0
-        if endings.get(word[end - 1]) is None:
-            best = scores[path[-1]] + self._unknown
-            fewest = counts[path[-1]] + len(word[end - 1].encode())
-        for start in range(end - 1, -1, -1):
-            if (ending := word[start:end]) not in endings:
-                break
-            if (own := endings[ending]) is not None:
-                score, count = scores[path[start]] + own, counts[path[start]] + 1
-                if score > best or (score == best and count < fewest):
-                    best, fewest = score, count
-        scores.append(best)
-        counts.append(fewest)
-        return len(scores) - 1
-
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("q", [0]), array("q", [0])
+    def _lattice(self, trie: Trie) -> list[np.ndarray]:
+        """For each piece that ends a prefix: that node, the one before, its score and tokens."""
+        ends = starts = np.arange(1, len(trie.parent))
+        state, found, known = np.zeros_like(ends), [], np.zeros(len(trie.parent), bool)
+        while len(ends):
+            state = self._endings.get_indexer(state << CODE_POINT_BITS | trie.point[starts])
+            fits = np.flatnonzero(state >= 0)
+            ends, starts, state = ends[fits], trie.parent[starts[fits]], state[fits]
+            whole = np.flatnonzero(self._scores[state] != NO_SCORE)
+            if not found:
+                known[ends[whole]] = True
+            own = self._scores[state[whole]]
+            found.append((ends[whole], starts[whole], own, np.ones_like(own)))
+            deeper = np.flatnonzero(starts)
+            ends, starts, state = ends[deeper], starts[deeper], state[deeper]
+
+        strange = np.flatnonzero(~known)[1:]
+        n_bytes = np.searchsorted(UTF8_STEPS, trie.point[strange], "right")
+        found.append((strange, trie.parent[strange], np.full_like(strange, self._unknown), n_bytes))
+        edges = list(map(np.concatenate, zip(*found)))
+        order = edges[0].argsort(kind="stable")
+        return [part[order] for part in edges]
 
 
 def count_tokens(docs: DataFrame, pieces: Mapping[str, float], *, text: str = "text") -> DataFrame:
@@ -115,11 +105,11 @@ def count_tokens(docs: DataFrame, pieces: Mapping[str, float], *, text: str = "t
 
     As in SentencePiece, a text gets a leading space and unknown characters fall back to bytes; it
     is not otherwise normalised. Of equally likely segmentations the shortest counts. Null and empty
-    texts count 0, texts of any length are counted whole, and each row stands alone. Each worker
-    keeps a trie of about ``TRIE_NODES`` nodes, so nothing is shuffled.
+    texts count 0, texts of any length are counted whole, and each row stands alone. A trie serves
+    about a megabyte of text, so memory is bounded and nothing is shuffled.
     """
     outputs = "n_tokens long, n_pretokens long, log_probability double"
-    return apply_kernel(docs, whole_text(text), PrefixTrie(pieces).count, outputs)
+    return apply_kernel(docs, whole_text(text), UnigramCounter(pieces).count, outputs)
 
 
 def token_totals(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -128,6 +118,25 @@ def token_totals(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counted.groupBy(*map(as_column, by)).agg(F.count("*").alias("n_documents"), *sums)
 
 
+def _forward(trie: Trie, edges: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best score, and the fewest tokens that reach it."""
+    scores, counts = np.full(len(trie.depth), NO_SCORE), np.full(len(trie.depth), -NO_SCORE)
+    scores[0] = counts[0] = 0
+    levels = np.searchsorted(edges[0], np.searchsorted(trie.depth, np.arange(WIDE_LEVELS) + 1))
+    for low, high in pairwise(levels):
+        end, start, own, n_tokens = (part[low:high] for part in edges)
+        np.maximum.at(scores, end, reached := scores[start] + own)
+        best = np.flatnonzero(reached == scores[end])
+        np.minimum.at(counts, end[best], counts[start[best]] + n_tokens[best])
+
+    score_of, count_of = memoryview(scores), memoryview(counts)
+    for end, start, own, n_tokens in zip(*(memoryview(part[levels[-1] :]) for part in edges)):
+        score, count = score_of[start] + own, count_of[start] + n_tokens
+        if (score, count_of[end]) > (score_of[end], count):
+            score_of[end], count_of[end] = score, count
+    return scores, counts
+
+
 def _pretokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Each run of spaces with what follows it, and the bounds between the texts' pre-tokens."""
     space, nothing = (pa.scalar(part, texts.type) for part in (" ", ""))

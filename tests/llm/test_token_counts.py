@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer, models
 
-from shelfcast.llm import queries
-from shelfcast.llm.token_counts import PrefixTrie, count_tokens, load_pieces, token_totals
+from shelfcast.llm import queries, token_counts
+from shelfcast.llm.token_counts import UnigramCounter, count_tokens, load_pieces, token_totals
+from shelfcast.llm.trie import Trie
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, in_order, keyed, with_extras
 from tests.support import count_steps, data_folder, rows_of
 
@@ -39,25 +40,29 @@ def segmentations(text: str):
             yield from ((score + s, count - n) for s, count in segmentations(text[len(head) :]))
 
 
-@pytest.mark.parametrize("max_nodes", [10**6, 5])
-def test_counts_are_those_of_the_best_and_then_shortest_segmentation(max_nodes):
-    chance, trie = random.Random(0), PrefixTrie(TOY_PIECES, max_nodes)
+@pytest.mark.parametrize("wide_levels", [64, 3])
+def test_counts_are_those_of_the_best_and_then_shortest_segmentation(monkeypatch, wide_levels):
+    monkeypatch.setattr(token_counts, "WIDE_LEVELS", wide_levels)
+    chance, counter = random.Random(0), UnigramCounter(TOY_PIECES)
     for _ in range(30):
         texts = ["".join(chance.choices("aaabbbc  é▁", k=chance.randint(1, 14))) for _ in range(10)]
-        n_tokens, _, scores = trie.count(pa.array(texts))
+        n_tokens, _, scores = counter.count(pa.array(texts))
         expected = [max(segmentations(f" {text}".replace(" ", "▁"))) for text in texts]
         assert list(zip(scores, -n_tokens)) == expected
 
 
-def test_a_shared_prefix_is_solved_once():
-    trie = PrefixTrie(TOY_PIECES)
-    trie.count(pa.array(["abab abba", "ab abab abab"]))
-    assert len(trie) == len(" abab") + len("ba")
+def test_a_shared_prefix_has_one_node():
+    words = ["abba", "é", "ab", "abab", "b"]
+    trie, prefixes = Trie.of(pa.array(words)), [""]
+    for parent, point in zip(trie.parent[1:], trie.point[1:]):
+        prefixes.append(prefixes[parent] + chr(point))
+    assert prefixes == ["", "a", "b", "é", "ab", "aba", "abb", "abab", "abba"]
+    assert [prefixes[node] for node in trie.terminal] == words
 
 
 def test_a_piece_across_pre_tokens_is_refused():
     with pytest.raises(ValueError, match="spans two"):
-        PrefixTrie({"of▁the": -1.0})
+        UnigramCounter({"of▁the": -1.0})
 
 
 def test_odd_and_long_texts(spark, pieces, library_count):
@@ -71,7 +76,8 @@ def test_odd_and_long_texts(spark, pieces, library_count):
     assert totals == [("source", len(expected), sum(expected))]
 
 
-def test_empty_table(spark, pieces):
+def test_empty_table_and_only_empty_texts(spark, pieces):
+    assert rows_of(token_totals(count_tokens(documents(spark, [""]), pieces))) == [(1, 0, 0)]
     assert rows_of(token_totals(count_tokens(documents(spark, []), pieces))) == [(0, 0, 0)]
 
 
