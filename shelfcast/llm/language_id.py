@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import output_codes
-from shelfcast.llm.kernels import apply_kernel, running_totals, utf8_buffer, whole_text
+from shelfcast.llm.kernels import (
+    apply_kernel,
+    prepare_workers,
+    running_totals,
+    utf8_buffer,
+    whole_text,
+)
 from shelfcast.llm.training import draw_sample, fit_logistic, population_weights
 from shelfcast.sources.scratch import Checkpoints
 
@@ -124,9 +130,10 @@ def identify_language(
 
 def _fit_bit_classifiers(rows: DataFrame, code: np.ndarray) -> np.ndarray:
     """For each bucket and bit, the log ratio of its mean frequencies on the bit's two sides."""
+    prepare_workers(rows.sparkSession)
     tallies = (
-        apply_kernel(rows, F.col("text"), _count_grams, "grams array<struct<bucket: int, n: long>>")
-        .select("language", F.inline("grams"))
+        rows.select("language", "text")
+        .mapInArrow(_count_grams, "language long, bucket long, n long")
         .groupBy("language", "bucket")
         .agg(F.sum("n"))
         .toArrow()
@@ -141,15 +148,16 @@ def _fit_bit_classifiers(rows: DataFrame, code: np.ndarray) -> np.ndarray:
     return np.rint((plus - minus) * WEIGHT_UNIT).astype(np.int16)
 
 
-def _count_grams(texts: pa.Array) -> list[pa.Array]:
-    keys = [
-        (np.repeat(rows, np.diff(starts, append=buckets.shape[1])) << BUCKET_BITS | buckets).ravel()
-        for rows, starts, buckets in _hashed_grams(*_letters(texts))
-    ]
-    distinct, n = np.unique(np.concatenate(keys), return_counts=True)
-    bounds = np.searchsorted(distinct, np.arange(len(texts) + 1) << BUCKET_BITS)
-    grams = pa.StructArray.from_arrays([distinct % 2**BUCKET_BITS, n], ["bucket", "n"])
-    return [pa.ListArray.from_arrays(bounds, grams)]
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for language in batch["language"].unique():
+            texts = batch["text"].filter(pc.equal(batch["language"], language))
+            counts = np.zeros(2**BUCKET_BITS, np.int64)
+            for *_, buckets in _hashed_grams(*_letters(texts)):
+                np.add.at(counts, buckets.ravel(), 1)
+            seen = np.flatnonzero(counts)
+            columns = {"language": pa.repeat(language, len(seen)), "bucket": seen}
+            yield pa.record_batch(columns | {"n": counts[seen]})
 
 
 def _evidence(weights: np.ndarray, texts: pa.Array) -> np.ndarray:
