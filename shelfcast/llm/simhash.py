@@ -148,17 +148,18 @@ def _buckets(fingerprints: DataFrame, radius: int, bucket_rows: int) -> DataFram
     The rows of a crowded bucket differ only outside its mask, so they in turn agree on one of
     ``radius + 1`` parts of the rest. It is split that way until no bucket is crowded.
     """
-    pending, masks, settled = fingerprints.select("fingerprint", _long(0).alias("mask")), [0], []
-    while masks:
-        entries = ((_long(mask), F.array(*map(_long, _finer(mask, radius)))) for mask in masks)
-        finer = F.create_map(*chain.from_iterable(entries))[F.col("mask")]
-        placed = pending.select("fingerprint", F.explode(finer).alias("mask"))
+    pending, settled = fingerprints.select("fingerprint", _long(0).alias("mask")), []
+    splits = {0: _first_masks(fingerprints.count(), radius, bucket_rows)}
+    while splits:
+        entries = ((_long(mask), F.array(*map(_long, finer))) for mask, finer in splits.items())
+        own_masks = F.create_map(*chain.from_iterable(entries))[F.col("mask")]
+        placed = pending.select("fingerprint", F.explode(own_masks).alias("mask"))
         placed = placed.withColumn("bits", F.expr("fingerprint & mask"))
         splittable = F.bit_count("mask") < BITS - radius
         sizes = placed.where(splittable).groupBy("mask", "bits").count()
         crowded = Lookup.of(sizes.where(F.col("count") > bucket_rows))
         masks = crowded.rows.agg(F.collect_set("mask")).first()[0] if crowded.n_bytes else []
-        if masks:
+        if splits := {mask: _finer(mask, radius) for mask in masks}:
             marked = crowded.join_to(placed, ["mask", "bits"], "left")
             pending = materialize(marked.where(F.col("count").isNotNull()))
             placed = marked.where(F.col("count").isNull())
@@ -166,6 +167,16 @@ def _buckets(fingerprints: DataFrame, radius: int, bucket_rows: int) -> DataFram
     return reduce(DataFrame.union, settled)
 
 
+def _first_masks(n_fingerprints: int, radius: int, bucket_rows: int) -> list[int]:
+    """Masks wide enough that the average bucket is not crowded from the outset."""
+    masks = _finer(0, radius)
+    while (width := min(map(int.bit_count, masks))) < BITS - radius:
+        if n_fingerprints >> width <= bucket_rows // 2:
+            break
+        masks = sorted({finer for mask in masks for finer in _finer(mask, radius)})
+    return masks
+
+
 def _finer(mask: int, radius: int) -> list[int]:
     free = [1 << bit for bit in range(BITS) if not mask >> bit & 1]
     return [mask | sum(free[part :: radius + 1]) for part in range(radius + 1)]

@@ -74,6 +74,13 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
     assert found == sorted(pair for pair in plain_roots(marks, close).items() if pair[0] != pair[1])
 
 
+def test_a_huge_corpus_starts_with_wider_masks_that_no_two_bits_escape():
+    masks = simhash._first_masks(3 * 10**10, radius=2, bucket_rows=4096)
+    assert len(masks) == 9 and min(mask.bit_count() for mask in masks) >= 35
+    for one, other in combinations(range(64), 2):
+        assert not all(mask & (1 << one | 1 << other) for mask in masks)
+
+
 def test_components_of_a_long_chain_a_star_and_repeated_links(spark):
     chain = random.Random(0).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 1500))]
