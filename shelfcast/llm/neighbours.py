@@ -92,12 +92,13 @@ def search(
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``neighbour_id``, ``distance``.
 
-    Each true neighbour is found with a chance of at least ``confidence``. Distances are Euclidean
-    and exact in double precision, and ties go to the smaller id. The row with the query's own key
-    is no candidate; if fewer than ``k`` remain, all are returned. Unusable queries return nothing.
-    A repeated key is one query, with the least of its vectors, and one candidate, with the nearest.
+    Each true neighbour is found with a chance of at least ``confidence``; at 1, every row is
+    verified. Distances are Euclidean and exact in double precision, and ties go to the smaller id.
+    The row with the query's own key is no candidate; if fewer than ``k`` remain, all are returned.
+    Unusable queries return nothing, and other columns are ignored. A repeated key is one query,
+    with the least of its vectors, and one candidate, with the nearest.
     """
-    if k < 1 or not 0 < confidence < 1:
+    if k < 1 or not 0 < confidence <= 1:
         raise ValueError("k must be positive, and the confidence between 0 and 1")
     length, projections = index.projection.shape
     searcher = _Searcher(index.projection, k, chi_square_quantile(confidence, projections))
@@ -121,6 +122,15 @@ def search(
     return nearest
 
 
+def measure_recall(index: VectorIndex, queries: DataFrame, **options) -> float:
+    """The share of the true neighbours that :func:`search` finds; 1 if there are none."""
+    with Checkpoints():
+        found = search(index, queries, **options)
+        true = search(index, queries, **options | {"confidence": 1})
+        missed = true.join(found, ["query_id", "neighbour_id"], "left_anti")
+        return 1 - missed.count() / max(true.count(), 1)
+
+
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The value below which a chi-square variable falls with this probability."""
 
@@ -128,6 +138,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
         powers = (degrees / 2 + n for n in range(int(x) + 100))
         return sum(math.exp(a * math.log(x / 2) - x / 2 - math.lgamma(a + 1)) for a in powers)
 
+    if probability == 1:
+        return math.inf
     low, high = 0.0, 4.0 * degrees + 100
     while high - low > 1e-9:
         middle = (low + high) / 2
@@ -143,7 +155,7 @@ class _Searcher:
 
     def reach(self, point: np.ndarray, bound: float) -> float:
         """The stopping test: beyond this squared projected distance, nothing is verified."""
-        return self.quantile * bound * bound + ROUNDING * (point @ point)
+        return self.quantile * (bound * bound + ROUNDING * (point @ point))
 
     def open_cells(self, tree: KdTree, bounds_and_vectors: pa.Array) -> list[list[np.ndarray]]:
         values = _matrix(bounds_and_vectors, len(self.projection) + 1)

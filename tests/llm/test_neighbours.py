@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast.llm import neighbours, queries
 from shelfcast.llm.kd_tree import KdTree, squared_distances
-from shelfcast.llm.neighbours import build_index, chi_square_quantile, search
+from shelfcast.llm.neighbours import build_index, chi_square_quantile, measure_recall, search
 from tests.llm.support import with_extras
 from tests.support import data_folder, rows_of, table
 
@@ -60,6 +60,15 @@ def test_clustered_vectors_are_found_in_few_cells(spark, monkeypatch):
     assert sum(visits) < 0.25 * 80 * neighbours.MIN_CELLS
 
 
+def test_measured_recall_is_the_true_one_and_follows_the_confidence(spark):
+    vectors = np.random.default_rng(2).normal(size=(1500, 32))
+    rows = embeddings(spark, vectors)
+    index, asked = build_index(rows), rows.where("vec_id % 30 = 0")
+    true = recall(search(index, asked, confidence=0.6), vectors, range(0, 1500, 30))
+    assert 0.6 <= true < 0.95
+    assert measure_recall(index, asked, confidence=0.6) == pytest.approx(true)
+
+
 def test_a_third_of_the_rows_being_one_vector_spreads_over_tiles(spark):
     vectors = np.random.default_rng(1).normal(size=(900, 8))
     vectors[::3] = vectors[0]
