@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import as_column, total
+from shelfcast.functions.values import as_column
 from shelfcast.operators.ranking import number_rows
 from shelfcast.schema import SEED
 from shelfcast.sources.scratch import Checkpoints, materialize
@@ -97,8 +97,8 @@ def assign_shards(
         firsts = materialize(
             number_rows(materialize(rows.select("identity")), by=[], order=["identity"])
             .groupBy("identity")
-            .agg((F.min("row_no") - 1).alias("first"), F.count("*").alias("copies"))
-            .observe(seen, total("copies").alias("n_rows"))
+            .agg((F.min("row_no") - 1).alias("first"), F.max("group_size").alias("n_rows"))
+            .observe(seen, F.max("n_rows").alias("n_rows"))
         )
         checkpoints.retain_only(firsts)
 
@@ -106,7 +106,7 @@ def assign_shards(
     numbered = rows.join(firsts.hint("merge"), "identity").select(
         F.col("row").withField("row_no", F.col("first") + earlier_copies).alias("row")
     )
-    position = FeistelPermutation(seen.get["n_rows"], seed).forward(F.col("row_no"))
+    position = FeistelPermutation(seen.get["n_rows"] or 0, seed).forward(F.col("row_no"))
     return (
         numbered.select("row.*")
         .withColumn("shard", position)
