@@ -10,7 +10,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
-from os.path import commonprefix
+from itertools import takewhile
+from operator import eq
 
 import ahocorasick
 import pyarrow as pa
@@ -52,8 +53,7 @@ class WindowMatcher:
             first, end = n_spaces - length, n_spaces
             before, after = self._around(words, first, end)
             for (item_before, item_after, lacking), ids in settings.items():
-                back = len(commonprefix([before, item_before]))
-                ahead = len(commonprefix([after, item_after]))
+                back, ahead = _agreeing(before, item_before), _agreeing(after, item_after)
                 if back + ahead >= lacking:
                     runs.append((first - back, end + ahead))
                     item_ids |= ids
@@ -182,6 +182,10 @@ def _spaced(words: Sequence[bytes]) -> str:
     return f" {b' '.join(words).decode('latin-1')} "
 
 
+def _agreeing(ours: tuple, theirs: tuple) -> int:
+    return sum(takewhile(bool, map(eq, ours, theirs)))
+
+
 def _spans(text: str, runs: list[tuple[int, int]]) -> list[tuple]:
     merged: list[list[int]] = []
     for first, end in sorted(runs):
@@ -189,5 +193,7 @@ def _spans(text: str, runs: list[tuple[int, int]]) -> list[tuple]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([first, end])
-    places = [word.span() for word in WORD.finditer(text)] if runs else []
+    edges = {number for first, end in merged for number in (first, end - 1)}
+    words = zip(range(max(edges, default=-1) + 1), WORD.finditer(text))
+    places = {number: word.span() for number, word in words if number in edges}
     return [(first, end, places[first][0], places[end - 1][1]) for first, end in merged]

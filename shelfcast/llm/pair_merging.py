@@ -5,6 +5,7 @@ it has bytes, so it is merged by itself from a heap.
 """
 
 import heapq
+from array import array
 from collections.abc import Mapping
 
 import numpy as np
@@ -60,18 +61,27 @@ class PairTable:
 
 def merge_one(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one piece, in time close to its length."""
-    rank_of, size = ranks.get, len(piece)
-    pairs = ((rank_of(piece[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))
-    heap = [pair for pair in pairs if pair[0] is not None]
-    heapq.heapify(heap)
-    end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
+    size = len(piece)
+    # Per token, by its first byte: where it ends, where the one before starts, and its pair's rank.
+    end_of, start_before = array("i", range(1, size + 1)), array("i", range(-1, size))
+    rank_at, heap = array("i", [NO_PAIR]) * size, []
+
+    def offer(start: int) -> None:
+        middle = end_of[start]
+        rank = ranks.get(piece[start : end_of[middle]], NO_PAIR) if middle < size else NO_PAIR
+        rank_at[start] = rank
+        if rank != NO_PAIR:
+            heapq.heappush(heap, rank << 32 | start)
+
+    for start in range(size):
+        offer(start)
     while heap:
-        _, start, middle, end = heapq.heappop(heap)
-        if end_of[start] != middle or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], start_before[end] = end, 0, start
-        if start and (rank := rank_of(piece[start_before[start] : end])) is not None:
-            heapq.heappush(heap, (rank, start_before[start], start, end))
-        if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
-            heapq.heappush(heap, (rank, start, end, end_of[end]))
-    return [rank_of(piece[start:end]) for start, end in enumerate(end_of) if end]
+        rank, start = divmod(heapq.heappop(heap), 2**32)
+        if rank == rank_at[start]:
+            middle = end_of[start]
+            end_of[start], start_before[end_of[middle]] = end_of[middle], start
+            end_of[middle], rank_at[middle] = 0, NO_PAIR
+            offer(start)
+            if start:
+                offer(start_before[start])
+    return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
