@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import byte_bpe, decontamination, language_id, quality, simhash
 from shelfcast.session import build_session
-from shelfcast.sources.parquet import write_table
 from shelfcast.sources.scratch import Checkpoints, scratch_folder
 from shelfcast.sources.tables import load
 
@@ -74,14 +73,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return what the last one stored.
 
-    Each stage is written as Parquet to a folder of its name, under ``output`` or else in the shared
-    scratch space, and read again by the next.
+    Each stage is written as Parquet to a new folder of its name, under ``output`` or else in the
+    shared scratch space, and read again by the next.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with Checkpoints():
-            docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 
