@@ -98,7 +98,7 @@ def template_table(
     similarity = F.col("needed") / (2 * F.col("stride") + n - F.col("needed"))
     n_bands = F.ceil(math.log(miss_probability) / F.log1p(-(similarity**HASHES_PER_BAND)))
     return materialize(
-        worded.withColumn("shingles", F.array_distinct(_shingles()))
+        worded.withColumn("shingles", F.array_distinct(F.transform(_word_runs(), _shingle)))
         .withColumn("stride", (2 ** F.ceil(F.log2(ROOM_FOR_INSERTIONS * length))).cast("int"))
         .withColumn("needed", F.ceil(F.round(min_containment * n, 9)))
         .withColumn("n_bands", F.max(n_bands).over(Window.partitionBy("stride")))
@@ -111,13 +111,14 @@ def _with_words(texts: DataFrame) -> DataFrame:
     return texts.select("*", once(words).alias("words"))
 
 
-def _shingles() -> Column:
-    words = F.col("words")
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0)))
-    return F.transform(
-        firsts,
-        lambda word, at: F.concat_ws(" ", word, *(words[at + k] for k in range(1, SHINGLE_WORDS))),
-    )
+def _word_runs() -> Column:
+    """A struct for each run of a shingle's words. Unlike a lambda, this compiles to JVM code."""
+    n_runs = F.greatest(F.size("words") - (SHINGLE_WORDS - 1), F.lit(0))
+    return F.arrays_zip(*(F.slice("words", skip + 1, n_runs) for skip in range(SHINGLE_WORDS)))
+
+
+def _shingle(run: Column) -> Column:
+    return F.concat_ws(" ", *(run[str(place)] for place in range(SHINGLE_WORDS)))
 
 
 def _windows(rows: DataFrame, library: DataFrame) -> DataFrame:
@@ -129,7 +130,8 @@ def _windows(rows: DataFrame, library: DataFrame) -> DataFrame:
         .groupBy("shingle")
         .agg(F.collect_set("scale").alias("scales"))
     )
-    shingles = _with_words(rows).select("doc", F.posexplode(_shingles()).alias("at", "shingle"))
+    runs = _with_words(rows).select("doc", F.posexplode(_word_runs()).alias("at", "run"))
+    shingles = runs.select("doc", "at", _shingle(F.col("run")).alias("shingle"))
     latest = F.expr("at DIV stride")
     return (
         join_lookup(shingles, vocabulary, ["shingle"])
