@@ -5,7 +5,7 @@ Garcia-Molina and Pedersen, 2004). Distrust is the same from blocked seeds again
 that links to bad hosts is suspect (Krishnan and Raj, 2006).
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import nan_to_null, total
@@ -16,6 +16,7 @@ DAMPING = 0.85
 TOLERANCE = 1e-3
 WALKS = ("trust", "distrust")
 NODE = ["walk", "host"]
+MEASURES = ("score", "moving", "surprise")
 
 
 def propagate(
@@ -26,7 +27,8 @@ def propagate(
     ``links`` has ``source`` and ``target``; ``seeds`` has ``host`` and its weights ``trust`` and
     ``distrust``. A walk restarts at the seeds with chance ``1 - damping``, and at every dead end.
     Its scores add up to its seeds' weights, so without links each seed keeps its own. Both walks
-    advance together until less than ``tolerance`` of either is still moving.
+    advance together until, to within ``tolerance``, nothing moves any more or all that moves just
+    shrinks by one factor. The rest is then a geometric series.
 
     Repeated links count once; links to the same host or with a null end are ignored. Repeated
     seeds add up, and weights that are missing or not positive are ignored. What flows to a popular
@@ -39,24 +41,21 @@ def propagate(
         weights = seeds.select("host", *(F.col(walk).cast("double") for walk in WALKS))
         start = weights.unpivot("host", list(WALKS), "walk", "moving").dropna()
         start = start.where(nan_to_null("moving") > 0).withColumn("score", F.col("moving"))
-        state, seeded = _store(start)
-        moving, gathered = seeded, seeded
-        while any(moving[walk] > tolerance * seeded[walk] for walk in WALKS):
-            flow = F.col("moving") * F.col("share")
-            arrivals = state.join_to(steps, NODE).where(flow > 0)
-            arrivals = arrivals.select("walk", "next", flow, flow).toDF(*NODE, "moving", "score")
-            settled = state.rows.withColumn("moving", F.lit(0.0))
-            state, moving = _store(settled.unionByName(arrivals))
-            gathered = {walk: gathered[walk] + moving[walk] for walk in WALKS}
+        state, seeded = _store(start.withColumn("surprise", F.col("moving")))
+        before, now, decay = seeded, seeded, dict.fromkeys(WALKS, 0.0)
+        while any(_doubt(now[w], decay[w]) > tolerance * seeded[w].score for w in WALKS):
+            decay = {w: min(now[w].moving / (before[w].moving or 1), damping) for w in WALKS}
+            before, (state, now) = now, _store(_advance(state, steps, decay))
             checkpoints.retain_only(steps, state.rows)
         checkpoints.retain_only(state.rows)
 
-    # Restarting at dead ends multiplies all scores of a walk by the same factor.
-    scores = (
-        (_sum_of(walk, "score") * (seeded[walk] / (gathered[walk] or 1))).alias(walk)
-        for walk in WALKS
-    )
-    return state.rows.groupBy("host").agg(*scores)
+    def final_score(walk: str) -> Column:
+        to_come = decay[walk] / (1 - decay[walk])
+        # Restarting at dead ends multiplies all scores of a walk by the same factor.
+        scale = seeded[walk].score / (now[walk].score + to_come * now[walk].moving or 1)
+        return (scale * _sum_of(walk, F.col("score") + to_come * F.col("moving"))).alias(walk)
+
+    return state.rows.groupBy("host").agg(*map(final_score, WALKS))
 
 
 def _steps(links: DataFrame, damping: float) -> DataFrame:
@@ -68,13 +67,25 @@ def _steps(links: DataFrame, damping: float) -> DataFrame:
     return materialize(join_lookup(steps, shares, NODE))
 
 
-def _store(parts: DataFrame) -> tuple[Lookup, dict[str, float]]:
-    """The sums per walk and host, and how much of each walk is moving."""
-    sums = parts.groupBy(*NODE).agg(F.sum("moving").alias("moving"), F.sum("score").alias("score"))
-    seen = Observation()
-    state = Lookup.of(sums.observe(seen, *(_sum_of(walk, "moving").alias(walk) for walk in WALKS)))
-    return state, seen.get
+def _advance(state: Lookup, steps: DataFrame, decay: dict[str, float]) -> DataFrame:
+    """The parts of the next state; its ``surprise`` is what arrives beyond a steady decay."""
+    flow = F.col("moving") * F.col("share")
+    arrivals = state.join_to(steps, NODE).where(flow > 0).select("walk", "next", flow, flow, flow)
+    own_decay = F.coalesce(*(F.when(F.col("walk") == walk, decay[walk]) for walk in WALKS))
+    settled = state.rows.select(*NODE, "score", F.lit(0.0), -own_decay * F.col("moving"))
+    return settled.union(arrivals).toDF(*NODE, *MEASURES)
+
+
+def _store(parts: DataFrame) -> tuple[Lookup, dict[str, Row]]:
+    """The sums per walk and host, and each walk's absolute totals of them."""
+    sums, seen = parts.groupBy(*NODE).agg(*(F.sum(m).alias(m) for m in MEASURES)), Observation()
+    totals = (F.struct(*(_sum_of(w, F.abs(m)).alias(m) for m in MEASURES)).alias(w) for w in WALKS)
+    return Lookup.of(sums.observe(seen, *totals)), seen.get
+
+
+def _doubt(totals: Row, decay: float) -> float:
+    return min(totals.moving, totals.surprise / (1 - decay))
 
 
-def _sum_of(walk: str, measure: str) -> Column:
-    return total(F.when(F.col("walk") == walk, F.col(measure)))
+def _sum_of(walk: str, value: Column) -> Column:
+    return total(F.when(F.col("walk") == walk, value))

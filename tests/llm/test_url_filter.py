@@ -56,9 +56,10 @@ def test_links_are_the_hosts_of_absolute_anchors(spark):
     assert rows_of(found) == [("own.test", "one.test"), ("own.test", "two.test")]
 
 
-def test_both_walks_equal_the_solved_equations(spark):
+@pytest.mark.parametrize("density, damping", [(0.06, 0.5), (0.2, 0.85)])
+def test_both_walks_equal_the_solved_equations(spark, density, damping):
     chance = np.random.default_rng(0)
-    adjacent = chance.random((30, 30)) < 0.06
+    adjacent = chance.random((30, 30)) < density
     adjacent[1:20, 0] = True
     np.fill_diagonal(adjacent, False)
     trust, distrust = chance.random((2, 30)) * (chance.random((2, 30)) < 0.2)
@@ -67,15 +68,22 @@ def test_both_walks_equal_the_solved_equations(spark):
     found = propagate(
         table(spark, [*links, *links[:9], ("h1", "h1"), (None, "h2")], LINKS),
         table(spark, [*seeds, (None, 1.0, 1.0), ("h3", None, -1.0), ("h4", np.nan, 0.0)], SEEDS),
-        damping=0.5,
+        damping=damping,
         tolerance=1e-4,
     )
     scores = {host: pair for host, *pair in found.collect()}
-    expected = [solved_pagerank(adjacent, trust, 0.5), solved_pagerank(adjacent.T, distrust, 0.5)]
+    walks = ((adjacent, trust), (adjacent.T, distrust))
+    expected = [solved_pagerank(*walk, damping) for walk in walks]
     actual = [scores.get(f"h{n}", [0, 0]) for n in range(30)]
     np.testing.assert_allclose(np.transpose(actual), expected, atol=1e-3)
 
 
+def test_a_walk_that_only_swings_between_two_hosts_still_ends(spark):
+    links, seeds = table(spark, [("a", "b"), ("b", "a")], LINKS), [("a", 3.0, 0.0)]
+    found = propagate(links, table(spark, seeds, SEEDS), damping=0.5)
+    assert dict(rows_of(found, "host", "trust")) == pytest.approx({"a": 2, "b": 1}, abs=0.01)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [sizes.MAX_BROADCAST_BYTES, -1])
 def test_linking_to_blocked_hosts_blocks_a_host_unless_it_is_trusted(
     spark, monkeypatch, broadcast_bytes
