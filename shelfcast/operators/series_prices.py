@@ -41,48 +41,50 @@ def further_price_columns(prices: DataFrame) -> list[str]:
 
 
 def attach_prices(series: DataFrame, prices: DataFrame, weeks: DayWeeks) -> DataFrame:
-    """Add ``prices``: for each run of days of one week, the series' price row or null.
+    """Add ``prices``: an array for ``sell_price`` and for each further column, or null.
 
-    A row holds ``sell_price`` and any further columns. Two rows for one week are an error.
+    The arrays have a place for each run of days of one week. Two rows for a week are an error.
     """
-    price = nan_to_null("sell_price").cast("double").alias("sell_price")
-    row = F.struct(price, *map(as_column, further_price_columns(prices))).alias("row")
-    listed = prices.where(F.col("wm_yr_wk").isNotNull()).groupBy(*SHELF_KEYS)
-    entries = listed.agg(F.collect_list(F.struct("wm_yr_wk", row)).alias("entries"))
-    repeats = F.size(F.array_distinct("entries.wm_yr_wk")) < F.size("entries")
+    names = ["sell_price", *further_price_columns(prices)]
+    listed = prices.where(F.col("wm_yr_wk").isNotNull())
+    listed = listed.withColumn("sell_price", nan_to_null("sell_price").cast("double"))
+    entries = F.collect_list(F.struct("wm_yr_wk", *map(as_column, names))).alias("entries")
+    own_weeks = F.col("entries.wm_yr_wk")
     complaint = F.format_string("store %s has several prices for item %s in one week", *SHELF_KEYS)
-    by_week = F.when(repeats, F.raise_error(complaint)).otherwise(F.map_from_entries("entries"))
-    runs = int_array(week for week, _ in groupby(weeks))
-    in_order = F.transform(runs, lambda week: F.try_element_at("by_week", week))
-    packed = entries.select(*SHELF_KEYS, once(by_week).alias("by_week"))
-    packed = packed.select(*SHELF_KEYS, in_order.alias("prices"))
-    return join_series(by_shelf(series), packed, SHELF_KEYS)
+    checked = F.when(F.size(F.array_distinct(own_weeks)) == F.size(own_weeks), own_weeks)
+
+    def in_order(name: str) -> Column:
+        def value(week: Column) -> Column:
+            return F.get("entries", F.array_position("own_weeks", week).cast("int") - 1)[name]
 
+        return F.transform(int_array(week for week, _ in groupby(weeks)), value).alias(name)
 
-def price_row(day: Column, weeks: DayWeeks) -> Column:
-    """The series' price row on a day, which is numbered from 1 along ``weeks``; or null."""
-    return F.get("prices", F.get(int_array(_weeks_begun(weeks)), day - 1) - 1)
+    packed = (
+        listed.groupBy(*SHELF_KEYS)
+        .agg(entries)
+        .withColumn("own_weeks", once(checked.otherwise(F.raise_error(complaint))))
+        .select(*SHELF_KEYS, F.struct(*map(in_order, names)).alias("prices"))
+    )
+    return join_series(by_shelf(series), packed, SHELF_KEYS)
 
 
-def price_on(day: Column, weeks: DayWeeks) -> Column:
-    """The series' price on a day, null if it has none."""
-    return price_row(day, weeks)["sell_price"]
+def price_on(day: Column, weeks: DayWeeks, name: str = "sell_price") -> Column:
+    """The series' price, or a further column, on a day numbered from 1 along ``weeks``; or null."""
+    return F.get(F.col("prices")[name], F.get(int_array(_weeks_begun(weeks)), day - 1) - 1)
 
 
 def price_columns(day: Column, weeks: DayWeeks, prices: DataFrame) -> dict[str, Column]:
     """That day's price and its values of all further columns of ``prices``."""
-    row = price_row(day, weeks)
-    return {name: row[name] for name in ("sell_price", *further_price_columns(prices))}
+    names = ("sell_price", *further_price_columns(prices))
+    return {name: price_on(day, weeks, name) for name in names}
 
 
 def carry_prices(series: DataFrame) -> DataFrame:
     """Add ``carried``: the latest known price before the first week and after each week."""
     carried = F.aggregate(
-        "prices",
+        "prices.sell_price",
         F.array(F.lit(None).cast("double")),
-        lambda known, row: F.array_append(
-            known, F.coalesce(row["sell_price"], F.element_at(known, -1))
-        ),
+        lambda known, price: F.array_append(known, F.coalesce(price, F.element_at(known, -1))),
     )
     return series.withColumn("carried", carried)
 
@@ -114,7 +116,7 @@ def series_weeks(
     cut = unpacked.select(
         *SERIES_KEYS,
         "wm_yr_wk",
-        *([] if prices is None else [F.expr("prices[slot].sell_price AS sell_price")]),
+        *([] if prices is None else [F.expr("prices.sell_price[slot] AS sell_price")]),
         F.slice("cells", "start", "length").alias("cells"),
     )
     reported = F.size(F.array_compact("cells"))
