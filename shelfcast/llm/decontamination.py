@@ -26,8 +26,8 @@ from shelfcast.sources.scratch import materialize
 WINDOW_WORDS = 13
 # A document is contaminated if at least one of this many of its words is hit.
 WORDS_PER_HIT = 20
-# An automaton takes a worker about 100 bytes of memory for each byte of its items.
-AUTOMATON_BYTES = 2 * 2**20
+# An automaton takes a worker about 60 bytes of memory for each byte of its items.
+AUTOMATON_BYTES = 4 * 2**20
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII.
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")

@@ -53,14 +53,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's licences, their strictest terms, the best containment and the first word."""
+    """Every document's licences, strictest terms and best containment, and its matches as JSON."""
     return licenses.scan_licenses(load(spark, folder, "documents")).select(
         "doc_id",
         F.size("licenses").alias("n_licenses"),
         F.array_join("licenses", ",").alias("licenses"),
         "terms",
         F.array_max("matches.containment").alias("containment"),
-        F.array_min("matches.first_word").alias("first_word"),
+        F.to_json("matches").alias("matches"),
     )
 
 
