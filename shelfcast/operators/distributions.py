@@ -21,7 +21,7 @@ from shelfcast.operators.joins import join_lookup, join_series
 from shelfcast.operators.reconciliation import SECTION
 from shelfcast.operators.series import spread
 from shelfcast.schema import DAYS_PER_WEEK, QUANTILE_COLUMNS, QUANTILES, SEED, SHELF_KEYS
-from shelfcast.sources.scratch import ship_package
+from shelfcast.sources.scratch import materialize, ship_package
 
 MIN_SCENARIOS = 56
 # The step and the multipliers of the SplitMix64 generator.
@@ -53,6 +53,24 @@ def reconcile_distributions(
     return join_lookup(totals, learnt, ["level"], "left").withColumns(moved).drop("misses")
 
 
+def centre_totals(totals: DataFrame, past_medians: DataFrame) -> DataFrame:
+    """Correct :func:`reconcile_distributions` for a forecaster whose past has only medians.
+
+    Each entity's quantiles are scaled until their median stands to the summed medians as its sales
+    typically did on the days before. An entity without a usable past keeps its quantiles.
+    """
+    totals = materialize(totals)
+    known = past_medians.where(F.col("d_num") < forecast_span(totals)[0]).dropna(subset=["sales"])
+    daily = F.try_divide(F.sum("sales"), F.sum("pred_q50")).alias("ratio")
+    days = expand_levels(known).groupBy(*ENTITY_DAY).agg(daily)
+    ratios = days.groupBy("level", "entity").agg(F.median("ratio").alias("ratio"))
+    wanted = F.try_divide(F.col("ratio") * F.col("summed_q50"), "pred_q50")
+    scale = F.when((wanted > 0) & (F.col("ratio") > 0), wanted).otherwise(1)
+    scaled = {name: F.col(name) * scale for name in QUANTILE_COLUMNS}
+    paired = join_lookup(totals, ratios, ["level", "entity"], "left")
+    return paired.withColumns(scaled).drop("ratio")
+
+
 def _totals(forecasts: DataFrame, wide: DataFrame, seed: int) -> DataFrame:
     ship_package(forecasts.sparkSession)
     start, _ = forecast_span(forecasts)

@@ -7,6 +7,7 @@ from shelfcast.operators.hierarchy import reconcile_bottom_up
 from shelfcast.operators.holdout import holdout_split, mark_holdout
 from shelfcast.operators.series_features import feature_table, last_feature_day
 from shelfcast.schema import DEFAULT_STATE
+from shelfcast.sources import storage
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import load, load_raw, table_path
@@ -34,6 +35,12 @@ def forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "base_forecasts")
 
 
+def past_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The same forecaster's medians from earlier origins; no rows if none were kept."""
+    kept = storage.exists(spark, table_path(folder, "past_forecasts"))
+    return load(spark, folder, "past_forecasts") if kept else forecasts(spark, folder).limit(0)
+
+
 def reconciled(spark: SparkSession, folder: str) -> DataFrame:
     """The stored item forecasts, summed bottom-up."""
     return reconcile_bottom_up(forecasts(spark, folder))

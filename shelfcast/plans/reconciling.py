@@ -11,11 +11,10 @@ from shelfcast.operators import (
     min_trace,
     reconciliation,
 )
-from shelfcast.plans.inputs import forecasts, wide_sales
+from shelfcast.plans.inputs import forecasts, past_forecasts, wide_sales
 from shelfcast.schema import QUANTILE_COLUMNS
-from shelfcast.sources import storage
 from shelfcast.sources.scratch import scratch_folder
-from shelfcast.sources.tables import load, table_path
+from shelfcast.sources.tables import table_path
 
 
 def reconcile_bottom_up(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,15 +47,15 @@ def reconcile_least_squares(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_min_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Blend item, department and store forecasts by the covariance of their past errors."""
-    has_past = storage.exists(spark, table_path(folder, "past_forecasts"))
-    past = load(spark, folder, "past_forecasts") if has_past else None
+    past = past_forecasts(spark, folder)
     return min_trace.reconcile_min_trace(forecasts(spark, folder), wide_sales(spark, folder), past)
 
 
 def reconcile_distributions(spark: SparkSession, folder: str) -> DataFrame:
     """Derive quantiles of department and store totals from how their series move together."""
     wide = wide_sales(spark, folder)
-    return distributions.reconcile_distributions(forecasts(spark, folder), wide)
+    totals = distributions.reconcile_distributions(forecasts(spark, folder), wide)
+    return distributions.centre_totals(totals, past_forecasts(spark, folder))
 
 
 def reconcile_temporal(spark: SparkSession, folder: str) -> DataFrame:

@@ -178,9 +178,16 @@ def test_with_a_forecasters_earlier_origins_each_total_quantile_is_hit_at_its_le
 
 @pytest.mark.result_of(reconciling.reconcile_distributions, "sf0.01")
 def test_intervals_of_totals_beat_summed_ones_on_actual_sales(result):
-    # These tables' item medians are as high as mean sales, and totals inherit that bias. So the
-    # median counts only towards the overall loss here.
+    # These tables' item medians are as high as mean sales, so their sum is a good median of a total
+    # already. The median therefore counts only towards the overall loss here.
     rows = result.to_pandas()
     low, median, high = pinball_losses(rows, "summed") - pinball_losses(rows, "pred")
     assert low > 0 and high > 0 and low + median + high > 0
-    assert 0.75 < rows.sales.between(rows.pred_q5, rows.pred_q95).mean() < 0.97
+    assert 0.85 < rows.sales.between(rows.pred_q5, rows.pred_q95).mean() < 0.95
+
+
+@pytest.mark.result_of(reconciling.reconcile_distributions, "sf0.1")
+def test_totals_centred_on_past_medians_are_hit_at_their_levels(result):
+    rows = result.to_pandas()
+    assert_calibrated(rows)
+    assert (pinball_losses(rows, "pred") < pinball_losses(rows, "summed")).all()
