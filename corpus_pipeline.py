@@ -3,7 +3,10 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. Classifiers
 learn from that folder's labelled documents, so their verdict on a text does not depend on which
 other texts reached the stage. All stages but the last return the rows that they keep, unchanged.
-An empty table stays empty, and further columns pass through whatever their names.
+
+Texts of any length are read whole, and nulls outside ``text`` never drop a row. Repeated
+rows share their fate, except that deduplication keeps one. An empty table stays empty. Further
+columns pass through whatever their names, but for the three that the last stage writes.
 """
 
 import sys
@@ -19,7 +22,7 @@ from shelfcast.sources.tables import load
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language is ambiguous, which includes null and letterless texts."""
+    """Drop documents whose language is ambiguous: near ties, and null and letterless texts."""
     model = language_id.fit_language_model(load(spark, sf_dir, "documents"))
     return _keep(docs, lambda texts: language_id.identify_language(texts, model), "NOT ambiguous")
 

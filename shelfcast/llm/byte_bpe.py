@@ -111,7 +111,8 @@ def encode(docs: DataFrame, ranks: Ranks, *, text: str = "text") -> DataFrame:
 
     There are no special tokens. A null or empty text has no tokens, texts of any length are encoded
     whole, and each row stands alone. A worker remembers the pieces that it has merged, and
-    begins anew when they take ``CACHE_BYTES``.
+    begins anew when they take ``CACHE_BYTES``. Of pairs of equal rank the leftmost merges first.
+    New columns replace any of the same names, and an empty table stays empty.
     """
     return apply_kernel(docs, whole_text(text), ranks.encode, ENCODED)
 

@@ -106,7 +106,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side, and an empty benchmark hits nothing. Items
     with the same id count once; one without an id hits words but is not listed. Texts of any length
-    are scanned whole, and each row stands alone.
+    are scanned whole, and each row stands alone. New columns replace any of the same names, and an
+    empty table stays empty.
 
     A benchmark of up to ``automaton_bytes`` takes one pass and no shuffle. A larger one takes a
     further pass for each such part, of which only the hits are kept and joined.

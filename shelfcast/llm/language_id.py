@@ -120,7 +120,7 @@ def identify_language(
     The margin is the lead over the second-nearest codeword; below ``min_margin`` a text is
     ambiguous. Ties go to the language that sorts first. A null or empty text, or one without a
     letter, is ``und`` with score 0, and ambiguous. Texts of any length are read whole, each row is
-    judged on its own, and an empty table stays empty.
+    judged on its own, and an empty table stays empty. New columns replace any of the same names.
     """
     outputs = "lang_pred string, score double, margin double"
     predicted = apply_kernel(docs, whole_text(text), model.predict, outputs)

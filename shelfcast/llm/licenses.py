@@ -49,7 +49,8 @@ def scan_licenses(
     tie. Of several copies of one template, the best is reported.
 
     Null and empty texts have no licences and null terms. No group grows with a text's length. Rows
-    with the same key, or without one, count as one document, and each gets its result.
+    with the same key, or without one, count as one document, and each gets its result. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     if not 0 < min_containment <= 1 or not 0 < miss_probability < 1:
         raise ValueError("min_containment and miss_probability must lie between 0 and 1")

@@ -103,7 +103,7 @@ def score_quality(
     """Append ``score`` (0 to 1), ``compression_gain`` and ``predicted`` (1 from ``threshold`` on).
 
     A null or empty text scores 0. Texts of any length are compressed whole, equal texts get equal
-    scores, and an empty table stays empty.
+    scores, and an empty table stays empty. New columns replace any of the same names.
     """
     outputs = "score double, compression_gain double"
     scored = apply_kernel(docs, whole_text(text), model.predict, outputs)

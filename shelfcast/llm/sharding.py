@@ -82,7 +82,8 @@ def assign_shards(
     Shards differ by at most one row, and the result does not depend on the order or partitioning of
     the input. Null keys come first. Rows that share a key are ordered by a hash of their values, so
     even a very common key spreads over many tasks, and repeated rows get a slot each. Contents play
-    no other part, be they null, empty or long. An empty table stays empty.
+    no other part, be they null, empty or long. New columns replace any of the same names, and an
+    empty table stays empty.
 
     Only keys and hashes are sorted and stored; whole rows move once, to meet their numbers. The
     input is read twice, so it must give the same rows each time.

@@ -55,7 +55,8 @@ def group_near_duplicates(
 
     Fingerprints link at ``radius`` or fewer differing bits, and a component is named by the
     smallest key in it. Null and blank texts link like any other. Repeated rows each get a result.
-    Rows without a key link too; a component of only such rows has a null id.
+    Rows without a key link too; a component of only such rows has a null id. Texts of any length
+    are read whole, other columns are ignored, and an empty table gives an empty one.
     """
     rows = docs.select(as_column(key).alias("doc"), as_column(text).alias("text"))
     with Checkpoints() as checkpoints:
@@ -82,7 +83,7 @@ def drop_near_duplicates(
 
     Null keys sort last, and rows that share a key are told apart by their texts. Of rows equal in
     both, any one stays. Texts are shuffled only if the list of rows to drop is too large to
-    broadcast.
+    broadcast. Columns may have any names, and an empty table stays empty.
     """
     rows = docs.select(_identity(key, text).alias("doc"), F.struct("*").alias("row"))
     texts = docs.select(_identity(key, text).alias("doc"), as_column(text).alias("text"))

@@ -51,7 +51,7 @@ def filter_urls(
 
     A url that is null or has no ``://`` has an empty host and path, and is allowed. Null or empty
     HTML has no links; long HTML is read whole. Repeated rows each get a verdict, and an empty table
-    gives an empty one.
+    gives an empty one. Other columns are ignored; :func:`apply_rules` says how rules tie.
     """
     named = pages.select(*map(as_column, (key, url, html))).toDF("page", "url", "html")
     ruled = apply_rules(named, rules)
