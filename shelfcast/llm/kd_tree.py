@@ -1,10 +1,14 @@
 """A balanced kd-tree over points of a few dimensions."""
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
 
+# Far above the relative rounding error of a matrix product, even over a million components.
+PRODUCT_ERROR = 1e-9
+
+Visit = tuple[slice, np.ndarray]
+
 
 class KdTree:
     """Median splits along the axis of most variance. Node 1 is the root, with children 2 and 3.
@@ -48,23 +52,34 @@ class KdTree:
             nodes = nodes[self._gaps(nodes, point) <= reach]
         return nodes - self.n_leaves
 
-    def nearest_first(self, point: np.ndarray) -> Iterator[tuple[float, slice]]:
-        """Each leaf's squared distance and its part of ``order``, opening nodes only as needed."""
-        waiting = [(0.0, 1)]
-        while waiting:
-            gap, node = heapq.heappop(waiting)
-            if node >= self.n_leaves:
-                yield gap, self._spans[node]
-            else:
-                left, right = self._gaps(slice(2 * node, 2 * node + 2), point).tolist()
-                heapq.heappush(waiting, (left, 2 * node))
-                heapq.heappush(waiting, (right, 2 * node + 1))
+    def nearest_first(self, points: np.ndarray, reach: np.ndarray) -> Iterator[Visit]:
+        """Leaves, as parts of ``order``, each with the numbers of the points that visit it now.
+
+        Every point visits its nearest leaf, then the next two, the next four and so on, but none
+        beyond its squared ``reach``. The caller may lower that array between visits.
+        """
+        gaps = self._gaps(slice(self.n_leaves, None), points[:, None]).T
+        places = gaps.argsort(axis=0, kind="stable").argsort(axis=0) + 1
+        for turn in range(self.depth + 1):
+            due = (places >> turn == 1) & (gaps <= reach)
+            for leaf in np.flatnonzero(due.any(axis=1)):
+                if len(visitors := np.flatnonzero(due[leaf] & (gaps[leaf] <= reach))):
+                    yield self._spans[self.n_leaves + leaf], visitors
 
     def _gaps(self, nodes: np.ndarray | slice, point: np.ndarray) -> np.ndarray:
         nearest = np.minimum(np.maximum(point, self._low[nodes]), self._high[nodes])
         return squared_distances(nearest, point)
 
 
-def squared_distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """From each of ``points`` to one; equal points give exactly equal results."""
-    return np.square(points - point).sum(axis=1)
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Between points that broadcast against each other; equal ones give exactly equal results."""
+    return np.square(points - others).sum(axis=-1)
+
+
+def maybe_within(centres: np.ndarray, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Which points may lie within each centre's squared reach, by one matrix product.
+
+    Rounding can add a point, but never lose one.
+    """
+    sizes = np.square(centres).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
+    return ~((1 - PRODUCT_ERROR) * sizes - 2 * centres @ points.T > reach[:, None])

@@ -6,7 +6,8 @@ kd-tree in order of projected distance and are verified on the original vectors,
 so far off that it would hardly beat the k-th best so far.
 
 The top of the tree is fitted on a sample and deals all rows out to cells; tasks build the rest. A
-query searches its own cell first, and then only the cells that the stopping test leaves open.
+query searches its own cell first, and then only the cells that the stopping test leaves open. All
+queries that have come to the same leaf are verified against it together.
 """
 
 import math
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import as_column
-from shelfcast.llm.kd_tree import KdTree, squared_distances
-from shelfcast.llm.kernels import apply_kernel
+from shelfcast.llm.kd_tree import KdTree, maybe_within, squared_distances
+from shelfcast.llm.kernels import CHUNK_ELEMENTS, apply_kernel
 from shelfcast.schema import SEED
 from shelfcast.sources.scratch import Checkpoints, materialize
 
@@ -30,11 +31,14 @@ CONFIDENCE = 0.97
 SAMPLE_ROWS = 2**16
 MIN_CELLS = 16
 LEAF_ROWS = 256
+# Queries walk the tree together, in parties of at most this many.
+PARTY_SIZE = 1024
 # The most vector components that a task holds, on average, of rows and again of queries.
 TILE_VALUES = 2**22
 # Equal vectors may be projected with different rounding; this much of their size is forgiven.
 ROUNDING = 1e-20
 TILE = ["cell", "shard", "block"]
+FOUND = pa.schema({"query_id": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -147,55 +151,73 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+class _Best:
+    """The ``k`` nearest ids of each query so far, and the ``bounds`` that a newcomer must meet."""
+
+    def __init__(self, bounds: np.ndarray, k: int):
+        self.bounds, self._k = bounds.copy(), k
+        self._ids = np.zeros((len(bounds), k), np.int64)
+        self._distances = np.full((len(bounds), k), np.nan)
+
+    def of(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, id and distance of everything that these queries have found."""
+        row, place = np.nonzero(~np.isnan(self._distances[queries]))
+        return queries[row], self._ids[queries[row], place], self._distances[queries[row], place]
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, distances: np.ndarray) -> None:
+        """Take in verified pairs; an id that comes twice keeps its shorter distance."""
+        near = distances <= self.bounds[queries]
+        touched, offered = np.unique(queries[near]), (queries[near], ids[near], distances[near])
+        queries, ids, distances = map(np.concatenate, zip(self.of(touched), offered))
+        order = np.lexsort((distances, ids, queries))
+        other_id = ids[order] != np.roll(ids[order], 1)
+        order = order[other_id | (_places(queries[order]) == 0)]
+        order = order[np.lexsort((distances[order], queries[order]))]
+        places = _places(queries[order])
+        order, places = order[places < self._k], places[places < self._k]
+        self._ids[queries[order], places] = ids[order]
+        self._distances[queries[order], places] = distances[order]
+        self.bounds[touched] = np.fmin(self.bounds[touched], self._distances[touched, -1])
+
+
 @dataclass(frozen=True)
 class _Searcher:
     projection: np.ndarray
     k: int
     quantile: float
 
-    def reach(self, point: np.ndarray, bound: float) -> float:
-        """The stopping test: beyond this squared projected distance, nothing is verified."""
-        return self.quantile * (bound * bound + ROUNDING * (point @ point))
+    def reach(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The stopping test: beyond these squared projected distances, nothing is verified."""
+        return self.quantile * (np.square(bounds) + ROUNDING * np.square(points).sum(axis=1))
 
     def open_cells(self, tree: KdTree, bounds_and_vectors: pa.Array) -> list[list[np.ndarray]]:
         values = _matrix(bounds_and_vectors, len(self.projection) + 1)
-        asked = zip(values[:, 1:] @ self.projection, values[:, 0])
-        return [[tree.leaves_within(point, self.reach(point, bound)) for point, bound in asked]]
+        points = values[:, 1:] @ self.projection
+        return [list(map(tree.leaves_within, points, self.reach(points, values[:, 0])))]
 
     def search_tile(self, rows: pa.Table, queries: pa.Table) -> pa.Table:
-        ids, vectors = _in_id_order(rows, len(self.projection))
+        ids, vectors = _contenders(rows, len(self.projection), self.k)
         points = vectors @ self.projection
         tree = KdTree(points, math.ceil(len(points) / LEAF_ROWS))
         walk = partial(self._walk, tree, ids[tree.order], vectors[tree.order], points[tree.order])
-        asked = _matrix(queries["vector"], len(self.projection))
-        query_ids = queries["id"].to_numpy()
-        found = list(map(walk, query_ids, asked, queries["bound"].to_numpy()))
-        return pa.table(
-            {
-                "query_id": query_ids.repeat([len(best) for best, _ in found]),
-                "neighbour_id": np.concatenate([ids[:0], *(best for best, _ in found)]),
-                "distance": np.concatenate([[], *(distances for _, distances in found)]),
-            }
-        )
-
-    def _walk(self, tree, ids, vectors, points, query_id, query, bound):
-        """One query's best ids and distances in a tile, none beyond the bound that it brings."""
-        point = query @ self.projection
-        best, distances, reach = ids[:0], np.empty(0), self.reach(point, bound)
-        for gap, leaf in tree.nearest_first(point):
-            if gap > reach:
-                break
-            near = (squared_distances(points[leaf], point) <= reach) & (ids[leaf] != query_id)
-            verified = np.sqrt(squared_distances(vectors[leaf][near], query))
-            if (better := verified <= bound).any():
-                best = np.concatenate([best, ids[leaf][near][better]])
-                distances = np.concatenate([distances, verified[better]])
-                order = np.lexsort((best, distances))
-                order = order[np.sort(np.unique(best[order], return_index=True)[1])[: self.k]]
-                best, distances = best[order], distances[order]
-                if len(best) == self.k:
-                    bound, reach = distances[-1], self.reach(point, distances[-1])
-        return best, distances
+        parties = queries.sort_by("id").combine_chunks().to_batches(PARTY_SIZE)
+        return pa.Table.from_batches(map(walk, parties), FOUND)
+
+    def _walk(self, tree, ids, vectors, points, party: pa.RecordBatch) -> pa.RecordBatch:
+        """Each query's best ids and distances in a tile, none beyond the bound that it brings."""
+        own_ids, asked = party["id"].to_numpy(), _matrix(party["vector"], len(self.projection))
+        centres, best = asked @ self.projection, _Best(party["bound"].to_numpy(), self.k)
+        reach = self.reach(centres, best.bounds)
+        for leaf, visitors in tree.nearest_first(centres, reach):
+            near = maybe_within(centres[visitors], points[leaf], reach[visitors])
+            near &= own_ids[visitors, None] != ids[leaf]
+            near &= maybe_within(asked[visitors], vectors[leaf], np.square(best.bounds[visitors]))
+            visitor, row = np.nonzero(near)
+            query, row = visitors[visitor], leaf.start + row
+            best.offer(query, ids[row], _exact_distances(asked, query, vectors, row))
+            reach[visitors] = self.reach(centres[visitors], best.bounds[visitors])
+        query, *found = best.of(np.arange(len(party)))
+        return pa.record_batch([own_ids[query], *found], schema=FOUND)
 
 
 def _visit(index: VectorIndex, visits: DataFrame, searcher: _Searcher) -> DataFrame:
@@ -242,10 +264,31 @@ def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & finite & nonzero)
 
 
-def _in_id_order(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors in the order of the ids, so that a task that is run again finds the same."""
-    rows = rows.sort_by("id")
-    return rows["id"].to_numpy(), _matrix(rows["vector"], length)
+def _contenders(rows: pa.Table, length: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors that can be among anyone's nearest, in an order that retries repeat.
+
+    Copies of a vector tie, so only their ``k + 1`` smallest ids can win; one may be the query's.
+    """
+    ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"], length)
+    whole = vectors.view(f"V{vectors.itemsize * length}").ravel()
+    kinds = np.unique(whole, return_inverse=True)[1]
+    distinct = np.unique(np.column_stack([kinds, ids]), axis=0, return_index=True)[1]
+    kept = distinct[_places(kinds[distinct]) <= k]
+    return ids[kept], vectors[kept]
+
+
+def _exact_distances(
+    asked: np.ndarray, query: np.ndarray, vectors: np.ndarray, row: np.ndarray
+) -> np.ndarray:
+    """Of these pairs of positions, from the differences of a bounded number of pairs at a time."""
+    n_parts = len(row) * vectors.shape[1] // CHUNK_ELEMENTS + 1
+    parts = zip(np.array_split(query, n_parts), np.array_split(row, n_parts))
+    return np.sqrt(np.concatenate([squared_distances(asked[q], vectors[r]) for q, r in parts]))
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """Each element's place, from 0, among its equals in a sorted array."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:

@@ -37,16 +37,43 @@ def test_chi_square_quantiles_match_the_tables(probability, degrees, value):
     assert chi_square_quantile(probability, degrees) == pytest.approx(value, abs=1e-3)
 
 
-def test_the_tree_yields_all_points_with_rising_lower_bounds():
+def test_the_tree_yields_all_points_once_and_nearer_leaves_in_earlier_turns():
     points = np.random.default_rng(0).normal(size=(1000, 3))
     tree, point = KdTree(points, 30), np.array([0.3, -1.0, 2.0])
-    gaps, leaves = zip(*tree.nearest_first(point))
+    visits = tree.nearest_first(np.array([-point, point]), np.full(2, np.inf))
+    leaves = [tree.order[leaf] for leaf, visitors in visits if 1 in visitors]
+    assert len(leaves) == 32 and sorted(np.concatenate(leaves)) == list(range(1000))
+    numbers = [np.bincount(tree.leaf_of(points[leaf])).argmax() for leaf in leaves]
     exact = squared_distances(points, point)
-    assert list(gaps) == sorted(gaps) and len(leaves) == 32
-    assert sorted(np.concatenate([tree.order[leaf] for leaf in leaves])) == list(range(1000))
-    assert all(exact[tree.order[leaf]].min() >= gap for gap, leaf in zip(gaps, leaves))
-    assert set(tree.leaf_of(points[exact <= 1])) <= set(tree.leaves_within(point, 1))
-    assert len(tree.leaves_within(point, 1)) == sum(gap <= 1 for gap in gaps) < 16
+    for reach in np.linspace(0, 12, 49):
+        within = set(tree.leaves_within(point, reach))
+        turns = len(within).bit_length()
+        assert set(numbers[: 2 ** (turns - 1) - 1]) <= within <= set(numbers[: 2**turns - 1])
+        assert set(tree.leaf_of(points[exact <= reach])) <= within
+        assert len(list(tree.nearest_first(point[None], np.array([reach])))) == len(within)
+    assert len(tree.leaves_within(point, 1)) < 16
+
+
+def test_a_walk_ends_when_its_reach_is_lowered():
+    tree, reach = KdTree(np.random.default_rng(0).normal(size=(1000, 3)), 30), np.array([np.inf])
+    visits = tree.nearest_first(np.array([[0.3, -1.0, 2.0]]), reach)
+    next(visits)
+    reach[0] = 0
+    assert list(visits) == []
+
+
+def test_rounding_loses_no_neighbour_among_close_vectors_far_from_the_origin(spark):
+    vectors = 1e9 + np.random.default_rng(3).normal(size=(1200, 6))
+    rows = embeddings(spark, vectors)
+    assert recall(search(build_index(rows), rows, confidence=1), vectors, range(1200)) == 1
+
+
+def test_repeated_keys_among_copies_do_not_crowd_out_other_copies(spark):
+    copies = [(n, [1.0, 1.0]) for n in (*[0] * 9, *[1] * 9, *range(2, 40))]
+    rows = table(spark, [*copies, (2, [1.0, 1.5]), (50, [1.0, 2.0])], VECTORS)
+    found = search(build_index(rows), rows.where("vec_id IN (0, 50)"), k=3)
+    assert rows_of(found.where("query_id = 0"), "neighbour_id") == [(1,), (2,), (3,)]
+    assert rows_of(found.where("query_id = 50"), "rank", "neighbour_id") == [(1, 2), (2, 0), (3, 1)]
 
 
 def test_clustered_vectors_are_found_in_few_cells(spark, monkeypatch):
