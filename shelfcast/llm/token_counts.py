@@ -29,8 +29,12 @@ UNKNOWN_PENALTY = 10.0
 # Scores are whole multiples of 2^-20, so sums are exact and ties are true ties.
 SCORE_UNIT = 2**20
 NO_SCORE = -(2**62)
+# The score and the token count of the empty prefix.
+AT_ROOT = np.zeros((2, 1), np.int64)
 # Levels are solved whole down to here. Below, they are too narrow for array operations to pay.
 WIDE_LEVELS = 64
+# A trie is given about this many characters, each of which takes some 300 bytes to solve.
+TRIE_CHARACTERS = 2**18
 # The first code points that take one, two, three and four bytes.
 UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 CODE_POINT_BITS = 21
@@ -64,18 +68,40 @@ class UnigramCounter:
         self._endings = pd.Index(endings.parent << CODE_POINT_BITS | endings.point)
         self._scores = np.full(len(endings.parent), NO_SCORE)
         self._scores[endings.terminal] = list(scores.values())
+        self._longest = max(map(len, scores), default=1)
         self._unknown = min(scores.values(), default=0) - round(UNKNOWN_PENALTY * SCORE_UNIT)
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's tokens, pre-tokens and log probability."""
         words, bounds = _pretokens(texts)
-        trie = Trie.of(words.dictionary.cast(pa.large_string()))
         score, n_tokens = (
-            np.diff(running_totals(values[trie.terminal][words.indices.to_numpy()])[bounds])
-            for values in _forward(trie, self._lattice(trie))
+            np.diff(running_totals(values[words.indices.to_numpy()])[bounds])
+            for values in self._solve(words.dictionary.cast(pa.large_string()))
         )
         return n_tokens, np.diff(bounds), score / SCORE_UNIT
 
+    def _solve(self, words: pa.Array) -> np.ndarray:
+        """The scores and the counts of distinct words; neighbours in sorted order share a trie."""
+        solved, lengths = np.empty((2, len(words)), np.int64), pc.utf8_length(words).to_numpy()
+        order = pc.sort_indices(words).to_numpy()
+        short = order[lengths[order] <= TRIE_CHARACTERS]
+        trie_of = lengths[short].cumsum() // TRIE_CHARACTERS
+        for members in np.split(short, np.flatnonzero(np.diff(trie_of)) + 1):
+            trie = Trie.of(words.take(members))
+            solved[:, members] = _forward(trie, self._lattice(trie), AT_ROOT)[:, trie.terminal]
+        for at in np.flatnonzero(lengths > TRIE_CHARACTERS):
+            solved[:, at] = self._solve_long(words[at].as_py())
+        return solved
+
+    def _solve_long(self, word: str) -> np.ndarray:
+        """One word, a stretch at a time; only the prefixes that a piece can extend carry over."""
+        carried = AT_ROOT
+        for start in range(0, len(word), TRIE_CHARACTERS):
+            overlap = carried.shape[1] - 1
+            trie = Trie.of(pa.array([word[start - overlap : start + TRIE_CHARACTERS]]))
+            carried = _forward(trie, self._lattice(trie), carried)[:, -self._longest :]
+        return carried[:, -1]
+
     def _lattice(self, trie: Trie) -> list[np.ndarray]:
         """For each piece that ends a prefix: that node, the one before, its score and tokens."""
         ends = starts = np.arange(1, len(trie.parent))
@@ -105,9 +131,9 @@ def count_tokens(docs: DataFrame, pieces: Mapping[str, float], *, text: str = "t
 
     As in SentencePiece, a text gets a leading space and unknown characters fall back to bytes; it
     is not otherwise normalised. Of equally likely segmentations the shortest counts. Null and empty
-    texts count 0, texts of any length are counted whole, and each row stands alone. A trie serves
-    about a megabyte of text, so memory is bounded and nothing is shuffled. New columns replace any
-    of the same names, and an empty table stays empty.
+    texts count 0, texts and words of any length are counted whole, and each row stands alone. A
+    trie has a bounded size however long the words are, and nothing is shuffled. New
+    columns replace any of the same names, and an empty table stays empty.
     """
     outputs = "n_tokens long, n_pretokens long, log_probability double"
     return apply_kernel(docs, whole_text(text), UnigramCounter(pieces).count, outputs)
@@ -119,10 +145,11 @@ def token_totals(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counted.groupBy(*map(as_column, by)).agg(F.count("*").alias("n_documents"), *sums)
 
 
-def _forward(trie: Trie, edges: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best score, and the fewest tokens that reach it."""
-    scores, counts = np.full(len(trie.depth), NO_SCORE), np.full(len(trie.depth), -NO_SCORE)
-    scores[0] = counts[0] = 0
+def _forward(trie: Trie, edges: list[np.ndarray], first_nodes: np.ndarray) -> np.ndarray:
+    """Each node's best score, and the fewest tokens that reach it, given those of the first."""
+    solved = np.repeat([[NO_SCORE], [-NO_SCORE]], len(trie.depth), axis=1)
+    solved[:, : first_nodes.shape[1]] = first_nodes
+    scores, counts = solved
     levels = np.searchsorted(edges[0], np.searchsorted(trie.depth, np.arange(WIDE_LEVELS) + 1))
     for low, high in pairwise(levels):
         end, start, own, n_tokens = (part[low:high] for part in edges)
@@ -135,7 +162,7 @@ def _forward(trie: Trie, edges: list[np.ndarray]) -> tuple[np.ndarray, np.ndarra
         score, count = score_of[start] + own, count_of[start] + n_tokens
         if (score, count_of[end]) > (score_of[end], count):
             score_of[end], count_of[end] = score, count
-    return scores, counts
+    return solved
 
 
 def _pretokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -40,9 +40,12 @@ def segmentations(text: str):
             yield from ((score + s, count - n) for s, count in segmentations(text[len(head) :]))
 
 
-@pytest.mark.parametrize("wide_levels", [64, 3])
-def test_counts_are_those_of_the_best_and_then_shortest_segmentation(monkeypatch, wide_levels):
+@pytest.mark.parametrize("wide_levels, trie_characters", [(64, 999), (3, 999), (64, 1), (3, 4)])
+def test_counts_are_those_of_the_best_and_then_shortest_segmentation(
+    monkeypatch, wide_levels, trie_characters
+):
     monkeypatch.setattr(token_counts, "WIDE_LEVELS", wide_levels)
+    monkeypatch.setattr(token_counts, "TRIE_CHARACTERS", trie_characters)
     chance, counter = random.Random(0), UnigramCounter(TOY_PIECES)
     for _ in range(30):
         texts = ["".join(chance.choices("aaabbbc  é▁", k=chance.randint(1, 14))) for _ in range(10)]
@@ -51,6 +54,20 @@ def test_counts_are_those_of_the_best_and_then_shortest_segmentation(monkeypatch
         assert list(zip(scores, -n_tokens)) == expected
 
 
+def test_no_trie_grows_with_a_text_or_a_word(monkeypatch, pieces, library_count):
+    counter, sizes, build = UnigramCounter(pieces), [], Trie.of
+
+    def measured(words: pa.Array) -> Trie:
+        sizes.append(len((trie := build(words)).parent))
+        return trie
+
+    monkeypatch.setattr(token_counts, "TRIE_CHARACTERS", 1000)
+    monkeypatch.setattr(Trie, "of", measured)
+    texts = [LONG_TEXT[:50_000], LONG_TEXT[:50_000].replace(" ", ""), "日本語の文🙂" * 3000]
+    assert counter.count(pa.array(texts))[0].tolist() == list(map(library_count, texts))
+    assert max(sizes) <= 2000
+
+
 def test_a_shared_prefix_has_one_node():
     words = ["abba", "é", "ab", "abab", "b"]
     trie, prefixes = Trie.of(pa.array(words)), [""]
