@@ -2,7 +2,8 @@
 
 One Zstandard dictionary is built from good texts and one from bad. A text that resembles the good
 ones compresses better with theirs, and logistic calibration turns the bytes saved per byte of text
-into a probability.
+into a probability. A text that keeps repeating itself shrinks to almost nothing with either, and so
+saves almost nothing; the calibration therefore also knows how far the text shrank.
 """
 
 from dataclasses import dataclass, replace
@@ -30,33 +31,39 @@ LEVEL = 3
 PIECE_BYTES = 512
 # A text of this length is given half the trust of a long one.
 HALF_TRUST_BYTES = 128
-# Log odds per unit of trusted gain, per unit of trust and at the outset, until examples say more.
-PRIOR_CALIBRATION = np.array([50.0, 0.0, 0.0])
+# Log odds per unit of gain, of shrinkage and of trust, and at the outset, until examples say more.
+PRIOR_CALIBRATION = np.array([50.0, 0.0, 0.0, 0.0])
 PRIOR_PULL = 1e-3
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries of at most 128 KB, and three coefficients."""
+    """Two dictionaries of at most 128 KB, and four coefficients."""
 
     bad_dictionary: bytes
     good_dictionary: bytes
     calibration: np.ndarray
 
-    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's bytes saved per byte by the good dictionary over the bad, and its size."""
-        bad, good = _compressor(self.bad_dictionary), _compressor(self.good_dictionary)
-        saved = [
-            sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in _pieces(text))
-            for text in texts.cast(pa.large_binary()).to_pylist()
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's gain, shrinkage and size.
+
+        The gain is the bytes saved per byte by the good dictionary over the bad. The shrinkage is
+        the logarithm of the factor by which the better one compresses the text.
+        """
+        compressors = _compressor(self.bad_dictionary), _compressor(self.good_dictionary)
+        sizes = [
+            [sum(map(len, map(compressor.compress, pieces))) for compressor in compressors]
+            for pieces in map(_pieces, texts.cast(pa.large_binary()).to_pylist())
         ]
         lengths = np.diff(utf8_buffer(texts)[1])
-        return saved / np.maximum(lengths, 1), lengths
+        bad, good, plain = np.maximum([*np.transpose(sizes), lengths], 1)
+        return (bad - good) / plain, np.log(plain / np.minimum(bad, good)), lengths
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's probability of being good, and the gain that it rests on."""
-        gains, lengths = self.measure(texts)
-        return sigmoid(_features(gains, lengths) @ self.calibration) * (lengths > 0), gains
+        gains, shrinkages, lengths = self.measure(texts)
+        chances = sigmoid(_features(gains, shrinkages, lengths) @ self.calibration)
+        return chances * (lengths > 0), gains
 
 
 def fit_quality_model(
@@ -84,15 +91,16 @@ def fit_quality_model(
         bad, good = _build_dictionaries(sample.rows.where("NOT calibrates"), bytes_per_label)
         if not (bad and good):
             base_odds = (counts[GOOD] + 1) / (counts[BAD] + 1)
-            return QualityModel(b"", b"", np.array([0, 0, np.log(base_odds)]))
+            return QualityModel(b"", b"", np.array([0, 0, 0, np.log(base_odds)]))
         model = QualityModel(bad, good, PRIOR_CALIBRATION)
         held_back = sample.rows.where("calibrates")
-        measured = apply_kernel(held_back, F.col("text"), model.measure, "gain double, length long")
-        found = measured.select("label", "gain", "length").toArrow()
+        outputs = "gain double, shrinkage double, length long"
+        measured = apply_kernel(held_back, F.col("text"), model.measure, outputs)
+        found = measured.select("label", "gain", "shrinkage", "length").toArrow()
 
     found = found.sort_by([(name, "ascending") for name in found.column_names])
-    marks, gains, lengths = (column.to_numpy() for column in found.columns)
-    features, shares = _features(gains, lengths), population_weights(marks, counts)
+    marks, *measures = (column.to_numpy() for column in found.columns)
+    features, shares = _features(*measures), population_weights(marks, counts)
     fitted = fit_logistic(features, marks == GOOD, shares, PRIOR_CALIBRATION, PRIOR_PULL)
     return replace(model, calibration=fitted)
 
@@ -149,6 +157,6 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)]
 
 
-def _features(gains: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _features(gains: np.ndarray, shrinkages: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     trust = lengths / (lengths + HALF_TRUST_BYTES)
-    return np.column_stack([gains * trust, trust, np.ones(len(gains))])
+    return np.column_stack([gains * trust, shrinkages * trust, trust, np.ones(len(gains))])

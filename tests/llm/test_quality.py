@@ -35,6 +35,19 @@ def test_boilerplate_of_both_labels_does_not_condemn_a_short_text(spark, model):
     assert rows_of(score_quality(docs, model), "predicted") == [(1,)]
 
 
+def test_good_words_repeated_without_end_are_told_from_prose(spark):
+    def stutter(seed: int) -> str:
+        """Prose corrupted on purpose, by repeating each of a few words."""
+        return "".join(f"{word} " * 40 for word in prose(1 + seed % 5, seed).split())
+
+    texts = [*GOOD_TEXTS, *BAD_TEXTS, *map(stutter, range(40))]
+    labels = table(spark, [(n, int(n < len(GOOD_TEXTS))) for n in range(len(texts))], LABELS)
+    model = fit_quality_model(documents(spark, texts), labels)
+    unseen = [*map(stutter, range(1000, 1030)), *(prose(80, seed) for seed in range(1000, 1030))]
+    found = in_order(score_quality(documents(spark, unseen), model))
+    assert [row["predicted"] for row in found] == [0] * 30 + [1] * 30
+
+
 def test_long_texts_are_judged_whole(spark, model):
     docs = documents(spark, [f"{junk(2000, 1)} {LONG_TEXT}", f"{prose(2000, 1)} {junk(90_000, 1)}"])
     assert rows_of(score_quality(docs, model), "doc_id", "predicted") == [(0, 1), (1, 0)]
