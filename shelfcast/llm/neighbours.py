@@ -200,7 +200,9 @@ class _Searcher:
         points = vectors @ self.projection
         tree = KdTree(points, math.ceil(len(points) / LEAF_ROWS))
         walk = partial(self._walk, tree, ids[tree.order], vectors[tree.order], points[tree.order])
-        parties = queries.sort_by("id").combine_chunks().to_batches(PARTY_SIZE)
+        # A party measures its way to every leaf at once, so a large tree gets smaller parties.
+        size = min(PARTY_SIZE, TILE_VALUES // (tree.n_leaves * points.shape[1]) + 1)
+        parties = queries.sort_by("id").combine_chunks().to_batches(size)
         return pa.Table.from_batches(map(walk, parties), FOUND)
 
     def _walk(self, tree, ids, vectors, points, party: pa.RecordBatch) -> pa.RecordBatch:

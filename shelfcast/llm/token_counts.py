@@ -132,8 +132,8 @@ def count_tokens(docs: DataFrame, pieces: Mapping[str, float], *, text: str = "t
     As in SentencePiece, a text gets a leading space and unknown characters fall back to bytes; it
     is not otherwise normalised. Of equally likely segmentations the shortest counts. Null and empty
     texts count 0, texts and words of any length are counted whole, and each row stands alone. A
-    trie has a bounded size however long the words are, and nothing is shuffled. New
-    columns replace any of the same names, and an empty table stays empty.
+    trie has a bounded size however long the words are, and nothing is shuffled. New columns replace
+    any of the same names, and an empty table stays empty.
     """
     outputs = "n_tokens long, n_pretokens long, log_probability double"
     return apply_kernel(docs, whole_text(text), UnigramCounter(pieces).count, outputs)
