@@ -4,10 +4,11 @@ This is the one place that uses RDDs. A pass is a sum over cached numeric blocks
 hundred times, with nothing for a query planner to decide.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
@@ -86,7 +87,8 @@ class ClusterBlocks:
 
         Many groups are summed and decided on the executors, and a few in a tree of tasks.
         """
-        parts, merge = self._held[-1].map(measure), partial(_add_by_key, add)
+        parts = self._held[-1].mapPartitions(_in_settled_worker).map(measure)
+        merge = partial(_add_by_key, add)
         if self._deciding_tasks:
             sums = parts.flatMap(dict.items).reduceByKey(add, self._deciding_tasks)
             decided = sums.map(lambda pair: (pair[0], decide(*pair))).collectAsMap()
@@ -145,5 +147,20 @@ def _unpickled_block(row) -> Block:
     return pickle.loads(row.block)
 
 
+def _in_settled_worker(blocks: Iterator[Block]) -> Iterator[Block]:
+    _settle_worker()
+    return blocks
+
+
+@cache
+def _settle_worker() -> None:
+    """Exempt the libraries that this worker has loaded from garbage collection.
+
+    A reused worker collects after every task, and searching them takes longer than a short pass.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _add_by_key(add: Callable, ours: dict, theirs: dict) -> dict:
     return ours | {key: add(ours[key], new) if key in ours else new for key, new in theirs.items()}
