@@ -5,6 +5,9 @@ Garcia-Molina and Pedersen, 2004). Distrust is the same from blocked seeds again
 that links to bad hosts is suspect (Krishnan and Raj, 2006).
 """
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
@@ -19,6 +22,13 @@ NODE = ["walk", "host"]
 MEASURES = ("score", "moving", "surprise")
 
 
+class _Rest(NamedTuple):
+    """What is yet to arrive, as a multiple of what last did, and the most that this can be off."""
+
+    to_come: float
+    error: float
+
+
 def propagate(
     links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
@@ -27,8 +37,8 @@ def propagate(
     ``links`` has ``source`` and ``target``; ``seeds`` has ``host`` and its weights ``trust`` and
     ``distrust``. A walk restarts at the seeds with chance ``1 - damping``, and at every dead end.
     Its scores add up to its seeds' weights, so without links each seed keeps its own. Both walks
-    advance together until, to within ``tolerance``, nothing moves any more or all that moves just
-    shrinks by one factor. The rest is then a geometric series.
+    advance together until no host's score can be off by more than ``tolerance``, however many
+    seeds there are. If a walk's seeds weigh less than 1 in all, its tolerance shrinks with them.
 
     Repeated links count once; links to the same host or with a null end are ignored. Repeated
     seeds add up, and weights that are missing or not positive are ignored. What flows to a popular
@@ -42,15 +52,18 @@ def propagate(
         start = weights.unpivot("host", list(WALKS), "walk", "moving").dropna()
         start = start.where(nan_to_null("moving") > 0).withColumn("score", F.col("moving"))
         state, seeded = _store(start.withColumn("surprise", F.col("moving")))
+        if not all(math.isfinite(seeded[w].score) for w in WALKS):
+            raise ValueError("the seeds' weights must be finite")
+        allowed = {w: tolerance * min(seeded[w].score, 1) for w in WALKS}
         before, now, decay = seeded, seeded, dict.fromkeys(WALKS, 0.0)
-        while any(_doubt(now[w], decay[w]) > tolerance * seeded[w].score for w in WALKS):
+        while any(_rest(now[w], decay[w], damping).error > allowed[w] for w in WALKS):
             decay = {w: min(now[w].moving / (before[w].moving or 1), damping) for w in WALKS}
             before, (state, now) = now, _store(_advance(state, steps, decay))
             checkpoints.retain_only(steps, state.rows)
         checkpoints.retain_only(state.rows)
 
     def final_score(walk: str) -> Column:
-        to_come = decay[walk] / (1 - decay[walk])
+        to_come = _rest(now[walk], decay[walk], damping).to_come
         # Restarting at dead ends multiplies all scores of a walk by the same factor.
         scale = seeded[walk].score / (now[walk].score + to_come * now[walk].moving or 1)
         return (scale * _sum_of(walk, F.col("score") + to_come * F.col("moving"))).alias(walk)
@@ -83,8 +96,15 @@ def _store(parts: DataFrame) -> tuple[Lookup, dict[str, Row]]:
     return Lookup.of(sums.observe(seen, *totals)), seen.get
 
 
-def _doubt(totals: Row, decay: float) -> float:
-    return min(totals.moving, totals.surprise / (1 - decay))
+def _rest(totals: Row, decay: float, damping: float) -> _Rest:
+    """The surer of two endings: nothing more arrives, or arrivals keep shrinking by ``decay``.
+
+    What an ending leaves out travels on, and keeps at most ``damping`` of itself at each step.
+    """
+    onward = damping / (1 - damping)
+    nothing = _Rest(0.0, onward * totals.moving)
+    series = _Rest(decay / (1 - decay), onward * totals.surprise / (1 - decay))
+    return series if series.error < nothing.error else nothing
 
 
 def _sum_of(walk: str, value: Column) -> Column:

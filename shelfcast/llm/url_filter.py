@@ -47,7 +47,8 @@ def filter_urls(
     A host is a trusted seed by the share of its pages that rules allow, and a blocked seed by the
     share that they block. ``seeds`` (``host, trust, distrust``) adds lists of any length. Both
     spread over the links in the pages. A page without a rule is blocked if its host's distrust
-    exceeds its trust by more than ``max_net_distrust``, where a whole seed weighs 1.
+    exceeds its trust by more than ``max_net_distrust``, where a whole seed weighs 1. Each score is
+    right to a thousandth of a seed, or of that threshold if it lies between 0 and 1.
 
     A url that is null or has no ``://`` has an empty host and path, and is allowed. Null or empty
     HTML has no links; long HTML is read whole. Repeated rows each get a verdict, and an empty table
@@ -60,8 +61,10 @@ def filter_urls(
     weights = hosted.groupBy("host").agg(*shares).toDF("host", *link_graph.WALKS)
     if seeds is not None:
         weights = weights.union(seeds.select(*weights.columns))
+    tolerance = link_graph.TOLERANCE * (max_net_distrust if 0 < max_net_distrust < 1 else 1)
     with Checkpoints() as checkpoints:
-        reputations = Lookup.of(link_graph.propagate(host_links(hosted), weights))
+        scores = link_graph.propagate(host_links(hosted), weights, tolerance=tolerance)
+        reputations = Lookup.of(scores)
         checkpoints.retain_only(reputations.rows)
 
     judged = reputations.join_to(ruled.drop("html", "url"), ["host"], "left")

@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast.functions import sizes
 from shelfcast.llm import queries
-from shelfcast.llm.link_graph import propagate
+from shelfcast.llm.link_graph import TOLERANCE, propagate
 from shelfcast.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, filter_urls, host_links
 from tests.llm.support import LONG_TEXT, in_order, with_extras
 from tests.support import data_folder, rows_of, table
@@ -84,6 +84,38 @@ def test_a_walk_that_only_swings_between_two_hosts_still_ends(spark):
     assert dict(rows_of(found, "host", "trust")) == pytest.approx({"a": 2, "b": 1}, abs=0.01)
 
 
+def test_distrust_follows_a_whole_chain_beside_many_unlinked_seeds(spark):
+    spam = [f"{n}.spam.test" for n in range(10_010)]
+    chain = {"a.test": anchors(*spam[:10]), "b.test": anchors("a.test"), "c": anchors("b.test")}
+    sites = chain | dict.fromkeys(spam, "")
+    rows = [(n, f"http://{host}/", html) for n, (host, html) in enumerate(sites.items())]
+    found = filter_urls(table(spark, rows, PAGES), [Rule(BLOCK, "spam.test")])
+    unruled = in_order(found.where("rule IS NULL"), "page_id")
+    arrived = 10 * 0.85 ** np.arange(1, 4)
+    expected = arrived * len(spam) / (len(spam) + arrived.sum())
+    assert [row["distrust"] for row in unruled] == pytest.approx(expected.tolist(), abs=TOLERANCE)
+    assert [row["verdict"] for row in unruled] == [BLOCK] * 3
+
+
+def test_the_last_trickle_to_a_dead_end_is_not_multiplied(spark):
+    seeds = table(spark, [("unlinked", 1.0, 0.0), ("faint", 1e-4, 0.0)], SEEDS)
+    found = propagate(table(spark, [("faint", "end")], LINKS), seeds)
+    assert dict(rows_of(found, "host", "trust"))["end"] == pytest.approx(0.85e-4, rel=1e-3)
+
+
+def test_a_stricter_threshold_follows_fainter_distrust(spark):
+    rows = [(0, "http://a/", anchors("faint")), (1, "http://b/", anchors("a"))]
+    seeds = table(spark, [("unlinked", 0.0, 1.0), ("faint", 0.0, 1e-5)], SEEDS)
+    found = filter_urls(table(spark, rows, PAGES), [], seeds, max_net_distrust=1e-6)
+    assert rows_of(found, "host", "verdict") == [("a", BLOCK), ("b", BLOCK)]
+
+
+def test_an_infinite_seed_is_refused_since_it_would_never_settle(spark):
+    links = table(spark, [("a", "b"), ("b", "a")], LINKS)
+    with pytest.raises(ValueError, match="finite"):
+        propagate(links, table(spark, [("a", np.inf, 0.0)], SEEDS))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [sizes.MAX_BROADCAST_BYTES, -1])
 def test_linking_to_blocked_hosts_blocks_a_host_unless_it_is_trusted(
     spark, monkeypatch, broadcast_bytes
