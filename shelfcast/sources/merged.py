@@ -6,15 +6,15 @@ view while batches arrive. There is one writer at a time.
 """
 
 import time
-import uuid
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.sizes import fits_broadcast, row_bytes
-from shelfcast.functions.values import total
+from shelfcast.functions.values import quoted, total
 from shelfcast.operators.versions import latest
 from shelfcast.sources import storage
 from shelfcast.sources.scratch import materialize
@@ -76,67 +76,63 @@ class Touched:
 class MergedTables:
     """The tables of one job. A commit changes all of them or none.
 
-    A small manifest lists the folders in force. Two manifest files alternate, which leaves the
-    earlier one in force if the job stops at any point.
+    A table is its ``batch_id=`` folders: a base, and the finished batches since the last rewrite.
+    The base's Parquet schema holds the layout, and a marker names the last finished batch.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
+        self._layouts: dict[str, Layout] = {}
         self._made: set[str] = set()
         self._retired: dict[str, float] = {}
 
     def names(self) -> list[str]:
         """The tables declared so far."""
-        return list(self._manifest()["layouts"])
+        return list(self._marker()["bases"])
 
     def notes(self) -> dict:
         """The progress that commits have recorded."""
-        return self._manifest()["notes"]
+        return self._marker()["notes"]
 
     def declare(self, name: str, layout: Layout, initial: DataFrame | None = None) -> None:
         """Begin a table, empty or with ``initial`` rows of distinct keys, unless it exists."""
-        manifest = self._manifest()
-        if name not in manifest["layouts"]:
-            manifest["layouts"][name] = layout
-            manifest["folders"][name] = [] if initial is None else [self._write(name, initial)]
-            self._publish(manifest)
+        if name not in self.names():
+            batch, empty = self._begin(name), self._scan(layout, [])
+            self._layouts[name] = layout
+            self._write_base(name, empty if initial is None else initial.to(empty.schema), batch)
+            self._finish(batch)
 
     def commit(self, notes: dict | None = None, **changes: DataFrame) -> None:
         """Add rows of distinct keys to the named tables, and record ``notes`` with them."""
-        manifest = self._manifest()
+        if 1 + len(_recent(self._marker())) >= MAX_FOLDERS:
+            self._fold_recent()
+        batch = self._begin()
         for name, rows in changes.items():
-            layout, folders = Layout(*manifest["layouts"][name]), manifest["folders"][name]
-            if VERSION in layout.order:
-                rows = rows.withColumn(VERSION, F.lit(manifest["version"]).cast("bigint"))
-            folders.append(self._write(name, rows))
-            if len(folders) > MAX_FOLDERS:
-                self._fold_from(_first_small(folders), name, manifest)
-        self._publish(manifest | {"notes": manifest["notes"] | (notes or {})})
+            if VERSION in self._layout(name).order:
+                rows = rows.withColumn(VERSION, F.lit(batch["batch_id"]).cast("bigint"))
+            self._write(name, rows, batch)
+        self._finish(batch | {"notes": batch["notes"] | (notes or {})})
 
     def compact(self) -> None:
         """Fold each table into one folder, so that reading it is a plain scan."""
-        manifest = self._manifest()
-        for name, folders in manifest["folders"].items():
-            if len(folders) > 1:
-                self._fold_from(0, name, manifest)
-        self._publish(manifest)
+        batch = self._begin()
+        for name in self.names():
+            if len(folders := self._folders(name)) > 1:
+                self._write_base(name, self._folded(self._layout(name), folders), batch)
+        self._finish(batch | {"since": batch["batch_id"], "abandoned": []})
 
     def read(self, name: str, pending: DataFrame | None = None) -> DataFrame:
         """A table's rows, as they would be after committing any ``pending`` ones."""
-        manifest = self._manifest()
-        layout = Layout(*manifest["layouts"][name])
-        return _visible(self._folded(layout, manifest["folders"][name], pending))
+        return _visible(self._folded(self._layout(name), self._folders(name), pending))
 
     def look_up(self, name: str, touched: Touched) -> DataFrame:
         """The rows that a batch touches, by columns on which all versions of a row agree."""
-        manifest = self._manifest()
-        layout = Layout(*manifest["layouts"][name])
-        return _visible(layout.fold(touched.among(self._scan(layout, manifest["folders"][name]))))
+        layout = self._layout(name)
+        return _visible(layout.fold(touched.among(self._scan(layout, self._folders(name)))))
 
     def folders_in_force(self) -> list[str]:
         """Any other folder under ``_data`` is left from an earlier run, and may be removed."""
-        tables = self._manifest()["folders"].values()
-        return [f"{self.path}/{folder}" for folders in tables for folder, _ in folders]
+        return [folder for name in self.names() for folder in self._folders(name)]
 
     def _folded(self, layout: Layout, folders: list, pending: DataFrame | None = None) -> DataFrame:
         """The oldest folder is usually most of the table; only its changed rows are regrouped."""
@@ -152,26 +148,59 @@ class MergedTables:
         kept, outdated = (oldest.join(F.broadcast(changed), keys, how) for how in ("anti", "semi"))
         return layout.fold(newer.unionByName(outdated)).unionByName(kept)
 
-    def _fold_from(self, first: int, name: str, manifest: dict) -> None:
-        folders, layout = manifest["folders"][name], Layout(*manifest["layouts"][name])
-        folders[first:] = [self._write(name, self._folded(layout, folders[first:]))]
+    def _fold_recent(self) -> None:
+        """Rewrite all that each table has gained since its base as one batch."""
+        batch = self._begin()
+        for name in self.names():
+            if folders := self._folders(name)[1:]:
+                self._write(name, self._folded(self._layout(name), folders), batch)
+        self._finish(batch | {"since": batch["batch_id"], "abandoned": []})
+
+    def _folder(self, name: str, batch_id: int) -> str:
+        return f"{self.path}/_data/{name}/batch_id={batch_id}"
+
+    def _folders(self, name: str) -> list[str]:
+        marker = self._marker()
+        base = marker["bases"][name]
+        newer = (self._folder(name, batch_id) for batch_id in _recent(marker) if batch_id > base)
+        return [self._folder(name, base), *(f for f in newer if storage.exists(self.spark, f))]
+
+    def _layout(self, name: str) -> Layout:
+        if name not in self._layouts:
+            schema = self.spark.read.parquet(self._folders(name)[0]).schema
+            self._layouts[name] = Layout(schema.toDDL(), **schema[0].metadata)
+        return self._layouts[name]
 
     def _scan(self, layout: Layout, folders: list) -> DataFrame:
-        paths = (f"{self.path}/{folder}" for folder, _ in folders)
-        return self.spark.read.schema(layout.schema).parquet(*paths)
-
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, int]:
-        folder = f"_data/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        self._made.add(f"{self.path}/{folder}")
-        files, location = storage.locate(self.spark, f"{self.path}/{folder}")
-        return folder, files.getContentSummary(location).getLength()
-
-    def _publish(self, manifest: dict) -> None:
-        """Put a manifest in force, and remove this object's own folders once long out of use."""
-        version, now = manifest["version"] + 1, time.monotonic()
-        place = f"{self.path}/_manifest_{version % 2}"
-        storage.write_note(self.spark, place, manifest | {"version": version})
+        return self.spark.read.schema(layout.schema).parquet(*folders)
+
+    def _write_base(self, name: str, rows: DataFrame, batch: dict) -> None:
+        layout = self._layout(name)
+        columns = self._scan(layout, []).columns
+        merging = {"keys": list(layout.keys), "order": list(layout.order)}
+        described = rows.select(*map(quoted, columns)).withMetadata(columns[0], merging)
+        self._write(name, described, batch)
+        batch["bases"][name] = batch["batch_id"]
+
+    def _write(self, name: str, rows: DataFrame, batch: dict) -> None:
+        folder = self._folder(name, batch["batch_id"])
+        rows.write.parquet(folder)
+        self._made.add(folder)
+
+    def _begin(self, *new_names: str) -> dict:
+        """The next batch's marker. Ids under which a stopped batch left folders are passed over."""
+        marker = self._marker()
+        names, first = [*marker["bases"], *new_names], marker["batch_id"] + 1
+        # Steps of two keep the marker files alternating.
+        for batch_id in count(first, 2):
+            if not any(storage.exists(self.spark, self._folder(name, batch_id)) for name in names):
+                abandoned = [*marker["abandoned"], *range(first, batch_id)]
+                return marker | {"batch_id": batch_id, "abandoned": abandoned}
+
+    def _finish(self, batch: dict) -> None:
+        """Mark a batch as finished, and remove this object's own folders once long out of use."""
+        storage.write_note(self.spark, f"{self.path}/_last_batch_{batch['batch_id'] % 2}", batch)
+        now = time.monotonic()
         for folder in self._made - set(self.folders_in_force()):
             if now - self._retired.setdefault(folder, now) >= RETENTION_SECONDS:
                 files, location = storage.locate(self.spark, folder)
@@ -179,16 +208,20 @@ class MergedTables:
                 self._made.remove(folder)
                 del self._retired[folder]
 
-    def _manifest(self) -> dict:
-        found = (storage.read_note(self.spark, f"{self.path}/_manifest_{side}") for side in (0, 1))
-        blank = {"version": 0, "layouts": {}, "folders": {}, "notes": {}}
-        return max(filter(None, found), key=lambda manifest: manifest["version"], default=blank)
+    def _marker(self) -> dict:
+        """Two files alternate, which leaves the earlier one in force if a write is cut short."""
+        sides = (storage.read_note(self.spark, f"{self.path}/_last_batch_{n}") for n in (0, 1))
+        if found := list(filter(None, sides)):
+            return max(found, key=lambda marker: marker["batch_id"])
+        if storage.exists(self.spark, f"{self.path}/_manifest_1"):
+            raise ValueError(f"{self.path} holds tables of an older form; rebuild in a new folder")
+        return {"batch_id": -1, "since": 0, "bases": {}, "abandoned": [], "notes": {}}
 
 
-def _first_small(folders: list) -> int:
-    """The oldest folder no larger than all after it: a rewrite at least doubles a folder."""
-    sizes = [size for _, size in folders]
-    return next((k for k, size in enumerate(sizes) if size <= sum(sizes[k + 1 :])), len(sizes) - 2)
+def _recent(marker: dict) -> list[int]:
+    """The finished batches from the last rewrite on."""
+    begun = range(marker["since"], marker["batch_id"] + 1)
+    return [batch_id for batch_id in begun if batch_id not in marker["abandoned"]]
 
 
 def _visible(rows: DataFrame) -> DataFrame:

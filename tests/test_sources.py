@@ -112,9 +112,9 @@ def test_only_own_folders_are_removed_after_the_retention_time(spark, days, monk
     monkeypatch.setattr(merged, "RETENTION_SECONDS", 0)
     reopened = MergedTables(spark, days.path)
     reopened.commit(days=table(spark, [(2, 1)], DAYS))
-    inherited, own = map(Path, reopened.folders_in_force())
+    empty_base, inherited, own = map(Path, reopened.folders_in_force())
     reopened.compact()
-    assert inherited.exists() and not own.exists()
+    assert empty_base.exists() and inherited.exists() and not own.exists()
 
 
 def test_merge_that_stops_before_its_commit_changes_no_table(spark, days, monkeypatch):
@@ -129,12 +129,46 @@ def test_merge_that_stops_before_its_commit_changes_no_table(spark, days, monkey
 
 def test_commit_that_is_cut_short_leaves_the_earlier_version(spark, days, tmp_path):
     days.commit(days=table(spark, [(1, 1)], DAYS))
-    manifests = tmp_path.glob("_manifest_*")
-    manifest = max(manifests, key=lambda path: json.loads(path.read_text())["version"])
-    storage.write_bytes(days.spark, str(manifest), manifest.read_bytes()[:-5])
+    markers = tmp_path.glob("_last_batch_*")
+    marker = max(markers, key=lambda path: json.loads(path.read_text())["batch_id"])
+    storage.write_bytes(days.spark, str(marker), marker.read_bytes()[:-5])
     assert rows_of(days.read("days")) == [(1, 0), (2, 0), (40, 0)]
 
 
+def test_each_batch_is_a_partition_that_plain_spark_reads(spark, days):
+    days.commit(days=table(spark, [(2, 1)], DAYS))
+    stored = spark.read.parquet(f"{days.path}/_data/days").where("d_num = 2")
+    assert rows_of(stored, "batch_id", "version") == [(1, 0), (2, 1)]
+
+
+def test_the_marker_holds_no_schema_and_does_not_grow_with_batches(spark, days, tmp_path):
+    def markers_after_two_batches() -> str:
+        for version in (1, 2):
+            days.commit(days=table(spark, [(2, version)], DAYS))
+        return "".join(path.read_text() for path in tmp_path.glob("_*") if path.is_file())
+
+    earlier, later = markers_after_two_batches(), markers_after_two_batches()
+    assert "d_num" not in later and len(later) == len(earlier) > 0
+
+
+def test_an_abandoned_batch_stays_unread_after_a_restart(spark, days, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(storage, "write_note", stop)
+        days.commit(counts=table(spark, [(1, 5)], "d_num int, n bigint"))
+    reopened = MergedTables(spark, days.path)
+    reopened.commit(days=table(spark, [(2, 1)], DAYS))
+    assert rows_of(reopened.read("counts")) == []
+    reopened.compact()
+    assert rows_of(reopened.read("counts")) == []
+    assert rows_of(read_table(spark, days.path)) == [(1, 0), (2, 1), (40, 0)]
+
+
+def test_tables_stored_with_a_manifest_are_not_silently_begun_again(spark, tmp_path):
+    (tmp_path / "_manifest_1").write_text("{}")
+    with pytest.raises(ValueError, match="new folder"):
+        MergedTables(spark, str(tmp_path)).declare("days", Layout(DAYS, ["d_num"], ["version"]))
+
+
 def test_checkpoints_last_until_the_block_that_owns_them_ends(spark):
     before = checkpoint_folders(spark)
     with scratch.Checkpoints():
