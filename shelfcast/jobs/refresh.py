@@ -13,7 +13,7 @@ from shelfcast.operators.series import last_day, pack_series
 from shelfcast.operators.series_features import feature_table, launched_features
 from shelfcast.schema import LABEL, SALES_FEATURES
 from shelfcast.sources.csv import RawInputs
-from shelfcast.sources.merged import DELETED, Layout, MergedTables, Touched
+from shelfcast.sources.merged import DELETED, VERSION, Layout, MergedTables, Touched
 from shelfcast.sources.scratch import Checkpoints, materialize
 
 KEYS = list(feeds.SERIES_DAY)
@@ -53,9 +53,13 @@ def _changes(raw: RawInputs, reports: DataFrame, tables: MergedTables) -> DataFr
     stale_from = F.coalesce("corrected_from", F.lit(history_end + 1))
     after = launched_features(series, raw.calendar, raw.prices, stale_from, end)
 
-    old_days = tables.look_up("features", stale).join(stale.hinted(), "id")
-    old_days = old_days.where(day.between(stale_from, history_end)).drop("corrected_from")
-    new_days = tables.read("features").where(day > history_end)
+    def corrected_days(stored: DataFrame) -> DataFrame:
+        dated = stale.among(stored).join(stale.hinted(), "id")
+        compared = dated.where(day.between(stale_from, history_end))
+        return compared.select(*KEYS, *COMPARED, VERSION, DELETED)
+
+    old_days = tables.read_part("features", corrected_days)
+    new_days = tables.read("features").where(day > history_end).select(*old_days.columns)
     return _differences(old_days.unionByName(new_days), after)
 
 
