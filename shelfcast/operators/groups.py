@@ -1,18 +1,20 @@
 """What groups of series sell together: by calendar factor, by week and as lagged features."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import collect_in_order
 from shelfcast.functions.days import day_label
+from shelfcast.functions.matrices import sum_runs, to_matrix
 from shelfcast.operators.hierarchy import expand_levels
 from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.series import active_days, cell, last_day, pack_series, unpack_days
 from shelfcast.operators.series_prices import series_weeks
 from shelfcast.schema import HORIZON
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, ship_package
 
 # The calendar column that flags each state's benefit days.
 BENEFIT_FLAGS = {"CA": "snap_ca", "TX": "snap_tx", "WI": "snap_wi"}
@@ -83,26 +85,23 @@ def approx_selling_items(wide: DataFrame, calendar: DataFrame) -> DataFrame:
 def hierarchy_lag_features(wide: DataFrame, lag: int = HORIZON) -> DataFrame:
     """Each series' lagged sales beside those of its item, its store's department and its store.
 
-    Each group's daily figures are packed like a series and joined to the packed series, so the
-    daily rows of the result are never shuffled.
+    Each group's daily figures are summed from the packed series and joined back to them, so no
+    daily row is ever shuffled.
     """
+    ship_package(wide.sparkSession)
     end = last_day(wide)
     packed = pack_series(wide, last=end - lag)
     series = materialize(packed.select("id", "item_id", "dept_id", "store_id", "cells"))
-    days = unpack_days(series, 1, end - lag)
-
-    def packed_daily(keys: Sequence[str], aggregate: Column, name: str) -> DataFrame:
-        daily = days.groupBy(*keys, "d_num").agg(aggregate.alias(name))
-        return daily.groupBy(*keys).agg(collect_in_order("d_num", name).alias(name))
-
+    mean = F.zip_with("units", "reported", lambda units, n: F.try_divide(units, n))
     groups = {
-        "item_mean": (["item_id"], F.avg("sales")),
-        "store_dept_mean": (["store_id", "dept_id"], F.avg("sales")),
-        "store_units": (["store_id"], F.sum("sales")),
+        "item_mean": (["item_id"], mean),
+        "store_dept_mean": (["store_id", "dept_id"], mean),
+        "store_units": (["store_id"], F.col("units")),
     }
     joined = series
-    for name, (keys, aggregate) in groups.items():
-        joined = join_lookup(joined, packed_daily(keys, aggregate, name), keys)
+    for name, (keys, figures) in groups.items():
+        daily = _packed_totals(series, keys).select(*keys, figures.alias(name))
+        joined = join_lookup(joined, daily, keys)
     position = F.col("d_num") - (lag + 1)
     return unpack_days(joined, lag + 1, end).select(
         "id",
@@ -112,3 +111,24 @@ def hierarchy_lag_features(wide: DataFrame, lag: int = HORIZON) -> DataFrame:
         F.get("store_dept_mean", position).alias("store_dept_mean"),
         F.try_divide(cell(lag), F.get("store_units", position)).alias("store_share"),
     )
+
+
+def _packed_totals(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's daily ``units`` and number of ``reported`` cells, summed within tasks first."""
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = to_matrix(batch["cells"]).astype(float)
+            known = ~np.isnan(cells)
+            yield sum_runs(batch, keys, units=np.where(known, cells, 0), reported=1.0 * known)
+
+    def summed(name: str) -> Column:
+        # Exact for whole numbers, which ``sum_arrays`` is not.
+        parts = F.collect_list(name)
+        rest = F.slice(parts, 2, F.size(parts))
+        return F.aggregate(rest, parts[0], lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+
+    runs = series.dropna(subset=keys).select(*keys, "cells").sortWithinPartitions(*keys)
+    schema = f"{runs.drop('cells').schema.toDDL()}, units array<double>, reported array<double>"
+    totals = (summed(name).alias(name) for name in ("units", "reported"))
+    return runs.mapInArrow(sum_batches, schema).groupBy(*keys).agg(*totals)
