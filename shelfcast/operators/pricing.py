@@ -1,11 +1,13 @@
 """How prices move, and what sales earn at them."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import int_array
 from shelfcast.functions.values import nan_to_null, relative_change, total
-from shelfcast.operators.joins import join_lookup, join_series
+from shelfcast.operators.joins import join_series
 from shelfcast.operators.series import last_day, pack_columns, pack_series, unpack_days
 from shelfcast.operators.series_prices import (
     attach_prices,
@@ -16,8 +18,8 @@ from shelfcast.operators.series_prices import (
     series_weeks,
 )
 from shelfcast.schema import SHELF_KEYS
-from shelfcast.sources.scratch import materialize
 
+TASK_ROWS = 500_000
 # Each band of discounts, with the smallest discount that it holds; deepest first.
 DISCOUNT_BANDS = {"deep": 0.3, "medium": 0.15, "shallow": 0.05}
 
@@ -49,10 +51,17 @@ def price_change_events(wide: DataFrame, calendar: DataFrame, prices: DataFrame)
 
 
 def relative_price_features(wide: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each positive weekly price against its own peak, its department and the item elsewhere."""
+    """Each positive weekly price against its own peak, its department and the item elsewhere.
+
+    The number of tasks grows with the prices, so what one task sorts does not. A window holds one
+    series, or one week of an item or of a store's department.
+    """
     price, shelf = F.col("sell_price"), list(SHELF_KEYS)
-    series = wide.select("id", "dept_id", *shelf)
-    used = join_series(prices.where(nan_to_null(price) > 0), series, shelf, "inner")
+    cores = prices.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(prices.count() / TASK_ROWS))
+    series = wide.select("id", "dept_id", *shelf).repartition(tasks, *shelf)
+    positive = prices.where(nan_to_null(price) > 0).repartition(tasks, *shelf)
+    used = join_series(positive, series, shelf, "inner")
 
     by_week = Window.partitionBy(*shelf).orderBy("wm_yr_wk")
     so_far = by_week.rowsBetween(Window.unboundedPreceding, 0)
@@ -65,17 +74,16 @@ def relative_price_features(wide: DataFrame, prices: DataFrame) -> DataFrame:
         }
     )
     run_length = F.col("week_no") - F.max("run_start").over(so_far) + 1
-    tracked = tracked.withColumn("weeks_at_price", run_length)
-    rows = materialize(tracked.drop("week_no", "run_start"))
+    compared = tracked.withColumn("weeks_at_price", run_length)
 
     peers = {
         "vs_department": ["store_id", "dept_id", "wm_yr_wk"],
         "vs_item": ["item_id", "wm_yr_wk"],
     }
-    compared = rows
     for name, keys in peers.items():
-        means = rows.groupBy(*keys).agg(F.avg(price).alias(name))
-        compared = join_lookup(compared, means, keys).withColumn(name, price / F.col(name))
+        mean = F.avg(price).over(Window.partitionBy(*keys))
+        compared = compared.repartition(tasks, *keys).withColumn(name, price / mean)
+    compared = compared.dropna(subset=["dept_id", "wm_yr_wk"])
     return compared.select("id", "wm_yr_wk", "sell_price", "vs_peak", *peers, "weeks_at_price")
 
 
