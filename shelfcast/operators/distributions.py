@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.matrices import from_matrix, sum_arrays, sum_runs, to_matrix
 from shelfcast.functions.values import total
-from shelfcast.operators.forecast_history import forecast_span, history_before
+from shelfcast.operators.forecast_history import (
+    forecast_span,
+    history_before,
+    pack_by_section,
+    section_days,
+)
 from shelfcast.operators.hierarchy import expand_levels
-from shelfcast.operators.joins import join_lookup, join_series
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.reconciliation import SECTION
-from shelfcast.operators.series import spread
 from shelfcast.schema import DAYS_PER_WEEK, QUANTILE_COLUMNS, QUANTILES, SEED, SHELF_KEYS
 from shelfcast.sources.scratch import materialize, ship_package
 
@@ -76,14 +80,9 @@ def _totals(forecasts: DataFrame, wide: DataFrame, seed: int) -> DataFrame:
     start, _ = forecast_span(forecasts)
     n_scenarios = max(start - 1, MIN_SCENARIOS)
     seeds = F.xxhash64(F.lit(seed), *SHELF_KEYS)
-    positions = F.arrow_udf(_positions, "array<float>")("cells", seeds).alias("positions")
-    series = history_before(forecasts, wide, start, n_scenarios).select(*SHELF_KEYS, positions)
-    sections = (
-        join_series(spread(forecasts, SHELF_KEYS), series, SHELF_KEYS, "inner")
-        .select(*SECTION, *QUANTILE_COLUMNS, "positions")
-        .sortWithinPartitions(*SECTION)
-        .mapInArrow(_sum_scenarios, SCENARIO_SCHEMA)
-    )
+    series = history_before(forecasts, wide, start, n_scenarios).withColumn("seed", seeds)
+    packed = pack_by_section(forecasts, series, *QUANTILE_COLUMNS)
+    sections = packed.mapInArrow(_sum_scenarios, SCENARIO_SCHEMA)
     totals = expand_levels(sections).groupBy(*ENTITY_DAY)
     ordered = totals.agg(F.sort_array(sum_arrays("units")).alias("units"))
     quantiles = (
@@ -147,10 +146,15 @@ def _shapes(sales: np.ndarray) -> np.ndarray:
 def _sum_scenarios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum scenario sales, which cannot be negative, over each run of rows of one section."""
     for batch in batches:
-        low, median, high = np.sort([batch[name] for name in QUANTILE_COLUMNS], axis=0)[..., None]
-        positions = to_matrix(batch["positions"])
-        spans = np.where(positions < 0, median - low, high - median)
-        yield sum_runs(batch, SECTION, units=np.maximum(median + positions * spans, 0))
+        positions = to_matrix(_positions(batch["cells"], batch["seed"]))
+        sums = [_sum_days(days, positions[owners]) for days, owners in section_days(batch)]
+        yield from pa.Table.from_batches(sums).combine_chunks().to_batches()
+
+
+def _sum_days(days: pa.RecordBatch, positions: np.ndarray) -> pa.RecordBatch:
+    low, median, high = np.sort([days[name] for name in QUANTILE_COLUMNS], axis=0)[..., None]
+    spans = np.where(positions < 0, median - low, high - median)
+    return sum_runs(days, SECTION, units=np.maximum(median + positions * spans, 0))
 
 
 def _quantile(alpha: float, n_scenarios: int) -> Column:

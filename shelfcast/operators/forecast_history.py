@@ -1,12 +1,21 @@
 """Lining forecasts up with the sales history that precedes them."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.values import ColumnOrName
 from shelfcast.operators.joins import join_series
 from shelfcast.operators.series import cell, last_day, pack_series, spread
 from shelfcast.schema import HORIZON, SHELF_KEYS
 
+SECTION_KEYS = ("store_id", "dept_id")
+# Rows whose arrays are worked on at once; few enough to stay in the processor's cache.
+SLICE_ROWS = 512
+
 
 def forecast_span(forecasts: DataFrame) -> tuple[int, int]:
     """The first and last forecast day; day 1 for both if there are no forecasts."""
@@ -29,3 +38,27 @@ def history_before(forecasts: DataFrame, wide: DataFrame, start: int, n_days: in
     series = join_series(forecasts.select(*SHELF_KEYS).distinct(), known, SHELF_KEYS)
     filled = series.withColumn("cells", F.coalesce("cells", F.array_repeat(F.lit(None), n_days)))
     return spread(filled, SHELF_KEYS)
+
+
+def pack_by_section(forecasts: DataFrame, series: DataFrame, *values: ColumnOrName) -> DataFrame:
+    """Give each of ``series`` its forecast ``days``: structs of ``d_num`` and the ``values``.
+
+    A series' arrays are thus not copied for every day. Those of a store's department lie together,
+    in as many tasks as they need, so that few partial sums leave a task.
+    """
+    days = F.collect_list(F.struct("d_num", *values)).alias("days")
+    packed = forecasts.groupBy(*SECTION_KEYS, "item_id").agg(days)
+    joined = join_series(packed, series, SHELF_KEYS, "inner")
+    return joined.repartitionByRange(*SECTION_KEYS, "item_id").sortWithinPartitions(*SECTION_KEYS)
+
+
+def section_days(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of a packed batch's days, by section and day, with each one's row in the batch."""
+    owners = batch["days"].value_parent_indices()
+    days = pa.RecordBatch.from_struct_array(batch["days"].flatten()).append_column("owner", owners)
+    for name in SECTION_KEYS:
+        days = days.append_column(name, batch[name].take(owners))
+    days = days.sort_by([(name, "ascending") for name in (*SECTION_KEYS, "d_num")])
+    for start in range(0, len(days), SLICE_ROWS):
+        part = days.slice(start, SLICE_ROWS)
+        yield part.drop_columns("owner"), part["owner"].to_numpy()
