@@ -22,11 +22,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_total, int_array, once, text_array
 from shelfcast.functions.matrices import from_matrix, sum_arrays, sum_runs, to_matrix
-from shelfcast.operators.forecast_history import forecast_span, history_before
+from shelfcast.operators.forecast_history import (
+    forecast_span,
+    history_before,
+    pack_by_section,
+    section_days,
+)
 from shelfcast.operators.hierarchy import expand_levels
 from shelfcast.operators.joins import join_lookup, join_series
 from shelfcast.operators.reconciliation import DEPARTMENT_DAY, SECTION, STORE_DAY
-from shelfcast.operators.series import by_shelf, pack_series
+from shelfcast.operators.series import pack_series
 from shelfcast.schema import SHELF_KEYS
 from shelfcast.sources.scratch import Checkpoints, materialize, ship_package
 
@@ -63,8 +68,8 @@ def reconcile_min_trace(
         series = materialize(_past_errors(forecasts, wide, past, days))
         shrinkage = shrinkage or estimate_shrinkage(series.select(F.col("own").alias("errors")))
         series = series.withColumn("variance", _variance("own", shrinkage))
-        items = materialize(_with_targets(forecasts, wide, first, last))
-        rows = join_series(by_shelf(items), series, SHELF_KEYS, "inner")
+        items = _with_targets(forecasts, wide, first, last)
+        rows = materialize(pack_by_section(items, series, "pred_q50", "target"))
         stores, departments = _constraints(rows, names, shrinkage)
         solutions = _solve(stores, departments, names, (1 - shrinkage) / len(days))
         moved = materialize(_move_items(rows, stores, solutions, names))
@@ -142,9 +147,10 @@ def _constraints(
     and its past values, the ``gap``. A store's ``links`` tie it to the remaining unknowns: the
     variance that it shares with each department, and then its gap.
     """
-    mismatch = (F.col("target") - F.col("pred_q50")).alias("mismatch")
-    parts = rows.select(*SECTION, mismatch, "variance", "own", "gap").sortWithinPartitions(*SECTION)
-    sections = materialize(parts.mapInArrow(_sum_sections, parts.schema.toNullable()))
+    keys = rows.select(F.inline("days"), "store_id", "dept_id").select(*SECTION)
+    sums = "mismatch double, variance double, own array<double>, gap array<double>"
+    schema = f"{keys.schema.toNullable().toDDL()}, {sums}"
+    sections = materialize(rows.mapInArrow(_sum_sections, schema))
     shared = F.transform(
         text_array(names), lambda name: (name == F.col("dept_id")).cast("int") * F.col("variance")
     )
@@ -164,9 +170,12 @@ def _constraints(
 
 def _sum_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        numbers = {name: batch[name].to_numpy() for name in ("mismatch", "variance")}
-        vectors = {name: to_matrix(batch[name]) for name in ("own", "gap")}
-        yield sum_runs(batch, SECTION, **numbers, **vectors)
+        series = {"variance": batch["variance"].to_numpy()}
+        series |= {name: to_matrix(batch[name]) for name in ("own", "gap")}
+        for days, owners in section_days(batch):
+            mismatch = days["target"].to_numpy() - days["pred_q50"].to_numpy()
+            parts = {name: values[owners] for name, values in series.items()}
+            yield sum_runs(days, SECTION, mismatch=mismatch, **parts)
 
 
 def _solve(
@@ -192,19 +201,32 @@ def _move_items(
     solved = join_lookup(stores, solutions, ["d_num"])
     pulls = solved.select(*STORE_DAY, multiplier.alias("store_pull"))
     position = F.array_position(text_array(names), F.col("dept_id")).cast("int")
-    day_weights = F.slice("solution", len(names) + 1, F.size("solution"))
-    days = solutions.withColumn("day_weights", day_weights)
-    items = join_lookup(rows, days, ["d_num"]).withColumns(
-        {
-            "department_pull": F.element_at("solution", position),
-            "shared": _dot("own", "day_weights"),
-        }
-    )
+    items = join_lookup(_with_shared(rows, solutions, len(names)), solutions, ["d_num"])
+    items = items.withColumn("department_pull", F.element_at("solution", position))
     pull = F.col("variance") * (F.col("store_pull") + F.col("department_pull"))
     forecast = (F.col("pred_q50") + pull - F.col("shared")).alias("forecast")
     return join_lookup(items, pulls, STORE_DAY).select(*ITEM_COLUMNS, forecast)
 
 
+def _with_shared(rows: DataFrame, solutions: DataFrame, n_departments: int) -> DataFrame:
+    """The packed rows' days with ``shared``: the series' past errors, weighted for that day."""
+    # One short row per forecast day, however many series there are.
+    weights = {day: np.array(solution[n_departments:]) for day, solution in solutions.collect()}
+
+    @F.arrow_udf("array<double>")
+    def weigh(own: pa.Array, days: pa.Array) -> pa.Array:
+        numbers, slot = np.unique(days.flatten().to_numpy(), return_inverse=True)
+        by_day = to_matrix(own) @ np.column_stack([weights[day] for day in numbers])
+        offsets = days.offsets.to_numpy()
+        shared = by_day[days.value_parent_indices().to_numpy(), slot]
+        return pa.ListArray.from_arrays(offsets - offsets[0], shared)
+
+    weighed = rows.withColumn("shared", weigh("own", "days.d_num"))
+    kept = [*SHELF_KEYS, "dept_id", "variance"]
+    days = weighed.select(*kept, F.inline(F.arrays_zip("days", "shared")).alias("day", "shared"))
+    return days.select(*kept, "day.*", "shared")
+
+
 def _eliminate_stores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What a task's stores take from each day's matrix and, in one more column, its right side."""
     parts = (part for batch in batches for part in _eliminate_batch(batch))
