@@ -51,7 +51,7 @@ class WeeklyRevenue:
             sales = materialize(self.tables.look_up("winners", touched))
             prices = materialize(self.tables.look_up("prices", touched))
             new_prices = self.prices.layout.fold(prices.unionByName(versions))
-            after = _priced(WINNERS.fold(sales.unionByName(winners)), new_prices)
+            after = _priced(WINNERS.merge(winners, sales), new_prices)
             revenue = _sum_weeks(signed(after, _priced(sales, prices)))
             self.tables.commit(prices=versions, winners=winners, revenue=revenue)
 
