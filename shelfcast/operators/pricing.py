@@ -81,7 +81,10 @@ def relative_price_features(wide: DataFrame, prices: DataFrame) -> DataFrame:
         "vs_item": ["item_id", "wm_yr_wk"],
     }
     for name, keys in peers.items():
-        mean = F.avg(price).over(Window.partitionBy(*keys))
+        # Summing in a fixed order keeps the last digits independent of the number of tasks.
+        group = Window.partitionBy(*keys).orderBy(*shelf)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        mean = F.avg(price).over(whole)
         compared = compared.repartition(tasks, *keys).withColumn(name, price / mean)
     compared = compared.dropna(subset=["dept_id", "wm_yr_wk"])
     return compared.select("id", "wm_yr_wk", "sell_price", "vs_peak", *peers, "weeks_at_price")
