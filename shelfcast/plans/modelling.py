@@ -37,7 +37,7 @@ def quantile_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def validation_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Track the training and holdout error of California's point model after every tree."""
     train, holdout = stored_split(spark, folder)
-    return backtests.validation_curve(fit_point_model(train), train, holdout)
+    return backtests.validation_curve(fit_point_model(train, summarise=True), train, holdout)
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
