@@ -47,3 +47,9 @@ def test_coded_column_counts_and_bins_like_the_plain_one():
     coded, counts = CodedColumn.of(column), ValueCounts.of(column)
     assert np.array_equal(coded.counts(), counts)
     assert np.array_equal(coded.bins(counts.edges()), to_bins(column[None], [counts.edges()])[0])
+
+
+def test_unrelated_features_stay_apart_in_a_long_block():
+    first, second = np.random.default_rng(8).integers(0, 36, (2, 600_000), np.uint8)
+    found = bundles.to_bundles([first, second, first // 2])
+    assert [bundle.features for bundle in found] == [[0, 2], [1]]
