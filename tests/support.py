@@ -3,6 +3,8 @@
 import io
 import os
 import re
+import tracemalloc
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import date, timedelta
 from pathlib import Path
@@ -116,6 +118,16 @@ def checkpoint_folders(spark: SparkSession) -> set[Path]:
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and numpy hold at once for some work."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def stop(*_args, **_keywords):
     """A stand-in for any step, at which the job is killed."""
     raise Stopped
