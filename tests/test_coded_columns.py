@@ -4,7 +4,9 @@ import pickle
 
 import numpy as np
 
+from shelfcast.models import blocks
 from shelfcast.models.binning import CodedColumn
+from shelfcast.models.growing import Block
 
 SERIES, DAY = np.divmod(np.arange(200_000), 400)
 
@@ -15,3 +17,12 @@ def test_repetitive_columns_are_cached_short():
         cached = pickle.dumps(coded)
         assert len(cached) < len(column) / 10
         np.testing.assert_equal(pickle.loads(cached), coded)
+
+
+def test_pieces_are_joined_without_coding_their_rows_again(monkeypatch):
+    column = np.float32(np.where(DAY == 3, np.nan, SERIES))
+    pieces = [Block(0, [CodedColumn.of(part)], part, {}) for part in np.array_split(column, 3)]
+    whole, lengths, code = CodedColumn.of(column), [], CodedColumn.of
+    monkeypatch.setattr(CodedColumn, "of", lambda rows: lengths.append(len(rows)) or code(rows))
+    np.testing.assert_equal(blocks._joined(pieces), Block(0, [whole], column, {}))
+    assert sum(lengths) < 2 * len(whole.values)
