@@ -1,8 +1,10 @@
 """Where a boosting pass adds up its histograms."""
 
+import pickle
 from operator import add
 
-from pyspark import TaskContext
+import numpy as np
+from pyspark import RDD, TaskContext
 
 from shelfcast.models import blocks
 
@@ -18,3 +20,18 @@ def test_sums_over_many_rows_stay_on_the_executors(spark, monkeypatch):
             lambda _key, n_rows: (n_rows, TaskContext.get() is not None),
         )
     assert decided == {"rows": (1000, True)}
+
+
+def test_sums_over_few_rows_return_compressed(spark, monkeypatch):
+    rows = spark.range(0, 1000, 1, 2)
+    rows = rows.selectExpr("0 AS group", "array(float(id)) AS inputs", "float(id % 10) AS label")
+    returned, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: returned.append(collect(rdd)) or returned[-1])
+    with blocks.ClusterBlocks(rows, 1000) as held:
+        decided = held.total(
+            lambda block: {"labels": np.bincount(block.label.astype(int), minlength=50_000)},
+            add,
+            lambda _key, counts: counts.tolist(),
+        )
+    assert decided == {"labels": [100] * 10 + [0] * 49_990}
+    assert returned and len(pickle.dumps(returned)) < 10_000
