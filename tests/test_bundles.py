@@ -11,6 +11,7 @@ from shelfcast.models.boosted import point_output, quantile_outputs
 from shelfcast.models.growing import boost
 from shelfcast.models.routing import find_nodes
 from shelfcast.models.trees import Split, Tree
+from tests.support import peak_bytes
 
 DAY, NOISE = np.random.default_rng(3).integers(0, 60, (2, 40_001))
 BINS = np.array([DAY % 7, DAY // 7, NOISE, DAY % 2], np.uint8)
@@ -53,3 +54,10 @@ def test_unrelated_features_stay_apart_in_a_long_block():
     first, second = np.random.default_rng(8).integers(0, 36, (2, 600_000), np.uint8)
     found = bundles.to_bundles([first, second, first // 2])
     assert [bundle.features for bundle in found] == [[0, 2], [1]]
+
+
+def test_a_hopeless_bundle_is_refused_without_pairing_all_rows():
+    day, noise = (bundles.Bundle.of(*column) for column in enumerate(np.uint8([DAY, NOISE])))
+    assert day.joined(noise, 100) is day.joined(noise, 3599) is None
+    assert day.joined(noise, 3600).n_codes == 3600
+    assert peak_bytes(lambda: day.joined(noise, 100)) < 2 * len(DAY)
